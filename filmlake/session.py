@@ -1,6 +1,6 @@
 """Starting a Spark session and running work in it."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -59,9 +59,10 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
     """Submit one Spark action per item at once, so that one job's last tasks do not idle the cluster."""
-    items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in running.items()}

@@ -119,7 +119,7 @@ def delimited_sources(
             dialect = dialect.with_backslash_quoting()
         return read_delimited(spark, path, dialect, REQUIRED_COLUMNS[name])
 
-    tables = dict(zip(SOURCE_TABLES, side_by_side(spark, open_file, SOURCE_TABLES)))
+    tables = side_by_side(spark, open_file, SOURCE_TABLES)
     return Sources(lambda name: tables[name])
 
 

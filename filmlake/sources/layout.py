@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.sources.parquet import replace_table
+
 RANGE_COLUMN = "range_no"
 
 # With this many sampled keys per range, a range's size is typically within 3% of its share.
@@ -35,9 +37,7 @@ def write_ranges(rows: DataFrame, path: str, keys: Sequence[str], boundaries: Se
     ranges therefore does not limit parallelism, and a very common key is written by many tasks.
     """
     arranged = rows.withColumn(RANGE_COLUMN, range_number(keys, boundaries))
-    arranged.sortWithinPartitions(RANGE_COLUMN, *keys).write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=RANGE_COLUMN
-    )
+    replace_table(arranged.sortWithinPartitions(RANGE_COLUMN, *keys), path, RANGE_COLUMN)
 
 
 def describe_ranges(stored: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
@@ -50,7 +50,8 @@ def describe_ranges(stored: DataFrame, keys: Sequence[str], ranges: int) -> Data
     )
     numbers = stored.sparkSession.range(1, ranges + 1, numPartitions=1)
     numbers = numbers.select(F.col("id").cast("int").alias(RANGE_COLUMN))
-    return numbers.join(measured, RANGE_COLUMN, "left").fillna({"row_count": 0})
+    described = numbers.join(measured, RANGE_COLUMN, "left").fillna({"row_count": 0})
+    return described.withColumn("table_rows", stored.agg(F.count("*")).scalar())
 
 
 def write_buckets(rows: DataFrame, table: str, path: str, key: str, buckets: int) -> None:

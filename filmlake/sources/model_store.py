@@ -4,9 +4,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.session import side_by_side
+from filmlake.session import shuffle_partitions, side_by_side
 from filmlake.sources.files import Folder
-from filmlake.sources.layout import RANGE_COLUMN, describe_ranges, range_boundaries, write_ranges
+from filmlake.sources.layout import RANGE_COLUMN, describe_ranges, range_boundaries, write_buckets, write_ranges
 from filmlake.workspace import staged
 
 MODEL_SCHEMAS = {
@@ -68,10 +68,9 @@ class ModelStore:
         Every table is read through for its boundaries before the first is replaced, so unreadable input
         leaves the old model whole. Pass cached tables, or each is computed three times.
         """
-        found = side_by_side(
+        boundaries = side_by_side(
             self.spark, lambda name: range_boundaries(tables[name], RANGE_KEYS[name], self.ranges), tables
         )
-        boundaries = dict(zip(tables, found))
 
         def store(name: str) -> None:
             write_ranges(tables[name], self.path(name), RANGE_KEYS[name], boundaries[name])
@@ -113,6 +112,21 @@ def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], statement: st
     return spark.sql(statement)
 
 
-def stored_copies(*tables: DataFrame) -> list[DataFrame]:
-    """Write the tables as Parquet to working storage, all at once, and return the stored copies."""
-    return side_by_side(tables[0].sparkSession, lambda rows: staged(rows, "model"), tables)
+def store_colocated(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, prefix: str = "colocated_", buckets: int | None = None
+) -> dict[str, DataFrame]:
+    """Replace the catalog tables ``<prefix><name>``, bucketed alike by ``imdb_id``, and return them by name.
+
+    By default there are as many buckets as shuffle partitions. They bound the parallelism of later joins.
+    """
+
+    def store(name: str) -> DataFrame:
+        write_buckets(tables[name], prefix + name, f"{folder}/{name}", "imdb_id", buckets or shuffle_partitions(spark))
+        return spark.table(prefix + name)
+
+    return side_by_side(spark, store, tables)
+
+
+def stored_copies(spark: SparkSession, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write the tables as Parquet to working storage, all at once, and return the stored copies by name."""
+    return side_by_side(spark, lambda name: staged(tables[name], name), tables)
