@@ -1,3 +1,10 @@
 """Spark jobs that merge a film catalogue with a rating site into one checked model, and analyse it."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,8 +4,18 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, or none, as part of the plan: Spark knows their size and starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,3 +55,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
         equal.append(F.hash(*keys) == F.hash(*twins))
     renamed = right.withColumnsRenamed(dict(zip(keys, twins)))
     return left.join(renamed, reduce(operator.and_, equal), how).drop(*twins)
+
+
+def commonest(rows: DataFrame, name: str, limit: int, min_rows: int = 1) -> list:
+    """A column's ``limit`` most frequent values, as a vocabulary of bounded size for a model."""
+    counts = rows.groupBy(name).count().where(F.col("count") >= min_rows)
+    return [row[name] for row in counts.orderBy(F.desc("count"), name).limit(limit).collect()]
+
+
+def numbered(rows: DataFrame, name: str, vocabulary: list, number: str) -> DataFrame:
+    """Add each value's place in a vocabulary from ``commonest``, counting from 0; null if it has none."""
+    kind = rows.schema[name].dataType.simpleString()
+    places = literal_rows(rows.sparkSession, list(enumerate(vocabulary)), f"{number} int, {name} {kind}")
+    return rows.join(F.broadcast(places), name, "left")

@@ -15,7 +15,7 @@ SAMPLE_PER_SLICE = 200
 
 
 class Timelines:
-    """Rows grouped by non-null ``keys`` and ordered by the integer column ``time``.
+    """Rows grouped by non-null ``keys`` and ordered by ``time``, which can be any numeric column.
 
     A sample finds the keys with more than ``max_rows`` rows, and the times at which to cut them into
     slices. Windows run within slices; what a row needs from other slices is carried over in a table of
@@ -43,13 +43,13 @@ class Timelines:
         summary = F.min_by(value, F.when(value.isNotNull(), F.col(self.time)))
         return self._scan(rows, name, value, _last_known, F.coalesce, summary, [F.col(self.time)], F.desc)
 
-    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each key's rows from 1."""
+    def with_position(self, rows: DataFrame, name: str, then_by: Sequence[Column] = ()) -> DataFrame:
+        """Number each key's rows from 1; ``then_by`` orders equal times."""
 
         def position(*earlier: Column) -> Column:
             return sum((F.coalesce(count, F.lit(0)) for count in earlier), F.lit(1))
 
-        return self._scan(rows, name, F.lit(1), F.sum, position, F.count("*"), [F.col(self.time)], F.asc)
+        return self._scan(rows, name, F.lit(1), F.sum, position, F.count("*"), [F.col(self.time), *then_by], F.asc)
 
     def _scan(
         self,

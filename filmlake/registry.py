@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ["model", "quality", "plans", "analysis", "streaming"]
+PACKAGES = ["model", "quality", "plans", "analysis", "streaming", "network", "learning"]
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,9 +1,17 @@
-"""Plain Parquet tables that a job replaces whole."""
+"""Plain Parquet tables that a job writes whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows in place of the table at ``path``, whatever partitions it had, and read them back."""
     rows.write.option("partitionOverwriteMode", "static").partitionBy(list(partition_by)).parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write a new table and return its number of rows, counted on the way instead of by a second job."""
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    return observation.get["rows"]

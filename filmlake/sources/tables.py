@@ -4,6 +4,11 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from filmlake.session import side_by_side
+from filmlake.sources.parquet import replace_table
 
 TITLE_SCHEMA = (
     "tconst string, titletype string, primarytitle string, originaltitle string, isadult string, "
@@ -69,3 +74,17 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def parquet_sources(spark: SparkSession, folder: str) -> Sources:
     """The raw tables, kept as Parquet in one folder."""
     return Sources(lambda name: read_source(spark, folder, name))
+
+
+def store_sources(spark: SparkSession, sources: Sources, folder: str) -> None:
+    """Keep a full delivery as Parquet for ``parquet_sources``. Optional columns that it lacks become null."""
+
+    def store(name: str) -> None:
+        rows = sources[name]
+        fields = [
+            (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(SCHEMAS[name])
+        ]
+        replace_table(rows.select(fields), f"{folder}/{name}.parquet")
+
+    side_by_side(spark, store, SOURCE_TABLES)

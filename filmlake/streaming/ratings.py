@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.functions.times import SECONDS_PER_DAY, utc_day, utc_week
 from filmlake.model.actions import VIEWING, add_tallies, latest_ratings, site_genres, tally, tally_mean, valid_ratings
+from filmlake.operators.relational import literal_rows
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.session import cached
 from filmlake.sources.batch_table import BatchTable
@@ -21,7 +22,7 @@ class RatingBlend(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sources: Sources):
         super().__init__(spark, folder)
         self.ledger = RatingLedger(spark, folder)
-        self.ledger.open(sources.replacing(site_ratings=spark.createDataFrame([], SCHEMAS["site_ratings"]).limit(0)))
+        self.ledger.open(sources.replacing(site_ratings=literal_rows(spark, [], SCHEMAS["site_ratings"])))
 
     def writer(self, site_ratings: DataFrame) -> DataStreamWriter:
         return each_batch(site_ratings, self.ledger.merge)
