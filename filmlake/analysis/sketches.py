@@ -61,7 +61,8 @@ def frequent_tags(site_tags: DataFrame, min_share: float = 0.005, error: float =
         F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row, rather than an unusable sketch, when there are no tags.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("rows").alias("total_uses"),
     )

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.parsing import evaluated_once, number
 from filmlake.operators.neighbours import nearest_neighbours
 from filmlake.operators.relational import commonest, numbered, skew_join, top_per_group
-from filmlake.operators.vectors import as_vectors
+from filmlake.operators.vectors import as_vectors, kmeans
 from filmlake.workspace import staged
 
 MAX_WIDTH = 2_048
@@ -72,7 +71,7 @@ def cluster_films(profiles: Profiles, clusters: int = 10) -> DataFrame:
     features = profiles.features()
     if features.isEmpty():
         return features.select("movieid", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=clusters, seed=0, maxIter=40, predictionCol="cluster").fit(features)
+    model = kmeans(clusters, iterations=40, predictionCol="cluster").fit(features)
     members = staged(model.transform(features).drop("features"), "clusters")
     if unused := [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]:
         members = _with_outliers_moved(_with_distance(members, profiles.scores), unused)

@@ -1,6 +1,5 @@
 """Recommending unseen films without scoring every film for every viewer."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from filmlake.learning.tastes import TasteModel, fit_tastes
 from filmlake.model.actions import VIEWING
 from filmlake.operators.relational import literal_rows, skew_join, top_per_group
 from filmlake.operators.timelines import Timelines
+from filmlake.operators.vectors import kmeans
 from filmlake.workspace import staged
 
 SCHEMA = "userid bigint, position int, movieid bigint, score double"
@@ -35,7 +35,7 @@ def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segmen
         return literal_rows(ratings.sparkSession, [], SCHEMA)
 
     viewers = viewers.withColumn("features", array_to_vector(F.array("offset", *model.factors)))
-    clusters = KMeans(k=segments, seed=0, maxIter=8, initMode="random", predictionCol="segment").fit(viewers)
+    clusters = kmeans(segments, iterations=8, initMode="random", predictionCol="segment").fit(viewers)
     charts = _segment_charts(model, [centre.tolist() for centre in clusters.clusterCenters()], most_seen + places)
 
     candidates = _chart_places(clusters.transform(viewers), places).join(charts, ["segment", "place"])

@@ -10,13 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmlake.operators.relational import literal_rows, top_per_group
-from filmlake.operators.vectors import as_matrix
+from filmlake.operators.vectors import as_matrix, kmeans
 from filmlake.session import shuffle_partitions
 from filmlake.workspace import staged
 
@@ -58,7 +57,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, til
 
 def _cell_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
     sample = vectors.sample(min(1.0, TRAINING_ROWS_PER_CELL * cells / rows), seed=0)
-    model = KMeans(k=cells, seed=0, initMode="random", maxIter=5)
+    model = kmeans(cells, iterations=5, initMode="random")
     return np.array(model.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
 

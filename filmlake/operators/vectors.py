@@ -1,7 +1,13 @@
-"""Moving equal-length vectors between Arrow and NumPy inside a task, without a Python loop."""
+"""Helpers for columns of equal-length vectors."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+
+
+def kmeans(clusters: int, iterations: int, **options: str) -> KMeans:
+    """A seeded k-means. It uses the row solver, as the block solver fails on fewer vectors than clusters."""
+    return KMeans(k=clusters, maxIter=iterations, seed=0, solver="row", **options)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -41,10 +41,9 @@ class RatingLedger:
         Totals are committed first and the blend is derived from them, so a merge that stopped between the
         two is completed, not repeated, by running it again.
         """
-        merged = self.movies.labels()
-        if OPENING not in merged:
+        if not self.movies.has(OPENING):
             raise RuntimeError("Open the ledger before merging into it.")
-        if delivery in merged:
+        if self.movies.has(delivery):
             return False
         added = _with_integer_ids(rating_totals(site_ratings))
         with cached(added):

@@ -20,6 +20,8 @@ VERSIONED_FIELDS = ["titletype", "primarytitle", "startyear", "runtimeminutes",
 # In microseconds since 1970: earlier than any change, which is where a title's original record sorts.
 BEFORE_ALL_CHANGES = -(2**62)
 
+OPENING = "full catalogue"
+
 
 class TitleCatalogue:
     """The stored titles, each with the time and number of the change that it reflects.
@@ -38,11 +40,11 @@ class TitleCatalogue:
     def open(self, title_basics: DataFrame) -> None:
         """Store the full catalogue that the changes apply to. An open catalogue is left as it is."""
         untouched = {"changed": F.lit(None).cast("timestamp"), "updateid": F.lit(None).cast("bigint")}
-        self.titles.write("full catalogue", title_basics.withColumns(untouched))
+        self.titles.write(OPENING, title_basics.withColumns(untouched))
 
     def merge(self, delivery: str, updates: DataFrame) -> bool:
         """Upsert a named delivery. A name that was merged before changes nothing and gives False."""
-        if not self.titles.labels():
+        if not self.titles.has(OPENING):
             raise RuntimeError("Open the catalogue before merging into it.")
         offered = newest_changes(updates)
         stamp = F.struct("changed", "updateid")

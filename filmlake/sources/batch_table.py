@@ -1,9 +1,10 @@
 """A Parquet table that takes each named batch of rows exactly once, as an append or as an upsert."""
 
+import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from filmlake.sources.files import Folder
 from filmlake.sources.tables import column_names
 
-# The label of a commit that holds the whole table rather than a batch.
-SNAPSHOT = ""
+# The name of a commit that holds the whole table rather than a batch.
+SNAPSHOT = "snapshot"
 
 
 class Commit(NamedTuple):
     folder: str
-    label: str
+    name: str
 
 
 class BatchTable:
@@ -40,17 +41,15 @@ class BatchTable:
         self._columns = column_names(schema)
         self._markers = Folder(spark, f"{path}/_commits")
 
-    def labels(self) -> list[str]:
-        """The batches taken so far, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label != SNAPSHOT]
+    def has(self, label: str) -> bool:
+        """Whether a batch with this label was taken."""
+        return _commit_name(label) in (commit.name for commit in self._commits())
 
     def write(self, label: str, rows: DataFrame) -> bool:
         """Take a batch with at most one row per key. A label taken before changes nothing and gives False."""
-        if label == SNAPSHOT:
-            raise ValueError("A batch needs a label.")
-        if label in self.labels():
+        if self.has(label):
             return False
-        self._commit(label, rows)
+        self._commit(_commit_name(label), rows)
         if self.keys and len(self._live_folders()) > self.compact_after:
             self._commit(SNAPSHOT, self.read())
         return True
@@ -75,17 +74,21 @@ class BatchTable:
             versions = versions.groupBy(self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
         return versions.select(self._columns)
 
-    def _commit(self, label: str, rows: DataFrame) -> None:
+    def _commit(self, name: str, rows: DataFrame) -> None:
         version = len(self._commits())
         folder = f"{version:09d}-{uuid.uuid4().hex[:12]}"
         rows.select(*self._columns, F.lit(version).alias("_version")).write.parquet(f"{self.path}/{folder}")
-        self._markers.mark(f"{folder}+{quote(label, safe='')}")
+        self._markers.mark(f"{folder}+{name}")
 
     def _commits(self) -> list[Commit]:
-        markers = (name.partition("+") for name in self._markers.names())
-        return [Commit(folder, unquote(label)) for folder, _, label in markers]
+        return [Commit(*marker.split("+")) for marker in self._markers.names()]
 
     def _live_folders(self) -> list[str]:
         commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.label == SNAPSHOT), default=0)
+        start = max((index for index, commit in enumerate(commits) if commit.name == SNAPSHOT), default=0)
         return [commit.folder for commit in commits[start:]]
+
+
+def _commit_name(label: str) -> str:
+    """A short, safe file name for any label: its readable end, and a digest of all of it."""
+    return f"{re.sub('[^A-Za-z0-9]+', '-', label)[-40:]}-{hashlib.sha256(label.encode()).hexdigest()[:32]}"

@@ -40,7 +40,10 @@ class Dialect:
         return replace(self, quote='"', escape="\\")
 
 
-CATALOGUE_TSV = Dialect(separator="\t", quote="", escape="", unwritable="\t\r\n", compression="gzip")
+# Spark takes an empty quote option to mean the NUL character. One that no line can hold turns it truly off.
+NEVER = "\r"
+
+CATALOGUE_TSV = Dialect(separator="\t", quote=NEVER, escape=NEVER, unwritable="\t\r\n", compression="gzip")
 SITE_CSV = Dialect(separator=",", quote='"', escape='"', unwritable="\r\n", compression="none")
 
 # The names under which the publishers ship each table.
@@ -105,7 +108,7 @@ def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
     text = rows.select(
         [F.translate(F.col(name).cast("string"), dialect.unwritable, spaces).alias(name) for name in rows.columns]
     )
-    text.write.options(**dialect.options(), emptyValue="", compression=dialect.compression).csv(path)
+    text.write.options(**dialect.options(), emptyValue="", comment=NEVER, compression=dialect.compression).csv(path)
 
 
 def delimited_sources(

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from filmlake.operators.relational import literal_rows
 from filmlake.sources.tables import SCHEMAS
 
 
@@ -55,7 +56,39 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+def rows_produced(result: DataFrame) -> int:
+    """The most rows that any step of the plan put out when the result was collected."""
+
+    def most(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return most(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return most(node.plan())
+        metric, children = node.metrics().get("numOutputRows"), node.children()
+        below = [most(children.apply(index)) for index in range(children.size())]
+        return max([metric.get().value() if metric.isDefined() else 0, *below])
+
+    return most(result._jdf.queryExecution().executedPlan())
+
+
+def source_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows with the schema of a source table."""
+    return literal_rows(spark, rows, SCHEMAS[name])
+
+
+def evaluate(spark: SparkSession, texts: list[str | None], *expressions: Column) -> list[tuple]:
+    """The expressions' values for each of the texts, which they know as the column ``text``."""
+    rows = literal_rows(spark, list(enumerate(texts)), "place int, text string").repartition(1)
+    return [tuple(row[1:]) for row in sorted(rows.select("place", *expressions).collect())]
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
 def _type_name(kind: pa.DataType) -> str:
