@@ -47,9 +47,12 @@ def bursts(ratings: DataFrame, min_ratings: int = 20, factor: int = 5, prior_day
     """
     film_day = ["movieid", "day"]
     ratings = ratings.withColumn("day", utc_day("rated_at"))
-    days = tally(ratings, *film_day).withColumn("prior_ratings", _earlier_ratings("day", prior_days))
+    days = staged(tally(ratings, *film_day), "days")
+    busy = F.col("ratings") >= min_ratings
     sudden = F.col("ratings") * prior_days >= F.col("prior_ratings") * factor
-    found = staged(days.where((F.col("ratings") >= min_ratings) & sudden), "bursts")
+    # Few films ever have a busy day, and only their days need sorting.
+    days = days.join(staged(days.where(busy).select("movieid").distinct()), "movieid", "left_semi")
+    found = staged(days.withColumn("prior_ratings", _earlier_ratings("day", prior_days)).where(busy & sudden), "bursts")
 
     accounts = ratings.groupBy("userid").agg((F.min("movieid") == F.max("movieid")).alias("one_film"))
     voters = ratings.join(found, film_day, "left_semi").groupBy(*film_day, "userid").count()

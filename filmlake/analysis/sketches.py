@@ -28,7 +28,7 @@ def reach_summaries(ratings: DataFrame, site_movies: DataFrame) -> DataFrame:
 
 def reach(summaries: DataFrame) -> DataFrame:
     """Each genre's estimated distinct viewers per month and, by merging its months, over ``all`` time."""
-    months = summaries.withColumn("period", F.regexp_extract(F.col("month").cast("string"), r"\d+-\d+", 0))
+    months = summaries.withColumn("period", F.date_format("month", "yyyy-MM"))
     overall = summaries.groupBy("genre").agg(
         F.sum("ratings").alias("ratings"), F.hll_union_agg("viewers").alias("viewers"), F.lit("all").alias("period")
     )

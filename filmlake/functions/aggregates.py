@@ -1,5 +1,7 @@
 """Aggregate expressions. All have a fixed-size state, so Spark combines them before it shuffles."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums_of(terms: Mapping[str, Column | str]) -> list[Column]:
+    """The sum of each term, under its name."""
+    return [F.sum(term).alias(name) for name, term in terms.items()]
+
+
 def best_by(label: Column | str, score: Column | str) -> Column:
     """The label with the greatest non-null score, the least label among equals."""
     ranked = F.struct((-column(score)).alias("score"), column(label).alias("label"))

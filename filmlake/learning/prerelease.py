@@ -75,7 +75,7 @@ def _track_records(title_principals: DataFrame, movies: DataFrame) -> DataFrame:
     a feature that holds the answer, which no unreleased movie has.
     """
     role = F.coalesce(*[F.when(F.col("category").isin(ROLES[name]), name) for name in ROLES], F.lit(OTHER_ROLE))
-    credits = title_principals.select("tconst", "nconst", role.alias("role")).join(movies, "tconst").distinct()
+    credits = skew_join(title_principals.select("tconst", "nconst", role.alias("role")), movies, "tconst").distinct()
     careers = credits.groupBy("nconst", "role").agg(total("excess").alias("sum"), F.count("excess").alias("count"))
     other_sum = F.col("sum") - F.coalesce("excess", F.lit(0.0))
     other_count = F.col("count") - F.col("excess").isNotNull().cast("int")

@@ -10,6 +10,7 @@ from filmlake.learning.tastes import adjusted_ratings, fit_tastes
 from filmlake.learning.topics import film_themes
 from filmlake.model.actions import latest_ratings, site_genres, valid_ratings
 from filmlake.sources.tables import parquet_sources, read_source
+from filmlake.workspace import staged
 
 # 2018-07-01 00:00 UTC. Models learn from the ratings before this instant and are judged on the rest.
 SPLIT_SECONDS = 1_530_403_200
@@ -66,4 +67,4 @@ def tag_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFram
 
 
 def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_ratings(valid_ratings(read_source(spark, data_dir, "site_ratings")))
+    return staged(latest_ratings(valid_ratings(read_source(spark, data_dir, "site_ratings"))), "ratings")

@@ -10,7 +10,8 @@ from filmlake.model.actions import VIEWING
 from filmlake.operators.relational import literal_rows, skew_join, top_per_group
 from filmlake.operators.timelines import Timelines
 from filmlake.operators.vectors import kmeans
-from filmlake.workspace import staged
+from filmlake.session import shuffle_partitions
+from filmlake.workspace import checkpointed, staged
 
 SCHEMA = "userid bigint, position int, movieid bigint, score double"
 
@@ -21,7 +22,7 @@ LOG_ODDS_PER_STAR = 3.0
 
 
 def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segments: int = 32) -> DataFrame:
-    """The best unseen films for each user with at least ``min_ratings``, from one rating per user and film.
+    """The best unseen films for each user with at least ``min_ratings``, from one stored rating per user and film.
 
     Viewers are grouped into taste segments, and each segment ranks all films by the likes that it expects:
     a film's audience times the chance that such a viewer likes it. Someone who has seen n films finds their
@@ -34,12 +35,14 @@ def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segmen
     if most_seen is None:
         return literal_rows(ratings.sparkSession, [], SCHEMA)
 
-    viewers = viewers.withColumn("features", array_to_vector(F.array("offset", *model.factors)))
+    # K-means seeds itself by row position, so a fixed order gives the same segments on every run.
+    viewers = viewers.repartition(shuffle_partitions(ratings.sparkSession), "userid").sortWithinPartitions("userid")
+    viewers = checkpointed(viewers).withColumn("features", array_to_vector(F.array("offset", *model.factors)))
     clusters = kmeans(segments, iterations=8, initMode="random", predictionCol="segment").fit(viewers)
     charts = _segment_charts(model, [centre.tolist() for centre in clusters.clusterCenters()], most_seen + places)
 
     candidates = _chart_places(clusters.transform(viewers), places).join(charts, ["segment", "place"])
-    unseen = skew_join(candidates, model.ratings, VIEWING, "left_anti")
+    unseen = skew_join(candidates, ratings, VIEWING, "left_anti")
     return top_per_group(unseen, ["userid"], ["place"], places).select("userid", "position", "movieid", "score")
 
 
@@ -51,7 +54,7 @@ def _segment_charts(model: TasteModel, centres: list[list[float]], depth: int) -
     for number, factor in enumerate(model.factors, start=1):
         predicted += F.col(factor) * taste[number]
     score = F.col("ratings") / (1 + F.exp(LOG_ODDS_PER_STAR * (EVEN_ODDS_RATING - predicted)))
-    scored = films.select("segment", "movieid", score.alias("score")).withColumn("descending", -F.col("score"))
+    scored = films.select("segment", "movieid", F.round(score, 9).alias("score")).withColumn("descending", -F.col("score"))
     charts = Timelines(scored, ["segment"], "descending").with_position(scored, "place", then_by=[F.col("movieid")])
     return staged(charts.where(F.col("place") <= depth).drop("descending"), "charts")
 

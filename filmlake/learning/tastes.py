@@ -2,7 +2,7 @@
 
 It is fitted by alternating least squares. MLlib's ALS is not used because it has no offsets, takes only
 32-bit ids and gathers all ratings of a film in one task. Here each user's and film's normal equations are
-plain sums, which Spark combines before the shuffle, so the most rated film costs no more than any other.
+plain sums, so those of a film with a third of all ratings are taken in many tasks and then added up.
 """
 
 from dataclasses import dataclass
@@ -12,18 +12,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.functions.aggregates import sums_of
 from filmlake.functions.scales import SITE_SCALE, clip
-from filmlake.model.actions import VIEWING
-from filmlake.operators.adjacency import both_directions
+from filmlake.model.actions import VIEWING, tally_mean
+from filmlake.operators.adjacency import Adjacency, both_directions
 from filmlake.operators.relational import skew_join
-from filmlake.workspace import checkpointed, staged
+from filmlake.workspace import checkpointed
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """A fit to ``ratings``. Users and films each have a count, a mean, an ``offset`` and the ``factors``."""
+    """``users`` and ``films`` hold the id, ``ratings``, ``mean_rating``, ``offset`` and the ``factors``."""
 
-    ratings: DataFrame
     mean: float
     factors: list[str]
     users: DataFrame
@@ -41,23 +41,23 @@ class TasteModel:
 
 
 def fit_tastes(ratings: DataFrame, rank: int = 6, iterations: int = 4, damping: float = 5.0) -> TasteModel:
-    """Fit one rating per user and film. Each iteration refits all films and then all users.
+    """Fit stored rows of one rating per user and film. Each iteration refits all films and then all users.
 
     ``damping`` shrinks every estimate as that many average ratings would. With ``rank`` 0 there are only
     offsets, and no Python runs on the executors.
     """
-    ratings = staged(ratings.select(*VIEWING, "rating"), "ratings")
+    ratings = ratings.select(*VIEWING, "rating")
     mean = ratings.agg(F.avg("rating")).first()[0] or sum(SITE_SCALE) / 2
     factors = [f"factor_{number}" for number in range(rank)]
     noise = {factor: F.hash("userid", F.lit(factor)) / 2**32 for factor in factors}
     with both_directions(ratings, *VIEWING) as (by_user, by_film):
         rated = by_film.edges.withColumns({"offset": F.lit(0.0), **noise})
         for _ in range(iterations):
-            films = checkpointed(_refit(rated, "movieid", mean, factors, damping))
+            films = checkpointed(_refit(rated, by_film, mean, factors, damping))
             rated = by_film.attach(films.select("movieid", "offset", *factors))
-            users = _refit(rated, "userid", mean, factors, damping)
+            users = _refit(rated, by_user, mean, factors, damping)
             rated = by_user.attach(users.select("userid", "offset", *factors))
-        return TasteModel(ratings, mean, factors, checkpointed(users), films)
+        return TasteModel(mean, factors, checkpointed(users), films)
 
 
 def adjusted_ratings(ratings: DataFrame, iterations: int = 5, damping: float = 5.0) -> DataFrame:
@@ -67,20 +67,21 @@ def adjusted_ratings(ratings: DataFrame, iterations: int = 5, damping: float = 5
     return model.films.select("movieid", F.col("ratings").alias("raters"), "mean_rating", adjusted)
 
 
-def _refit(rated: DataFrame, key: str, mean: float, factors: list[str], damping: float) -> DataFrame:
-    """Ridge-regress each key's ratings on the other side's offset and factors, which ``rated`` carries."""
-    features = [F.lit(1.0), *map(F.col, factors)]
-    residual = F.col("rating") - mean - F.col("offset")
-    moments = [F.sum(feature * residual) for feature in features]
-    gram = [F.sum(features[row] * features[column]) for row, column in zip(*np.triu_indices(len(features)))]
-    sums = rated.groupBy(key).agg(
-        F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"), F.struct(*moments, *gram).alias("sums")
-    )
+def _refit(rated: DataFrame, side: Adjacency, mean: float, factors: list[str], damping: float) -> DataFrame:
+    """Ridge-regress each node's ratings on the other side's offset and factors, which ``rated`` carries."""
+    rated = rated.withColumn("residual", F.col("rating") - mean - F.col("offset"))
+    features = ["1D", *factors]
+    moments = [f"{feature} * residual" for feature in features]
+    gram = [f"{features[row]} * {features[column]}" for row, column in zip(*np.triu_indices(len(features)))]
+    terms = {f"term_{number}": F.expr(product) for number, product in enumerate(moments + gram)}
+    counts = {"ratings": F.lit(1), "rating_sum": F.col("rating")}
     if factors:
-        weights = _solve(F.col("sums"), ["offset", *factors], damping)
+        sums = side.sum_wide(rated, counts | terms)
+        weights = _solve(F.struct(*terms), ["offset", *factors], damping)
     else:
-        weights = F.struct((F.col("sums.col1") / (F.col("ratings") + damping)).alias("offset"))
-    return sums.withColumn("weights", weights).select(key, "ratings", "mean_rating", "weights.*")
+        sums = rated.groupBy(side.node).agg(*sums_of(counts | terms))
+        weights = F.struct((F.col("term_0") / (F.col("ratings") + damping)).alias("offset"))
+    return sums.withColumn("weights", weights).select(side.node, "ratings", tally_mean(), "weights.*")
 
 
 def _solve(sums: Column, names: list[str], damping: float) -> Column:

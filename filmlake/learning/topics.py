@@ -60,4 +60,5 @@ def _documents(film_tags: DataFrame, vocabulary: list[str]) -> DataFrame:
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(words)
     documents = counts.select("movieid", "features", (F.size("words") > 0).alias("informative"))
     # Inference is heavy for the size of its input, so the documents get every partition.
-    return documents.repartition(shuffle_partitions(film_tags.sparkSession), "movieid").sortWithinPartitions("movieid")
+    partitions = shuffle_partitions(film_tags.sparkSession)
+    return documents.repartition(partitions, F.xxhash64("movieid")).sortWithinPartitions("movieid")

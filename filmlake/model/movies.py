@@ -26,37 +26,33 @@ def catalogue_movies(title_basics: DataFrame) -> DataFrame:
     return titles_of_type(title_basics).select(digits("tconst").alias("imdb_id"), *fields)
 
 
-def linked_movies(sources: Sources) -> DataFrame:
-    """Each movie with its catalogue rating and the ``movieid`` of its site film.
+def site_inputs(totals: DataFrame) -> DataFrame:
+    """The site's half of the blend inputs per ``movieid``, from ``rating_totals``."""
+    return mean_ratings(totals).toDF("movieid", "ml_avg_rating", "ml_num_ratings")
+
+
+def movies_with_inputs(sources: Sources, totals: DataFrame) -> DataFrame:
+    """Each movie with both sources' blend inputs and the ``movieid`` of its site film.
 
     Ids match as text, so an unpadded link finds nothing, and a link to a film that the site does not list
     gives no ``movieid``. Two links to one movie give two rows, which the key checks then report.
     """
-    catalogue_ratings = sources["title_ratings"].select(
+    catalogue = sources["title_ratings"].select(
         digits("tconst").alias("imdb_id"),
         number("averagerating").alias("imdb_avg_rating"),
         integer("numvotes").alias("imdb_num_ratings"),
     )
-    links = sources["site_links"].select(F.col("imdbid").alias("imdb_id"), F.col("movieid").alias("target"))
-    films = links.join(sources["site_movies"].select("movieid"), F.col("target") == F.col("movieid"), "left")
-    movies = catalogue_movies(sources["title_basics"])
-    return movies.join(catalogue_ratings, "imdb_id", "left").join(films.drop("target"), "imdb_id", "left")
-
-
-def with_site_ratings(movies: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the site's five-point mean and vote count, from ``rating_totals``, to ``linked_movies``."""
-    site = mean_ratings(totals).select(
-        "movieid",
-        F.col("average_rating").alias("ml_avg_rating"),
-        F.col("ratings").alias("ml_num_ratings"),
-    )
-    return movies.join(site, "movieid", how)
+    # The site's side is assembled first. The wide movie rows are then shuffled only once, and never by a
+    # site id, which is null for most of them.
+    films = sources["site_movies"].select("movieid").join(site_inputs(totals), "movieid", "left")
+    links = sources["site_links"].select("imdbid", "movieid").toDF("imdb_id", "target")
+    site = links.join(films, F.col("target") == F.col("movieid"), "left").drop("target")
+    return catalogue_movies(sources["title_basics"]).join(catalogue, "imdb_id", "left").join(site, "imdb_id", "left")
 
 
 def rating_inputs(sources: Sources) -> DataFrame:
     """Each movie with the four inputs of its blend. Ratings are rolled up per film before any join."""
-    movies = with_site_ratings(linked_movies(sources), rating_totals(sources["site_ratings"]))
-    return movies.select(*DESCRIPTION, *BLEND_INPUTS)
+    return movies_with_inputs(sources, rating_totals(sources["site_ratings"])).select(*DESCRIPTION, *BLEND_INPUTS)
 
 
 def with_narrow_count(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import best_by
-from filmlake.network.credits import credit_edges, named_groups, with_degrees
+from filmlake.network.credits import credit_edges, named_groups
 from filmlake.operators.adjacency import Adjacency, both_directions
 from filmlake.operators.relational import skew_join
 from filmlake.workspace import staged
@@ -25,7 +25,7 @@ def communities(title_principals: DataFrame, max_passes: int = 8, min_gain: floa
     ``inside_share`` is the part of the person's titles that belong to their community. Passes end when
     merging would raise modularity, which is at most 1, by less than ``min_gain``.
     """
-    edges = staged(with_degrees(credit_edges(title_principals)), "credits")
+    edges = staged(_with_degrees(credit_edges(title_principals)), "credits")
     credits = max(edges.count(), 1)
     with both_directions(edges, "nconst", "tconst") as (by_person, by_title):
         # Each title starts in the group of its busiest person.
@@ -45,6 +45,12 @@ def communities(title_principals: DataFrame, max_passes: int = 8, min_gain: floa
     return named.select("nconst", "community", "members", (F.col("inside") / F.col("degree")).alias("inside_share"))
 
 
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """Add to each edge its person's number of ``titles`` and its title's number of ``people``."""
+    titles, people = (edges.groupBy(node).agg(F.count("*").alias(degree)) for node, degree in DEGREE_OF.items())
+    return skew_join(skew_join(edges, titles, "nconst"), people, "tconst")
+
+
 def _ties(adjacency: Adjacency, labelled: DataFrame, node: str) -> DataFrame:
     """Per node of the other side and label: its ``links`` to the label, and the label's ``volume`` of edges."""
     volumes = labelled.groupBy("label").agg(F.sum("degree").alias("volume"))

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.relational import skew_join
+from filmlake.workspace import staged
 
 
 def credit_edges(title_principals: DataFrame) -> DataFrame:
-    """The distinct ``tconst, nconst`` pairs, over all categories and types of title."""
-    return title_principals.select("tconst", "nconst").distinct()
-
-
-def with_degrees(edges: DataFrame) -> DataFrame:
-    """Add to each edge its person's number of ``titles`` and its title's number of ``people``."""
-    titles = edges.groupBy("nconst").agg(F.count("*").alias("titles"))
-    people = edges.groupBy("tconst").agg(F.count("*").alias("people"))
-    return skew_join(skew_join(edges, titles, "nconst"), people, "tconst")
+    """The distinct ``tconst, nconst`` pairs, stored for repeated use, over all categories and types of title."""
+    return staged(title_principals.select("tconst", "nconst").distinct(), "credits")
 
 
 def named_groups(people: DataFrame, name: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.network.credits import credit_edges, with_degrees
+from filmlake.network.credits import credit_edges
 from filmlake.operators.adjacency import both_directions
-from filmlake.workspace import checkpointed, staged
+from filmlake.workspace import checkpointed
 
 ITERATIONS_PER_CHECKPOINT = 2
 
@@ -16,14 +16,14 @@ def influence(title_principals: DataFrame, iterations: int = 10, damping: float
     Everyone starts at 1. In each iteration people divide their score among their titles, and titles
     divide what they get among all their people. A new score is ``1 - damping`` plus that much of the takings.
     """
-    edges = staged(with_degrees(credit_edges(title_principals)), "credits")
-    scores = edges.groupBy("nconst").agg(F.max("titles").alias("titles"), F.lit(1.0).alias("influence"))
+    edges, titles = credit_edges(title_principals), F.count("*").alias("titles")
+    scores = edges.groupBy("nconst").agg(titles, F.lit(1.0).alias("influence"))
+    share = F.avg(F.col("influence") / F.col("titles")).alias("share")
+    score = (1 - damping + damping * F.sum("share")).alias("influence")
     with both_directions(edges, "nconst", "tconst") as (by_person, by_title):
         for remaining in reversed(range(iterations)):
-            given = F.col("influence") / F.col("titles") / F.col("people")
-            shares = by_person.attach(scores.drop("titles")).groupBy("tconst").agg(F.sum(given).alias("share"))
-            score = 1 - damping + damping * F.sum("share")
-            scores = by_title.attach(shares).groupBy("nconst").agg(F.count("*").alias("titles"), score.alias("influence"))
+            shares = by_person.attach(scores).groupBy("tconst").agg(share)
+            scores = by_title.attach(shares).groupBy("nconst").agg(titles, score)
             if remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)
     return scores

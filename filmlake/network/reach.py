@@ -9,7 +9,7 @@ from filmlake.network.credits import credit_edges, named_groups
 from filmlake.operators.adjacency import both_directions
 from filmlake.operators.components import connected_components
 from filmlake.sources.parquet import write_counted
-from filmlake.workspace import scratch_folder, staged
+from filmlake.workspace import scratch_folder
 
 # Prefixes that keep a person and a title apart even if their ids are equal.
 PERSON, TITLE = "p", "t"
@@ -30,7 +30,7 @@ def distances(title_principals: DataFrame, centre: str | None = None) -> DataFra
     these are all it is compared with, and what it shuffles depends on the frontier, not on the graph.
     """
     spark = title_principals.sparkSession
-    edges = staged(credit_edges(title_principals), "credits")
+    edges = credit_edges(title_principals)
     people = edges.groupBy("nconst").count()
     start = people.where(F.col("nconst") == centre) if centre else people.orderBy(F.desc("count"), "nconst").limit(1)
     found = start.select("nconst", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via"))

@@ -1,12 +1,13 @@
 """Passing values along the edges of a large graph again and again, without shuffling the edges again."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.functions.aggregates import sums_of
 from filmlake.session import cached, shuffle_partitions, side_by_side
 
 # A node with fewer edges than this is not worth splitting, however small the graph.
@@ -21,17 +22,16 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, node: str, edge_count: int, min_hub_edges: int = MIN_HUB_EDGES):
-        partitions = shuffle_partitions(edges.sparkSession)
-        shard_edges = max(edge_count // (2 * partitions), min_hub_edges)
+        self._partitions = shuffle_partitions(edges.sparkSession)
+        shard_edges = max(edge_count // (2 * self._partitions), min_hub_edges)
         degrees = edges.groupBy(node).count().where(F.col("count") > shard_edges)
         hubs = sorted(degrees.collect(), key=lambda hub: -hub["count"]) if edge_count > shard_edges else []
         self.node = node
         self.shards = {hub: math.ceil(degree / shard_edges) for hub, degree in hubs}
         self._node_type = edges.schema[node].dataType.simpleString()
         self._keys = [node, "_shard"] if hubs else [node]
-        if hubs:
-            edges = edges.withColumn("_shard", F.pmod(F.hash(*edges.columns), self._shard_count()))
-        self.edges = edges.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self._edge_columns = edges.columns
+        self.edges = self._partitioned(edges).sortWithinPartitions(*self._keys)
 
     def attach(self, values: DataFrame) -> DataFrame:
         """The edges of the nodes in ``values``, each with its node's columns. Only ``values`` is shuffled."""
@@ -39,6 +39,20 @@ class Adjacency:
             values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
         return self.edges.join(values.hint("merge"), self._keys).drop("_shard")
 
+    def sum_wide(self, edges: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+        """Sum terms per node, where they are much wider than the edge rows that they are computed from.
+
+        Summing before the shuffle, as Spark would, sends a full set of terms for nearly every edge of a
+        sparse graph. So the narrow rows travel instead, and only a hub's are summed in several places.
+        """
+        sums = self._partitioned(edges).groupBy(self._keys).agg(*sums_of(terms))
+        return sums.groupBy(self.node).agg(*sums_of({name: name for name in terms})) if self.shards else sums
+
+    def _partitioned(self, edges: DataFrame) -> DataFrame:
+        if self.shards:
+            edges = edges.withColumn("_shard", F.pmod(F.hash(*self._edge_columns), self._shard_count()))
+        return edges.repartition(self._partitions, *self._keys)
+
     def _shard_count(self) -> Column:
         hubs = F.lit(list(self.shards)).cast(f"array<{self._node_type}>")
         counts = F.map_from_arrays(hubs, F.lit(list(self.shards.values())))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import best_by
 from filmlake.model.tables import DIRECTOR
-from filmlake.operators.relational import top_per_group
+from filmlake.operators.relational import skew_join, top_per_group
 
 LIST_SEPARATOR = "|"
 
@@ -17,10 +17,12 @@ def film_mart(typed_movies: DataFrame, model: Mapping[str, DataFrame], attribute
 
     Every child table is reduced to one row per title first, so the joins are one to one on the same key.
     """
-    genres = model["moviegenre"].where(F.col("imdb_id").isNotNull())
+    movie_ids = typed_movies.select("imdb_id").distinct()
+    directing = skew_join(model["castcrew"].where(F.col("category") == DIRECTOR), movie_ids, "imdb_id", "left_semi")
+    directors = directing.join(model["name"].where(F.col("name").isNotNull()), "name_id")
     details = [
-        genres.groupBy("imdb_id").agg(_sorted_list("genre").alias("genres")),
-        _directors(model["castcrew"], model["name"]),
+        model["moviegenre"].groupBy("imdb_id").agg(_sorted_list("genre").alias("genres")),
+        directors.groupBy("imdb_id").agg(_sorted_list("name").alias("directors")),
         _user_tags(model["usertag"]),
         _attributes(model["genometag"], attributes),
     ]
@@ -34,11 +36,6 @@ def _sorted_list(name: str) -> Column:
     return F.array_join(F.sort_array(F.collect_set(name)), LIST_SEPARATOR)
 
 
-def _directors(castcrew: DataFrame, name: DataFrame) -> DataFrame:
-    named = castcrew.where(F.col("category") == DIRECTOR).join(name.where(F.col("name").isNotNull()), "name_id")
-    return named.groupBy("imdb_id").agg(_sorted_list("name").alias("directors"))
-
-
 def _user_tags(usertag: DataFrame) -> DataFrame:
     uses = usertag.groupBy("imdb_id", "tag").count()
     return uses.groupBy("imdb_id").agg(

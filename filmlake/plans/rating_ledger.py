@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.model.actions import rating_totals
-from filmlake.model.movies import BLEND_INPUTS, blended_rating, linked_movies, with_narrow_count, with_site_ratings
+from filmlake.model.movies import BLEND_INPUTS, blended_rating, movies_with_inputs, site_inputs, with_narrow_count
 from filmlake.session import cached
 from filmlake.sources.batch_table import BatchTable
 from filmlake.sources.tables import Sources
@@ -31,9 +31,10 @@ class RatingLedger:
     def open(self, sources: Sources) -> None:
         """Store the starting state, built in full from the sources. An open ledger is left as it is."""
         self.totals.write(OPENING, _with_integer_ids(rating_totals(sources["site_ratings"])))
-        # Two links to one movie give two rows that may be equal in every column, so rows need their own id.
-        movies = _with_integer_ids(linked_movies(sources)).withColumn("row_id", F.monotonically_increasing_id())
-        self.movies.write(OPENING, with_site_ratings(movies, self.totals.read()).select("*", blended_rating()))
+        movies = _with_integer_ids(movies_with_inputs(sources, self.totals.read()))
+        # Before the key checks, movie rows may be equal in every column, so each gets an id of its own.
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        self.movies.write(OPENING, movies.select("*", row_id, blended_rating()))
 
     def merge(self, delivery: str, site_ratings: DataFrame) -> bool:
         """Add a named delivery of rating rows. A name that was merged before changes nothing and gives False.
@@ -51,7 +52,7 @@ class RatingLedger:
             sums = [F.sum(name).alias(name) for name in added.columns[1:]]
             self.totals.write(delivery, self.totals.lookup(films).unionByName(added).groupBy("movieid").agg(*sums))
             affected = self.movies.lookup(films).drop("ml_avg_rating", "ml_num_ratings", "average_rating")
-            affected = with_site_ratings(affected, self.totals.lookup(films), "inner")
+            affected = affected.join(site_inputs(self.totals.lookup(films)), "movieid")
             return self.movies.write(delivery, affected.select("*", blended_rating()))
 
     def ratings(self) -> DataFrame:

@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.operators.relational import skew_join
 from filmlake.sources.files import Folder
 from filmlake.sources.tables import column_names
 
@@ -59,10 +60,14 @@ class BatchTable:
         folders = self._live_folders()
         return self._newest(self._versions(folders), len(folders))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted`` in its columns, which must be keys. Only these are merged."""
+    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that match ``wanted`` in its columns, which must be keys. Only these are merged.
+
+        ``where`` is pushed into the scan, so once it holds for a row it must hold for all later versions.
+        """
         folders = self._live_folders()
-        return self._newest(self._versions(folders).join(wanted, wanted.columns, "left_semi"), len(folders))
+        versions = self._versions(folders) if where is None else self._versions(folders).where(where)
+        return self._newest(skew_join(versions, wanted, wanted.columns, "left_semi"), len(folders))
 
     def _versions(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version int")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.session import side_by_side
@@ -104,10 +104,14 @@ def read_delimited(
 
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
     """Write a new folder of parts, each with a header. Nulls become empty, unwritable characters spaces."""
-    spaces = " " * len(dialect.unwritable)
-    text = rows.select(
-        [F.translate(F.col(name).cast("string"), dialect.unwritable, spaces).alias(name) for name in rows.columns]
-    )
+
+    def writable(name: str) -> Column:
+        value = F.col(name)
+        for character in dialect.unwritable:
+            value = F.replace(value, F.lit(character), F.lit(" "))
+        return value
+
+    text = rows.withColumns({name: writable(name) for name, kind in rows.dtypes if kind == "string"})
     text.write.options(**dialect.options(), emptyValue="", comment=NEVER, compression=dialect.compression).csv(path)
 
 

@@ -29,21 +29,28 @@ class RatingSessions(StreamJob):
     def writer(self, site_ratings: DataFrame) -> DataStreamWriter:
         return each_batch(valid_ratings(site_ratings), self.merge)
 
+    def result(self) -> DataFrame:
+        sessions = self.sessions.read().where(F.col("ratings") > 0)
+        return sessions.select("userid", "started_at", "ended_at", "ratings", tally_mean())
+
     def merge(self, label: str, ratings: DataFrame) -> None:
-        """Merge a batch of valid ratings into the sessions. An absorbed session is stored with no ratings."""
+        """Merge a batch of valid ratings into the stored sessions."""
         arrived = self._spans(ratings).withColumn("is_new", F.lit(True))
-        stored = self.sessions.lookup(ratings.select("userid").distinct()).where(F.col("ratings") > 0)
-        spans = self._with_session(stored.withColumn("is_new", F.lit(False)).unionByName(arrived))
+        with cached(arrived):
+            # Files that hold only sessions too old to be reached are skipped by their statistics.
+            reachable = F.col("ended_at") >= (arrived.agg(F.min("started_at")).first()[0] or 0) - self.gap
+            stored = self.sessions.lookup(arrived.select("userid").distinct(), reachable).where(F.col("ratings") > 0)
+            spans = self._with_session(stored.withColumn("is_new", F.lit(False)).unionByName(arrived))
+            self._store_changes(label, spans)
+
+    def _store_changes(self, label: str, spans: DataFrame) -> None:
+        """Write the sessions that gained a span. A session absorbed into another is stored with no ratings."""
         with cached(spans):
             changed = spans.groupBy("userid", "session").agg(*_combined(), F.bool_or("is_new").alias("is_new"))
             absorbed = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("session")))
             absorbed = absorbed.withColumns({"ratings": F.lit(0), "rating_sum": F.lit(0.0)})
             self.sessions.write(label, changed.where("is_new").unionByName(absorbed))
 
-    def result(self) -> DataFrame:
-        sessions = self.sessions.read().where(F.col("ratings") > 0)
-        return sessions.select("userid", "started_at", "ended_at", "ratings", tally_mean())
-
     def _spans(self, ratings: DataFrame) -> DataFrame:
         """Ratings within one slot of ``gap`` seconds always share a session, so they are combined at once.
 
