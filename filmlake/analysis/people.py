@@ -28,7 +28,7 @@ def credits_by_genre(movie: DataFrame, moviegenre: DataFrame, castcrew: DataFram
 
 def careers(typed_movies: DataFrame, castcrew: DataFrame, name: DataFrame) -> DataFrame:
     """Per person and role: their movies' number, years and mean rating, and the best of them."""
-    credited = skew_join(castcrew.distinct(), typed_movies.select("imdb_id", "release_year", "average_rating"), "imdb_id")
+    credited = skew_join(castcrew.distinct(), typed_movies, "imdb_id")
     roles = credited.groupBy("name_id", "category").agg(
         F.count("*").alias("films"),
         F.min("release_year").alias("first_year"),

@@ -7,7 +7,8 @@ WITH days AS (
 ), compared AS (
     SELECT movieid, day, ratings,
            (SELECT count(*) FROM valid_ratings AS earlier
-            WHERE earlier.movieid = days.movieid AND earlier.day BETWEEN days.day - 28 AND days.day - 1) AS prior_ratings,
+            WHERE earlier.movieid = days.movieid
+              AND earlier.day BETWEEN days.day - 28 AND days.day - 1) AS prior_ratings,
            mean_rating, one_film_ratings
     FROM days
     WHERE ratings >= 20

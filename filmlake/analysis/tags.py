@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +10,9 @@ from filmlake.functions.aggregates import best_by, pearson
 from filmlake.functions.parsing import evaluated_once
 from filmlake.functions.scales import TOP_RATED
 from filmlake.model.actions import VIEWING, timed_tags, valid_ratings
+from filmlake.operators.itemsets import frequent_itemsets
 from filmlake.operators.relational import skew_join, top_per_group
 from filmlake.operators.timelines import MAX_SLICE_ROWS, Timelines
-from filmlake.session import shuffle_partitions
 from filmlake.workspace import staged
 
 
@@ -71,35 +70,22 @@ def sentiment(site_tags: DataFrame, site_ratings: DataFrame, max_rows: int = MAX
     rated = Timelines(events, VIEWING, "time", max_rows).with_preceding(
         events, "standing", F.col("rating"), then_by=[F.col("rating").isNull()]
     )
-    return (
-        rated.where(F.col("tag").isNotNull())
-        .groupBy("tag")
-        .agg(F.count("*").alias("uses"), F.count("standing").alias("rated_uses"), F.avg("standing").alias("mean_rating"))
+    uses = rated.where(F.col("tag").isNotNull())
+    return uses.groupBy("tag").agg(
+        F.count("*").alias("uses"), F.count("standing").alias("rated_uses"), F.avg("standing").alias("mean_rating")
     )
 
 
 def frequent_sets(site_tags: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 5000)) -> DataFrame:
-    """The sets of two or more tags that one viewer often gives one film, mined with FP-growth.
-
-    Rare tags cannot be in a frequent set and are removed before baskets are assembled, so a basket is
-    bounded by the number of frequent tags, not by how much its viewer typed.
-    """
-    items = staged(site_tags.select(*VIEWING, "tag").where(F.col("tag").isNotNull()).distinct(), "items")
-    all_baskets = items.select(VIEWING).distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    frequent = items.groupBy("tag").count().where(F.col("count") >= needed)
-    baskets = skew_join(items, frequent, "tag", "left_semi").groupBy(VIEWING).agg(F.collect_list("tag").alias("items"))
-    baskets = staged(baskets.select("items").where(F.size("items") > 1), "baskets")
-
-    # FP-growth takes a share and rounds the count up; aiming half a basket low keeps that exact.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(site_tags.sparkSession))
-    sets = miner.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-    return sets.select(
-        F.array_join(F.sort_array("items"), "|").alias("tag_set"),
+    """The sets of two or more tags that are often in one basket: the tags that one viewer gave one film."""
+    items = site_tags.select(F.concat_ws(" ", *VIEWING).alias("basket"), F.col("tag").alias("item"))
+    items = staged(items.dropna().distinct(), "items")
+    baskets = items.select("basket").distinct().count()
+    return frequent_itemsets(items, max(min_baskets, math.ceil(baskets * min_support))).select(
+        F.array_join("items", "|").alias("tag_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(baskets)).alias("support"),
     )
 
 

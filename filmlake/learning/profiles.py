@@ -92,7 +92,8 @@ def suggest_genres(profiles: Profiles, genres: DataFrame, held_out: Column) -> D
 
     classes = commonest(examples, "genre", MAX_GENRES)
     if len(classes) < 2:
-        return films.select("movieid", "is_test", F.lit(next(iter(classes), None)).cast("string").alias("predicted_genre"))
+        only_choice = F.lit(classes[0] if classes else None).cast("string")
+        return films.select("movieid", "is_test", only_choice.alias("predicted_genre"))
     examples = numbered(examples.join(genre_counts, "movieid"), "genre", classes, "label").dropna(subset="label")
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.05, maxIter=25)
     predictions = learner.fit(examples.withColumn("weight", 1 / F.col("count"))).transform(films)

@@ -53,8 +53,8 @@ def _segment_charts(model: TasteModel, centres: list[list[float]], depth: int) -
     predicted = model.mean + F.col("offset") + taste[0]
     for number, factor in enumerate(model.factors, start=1):
         predicted += F.col(factor) * taste[number]
-    score = F.col("ratings") / (1 + F.exp(LOG_ODDS_PER_STAR * (EVEN_ODDS_RATING - predicted)))
-    scored = films.select("segment", "movieid", F.round(score, 9).alias("score")).withColumn("descending", -F.col("score"))
+    score = F.round(F.col("ratings") / (1 + F.exp(LOG_ODDS_PER_STAR * (EVEN_ODDS_RATING - predicted))), 9)
+    scored = films.select("segment", "movieid", score.alias("score")).withColumn("descending", -F.col("score"))
     charts = Timelines(scored, ["segment"], "descending").with_position(scored, "place", then_by=[F.col("movieid")])
     return staged(charts.where(F.col("place") <= depth).drop("descending"), "charts")
 

@@ -43,7 +43,7 @@ def timed_tags(site_tags: DataFrame) -> DataFrame:
 def latest_ratings(ratings: DataFrame, *measures: Column) -> DataFrame:
     """Each user's last valid rating of each film, the higher within one second, with any other measures."""
     newest = F.max(F.struct("rated_at", "rating"))
-    return ratings.groupBy(VIEWING).agg(newest["rating"].alias("rating"), newest["rated_at"].alias("rated_at"), *measures)
+    return ratings.groupBy(VIEWING).agg(*[newest[name].alias(name) for name in ("rating", "rated_at")], *measures)
 
 
 def latest_ratings_with_versions(ratings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ Murata (2010), is what finds the scenes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.aggregates import best_by
+from filmlake.functions.aggregates import best_by, total
 from filmlake.network.credits import credit_edges, named_groups
 from filmlake.operators.adjacency import Adjacency, both_directions
 from filmlake.operators.relational import skew_join
@@ -80,7 +80,7 @@ def _merges(ties: DataFrame, people: DataFrame, credits: int) -> DataFrame:
     pairs = crossing.select(both_ways, "links").groupBy("label", "into").agg(F.sum("links").alias("links"))
 
     ends = people.select("label", "degree").unionByName(ties.select("label", "links"), allowMissingColumns=True)
-    volumes = ends.fillna(0).groupBy("label").agg(F.struct(F.sum("degree").alias("people"), F.sum("links").alias("titles")))
+    volumes = ends.groupBy("label").agg(F.struct(total("degree").alias("people"), total("links").alias("titles")))
     pairs = skew_join(skew_join(pairs, volumes.toDF("label", "this"), "label"), volumes.toDF("into", "other"), "into")
 
     this, other = F.col("this"), F.col("other")

@@ -51,7 +51,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, til
     sample = vectors.sample(min(1.0, CALIBRATION_ROWS / rows), seed=1).toArrow()
     probes = _probes_needed(sample, members, centres, count, recall)
     queries = staged(vectors.withColumn("cells", _nearest_cells(centres, probes, sizes, count + 1)), "probes")
-    candidates = _compare_in_cells(queries.select("id", "vector", F.explode("cells").alias("cell")), members, count, tile)
+    queries = queries.select("id", "vector", F.explode("cells").alias("cell"))
+    candidates = _compare_in_cells(queries, members, count, tile)
     return top_per_group(candidates, ["id"], [F.desc("similarity"), "other"], count)
 
 

@@ -33,12 +33,10 @@ def shared_baskets(left: DataFrame, right: DataFrame | None, min_shared: int, ti
 
     large = staged(_large_baskets(*sides, tile), "baskets")
     giants = large.orderBy(F.desc("pairs"), "basket").limit(MASK_BITS).collect()
+    sides = [with_masks(side, [giant.basket for giant in giants], min_shared - 1) for side in sides]
     if giants:
-        sides = [_masked(side, giants, min_shared - 1) for side in sides]
         tiles = large.select("basket", "rows", "columns")
         sides = [_tiled(sides[0], tiles, "rows", "columns"), _tiled(sides[1], tiles, "columns", "rows")]
-    else:
-        sides = [side.withColumns({"mask": F.lit(0), "counts": F.lit(True)}) for side in sides]
 
     met = _meet(*sides, keys=["basket", "rows", "columns"] if giants else ["basket"])
     if among_themselves:
@@ -48,6 +46,24 @@ def shared_baskets(left: DataFrame, right: DataFrame | None, min_shared: int, ti
     return pairs.where(F.col("shared") >= min_shared)
 
 
+def with_masks(items: DataFrame, giants: list, stay_out: int) -> DataFrame:
+    """Record in a ``mask`` which giants, largest first, hold each item, and take it out of its ``stay_out`` largest.
+
+    Its rows in any further giant remain to propose pairs, with ``counts`` false as the mask counts for them.
+    """
+    if not giants:
+        return items.withColumns({"mask": F.lit(0), "counts": F.lit(True)})
+    bit = F.lit([1 << place for place in range(len(giants))])[F.array_position(F.lit(giants), F.col("basket")) - 1]
+    items = items.withColumn("bit", F.when(F.col("basket").isin(giants), bit))
+    masks = items.where(F.col("bit").isNotNull()).groupBy("item").agg(F.bit_or("bit").alias("mask"))
+    larger_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    return (
+        skew_join(items, masks, "item", "left")
+        .withColumns({"mask": F.coalesce("mask", F.lit(0)), "counts": F.col("bit").isNull()})
+        .where(F.col("counts") | (larger_giants >= stay_out))
+    )
+
+
 def _large_baskets(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
     """The baskets whose pairs exceed a tile, with the rows and columns of tiles that they need."""
     both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
@@ -61,26 +77,6 @@ def _large_baskets(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
     return baskets.where(F.col("pairs") > tile * tile)
 
 
-def _masked(side: DataFrame, giants: list[Row], stay_out: int) -> DataFrame:
-    """Record each item's giant baskets in its mask, and take it out of the ``stay_out`` largest.
-
-    Its rows in any further giant basket only propose pairs; the mask does the counting.
-    """
-    baskets = [giant.basket for giant in giants]
-    basket_type = side.schema["basket"].dataType.simpleString()
-    bits = F.array(*[F.lit(1 << place).cast("bigint") for place in range(len(giants))])
-    bit_of = F.map_from_arrays(F.lit(baskets).cast(f"array<{basket_type}>"), bits)
-    side = side.withColumn("bit", F.when(F.col("basket").isin(baskets), bit_of[F.col("basket")]))
-
-    masks = side.where(F.col("bit").isNotNull()).groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    larger_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    return (
-        skew_join(side, masks, "item", "left")
-        .withColumns({"mask": F.coalesce("mask", F.lit(0)), "counts": F.col("bit").isNull()})
-        .where(F.col("counts") | (larger_giants >= stay_out))
-    )
-
-
 def _tiled(side: DataFrame, tiles: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one tile along its own side's axis, and a copy for every tile along the other."""
     sized = skew_join(side, tiles, "basket", "left").fillna(1, [own, other])

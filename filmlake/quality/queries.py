@@ -55,7 +55,8 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the movie and name tables have as many rows as the sources they are built from."""
     sources = parquet_sources(spark, data_dir)
     tables, origins = _checked_tables(sources), checks.origins(sources)
-    return labelled_union("table_name", {name: checks.compare_row_counts(tables[name], origins[name]) for name in tables})
+    counts = {name: checks.compare_row_counts(tables[name], origins[name]) for name in tables}
+    return labelled_union("table_name", counts)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,11 @@ def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], statement: st
 
 
 def store_colocated(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, prefix: str = "colocated_", buckets: int | None = None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    prefix: str = "colocated_",
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the catalog tables ``<prefix><name>``, bucketed alike by ``imdb_id``, and return them by name.
 

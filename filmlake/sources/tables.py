@@ -80,11 +80,9 @@ def store_sources(spark: SparkSession, sources: Sources, folder: str) -> None:
     """Keep a full delivery as Parquet for ``parquet_sources``. Optional columns that it lacks become null."""
 
     def store(name: str) -> None:
-        rows = sources[name]
-        fields = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(SCHEMAS[name])
-        ]
+        rows, schema = sources[name], StructType.fromDDL(SCHEMAS[name])
+        rows = rows.withColumns({column: F.lit(None) for column in schema.names if column not in rows.columns})
+        fields = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
         replace_table(rows.select(fields), f"{folder}/{name}.parquet")
 
     side_by_side(spark, store, SOURCE_TABLES)

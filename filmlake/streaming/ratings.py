@@ -67,8 +67,9 @@ class CurrentRatings(StreamJob):
                 "rated_at",
             )
             before = self.films.lookup(changes.select("movieid").distinct())
-            totals = [F.sum("ratings"), F.sum("rating_sum"), F.max("rated_at")]
-            self.films.write(label, before.unionByName(differences).groupBy("movieid").agg(*totals).toDF(*before.columns))
+            per_film = before.unionByName(differences).groupBy("movieid")
+            after = per_film.agg(F.sum("ratings"), F.sum("rating_sum"), F.max("rated_at")).toDF(*before.columns)
+            self.films.write(label, after)
             self.standing.write(label, changes)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs on the stream of tagging actions."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +12,7 @@ from filmlake.model.tables import under_catalogue_ids
 from filmlake.session import side_by_side
 from filmlake.sources.batch_table import BatchTable
 from filmlake.sources.model_store import MODEL_SCHEMAS
-from filmlake.sources.tables import SCHEMAS, Sources, column_names
+from filmlake.sources.tables import SCHEMAS, Sources
 from filmlake.streaming.job import StreamJob, each_batch
 
 PAIRS_SCHEMA = "userid bigint, movieid bigint, tag string, tagged_at bigint, rating double, rated_at bigint"
@@ -60,20 +63,24 @@ class TagRatingPairs(StreamJob):
         self.path = f"{folder}/pairs"
 
     def writer(self, site_tags: DataFrame, site_ratings: DataFrame) -> DataStreamWriter:
+        tags = self._with_event_time(_with_copies_counted(timed_tags(site_tags)), "tagged_at")
+        ratings = self._with_event_time(_with_copies_counted(valid_ratings(site_ratings)), "rated_at")
+
         # A time slot in the join key spreads a busy user and film over tasks, and keeps each row from being
         # compared with that pair's whole history. A tag's reach covers exactly two slots.
         width = 2 * self.within
         first_slot = F.floor((F.col("tagged_at") - self.within) / width)
-        tags = timed_tags(site_tags).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        ratings = valid_ratings(site_ratings).withColumn("slot", F.floor(F.col("rated_at") / width))
-        tags = self._with_event_time(tags, "tagged_at").alias("tags")
-        ratings = self._with_event_time(ratings, "rated_at").alias("ratings")
+        tags = tags.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))).alias("tags")
+        ratings = ratings.withColumn("slot", F.floor(F.col("rated_at") / width)).alias("ratings")
 
         reach = F.expr(f"INTERVAL {self.within} SECONDS")
         same_key = [F.col(f"tags.{name}") == F.col(f"ratings.{name}") for name in (*VIEWING, "slot")]
         near = F.col("ratings.time").between(F.col("tags.time") - reach, F.col("tags.time") + reach)
-        pairs = tags.join(ratings, [*same_key, near]).select("tags.*", "rating", "rated_at")
-        return pairs.select(column_names(PAIRS_SCHEMA)).writeStream.format("parquet").option("path", self.path)
+        pairs = tags.join(ratings, [*same_key, near])
+        for side in ("tags", "ratings"):
+            pairs = pairs.withColumn(f"{side}_copy", F.explode(F.sequence(F.lit(1), F.col(f"{side}.copies"))))
+        pairs = pairs.select("tags.userid", "tags.movieid", "tag", "tagged_at", "rating", "rated_at")
+        return pairs.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(PAIRS_SCHEMA).parquet(self.path)
@@ -81,3 +88,19 @@ class TagRatingPairs(StreamJob):
     def _with_event_time(self, rows: DataFrame, seconds: str) -> DataFrame:
         rows = rows.withColumn("time", F.timestamp_seconds(seconds))
         return rows.withWatermark("time", self.max_lateness) if self.max_lateness else rows
+
+
+def _with_copies_counted(rows: DataFrame) -> DataFrame:
+    """Fold equal rows that are read together into one with their number of ``copies``.
+
+    No join key can separate copies, so a flood of them would all be kept by one task. A streaming
+    aggregation cannot do the folding, as it would hold rows back until a watermark passes.
+    """
+    columns = rows.columns
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*columns, "count_all"]).rename_columns([*columns, "copies"]).to_batches()
+
+    return rows.mapInArrow(fold, ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("copies", "bigint")]))

@@ -124,8 +124,11 @@ NAMES = [
 ]
 YEAR_SUFFIXES = [" (2017)", " (2017)", " (2016)", " (2018) ", "(2015) ", " (2016-2017)", " (2017", " (2017))", ""]
 NOT_NUMBERS = ["n/a", "3,5", "NaN", "Infinity", "4d", "0x1p2", "", "\\N", "4\n", "\t4", "٤", None]
+ODD_VOTES = ["0", "-4", "1,204", "12.7", "2147483648", None]
 NOT_TIMES = ["1500000000000", "2017-07-14T02:40:00", "-5", " 150000000", "150000000\n", "", None]
-TAGS = ["epic", "Epic", " epic", "so  slow", "so\tslow", "SO SLOW ", "a|b", 'a,"b"', "é", "É", "🎬", "null", "\\N", " ", ""]
+TAGS = [
+    "epic", "Epic", " epic", "so  slow", "so\tslow", "SO SLOW ", "a|b", 'a,"b"', "é", "É", "🎬", "null", "\\N", " ", "",
+]
 MIDNIGHTS = [0, 1_529_884_800, 1_530_403_200, 1_530_489_600, 1_546_041_600, 1_546_128_000, 1_546_214_400]
 
 
@@ -144,6 +147,9 @@ def awkward_tables(seed: int = 1) -> Tables:
         offset = pick([0, 0, 1, 1_800, 1_801, 3_600, 3_601, 5_400, 7_200, 86_399])
         return mostly([str(pick(MIDNIGHTS) + offset)], [*NOT_TIMES, "0000000007", "9999999999"])
 
+    def action(users: list[int], **value: str | None) -> dict:
+        return {"userid": pick(users), "movieid": pick(popular), **value, "timestamp": moment()}
+
     def title(tconst: str | None) -> dict:
         return {
             "tconst": tconst,
@@ -177,15 +183,10 @@ def awkward_tables(seed: int = 1) -> Tables:
     categories = ["director", "director", "actor", "actress", "writer"]
     half_steps = [str(step / 2) for step in [*range(1, 11), 8, 9, 10, 10]]
     odd_ratings = [*NOT_NUMBERS, "4", "3.50", " +4.5 ", "25e-1", ".5", "5.", "0.0", "7.5", "-1.0", "3.25"]
-    ratings = [
-        {"userid": pick(userids), "movieid": pick(popular), "rating": mostly(half_steps, odd_ratings), "timestamp": moment()}
-        for _ in range(900)
-    ]
+    ratings = [action(userids, rating=mostly(half_steps, odd_ratings)) for _ in range(900)]
     ratings += [{"userid": 100 + user, "movieid": 2, "rating": "5.0", "timestamp": "1540000000"} for user in range(22)]
-    tags = [
-        {"userid": pick(userids[-5:]), "movieid": pick(popular), "tag": mostly(TAGS, [None]), "timestamp": moment()}
-        for _ in range(500)
-    ]
+    tags = [action(userids[-5:], tag=mostly(TAGS, [None])) for _ in range(500)]
+    labels = {1: "moody", 2: "moody", 3: "é, too", 4: "", 2**40: "far"}
 
     return {
         "title_basics": basics,
@@ -194,7 +195,7 @@ def awkward_tables(seed: int = 1) -> Tables:
             {
                 "tconst": tconst,
                 "averagerating": mostly(["9.0", "9.9", "7.5", "6.95", "8.25"], NOT_NUMBERS),
-                "numvotes": mostly(["6", "100", "5000", "2147483647"], ["0", "-4", "1,204", "12.7", "2147483648", None]),
+                "numvotes": mostly(["6", "100", "5000", "2147483647"], ODD_VOTES),
             }
             for tconst in rng.sample(tconsts, 38)
         ],
@@ -229,9 +230,7 @@ def awkward_tables(seed: int = 1) -> Tables:
             for movieid in movieids[:14] + movieids[-14:]
             for tagid in rng.sample([1, 2, 3, 4, 5, 2**40], rng.randint(1, 6))
         ],
-        "genome_tags": [
-            {"tagid": tagid, "tag": tag} for tagid, tag in {1: "moody", 2: "moody", 3: "é, too", 4: "", 2**40: "far"}.items()
-        ],
+        "genome_tags": [{"tagid": tagid, "tag": tag} for tagid, tag in labels.items()],
     }
 
 

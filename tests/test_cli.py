@@ -76,16 +76,19 @@ def test_queries_lists_each_with_its_purpose(capsys):
 
 def test_merge_ratings_takes_a_file_once(spark, golden_dir, tmp_path):
     (tmp_path / "monday.csv").write_text("userId,movieId,rating,timestamp\n7,3,0.5,1600000000\n")
-    for _ in range(2):
-        assert main(["merge-ratings", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/monday.csv"]) == 0
+    command = ["merge-ratings", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/monday.csv"]
+    assert main(command) == main(command) == 0
     assert ("0000003", None, None, 3.0, 3, 3.0) in rows_of(RatingLedger(spark, f"{tmp_path}/out").ratings())
 
 
-def test_merge_titles_and_publish_dashboard(spark, golden_dir, tmp_path):
+def test_merge_titles_stores_the_catalogue(spark, golden_dir, tmp_path):
     assert main(["merge-titles", "--tables", golden_dir, "--output", f"{tmp_path}/titles"]) == 0
     assert TitleCatalogue(spark, f"{tmp_path}/titles").movies().count() == 7
-    assert main(["publish-dashboard", "--tables", golden_dir, "--output", f"{tmp_path}/days", "--day", "2017-07-14"]) == 0
-    published = Dashboard(spark, f"{tmp_path}/days").read().select("genre", "ratings")
+
+
+def test_publish_dashboard_writes_one_day(spark, golden_dir, tmp_path):
+    assert main(["publish-dashboard", "--tables", golden_dir, "--output", str(tmp_path), "--day", "2017-07-14"]) == 0
+    published = Dashboard(spark, str(tmp_path)).read().select("genre", "ratings")
     assert rows_of(published) == [("Action", 1), ("Comedy", 4), ("Drama", 2), ("Romance", 2)]
 
 

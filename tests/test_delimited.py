@@ -12,8 +12,8 @@ from tests.support import rows_of
 
 @pytest.mark.parametrize("dialect", [CATALOGUE_TSV, SITE_CSV], ids=["tsv", "csv"])
 def test_values_survive_a_round_trip(spark, tmp_path, dialect):
-    odd = ['"', '""', '"a"', ' "a" ', '\\"', ",", "first", "NA", "\u2028", "\ufeffa", "a\x00b", "\x00", "a\rb", "x" * 50_000]
-    rows = [(text, str(place), text) for place, text in enumerate([*NAMES, *TAGS, *odd])]
+    odd = ['"', '""', '"a"', ' "a" ', '\\"', ",", "first", "NA", "\u2028", "\ufeffa", "a\x00b", "\x00", "a\rb"]
+    rows = [(text, str(place), text) for place, text in enumerate([*NAMES, *TAGS, *odd, "x" * 50_000])]
     path = str(tmp_path / "table")
     write_delimited(literal_rows(spark, rows, "first string, place string, last string").repartition(3), path, dialect)
 

@@ -55,7 +55,7 @@ BLENDS = {
     (7.0, 2**31 - 1, 4.0, 2**31 - 1): (7.5, 7.5),
     (None, None, None, None): (None, None),
 }
-BLEND_SCHEMA = "a double, n int, b double, m int"
+BLEND_SCHEMA = "catalogue_mean double, catalogue_votes int, site_mean double, site_votes int"
 
 
 @pytest.fixture(params=["true", "false"])
@@ -115,16 +115,18 @@ def test_digits_and_lists_lose_nothing_else(spark, texts):
 
 
 def test_blend_needs_whole_sources(spark, any_ansi_mode):
-    inputs = list(map(F.col, "anbm"))
-    rows = literal_rows(spark, list(BLENDS), BLEND_SCHEMA).select(*inputs, blend(*inputs), blend(*inputs, one_scale=True))
+    rows = literal_rows(spark, list(BLENDS), BLEND_SCHEMA)
+    inputs = [rows[name] for name in rows.columns]
+    rows = rows.select(*inputs, blend(*inputs), blend(*inputs, one_scale=True))
     assert {tuple(row[:4]): tuple(row[4:]) for row in rows.collect()} == BLENDS
 
 
 def test_blend_lies_between_its_sources(spark):
     rng = random.Random(0)
     inputs = [(rng.uniform(1, 10), rng.randint(0, 99), rng.uniform(0.5, 5), rng.randint(1, 99)) for _ in range(500)]
-    for a, _, b, _, blended in literal_rows(spark, inputs, BLEND_SCHEMA).select("*", blend(*map(F.col, "anbm"))).collect():
-        assert min(a, 2 * b) - 0.05 <= blended <= max(a, 2 * b) + 0.05
+    rows = literal_rows(spark, inputs, BLEND_SCHEMA)
+    for catalogue, _, site, _, blended in rows.select("*", blend(*map(F.col, rows.columns))).collect():
+        assert min(catalogue, 2 * site) - 0.05 <= blended <= max(catalogue, 2 * site) + 0.05
 
 
 @pytest.mark.parametrize(
@@ -138,4 +140,5 @@ def test_rounded_mean_rounds_exact_halves_up(spark, ratings, mean):
 
 def test_correlation_with_a_constant_is_null_and_ties_go_to_the_least_label(spark):
     rows = literal_rows(spark, [("b", 2.0, 0.1), ("a", 2.0, 0.1), ("c", 1.0, 0.1)], "label string, x double, y double")
-    assert tuple(rows.agg(pearson("x", "y"), F.round(pearson("x", "x"), 9), best_by("label", "x")).first()) == (None, 1, "a")
+    measures = rows.agg(pearson("x", "y"), pearson("x", "x"), best_by("label", "x")).first()
+    assert tuple(measures) == (None, pytest.approx(1), "a")

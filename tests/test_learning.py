@@ -56,7 +56,8 @@ def test_opposite_tastes_are_learned_where_offsets_tell_nothing(spark):
     rng = random.Random(0)
     ratings = [(2**40 + user, film, 5.0 if (user + film) % 2 else 1.0) for user in range(60) for film in range(30)]
     rng.shuffle(ratings)
-    known, held_out = (literal_rows(spark, part, "userid bigint, movieid bigint, rating double") for part in (ratings[300:], ratings[:300]))
+    schema = "userid bigint, movieid bigint, rating double"
+    known, held_out = literal_rows(spark, ratings[300:], schema), literal_rows(spark, ratings[:300], schema)
     result = fit_tastes(known).predict(held_out).toPandas()
     assert error(result.rating, result.predicted) < 0.5
 
@@ -95,7 +96,8 @@ def test_held_out_film_ratings_do_not_leak(spark, sample_dir):
     sources, held_out = parquet_sources(spark, sample_dir), F.col("tconst").endswith("3")
     movies = rated_movies(sources["title_basics"], sources["title_ratings"])
     flopped = movies.withColumn("actual", F.when(held_out, 1.0).otherwise(F.col("actual")))
-    assert_same(*(predict_ratings(rows, sources["title_principals"], held_out).drop("actual") for rows in (movies, flopped)))
+    before, after = (predict_ratings(rows, sources["title_principals"], held_out) for rows in (movies, flopped))
+    assert_same(before.drop("actual"), after.drop("actual"))
 
 
 def test_genres_are_inferred_far_better_than_by_naming_the_commonest(spark, data_dir, sample_dir):
@@ -104,7 +106,8 @@ def test_genres_are_inferred_far_better_than_by_naming_the_commonest(spark, data
     known = {(film, genre) for film, genre in known if genre != queries.NO_GENRE}
     training = {(film, genre) for film, genre in known if film % 5}
     result = rows_of(queries.infer_film_genre(spark, data_dir))
-    assert [row[:2] for row in result] == [(film, film in dict(known)) for film in sorted(films - dict(training).keys())]
+    unlearned = sorted(films - dict(training).keys())
+    assert [row[:2] for row in result] == [(film, film in dict(known)) for film in unlearned]
     assert {row[2] for row in result} <= {genre for _, genre in training}
 
     if data_dir == sample_dir:

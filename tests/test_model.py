@@ -54,7 +54,10 @@ def test_genres_of_both_sources_are_merged(model):
 
 
 def test_people_and_credits_keep_every_row(model):
-    assert rows_of(model["name"]) == [("0000001", "Ari Example", "1950", "\\N"), ("0000002", "Bo Sample", "1900", "1980")]
+    assert rows_of(model["name"]) == [
+        ("0000001", "Ari Example", "1950", "\\N"),
+        ("0000002", "Bo Sample", "1900", "1980"),
+    ]
     assert rows_of(model["castcrew"]) == [
         ("0000001", "0000001", "director"),
         ("0000001", "0000005", "director"),

@@ -18,7 +18,8 @@ def credits(spark, casts: dict[str, list[str]]):
 
 
 def test_a_title_and_a_person_with_one_id_are_not_linked(spark):
-    assert rows_of(components(credits(spark, {"x": ["a", ""], "y": ["x"]}))) == [("", "", 2), ("a", "", 2), ("x", "x", 1)]
+    casts = {"x": ["a", ""], "y": ["x"]}
+    assert rows_of(components(credits(spark, casts))) == [("", "", 2), ("a", "", 2), ("x", "x", 1)]
 
 
 def test_distances_from_a_chosen_person(spark):
@@ -58,7 +59,7 @@ def test_everyone_gets_one_community_and_mostly_works_inside_it(spark, request,
     members = defaultdict(list)
     for row in report:
         members[row.community].append(row.nconst)
-    assert all((row.community, row.members) == (min(members[row.community]), len(members[row.community])) for row in report)
+    assert {(row.community, row.members) for row in report} == {(min(ids), len(ids)) for ids in members.values()}
 
     if dataset == "sample_dir":
         community_of = {row.nconst: row.community for row in report}

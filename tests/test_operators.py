@@ -15,6 +15,7 @@ from filmlake.definitions import definition
 from filmlake.operators.adjacency import both_directions
 from filmlake.operators.components import connected_components
 from filmlake.operators.edit_join import within_one_edit
+from filmlake.operators.itemsets import frequent_itemsets
 from filmlake.operators.neighbours import nearest_neighbours
 from filmlake.operators.overlap import shared_baskets
 from filmlake.operators.relational import literal_rows, skew_join
@@ -108,6 +109,22 @@ def test_a_basket_with_every_item_is_not_expanded(spark):
     assert rows_produced(pairs) < 25_000
 
 
+@pytest.mark.parametrize("giant_basket", [7, 100])
+def test_itemsets_equal_brute_force(spark, giant_basket):
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample(range(12), size)) for size in [11, 10, 9, 8, *rng.choices(range(1, 6), k=40)]]
+    subsets = Counter(part for held in baskets for size in range(2, 12) for part in itertools.combinations(held, size))
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = frequent_itemsets(literal_rows(spark, rows, "basket int, item int"), 4, giant_basket)
+    assert rows_of(found) == sorted((list(items), count) for items, count in subsets.items() if count >= 4)
+
+
+def test_itemsets_survive_a_basket_with_thousands_of_frequent_items(spark):
+    rows = [(basket, item) for item in range(20_000) for basket in (-1, item // 2, 20_000 + item // 2)]
+    found = frequent_itemsets(staged(literal_rows(spark, rows, "basket int, item int")), 3)
+    assert rows_of(found) == [([item, item + 1], 3) for item in range(0, 20_000, 2)]
+
+
 def test_edit_join_equals_all_pairs(spark):
     rng = random.Random(2)
     texts = set()

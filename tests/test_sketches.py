@@ -32,7 +32,7 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_reach_summaries_stay_small_for_a_large_audience(spark):
-    ratings = spark.range(300_000).select(F.col("id").alias("userid"), F.lit(1).alias("movieid"), F.lit(0).alias("rated_at"))
+    ratings = spark.range(300_000).select("id", F.lit(1), F.lit(0)).toDF("userid", "movieid", "rated_at")
     summaries = sketches.reach_summaries(ratings, source_rows(spark, "site_movies", [(1, "Alpha", "Drama|Drama|")]))
     assert len(summaries.first().viewers) < 10_000
     assert [row.raters for row in sketches.reach(summaries).collect()] == pytest.approx([300_000] * 2, rel=0.05)
