@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from filmlake.functions.parsing import evaluated_once, number
 from filmlake.operators.neighbours import nearest_neighbours
 from filmlake.operators.relational import commonest, numbered, skew_join, top_per_group
 from filmlake.operators.vectors import as_vectors, kmeans
+from filmlake.session import cached, side_by_side
 from filmlake.workspace import staged
 
 MAX_WIDTH = 2_048
@@ -66,12 +68,18 @@ def similar_films(profiles: Profiles, places: int = 10) -> DataFrame:
     return pairs.select("movieid", "position", "other_movieid", "similarity")
 
 
-def cluster_films(profiles: Profiles, clusters: int = 10) -> DataFrame:
-    """Each film's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
+def cluster_films(profiles: Profiles, clusters: int = 10, starts: int = 4) -> DataFrame:
+    """Each film's ``cluster`` in the best of several k-means runs, and its ``distance`` from the cluster's mean."""
     features = profiles.features()
     if features.isEmpty():
         return features.select("movieid", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    model = kmeans(clusters, iterations=40, predictionCol="cluster").fit(features)
+
+    def fit(seed: int) -> KMeansModel:
+        return kmeans(clusters, iterations=40, seed=seed, predictionCol="cluster").fit(features)
+
+    with cached(features):
+        models = side_by_side(features.sparkSession, fit, range(starts))
+    model = min(models.values(), key=lambda fitted: fitted.summary.trainingCost)
     members = staged(model.transform(features).drop("features"), "clusters")
     if unused := [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]:
         members = _with_outliers_moved(_with_distance(members, profiles.scores), unused)

@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 
 
-def kmeans(clusters: int, iterations: int, **options: str) -> KMeans:
+def kmeans(clusters: int, iterations: int, seed: int = 0, **options: str) -> KMeans:
     """A seeded k-means. It uses the row solver, as the block solver fails on fewer vectors than clusters."""
-    return KMeans(k=clusters, maxIter=iterations, seed=0, solver="row", **options)
+    return KMeans(k=clusters, maxIter=iterations, seed=seed, solver="row", **options)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
