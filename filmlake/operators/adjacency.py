@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import sums_of
-from filmlake.session import cached, shuffle_partitions, side_by_side
+from filmlake.session import cached, fitted_partitions, shuffle_partitions, side_by_side
 
 # A node with fewer edges than this is not worth splitting, however small the graph.
 MIN_HUB_EDGES = 50_000
+EDGES_PER_PARTITION = 500_000
 
 
 class Adjacency:
@@ -65,6 +66,7 @@ def both_directions(
 ) -> Iterator[tuple[Adjacency, Adjacency]]:
     """The stored edges of a two-sided graph, laid out by each of their endpoints and cached in the block."""
     spark, edge_count = edges.sparkSession, edges.count()
-    sides = side_by_side(spark, lambda node: Adjacency(edges, node, edge_count, min_hub_edges), [first, second])
-    with cached(sides[first].edges, sides[second].edges):
-        yield sides[first], sides[second]
+    with fitted_partitions(spark, edge_count / EDGES_PER_PARTITION):
+        sides = side_by_side(spark, lambda node: Adjacency(edges, node, edge_count, min_hub_edges), [first, second])
+        with cached(sides[first].edges, sides[second].edges):
+            yield sides[first], sides[second]

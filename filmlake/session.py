@@ -1,8 +1,9 @@
 """Starting a Spark session and running work in it."""
 
+import math
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +33,7 @@ def build_session(app_name: str = "filmlake") -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -49,11 +52,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def fitted_partitions(spark: SparkSession, needed: float) -> AbstractContextManager[None]:
+    """Use no more shuffle partitions in the block than the data needs or the cores can run at once.
+
+    This is for work whose partitioning must stay fixed, which adaptive execution therefore cannot trim.
+    """
+    partitions = min(shuffle_partitions(spark), max(math.ceil(needed), spark.sparkContext.defaultParallelism))
+    return settings(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache the frames inside the block. Lineage is kept, so a lost executor costs only recomputation."""
-    for frame in frames:
-        frame.persist()
+    # Otherwise a cached frame keeps every shuffle partition, however small, and is written as tiny files.
+    with settings(frames[0].sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        for frame in frames:
+            frame.persist()
     try:
         yield
     finally:

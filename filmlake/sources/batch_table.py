@@ -41,6 +41,7 @@ class BatchTable:
         self.compact_after = compact_after
         self._columns = column_names(schema)
         self._markers = Folder(spark, f"{path}/_commits")
+        self._known: list[Commit] = []
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was taken."""
@@ -84,9 +85,12 @@ class BatchTable:
         folder = f"{version:09d}-{uuid.uuid4().hex[:12]}"
         rows.select(*self._columns, F.lit(version).alias("_version")).write.parquet(f"{self.path}/{folder}")
         self._markers.mark(f"{folder}+{name}")
+        self._known.append(Commit(folder, name))
 
     def _commits(self) -> list[Commit]:
-        return [Commit(*marker.split("+")) for marker in self._markers.names()]
+        if len(self._known) != self._markers.count():
+            self._known = [Commit(*marker.split("+")) for marker in self._markers.names()]
+        return self._known
 
     def _live_folders(self) -> list[str]:
         commits = self._commits()

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system layer, so any URI that Spark can read will do."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +23,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def count(self) -> int:
+        """The number of entries; much cheaper than ``names``, which fetches each from the JVM."""
+        return len(self._entries())
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -47,3 +52,6 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}.")
+
+    def _entries(self) -> Sequence:
+        return self._system.listStatus(self._location) if self.exists() else []

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filmlake.session import settings, side_by_side
+from filmlake.session import fitted_partitions, settings, side_by_side
 from filmlake.sources.files import Folder
 from filmlake.sources.tables import SCHEMAS, Sources
 from filmlake.workspace import scratch_folder
@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+INPUT_BYTES_PER_PARTITION = 8 * 2**20
 
 
 class StreamJob(ABC):
@@ -79,9 +80,10 @@ def replay(job: StreamJob, sources: Sources, deliveries: int = 3) -> DataFrame:
         dealt.write.partitionBy("delivery").parquet(pending.child(table).path)
 
     side_by_side(job.spark, deal, job.inputs)
-    for delivery in range(deliveries):
-        for table in job.inputs:
-            files = pending.child(f"{table}/delivery={delivery}").create()
-            files.move_to(inbox.child(table).create().child(str(delivery)))
-        job.start(inbox.path).awaitTermination()
+    with fitted_partitions(job.spark, pending.size() / INPUT_BYTES_PER_PARTITION):
+        for delivery in range(deliveries):
+            for table in job.inputs:
+                files = pending.child(f"{table}/delivery={delivery}").create()
+                files.move_to(inbox.child(table).create().child(str(delivery)))
+            job.start(inbox.path).awaitTermination()
     return job.result()

@@ -20,6 +20,7 @@ def local_session(warehouse: Path) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(warehouse))
         .getOrCreate()
@@ -43,7 +44,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
     tables = [result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)]
     got_schema, wanted_schema = ([(field.name, _type_name(field.type)) for field in table.schema] for table in tables)

@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what its SQL definition returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
 from filmlake.definitions import definition, statements
@@ -9,8 +12,25 @@ from tests.support import assert_same, run_sql
 QUERIES = {name: query for name, query in available_queries().items() if name in statements()}
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, computed a few at a time because tiny Spark jobs mostly wait."""
+    locks = {name: Lock() for name in QUERIES}
+
+    def run(name: str, data_dir: str):
+        with locks[name]:
+            return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_same(QUERIES[name](spark, data_dir), run_sql(definition(name), data_dir))
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_definition(results, request, name, dataset):
+    assert_same(results[name, dataset].result(), run_sql(definition(name), request.getfixturevalue(dataset)))
