@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.scales import LIKED
 from filmlake.functions.times import utc_day, utc_month, utc_week
 from filmlake.model.actions import latest_ratings, tally, tally_mean
-from filmlake.operators.overlap import shared_baskets
+from filmlake.operators.overlap import closest_by_jaccard
 from filmlake.operators.relational import skew_join, top_per_group
 from filmlake.workspace import staged
 
@@ -66,16 +66,8 @@ def co_liked(ratings: DataFrame, min_shared: int = 3, places: int = 10) -> DataF
     """For each film, the films whose fans overlap most with its own, by exact Jaccard similarity."""
     likes = latest_ratings(ratings).where(F.col("rating") >= LIKED)
     likes = staged(likes.select(F.col("userid").alias("basket"), F.col("movieid").alias("item")), "likes")
-    fans = likes.groupBy("item").count().where(F.col("count") >= min_shared)
-    pairs = shared_baskets(skew_join(likes, fans, "item", "left_semi"), None, min_shared)
-    for side in ("left", "right"):
-        pairs = skew_join(pairs, fans.toDF(f"{side}_item", f"{side}_fans"), f"{side}_item")
-
-    both_ways = F.stack(F.lit(2), "left_item", "right_item", "right_item", "left_item")
-    jaccard = F.col("shared") / (F.col("left_fans") + F.col("right_fans") - F.col("shared"))
-    partners = pairs.select(both_ways.alias("movieid", "other_movieid"), "shared", jaccard.alias("jaccard"))
-    best = top_per_group(partners, ["movieid"], [F.desc("jaccard"), "other_movieid"], places)
-    return best.select("movieid", "position", "other_movieid", "shared", "jaccard")
+    partners = closest_by_jaccard(likes, min_shared, places)
+    return partners.withColumnsRenamed({"item": "movieid", "other": "other_movieid"})
 
 
 def _earlier_ratings(date: str, days: int) -> Column:

@@ -28,13 +28,22 @@ def credits_by_genre(movie: DataFrame, moviegenre: DataFrame, castcrew: DataFram
 
 def careers(typed_movies: DataFrame, castcrew: DataFrame, name: DataFrame) -> DataFrame:
     """Per person and role: their movies' number, years and mean rating, and the best of them."""
-    credited = skew_join(castcrew.distinct(), typed_movies, "imdb_id")
-    roles = credited.groupBy("name_id", "category").agg(
+    # Movie rows that repeat an id are combined first, so that they do not multiply its credits.
+    titles = typed_movies.groupBy("imdb_id").agg(
         F.count("*").alias("films"),
         F.min("release_year").alias("first_year"),
         F.max("release_year").alias("last_year"),
-        F.avg("average_rating").alias("mean_rating"),
-        best_by("imdb_id", "average_rating").alias("best_imdb_id"),
+        F.count("average_rating").alias("rated"),
+        F.sum("average_rating").alias("rating_sum"),
+        F.max("average_rating").alias("best_rating"),
+    )
+    credited = skew_join(castcrew.distinct(), titles, "imdb_id")
+    roles = credited.groupBy("name_id", "category").agg(
+        F.sum("films").alias("films"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean_rating"),
+        best_by("imdb_id", "best_rating").alias("best_imdb_id"),
     )
     names = name.groupBy("name_id").agg(F.min("name").alias("name"))
     return roles.join(names, "name_id", "left").select("name_id", "category", "name", *roles.columns[2:])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.analysis import activity, genres, people, rankings, sketches, tags
+from filmlake.analysis import activity, attributes, genres, people, rankings, sketches, tags
 from filmlake.functions.scales import TOP_RATED
 from filmlake.model.actions import valid_ratings
 from filmlake.model.movies import build_movie, build_typed_movie, rating_inputs
@@ -125,7 +125,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def genome_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scored attributes go with high ratings."""
     sources = parquet_sources(spark, data_dir)
-    return tags.attribute_effects(build_genometag(sources), build_typed_movie(sources))
+    return attributes.rating_effects(build_genometag(sources), build_typed_movie(sources))
 
 
 def film_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import rounded_mean
 from filmlake.functions.scales import TOP_RATED
-from filmlake.operators.relational import top_per_group
+from filmlake.operators.relational import skew_join, top_per_group
 
 # Spark SQL over the six model tables: how many of each year's movies have each kind of description.
 DESCRIPTION_COVERAGE = """
@@ -47,8 +47,9 @@ def best_genres(movie: DataFrame, moviegenre: DataFrame, limit: int, year: int |
 
 def tags_of_top_movies(movie: DataFrame, usertag: DataFrame, min_rating: float = TOP_RATED) -> DataFrame:
     """How often each tag was put on a movie rated ``min_rating`` or more, commonest first."""
-    tags = usertag.join(movie.where(F.col("average_rating") >= min_rating), "imdb_id")
-    return tags.groupBy("tag").agg(F.count("*").alias("tag_count")).orderBy(F.desc("tag_count"), "tag")
+    top = movie.where(F.col("average_rating") >= min_rating).groupBy("imdb_id").count()
+    counts = skew_join(usertag, top, "imdb_id").groupBy("tag").agg(F.sum("count").alias("tag_count"))
+    return counts.orderBy(F.desc("tag_count"), "tag")
 
 
 def charts_by_year(typed_movies: DataFrame, min_votes: int = 100, places: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What viewers' free-text tags and the site's scored attributes say about films."""
+"""What viewers' free-text tags say about films."""
 
 import math
 from fractions import Fraction
@@ -6,9 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.aggregates import best_by, pearson
+from filmlake.functions.aggregates import best_by
 from filmlake.functions.parsing import evaluated_once
-from filmlake.functions.scales import TOP_RATED
 from filmlake.model.actions import VIEWING, timed_tags, valid_ratings
 from filmlake.operators.itemsets import frequent_itemsets
 from filmlake.operators.relational import skew_join, top_per_group
@@ -87,16 +86,3 @@ def frequent_sets(site_tags: DataFrame, min_baskets: int = 3, min_support: Fract
         "baskets",
         F.try_divide("baskets", F.lit(baskets)).alias("support"),
     )
-
-
-def attribute_effects(genometag: DataFrame, typed_movies: DataFrame, top_rated: float = TOP_RATED) -> DataFrame:
-    """Per attribute: how its relevance correlates with rating, and its mean on top movies and on the rest."""
-    rated = typed_movies.select("imdb_id", "average_rating").where(F.col("average_rating").isNotNull())
-    pairs = skew_join(genometag.where(F.col("relevance").isNotNull()), rated, "imdb_id")
-    is_top = F.col("average_rating") >= top_rated
-    return pairs.groupBy("tag").agg(
-        F.count("*").alias("films"),
-        pearson("relevance", "average_rating").alias("correlation"),
-        F.avg(F.when(is_top, F.col("relevance"))).alias("top_relevance"),
-        F.avg(F.when(~is_top, F.col("relevance"))).alias("other_relevance"),
-    )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import column
 
+# Any two points lie on a line, so their correlation says nothing.
+MIN_CORRELATED_PAIRS = 3
+
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no values."""
@@ -35,7 +38,7 @@ def rounded_mean(rating: Column | str) -> Column:
     return F.when(F.count(exact) == F.count(rating), mean).otherwise(F.round(F.avg(rating), 2))
 
 
-def pearson(x: Column | str, y: Column | str, min_pairs: int = 3) -> Column:
+def pearson(x: Column | str, y: Column | str) -> Column:
     """The correlation of two non-null columns; null if there are too few pairs or either is constant."""
-    defined = (F.count("*") >= min_pairs) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    defined = (F.count("*") >= MIN_CORRELATED_PAIRS) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -60,8 +60,8 @@ def _segment_charts(model: TasteModel, centres: list[list[float]], depth: int) -
 
 
 def _chart_places(viewers: DataFrame, places: int, step: int = 1_000) -> DataFrame:
-    """One row per viewer and chart place to look at, counted out in steps so that no array grows long."""
+    """One row per viewer and chart place to look at, counted out in steps that any task can take."""
     last = F.col("ratings") + places
-    starts = viewers.select("userid", "segment", "ratings", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
-    run = F.sequence(F.col("col"), F.least(F.col("col") + step - 1, last))
-    return starts.select("userid", "segment", F.explode(run).alias("place"))
+    steps = viewers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+    run = F.sequence(F.col("start"), F.least(F.col("start") + step - 1, last))
+    return steps.repartition("userid", "start").select("userid", "segment", F.explode(run).alias("place"))

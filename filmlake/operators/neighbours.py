@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from filmlake.operators.relational import literal_rows, top_per_group
+from filmlake.operators.relational import in_tiles, literal_rows, top_per_group
 from filmlake.operators.vectors import as_matrix, kmeans
 from filmlake.session import shuffle_partitions
 from filmlake.workspace import staged
@@ -127,9 +127,8 @@ def _compare_in_cells(queries: DataFrame, members: DataFrame, count: int, tile:
     keys, partitions = ["cell", "row", "column"], shuffle_partitions(queries.sparkSession)
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.toDF(*copied.columns).repartition(partitions, *keys).groupBy(keys)
+        tiles = in_tiles(side.join(grid, "cell"), "id", own, other)
+        return tiles.toDF(*tiles.columns).repartition(partitions, *keys).groupBy(keys)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):

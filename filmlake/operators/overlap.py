@@ -8,7 +8,8 @@ no pairs; whether the pairs found elsewhere share it too is read from a bit mask
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmlake.operators.relational import skew_join
+from filmlake.functions.aggregates import total
+from filmlake.operators.relational import in_tiles, skew_join, top_per_group
 from filmlake.session import shuffle_partitions
 from filmlake.workspace import staged
 
@@ -17,33 +18,47 @@ TILE = 500
 MASK_BITS = 63
 
 
-def shared_baskets(left: DataFrame, right: DataFrame | None, min_shared: int, tile: int = TILE) -> DataFrame:
+def shared_baskets(left: DataFrame, right: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
     """The pairs of a left and a right item that share at least ``min_shared`` baskets.
 
-    Each side holds distinct, non-null ``basket, item`` rows and is read several times. Without ``right``,
-    the left items are paired among themselves, each pair once, the lesser item first. The result has
-    ``left_item, right_item, shared``. If the sides have a ``value``, the same on all rows of a basket, it
-    also has ``mean_value`` over the shared baskets.
+    Each side holds stored, distinct ``basket, item, value`` rows, where the value belongs to the basket and
+    may be null. The result has ``left_item, right_item, shared`` and the shared baskets' ``mean_value``.
     """
-    among_themselves = right is None
-    sides = [left, left if among_themselves else right]
-    valued = "value" in left.columns
-    if not valued:
-        sides = [side.withColumn("value", F.lit(None).cast("double")) for side in sides]
-
-    large = staged(_large_baskets(*sides, tile), "baskets")
-    giants = large.orderBy(F.desc("pairs"), "basket").limit(MASK_BITS).collect()
-    sides = [with_masks(side, [giant.basket for giant in giants], min_shared - 1) for side in sides]
-    if giants:
-        tiles = large.select("basket", "rows", "columns")
-        sides = [_tiled(sides[0], tiles, "rows", "columns"), _tiled(sides[1], tiles, "columns", "rows")]
-
-    met = _meet(*sides, keys=["basket", "rows", "columns"] if giants else ["basket"])
-    if among_themselves:
-        met = met.where(F.col("left_item") < F.col("right_item"))
-    shared, mean_value = _totals(giants)
-    pairs = met.groupBy("left_item", "right_item").agg(shared, *([mean_value] if valued else []))
-    return pairs.where(F.col("shared") >= min_shared)
+    large, giants = _large_baskets(left, right, tile)
+    sides = [with_masks(side, [giant.basket for giant in giants], min_shared - 1) for side in (left, right)]
+    pairs = _meet(*sides, large if giants else None).groupBy("left_item", "right_item")
+    return pairs.agg(_shared(giants), _mean_value(giants)).where(F.col("shared") >= min_shared)
+
+
+def closest_by_jaccard(items: DataFrame, min_shared: int, count: int, tile: int = TILE) -> DataFrame:
+    """Each item's ``count`` most similar others, among those that share at least ``min_shared`` baskets.
+
+    The input holds stored, distinct ``basket, item`` rows. The result has ``item, position, other, shared,
+    jaccard``, and is exact; ties go to the lesser ``other``.
+    """
+    sizes = items.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    items = skew_join(items, sizes, "item", "left_semi").withColumn("value", F.lit(None).cast("double"))
+    large, giants = _large_baskets(items, items, tile)
+    left = right = with_masks(items, [giant.basket for giant in giants], min_shared - 1)
+    if len(giants) >= min_shared:
+        # Now giants alone can make a pair. Items with the same mask share the same giants with anyone, so
+        # only the smallest few of them can be among another item's best on that ground.
+        masked = left.where(~F.col("counts")).select("item", "mask").distinct().join(sizes, "item")
+        stand_ins = top_per_group(masked, ["mask"], ["size", "item"], count + 1)
+        right = left.where("counts").unionByName(left.where(~F.col("counts")).join(stand_ins, "item", "left_semi"))
+
+    one, other = F.col("left_item"), F.col("right_item")
+    met = _meet(left, right, large if giants else None).where((one < other) | (~F.col("counts") & (one > other)))
+    pairs = met.groupBy(F.least(one, other).alias("lesser"), F.greatest(one, other).alias("greater"))
+    pairs = pairs.agg(_shared(giants)).where(F.col("shared") >= min_shared)
+    for side in ("lesser", "greater"):
+        pairs = skew_join(pairs, sizes.toDF(side, f"{side}_size"), side)
+
+    jaccard = F.col("shared") / (F.col("lesser_size") + F.col("greater_size") - F.col("shared"))
+    both_ways = F.stack(F.lit(2), "lesser", "greater", "greater", "lesser").alias("item", "other")
+    partners = pairs.select(both_ways, "shared", jaccard.alias("jaccard"))
+    best = top_per_group(partners, ["item"], [F.desc("jaccard"), "other"], count)
+    return best.select("item", "position", "other", "shared", "jaccard")
 
 
 def with_masks(items: DataFrame, giants: list, stay_out: int) -> DataFrame:
@@ -64,43 +79,51 @@ def with_masks(items: DataFrame, giants: list, stay_out: int) -> DataFrame:
     )
 
 
-def _large_baskets(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
-    """The baskets whose pairs exceed a tile, with the rows and columns of tiles that they need."""
-    both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+def _large_baskets(left: DataFrame, right: DataFrame, tile: int) -> tuple[DataFrame, list[Row]]:
+    """The baskets whose pairs exceed a tile, with their ``rows`` and ``columns`` of tiles, and the giants of them."""
+    if left is right:
+        both = left.withColumn("right_item", F.col("item"))
+    else:
+        both = left.unionByName(right.withColumnRenamed("item", "right_item"), allowMissingColumns=True)
+    lefts, rights = F.count("item"), F.count("right_item")
     baskets = both.groupBy("basket").agg(
         (lefts.cast("double") * rights).alias("pairs"),
         F.ceil(lefts / tile).alias("rows"),
         F.ceil(rights / tile).alias("columns"),
         F.max("value").alias("value"),
     )
-    return baskets.where(F.col("pairs") > tile * tile)
+    large = staged(baskets.where(F.col("pairs") > tile * tile), "baskets")
+    return large.drop("pairs", "value"), large.orderBy(F.desc("pairs"), "basket").limit(MASK_BITS).collect()
 
 
-def _tiled(side: DataFrame, tiles: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one tile along its own side's axis, and a copy for every tile along the other."""
-    sized = skew_join(side, tiles, "basket", "left").fillna(1, [own, other])
-    placed = sized.withColumn(own, F.pmod(F.xxhash64("item"), F.col(own)))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-
-def _meet(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    # The join's output far exceeds its input, so it is given every partition rather than sized by bytes.
-    partitions = shuffle_partitions(left.sparkSession)
+def _meet(left: DataFrame, right: DataFrame, large: DataFrame | None) -> DataFrame:
+    """One row per left item, right item and basket that they meet in."""
+    keys = ["basket"]
+    if large is not None:
+        keys += ["rows", "columns"]
+        left = in_tiles(skew_join(left, large, "basket", "left").fillna(1, keys[1:]), "item", "rows", "columns")
+        right = in_tiles(skew_join(right, large, "basket", "left").fillna(1, keys[1:]), "item", "columns", "rows")
     left = left.select(*keys, "value", "counts", F.col("item").alias("left_item"), F.col("mask").alias("left_mask"))
     right = right.select(*keys, F.col("item").alias("right_item"), F.col("mask").alias("right_mask"))
+    # The join's output far exceeds its input, so it is given every partition rather than sized by bytes.
+    partitions = shuffle_partitions(left.sparkSession)
     return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
 
 
-def _totals(giants: list[Row]) -> tuple[Column, Column]:
-    """Aggregates for ``shared`` and ``mean_value``: the baskets met in, plus the giants in both masks."""
+def _common_giants() -> Column:
+    return F.max(F.col("left_mask").bitwiseAND(F.col("right_mask")))
+
+
+def _shared(giants: list[Row]) -> Column:
+    """The ordinary baskets that a pair met in, plus the giants in both its masks."""
+    return (F.count_if("counts") + (F.bit_count(_common_giants()) if giants else 0)).alias("shared")
+
+
+def _mean_value(giants: list[Row]) -> Column:
     value = F.when(F.col("counts"), F.col("value"))
-    shared, values, value_sum = F.count_if("counts"), F.count(value), F.coalesce(F.sum(value), F.lit(0.0))
-    if giants:
-        common = F.max(F.col("left_mask").bitwiseAND(F.col("right_mask")))
-        shared += F.bit_count(common)
-        for place, giant in enumerate(giants):
-            if giant.value is not None:
-                values += F.bit_get(common, F.lit(place))
-                value_sum += F.bit_get(common, F.lit(place)) * giant.value
-    return shared.alias("shared"), F.try_divide(value_sum, values).alias("mean_value")
+    values, value_sum = F.count(value), total(value)
+    for place, giant in enumerate(giants):
+        if giant.value is not None:
+            is_shared = F.bit_get(_common_giants(), F.lit(place))
+            values, value_sum = values + is_shared, value_sum + is_shared * giant.value
+    return F.try_divide(value_sum, values).alias("mean_value")

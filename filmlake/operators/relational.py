@@ -57,6 +57,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(renamed, reduce(operator.and_, equal), how).drop(*twins)
 
 
+def in_tiles(side: DataFrame, item: str, own: str, other: str) -> DataFrame:
+    """Spread one side of a many-to-many comparison over a grid, so that each pair meets in exactly one tile.
+
+    The columns ``own`` and ``other`` come in as the grid's size along this side's axis and the other side's,
+    and go out as coordinates: a row gets one place along its own axis, and a copy for each along the other.
+    """
+    placed = side.withColumn(own, F.pmod(F.xxhash64(item), F.col(own)))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+
 def commonest(rows: DataFrame, name: str, limit: int, min_rows: int = 1) -> list:
     """A column's ``limit`` most frequent values, as a vocabulary of bounded size for a model."""
     counts = rows.groupBy(name).count().where(F.col("count") >= min_rows)

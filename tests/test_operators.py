@@ -17,7 +17,7 @@ from filmlake.operators.components import connected_components
 from filmlake.operators.edit_join import within_one_edit
 from filmlake.operators.itemsets import frequent_itemsets
 from filmlake.operators.neighbours import nearest_neighbours
-from filmlake.operators.overlap import shared_baskets
+from filmlake.operators.overlap import closest_by_jaccard, shared_baskets
 from filmlake.operators.relational import literal_rows, skew_join
 from filmlake.operators.timelines import Timelines
 from filmlake.session import settings
@@ -74,41 +74,63 @@ def test_sentiment_is_the_same_when_busy_pairs_are_sliced(spark, awkward_dir):
     assert_same(sliced, run_sql(definition("tag_sentiment"), awkward_dir))
 
 
-@pytest.mark.parametrize("tile", [2, 12, 500], ids=["more large baskets than bits", "a few", "none"])
-@pytest.mark.parametrize(("two_sided", "min_shared"), [(True, 2), (False, 3), (False, 1)])
-def test_shared_baskets_equal_brute_force(spark, tile, two_sided, min_shared):
-    rng = random.Random(1)
-    sizes = [40, 35, 30, 20, *rng.choices(range(1, 7), k=130)]
-    values = [rng.choice([None, 1.0, 2.5, 8.0]) for _ in sizes]
-    left = [rng.sample(range(45), size) for size in sizes]
-    right = [rng.sample(range(45), size) for size in sizes] if two_sided else left
+TILES = pytest.mark.parametrize("tile", [2, 12, 500], ids=["more large baskets than bits", "a few", "none"])
+
+
+def random_baskets(rng: random.Random) -> list[list[int]]:
+    return [rng.sample(range(45), size) for size in [40, 35, 30, 20, *rng.choices(range(1, 7), k=130)]]
+
+
+def basket_rows(spark, baskets: list, values: list | None = None):
+    rows = [(basket, item, values and values[basket]) for basket, items in enumerate(baskets) for item in items]
+    return literal_rows(spark, rows, "basket bigint, item int, value double")
 
+
+@TILES
+@pytest.mark.parametrize("min_shared", [1, 2])
+def test_shared_baskets_equal_brute_force(spark, tile, min_shared):
+    rng = random.Random(1)
+    left, right = random_baskets(rng), random_baskets(rng)
+    values = [rng.choice([None, 1.0, 2.5, 8.0]) for _ in left]
     met = defaultdict(list)
     for value, left_items, right_items in zip(values, left, right):
         for pair in itertools.product(left_items, right_items):
             met[pair].append(value)
     expected = [
-        (*pair, len(found), mean(filter(None, found)) if any(found) else None)
-        for pair, found in met.items()
-        if len(found) >= min_shared and (two_sided or pair[0] < pair[1])
+        (*pair, len(found), pytest.approx(mean(filter(None, found))) if any(found) else None)
+        for pair, found in sorted(met.items())
+        if len(found) >= min_shared
     ]
+    pairs = shared_baskets(basket_rows(spark, left, values), basket_rows(spark, right, values), min_shared, tile)
+    assert rows_of(pairs) == expected
 
-    def frame(baskets):
-        rows = [(basket, item, values[basket]) for basket, items in enumerate(baskets) for item in items]
-        return literal_rows(spark, rows, "basket bigint, item int, value double")
 
-    pairs = shared_baskets(frame(left), frame(right) if two_sided else None, min_shared, tile)
-    assert_same(pairs, literal_rows(spark, expected, "left_item int, right_item int, shared bigint, mean_value double"))
+@TILES
+@pytest.mark.parametrize(("min_shared", "count"), [(3, 2), (3, 50), (1, 50)])
+def test_closest_by_jaccard_equals_brute_force(spark, tile, min_shared, count):
+    baskets = random_baskets(random.Random(1))
+    holders = [{basket for basket, items in enumerate(baskets) if item in items} for item in range(45)]
+    expected = []
+    for item, own in enumerate(holders):
+        scored = [(other, len(own & held), len(own & held) / len(own | held)) for other, held in enumerate(holders)]
+        scored = sorted((row for row in scored if row[0] != item and row[1] >= min_shared), key=lambda row: -row[2])
+        expected += [(item, position, *row) for position, row in enumerate(scored[:count], start=1)]
+    assert rows_of(closest_by_jaccard(basket_rows(spark, baskets), min_shared, count, tile)) == expected
 
 
 def test_a_basket_with_every_item_is_not_expanded(spark):
-    small = [(basket, item) for basket in (1, 2) for item in (10, 11)]
-    rows = literal_rows(spark, [(0, item) for item in range(20_000)] + small, "basket bigint, item int")
-    pairs = shared_baskets(rows, None, min_shared=3)
-    assert pairs.collect() == [(10, 11, 3)]
+    rows = basket_rows(spark, [range(20_000), [10]])
+    pairs = shared_baskets(rows, rows, min_shared=2)
+    assert pairs.collect() == [(10, 10, 2, None)]
     assert rows_produced(pairs) < 25_000
 
 
+def test_several_baskets_with_every_item_cost_only_a_multiple_of_the_items(spark):
+    partners = closest_by_jaccard(basket_rows(spark, [range(10_000)] * 3), min_shared=3, count=1)
+    assert sorted(partners.collect()) == [(item, 1, int(item == 0), 3, 1.0) for item in range(10_000)]
+    assert rows_produced(partners) <= 20 * 10_000
+
+
 @pytest.mark.parametrize("giant_basket", [7, 100])
 def test_itemsets_equal_brute_force(spark, giant_basket):
     rng = random.Random(5)
