@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -19,6 +18,7 @@ from filmlake.quality.checks import QualityError
 from filmlake.registry import available_queries
 from filmlake.session import build_session
 from filmlake.sources.delimited import REQUIRED_COLUMNS, SITE_CSV, MissingColumns, delimited_sources, read_delimited
+from filmlake.sources.files import Folder
 from filmlake.sources.model_store import DEFAULT_RANGES, ModelStore, UnfinishedRefresh
 from filmlake.sources.tables import Sources, parquet_sources, store_sources
 from filmlake.streaming.ratings import CurrentRatings, DailyFilmRatings, GenreTrends, RatingBlend
@@ -44,6 +44,8 @@ class UsageError(ValueError):
 
 def refresh(args: argparse.Namespace) -> None:
     """Rebuild the model from the eleven source files, check it, and replace the stored one."""
+    if args.ranges < 1:
+        raise UsageError("--ranges must be at least 1.")
     refresh_model(_delivery(args), ModelStore(build_session(), args.output, args.ranges), one_scale=args.one_scale)
 
 
@@ -59,7 +61,7 @@ def merge_ratings(args: argparse.Namespace) -> None:
     ledger.open(parquet_sources(spark, args.tables))
     for path in args.files:
         ratings = read_delimited(spark, path, SITE_CSV, REQUIRED_COLUMNS["site_ratings"])
-        merged = ledger.merge(path.rstrip("/"), ratings)
+        merged = ledger.merge(Folder(spark, path).uri(), ratings)
         log.info("%s %s", "Merged" if merged else "Skipped, as it was merged before:", path)
 
 
@@ -108,9 +110,10 @@ def query(args: argparse.Namespace) -> None:
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in options:
             raise UsageError(f"{args.name} has no parameter {name}; it takes {', '.join(options) or 'none'}.")
+        kind = next(kind for kind in (str, int, float) if issubclass(kind, options[name].annotation))
         try:
-            values[name] = text if issubclass(str, options[name].annotation) else json.loads(text)
-        except json.JSONDecodeError:
+            values[name] = kind(text)
+        except ValueError:
             raise UsageError(f"{name} takes a number, not {text!r}.") from None
     _emit(run(build_session(), args.tables, **values), args)
 

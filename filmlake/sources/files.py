@@ -18,6 +18,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full, normalised form of the path, which is the same however the path was spelled."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

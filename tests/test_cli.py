@@ -74,10 +74,10 @@ def test_queries_lists_each_with_its_purpose(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
 
 
-def test_merge_ratings_takes_a_file_once(spark, golden_dir, tmp_path):
+def test_merge_ratings_takes_a_file_once_however_its_path_is_spelled(spark, golden_dir, tmp_path):
     (tmp_path / "monday.csv").write_text("userId,movieId,rating,timestamp\n7,3,0.5,1600000000\n")
     command = ["merge-ratings", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/monday.csv"]
-    assert main(command) == main(command) == 0
+    assert main(command) == main([*command, f"file://{tmp_path}/./monday.csv"]) == 0
     assert ("0000003", None, None, 3.0, 3, 3.0) in rows_of(RatingLedger(spark, f"{tmp_path}/out").ratings())
 
 
