@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from filmlake.definitions import definition
 from filmlake.network import queries
 from filmlake.network.communities import communities
 from filmlake.network.reach import components, distances
 from filmlake.operators.relational import literal_rows
-from tests.support import rows_of, run_sql
+from filmlake.sources.tables import read_source
+from tests.support import assert_same, final_plan, rows_of, run_sql
 
 
 def credits(spark, casts: dict[str, list[str]]):
@@ -34,6 +36,24 @@ def test_distances_from_a_chosen_person(spark):
     ]
 
 
+def test_a_chain_of_thousands_is_followed_to_its_end(spark):
+    casts = {f"t{link}": [f"{link:04d}", f"{link + 1:04d}"] for link in range(3_000)} | {"apart": ["z"]}
+    chain = [(f"{link:04d}", link, f"{link - 1:04d}") for link in range(1, 3_001)]
+    found = distances(credits(spark, casts), centre="0000", chain_depth=2)
+    assert rows_of(found) == [("0000", 0, None), *chain, ("z", None, None)]
+
+
+def test_distances_are_the_same_when_pockets_are_first_too_large_and_then_finished(spark, sample_dir):
+    found = distances(read_source(spark, sample_dir, "title_principals"), chain_depth=2, max_pocket=5_000)
+    assert "FlatMapGroupsInPandas" in final_plan(found)
+    assert_same(found, run_sql(definition("collaboration_distance"), sample_dir))
+
+
+def test_a_pocket_search_breaks_ties_like_the_full_search(spark, sample_dir):
+    found = distances(read_source(spark, sample_dir, "title_principals"), chain_depth=1)
+    assert_same(found, run_sql(definition("collaboration_distance"), sample_dir))
+
+
 def test_planted_scenes_are_found_despite_guests_and_a_star_who_is_everywhere(spark):
     rng = random.Random(0)
     scenes = [[f"{scene}-{member}" for member in range(25)] for scene in range(6)]
