@@ -27,7 +27,7 @@ def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segmen
     Viewers are grouped into taste segments, and each segment ranks all films by the likes that it expects:
     a film's audience times the chance that such a viewer likes it. Someone who has seen n films finds their
     best unseen ones among the segment's first n + ``places``, so the lists are exact for this model and
-    the candidates are no more numerous than the ratings.
+    the candidates grow only in step with the ratings.
     """
     model = fit_tastes(ratings)
     viewers = model.users.where(F.col("ratings") >= min_ratings)

@@ -1,6 +1,6 @@
 """Themes in viewers' free-text tags, by latent Dirichlet allocation with each film as a document."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,13 +10,14 @@ from filmlake.analysis.tags import normal_form
 from filmlake.functions.parsing import evaluated_once
 from filmlake.model.actions import VIEWING
 from filmlake.operators.relational import commonest, literal_rows, numbered
-from filmlake.session import shuffle_partitions
-from filmlake.workspace import staged
+from filmlake.session import shuffle_partitions, side_by_side
+from filmlake.workspace import checkpointed, staged
 
 SCHEMA = "movieid bigint, topic int, theme string, weight double"
 MAX_VOCABULARY = 20_000
 FILMS_PER_ITERATION = 2_000
 TAGS_PER_THEME = 5
+STARTS = 3
 
 
 def film_themes(site_tags: DataFrame, topics: int = 12, iterations: int = 30, min_films: int = 3) -> DataFrame:
@@ -31,19 +32,8 @@ def film_themes(site_tags: DataFrame, topics: int = 12, iterations: int = 30, mi
     if not vocabulary:
         return literal_rows(site_tags.sparkSession, [], SCHEMA)
 
-    documents = staged(_documents(film_tags, vocabulary), "documents")
-    informative = documents.where("informative")
-    # The default learning offset suits thousands of small steps; after a few large ones it leaves noise.
-    learner = LDA(
-        k=topics,
-        seed=0,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, FILMS_PER_ITERATION / informative.count()),
-        learningOffset=1.0,
-        docConcentration=[0.3],
-        optimizeDocConcentration=False,
-    )
-    model = learner.fit(informative)
+    documents = checkpointed(_documents(film_tags, vocabulary))
+    model = _best_fit(documents.where("informative"), topics, iterations)
     leading = sorted(model.describeTopics(TAGS_PER_THEME).collect())
     themes = F.lit(["|".join(vocabulary[term] for term in topic.termIndices) for topic in leading])
 
@@ -52,6 +42,27 @@ def film_themes(site_tags: DataFrame, topics: int = 12, iterations: int = 30, mi
     return mixes.select("movieid", "topic", themes[F.col("topic")].alias("theme"), "weight")
 
 
+def _best_fit(documents: DataFrame, topics: int, iterations: int) -> LDAModel:
+    """The likeliest of several fits, since one now and then fuses two themes and splits a third."""
+    share = min(1.0, FILMS_PER_ITERATION / documents.count())
+
+    def fit(seed: int) -> tuple[float, LDAModel]:
+        # The default learning offset suits thousands of small steps; after a few large ones it leaves noise.
+        model = LDA(
+            k=topics,
+            seed=seed,
+            maxIter=iterations,
+            subsamplingRate=share,
+            learningOffset=1.0,
+            docConcentration=[0.3],
+            optimizeDocConcentration=False,
+        ).fit(documents)
+        return model.logLikelihood(documents), model
+
+    fits = side_by_side(documents.sparkSession, fit, range(STARTS))
+    return max(fits.values(), key=lambda scored: scored[0])[1]
+
+
 def _documents(film_tags: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each film's term counts. A tag counts by the logarithm of its taggers, which bounds a document's size."""
     mentions = F.when(F.col("term").isNotNull(), F.array_repeat("tag", F.floor(1 + F.log2("taggers")).cast("int")))
@@ -59,6 +70,7 @@ def _documents(film_tags: DataFrame, vocabulary: list[str]) -> DataFrame:
     words = words.agg(F.flatten(F.collect_list(mentions)).alias("words"))
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(words)
     documents = counts.select("movieid", "features", (F.size("words") > 0).alias("informative"))
-    # Inference is heavy for the size of its input, so the documents get every partition.
+    # Inference is heavy for the size of its input, so the documents get every partition. Their order is
+    # fixed because the fit draws its random numbers by position.
     partitions = shuffle_partitions(film_tags.sparkSession)
     return documents.repartition(partitions, F.xxhash64("movieid")).sortWithinPartitions("movieid")

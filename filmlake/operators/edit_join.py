@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.workspace import staged
+
 # Short texts are masked one character at a time. The cap keeps the work linear in a long text's length.
 MAX_SEGMENTS = 16
 
@@ -22,7 +24,10 @@ def within_one_edit(
     length = F.length(left_text)
     probes = left.withColumn("_length", F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)))
     targets = right.withColumn("_length", F.length(right_text))
-    met = _masked_keys(probes, left_text).join(_masked_keys(targets, right_text), ["_key", *on]).drop("_key")
+    # Spark estimates a generator's output at the size of its input, and might broadcast a side on that basis.
+    # Staging shows it the true sizes.
+    probes, targets = _masked_keys(probes, left_text), _masked_keys(targets, right_text)
+    met = staged(probes, "keys").join(staged(targets, "keys"), ["_key", *on]).drop("_key")
     return met.withColumn("edits", F.levenshtein(left_text, right_text, 1)).where(F.col("edits") >= 0).distinct()
 
 

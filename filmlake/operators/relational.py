@@ -28,16 +28,14 @@ def labelled_union(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
 
 
-def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "position"
-) -> DataFrame:
-    """Each group's first rows, numbered from 1 in the column ``name``.
+def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """Each group's first rows, with their ``position`` from 1.
 
     Spark applies a limit of up to 1,000 inside every input task as well, so however large a group is,
     only ``limit`` of its rows per task are shuffled.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= limit)
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,11 +22,8 @@ class QualityError(ValueError):
     def __init__(self, report: list[Row]):
         self.report = report
         self.failure = next(check for check in report if not check.passed)
-        super().__init__(
-            "Check {check_no}, {check_name}, failed: observed {observed}, expected {expected}.".format(
-                **self.failure.asDict()
-            )
-        )
+        number, name, observed, expected, _ = self.failure
+        super().__init__(f"Check {number}, {name}, failed: observed {observed}, expected {expected}.")
 
 
 def bad_keys(keys: Mapping[str, DataFrame]) -> DataFrame:

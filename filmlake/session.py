@@ -21,7 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    # Recording the Python call site of a column expression costs several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

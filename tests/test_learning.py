@@ -175,7 +175,9 @@ def test_planted_themes_are_recovered(spark):
     themes = ["space", "romance", "heist"]
     tags = [(user, film, f"{themes[film % 3]} {rng.randrange(8)}", None) for film in range(90) for user in range(10)]
     tags += [(user, 0, "SPACE  1", None) for user in range(500)] + [(1, 99, "unheard of", None), (1, 98, None, None)]
-    result = film_themes(source_rows(spark, "site_tags", tags), topics=3).toPandas()
+    mixes, again = (film_themes(source_rows(spark, "site_tags", rows), topics=3) for rows in (tags, tags[::-1]))
+    assert_same(mixes, again)
+    result = mixes.toPandas()
 
     leading = result[result.weight > 0.7]
     assert sorted(leading.movieid) == list(range(90))
