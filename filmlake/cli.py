@@ -14,10 +14,18 @@ from filmlake.plans.dashboard import Dashboard
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.plans.refresh import refresh_model
 from filmlake.plans.title_changes import TitleCatalogue
+from filmlake.quality import profiling
 from filmlake.quality.checks import QualityError
 from filmlake.registry import available_queries
 from filmlake.session import build_session
-from filmlake.sources.delimited import REQUIRED_COLUMNS, SITE_CSV, MissingColumns, delimited_sources, read_delimited
+from filmlake.sources.delimited import (
+    CATALOGUE_TSV,
+    REQUIRED_COLUMNS,
+    SITE_CSV,
+    MissingColumns,
+    delimited_sources,
+    read_delimited,
+)
 from filmlake.sources.files import Folder
 from filmlake.sources.model_store import DEFAULT_RANGES, ModelStore, UnfinishedRefresh
 from filmlake.sources.tables import Sources, parquet_sources, store_sources
@@ -42,6 +50,13 @@ class UsageError(ValueError):
     """The arguments are well formed but do not fit the job."""
 
 
+def preview(args: argparse.Namespace) -> None:
+    """Show the first rows of any .tsv.gz or .csv file, the same on every run, whether or not it is modelled."""
+    is_catalogue = args.file.rstrip("/").endswith((".tsv", ".tsv.gz"))
+    rows = read_delimited(build_session(), args.file, CATALOGUE_TSV if is_catalogue else SITE_CSV)
+    profiling.leading_rows(rows, args.show).show(args.show, truncate=False)
+
+
 def refresh(args: argparse.Namespace) -> None:
     """Rebuild the model from the eleven source files, check it, and replace the stored one."""
     if args.ranges < 1:
@@ -128,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for run in (refresh, convert, merge_ratings, merge_titles, publish_dashboard, stream, sql, query, queries):
+    for run in (preview, refresh, convert, merge_ratings, merge_titles, publish_dashboard, stream, sql, query, queries):
         commands[run] = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
@@ -144,6 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
         commands[run].add_argument("--save", help="write all rows to this new Parquet folder instead of showing some")
         commands[run].add_argument("--show", type=int, default=100, help="how many rows to show")
 
+    commands[preview].add_argument("file")
+    commands[preview].add_argument("--show", type=int, default=10, help="how many rows to show")
     commands[refresh].add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="key ranges per table")
     commands[refresh].add_argument("--one-scale", action="store_true", help="put site-only ratings on ten points")
     commands[merge_ratings].add_argument("files", nargs="*", help="comma-separated rating files, in order")

@@ -9,7 +9,7 @@ from filmlake.functions.times import utc_day
 from filmlake.model.actions import tally, tally_mean, valid_ratings
 from filmlake.model.tables import build_moviegenre
 from filmlake.sources.files import Folder
-from filmlake.sources.parquet import replace_table
+from filmlake.sources.parquet import replace_partitions, replace_table
 from filmlake.sources.tables import Sources
 from filmlake.workspace import staged
 
@@ -60,10 +60,14 @@ class Dashboard:
 
     def publish_day(self, sources: Sources, day: date) -> None:
         """Replace one day's rows, for example after late ratings. Every other day keeps what it had."""
-        month = Folder(self.spark, f"{self.path}/month={day.replace(day=1)}").create()
-        other_days = self.spark.read.schema(SCHEMA).parquet(month.path).where(F.col("day") != day)
+        month = day.replace(day=1)
+        folder = Folder(self.spark, f"{self.path}/month={month}").create()
+        other_days = self.spark.read.schema(SCHEMA).parquet(folder.path).where(F.col("day") != day)
         rows = staged(other_days.unionByName(genre_activity(sources, day)).hint("rebalance"), "dashboard")
-        replace_table(rows, month.path)
+        if rows.isEmpty():
+            replace_table(rows, folder.path)
+        else:
+            replace_partitions(rows.withColumn("month", F.lit(month)), self.path, "month")
 
     def last_day(self) -> date | None:
         return self.read().agg(F.max("day")).first()[0]

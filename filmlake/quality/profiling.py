@@ -17,10 +17,14 @@ def rows_where(rows: DataFrame, **values: str | int) -> DataFrame:
     return rows
 
 
+def leading_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The least rows by all columns from left to right: unlike a bare limit, the same on every run."""
+    return rows.orderBy(*rows.columns).limit(count)
+
+
 def preview(rows: DataFrame, count: int) -> DataFrame:
-    """The least ``count`` rows as numbered, tab-joined lines: unlike ``show``, the same on every run."""
-    leading = rows.orderBy(*rows.columns).limit(count)
-    listed = leading.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("leading"))
+    """The ``leading_rows`` as numbered, tab-joined lines, so that different tables fit in one report."""
+    listed = leading_rows(rows, count).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("leading"))
     fields = [F.coalesce(F.col("row")[name].cast("string"), F.lit("")) for name in rows.columns]
     return listed.select(F.posexplode("leading").alias("index", "row")).select(
         (F.col("index") + 1).alias("position"), F.concat_ws("\t", *fields).alias("line")

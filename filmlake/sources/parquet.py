@@ -1,4 +1,4 @@
-"""Plain Parquet tables that a job writes whole."""
+"""Writing plain Parquet tables."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace only the partitions that have rows. They are swapped in at the end, so a failed job changes none."""
+    rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path, "overwrite")
+
+
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write a new table and return its number of rows, counted on the way instead of by a second job."""
     observation = Observation()

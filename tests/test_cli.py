@@ -26,6 +26,13 @@ def from_files(command: str, tables: dict, folder) -> int:
     return main([command, "--catalogue", files, "--site", files, "--output", str(folder / "out")])
 
 
+@pytest.mark.parametrize(("file", "least"), [("title.ratings.tsv.gz", "|tt0000001|8.0 "), ("links.csv", "|0000001|")])
+def test_preview_shows_the_least_rows_of_either_format(spark, tmp_path, capsys, file, least):
+    assert main(["preview", f"{write_delivery(GOLDEN, tmp_path)}/{file}", "--show", "1"]) == 0
+    shown = capsys.readouterr().out
+    assert least in shown and "0000002" not in shown
+
+
 def test_refresh_then_sql(spark, tmp_path, capsys):
     assert from_files("refresh", GOLDEN, tmp_path) == 0
     assert len(list((tmp_path / "out").glob("*.parquet"))) == 6
