@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,29 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.relational import skew_join
-from filmlake.workspace import staged
+from filmlake.workspace import release, staged
 
 # A task holds about this many edges in memory at a time.
 SLICE_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
-    """Label each ``node`` of a two-column list of text edges; connected nodes get the same ``label``.
+    """Label each ``node`` of a two-column list of text or integer edges; connected nodes get the same ``label``.
 
     Every task collapses the nodes that its own slice of edges connects into one of them. A node that was
     given different labels in different slices links those labels, and these links are the next, smaller
     graph. Labels are chosen by hash, so long chains shrink geometrically rather than a link at a time,
     and a hub's edges are spread over slices like any others.
     """
+    kind = edges.dtypes[0][1]
     levels = []
-    while not levels or not edges.isEmpty():
-        slices = edges.toDF("source", "target").hint("rebalance", "source")
-        local = slices.mapInArrow(lambda batches: _contract(batches, slice_edges), "node string, seen string")
+    slices = edges.toDF("source", "target").hint("rebalance", "source")
+    spent = []
+    while True:
+        local = slices.mapInArrow(lambda batches: _contract(batches, slice_edges), f"node {kind}, seen {kind}")
         local = staged(local, "components")
         labels = local.groupBy("node").agg(F.min("seen").alias("label"))
         levels.append(labels)
         links = skew_join(local, labels, "node").where(F.col("seen") != F.col("label"))
-        edges = staged(links.select("seen", "label").distinct(), "components")
+        spent.append(staged(links.select("seen", "label").distinct().toDF("source", "target"), "components"))
+        if not (remaining := spent[-1].count()):
+            break
+        slices = spent[-1].hint("rebalance", "source").coalesce(math.ceil(remaining / slice_edges))
+    release(*spent)
 
     resolved = levels.pop()
     for labels in reversed(levels):
@@ -40,6 +47,17 @@ def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> Da
     return resolved
 
 
+def union_find(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and a two-row array of edges, the least node that each is connected to."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _contract(batches: Iterator[pa.RecordBatch], slice_edges: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
@@ -58,11 +76,4 @@ def _label_slice(edges: pa.Table) -> pa.RecordBatch:
     by_hash = np.argsort(hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False))
     nodes = encoded.dictionary.take(by_hash)
     ends = np.argsort(by_hash)[encoded.indices.to_numpy()].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-    return pa.record_batch([nodes, nodes.take(root)], names=["node", "seen"])
+    return pa.record_batch([nodes, nodes.take(union_find(ends, len(nodes)))], names=["node", "seen"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_BYTES = 32 << 20
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, or none, as part of the plan: Spark knows their size and starts no Python worker."""
@@ -55,6 +57,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(renamed, reduce(operator.and_, equal), how).drop(*twins)
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure stored rows, and mark them for broadcast if they take at most ``limit`` bytes.
+
+    This spares a much larger side its shuffle, which adaptive execution would start before it knows
+    both sizes. Beyond the limit the join shuffles as usual.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(rows.columns) + 1)
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else rows
+
+
 def in_tiles(side: DataFrame, item: str, own: str, other: str) -> DataFrame:
     """Spread one side of a many-to-many comparison over a grid, so that each pair meets in exactly one tile.
 

@@ -14,6 +14,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._new_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -41,14 +42,26 @@ class Folder:
         self._system.mkdirs(self._location)
         return self
 
-    def temporary_child(self, name: str) -> "Folder":
-        """Make a new subfolder that is removed when the application ends. An existing one is refused."""
+    def new_child(self, name: str) -> "Folder":
+        """Make a new subfolder, which may later be discarded. An existing one is refused."""
         child = self.child(name)
         if child.exists():
             raise FileExistsError(child.path)
-        self._system.deleteOnExit(child.create()._location)
+        child._made_here = True
+        return child.create()
+
+    def temporary_child(self, name: str) -> "Folder":
+        """Make a new subfolder that is removed when the application ends."""
+        child = self.new_child(name)
+        self._system.deleteOnExit(child._location)
         return child
 
+    def discard(self) -> None:
+        """Remove a folder that ``new_child`` made. Any other folder is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made by this run.")
+        self._system.delete(self._location, True)
+
     def mark(self, name: str) -> None:
         """Create an empty file. Having no content, it appears whole or not at all."""
         self._system.create(self._new_path(self._location, name), False).close()

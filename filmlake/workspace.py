@@ -5,6 +5,7 @@ Everything lies under the folder named by ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from filmlake.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may leave it unset, and then gets a temporary one."""
@@ -27,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder, which is removed again when this Spark application ends."""
-    return Folder(spark, shared_root(spark)).temporary_child(f"filmlake-{purpose}-{uuid.uuid4().hex}").path
+    return _new_scratch(spark, purpose).path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -38,7 +41,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write the rows as Parquet and read them back: later joins see their true size and prune columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_scratch(rows.sparkSession, purpose)
+    rows.write.parquet(f"{folder.path}/rows")
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _STAGED_FOLDERS[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the files behind results of ``staged`` that nothing will read again. Other frames are left alone."""
+    for copy in copies:
+        if copy in _STAGED_FOLDERS:
+            _STAGED_FOLDERS.pop(copy).discard()
+
+
+def _new_scratch(spark: SparkSession, purpose: str) -> Folder:
+    return Folder(spark, shared_root(spark)).temporary_child(f"filmlake-{purpose}-{uuid.uuid4().hex}")
