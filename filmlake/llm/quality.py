@@ -1,6 +1,11 @@
-"""A quality classifier that asks which of two Zstandard dictionaries, good or bad, compresses a text better."""
+"""A quality classifier that asks which of two Zstandard dictionaries, good or bad, compresses a text better.
+
+A text is compressed in blocks, each against the dictionary alone. Otherwise a long text would soon be its own
+best dictionary, and its length would hide its kind.
+"""
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,17 +21,21 @@ from filmlake.operators.relational import broadcast_if_small
 from filmlake.workspace import staged
 
 LEVEL = 3
+BLOCK_BYTES = 1_024
 # The lengths of the segments that a dictionary is made of, and of the matches by which they are chosen.
 SEGMENT_BYTES, MATCH_BYTES = 200, 8
+# Every text counts as if it had this many more bytes of usual text, so that one match cannot decide a short one.
+USUAL_BYTES = 300
 FOLDS = 4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries of good and of bad text, and the curve from their difference to a probability."""
+    """Dictionaries of good and of bad text, what the good one usually saves per byte, and the curve to a score."""
 
     good: bytes
     bad: bytes
+    usual_saving: float
     calibration: Calibration
 
     def score(self, text: Column | str = "text") -> Column:
@@ -36,8 +45,8 @@ class QualityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = _compressor(self.good), _compressor(self.bad)
             for batch in batches:
-                gaps = _size_gaps((text.as_py() for text in batch.cast(pa.binary())), *compressors)
-                yield pa.array(np.nan_to_num(self.calibration.probabilities(gaps)))
+                saved, sizes = _savings((text.as_py() or b"" for text in batch.cast(pa.binary())), *compressors)
+                yield pa.array(self.calibration.probabilities(_per_byte(saved, sizes, self.usual_saving)) * (sizes > 0))
 
         return scores(text)
 
@@ -47,7 +56,7 @@ def fit_quality_model(
     labels: DataFrame,
     sample_texts: int = 1_000,
     sample_bytes: int = 16 << 20,
-    dictionary_bytes: int = 256 << 10,
+    dictionary_bytes: int = 1 << 20,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
 
@@ -71,11 +80,14 @@ def fit_quality_model(
     rows = sorted(sample.collect())
     good, bad = ([bytes(text) for _, label, text in rows if label is wanted] for wanted in (True, False))
     if min(len(good), len(bad)) < 2:
-        return QualityModel(b"", b"", Calibration(0.0, prior))
+        return QualityModel(b"", b"", 0.0, Calibration(0.0, prior))
 
-    slope, intercept = _cross_calibration(good, bad, dictionary_bytes)
-    calibration = Calibration(slope, intercept + prior - math.log(len(good) / len(bad)))
-    return QualityModel(_dictionary(good, dictionary_bytes), _dictionary(bad, dictionary_bytes), calibration)
+    saved, sizes, is_good = _held_out_savings(good, bad, dictionary_bytes)
+    shift = prior - math.log(len(good) / len(bad))
+    usual_saving = float(np.average(saved / sizes, weights=sizes * np.exp(shift * is_good)))
+    slope, intercept = fit_calibration(_per_byte(saved, sizes, usual_saving), is_good)
+    dictionaries = (_dictionary(texts, dictionary_bytes) for texts in (good, bad))
+    return QualityModel(*dictionaries, usual_saving, Calibration(slope, intercept + shift))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -88,22 +100,29 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
     return docs.where(model.score() >= min_score)
 
 
-def _cross_calibration(good: list[bytes], bad: list[bytes], dictionary_bytes: int) -> Calibration:
-    gaps, labels = [], []
+def _held_out_savings(good: list[bytes], bad: list[bytes], dictionary_bytes: int) -> list[np.ndarray]:
+    """The ``_savings`` and the class of every text, under dictionaries made from the other folds."""
+    parts = []
     for fold in range(FOLDS):
         others = [[text for i, text in enumerate(texts) if i % FOLDS != fold] for texts in (good, bad)]
         compressors = [_compressor(_dictionary(texts, dictionary_bytes)) for texts in others]
         for label, held_out in ((True, good[fold::FOLDS]), (False, bad[fold::FOLDS])):
-            gaps.extend(_size_gaps(held_out, *compressors))
-            labels.extend([label] * len(held_out))
-    return fit_calibration(np.array(gaps), np.array(labels))
+            parts.append((*_savings(held_out, *compressors), np.full(len(held_out), label)))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _blocks(text: bytes) -> list[bytes]:
+    count = math.ceil(len(text) / BLOCK_BYTES)
+    return [text[len(text) * block // count : len(text) * (block + 1) // count] for block in range(count)]
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
+    # The trainer gives up at a long stretch that offers nothing new, so the blocks are mixed.
+    blocks = sorted((block for text in texts for block in _blocks(text)), key=zlib.crc32)
     try:
-        return zstandard.train_dictionary(size, texts, k=SEGMENT_BYTES, d=MATCH_BYTES, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, blocks, k=SEGMENT_BYTES, d=MATCH_BYTES, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses a handful of texts. Plain content serves as a dictionary too.
+        # It also refuses a handful of blocks. Plain content serves as a dictionary too.
         return b"\n".join(texts)[-size:]
 
 
@@ -112,9 +131,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, prepared, write_content_size=False, write_dict_id=False)
 
 
-def _size_gaps(
-    texts: Iterable[bytes | None], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor
-) -> np.ndarray:
-    """The bytes that the good dictionary saves over the bad one, per byte of text; NaN without text."""
-    gaps = ((len(bad.compress(text)) - len(good.compress(text))) / len(text) if text else math.nan for text in texts)
-    return np.fromiter(gaps, float)
+def _savings(texts: Iterable[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
+    """Two rows: the bytes that the good dictionary saves over the bad one on each text, and the text's size."""
+
+    def saved(text: bytes) -> int:
+        return sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text))
+
+    return np.array([(saved(text), len(text)) for text in texts], float).reshape(-1, 2).T
+
+
+def _per_byte(saved: np.ndarray, sizes: np.ndarray, usual_saving: float) -> np.ndarray:
+    return (saved + usual_saving * USUAL_BYTES) / (sizes + USUAL_BYTES)
