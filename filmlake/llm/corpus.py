@@ -27,17 +27,20 @@ def rows_without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(docs, keys, "left_anti")
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int) -> DataFrame:
+def text_draw() -> Column:
+    """A text's lot in a sample: its hash, or null if it is null or empty."""
+    return F.when(F.col("text") != "", F.xxhash64("text")).alias("draw")
+
+
+def labelled_sample(docs: DataFrame, draws: DataFrame, per_label: int) -> DataFrame:
     """Up to ``per_label`` distinct texts of each label, as ``label``, ``position`` from 1 and ``text``.
 
-    Texts are drawn by their hash, so the sample depends on neither ids nor partitioning, and copies count
-    once. Only hashes are ranked; the chosen texts are fetched afterwards. Null labels and null or empty
-    texts are left out.
+    ``draws`` holds the ``label`` and ``text_draw`` of the documents; rows with a null are left out. So the sample
+    depends on neither ids nor partitioning, copies count once, and only the chosen texts are ever moved.
     """
-    rows = docs.select(F.col(label).alias("label"), "text", F.xxhash64("text").alias("draw"))
-    rows = rows.where(F.col("label").isNotNull() & (F.col("text") != ""))
-    drawn = staged(top_per_group(rows.select("label", "draw").distinct(), ["label"], ["draw"], per_label), "sample")
-    return rows.join(broadcast_if_small(drawn), ["label", "draw"]).select("label", "position", "text").distinct()
+    draws = draws.select("label", "draw").dropna().distinct()
+    drawn = staged(top_per_group(draws, ["label"], ["draw"], per_label), "sample")
+    return docs.select(text_draw(), "text").join(broadcast_if_small(drawn), "draw").drop("draw").distinct()
 
 
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

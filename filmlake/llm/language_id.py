@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm import arrays
 from filmlake.llm.arrays import Ragged
-from filmlake.llm.corpus import labelled_sample
+from filmlake.llm.corpus import labelled_sample, text_draw
 from filmlake.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
@@ -74,7 +74,7 @@ def fit_language_model(
     """
     lettered = F.col("text").rlike(r"\p{L}")
     labelled = docs.select(F.col(label).cast("string").alias("label"), F.make_valid_utf8("text").alias("text"))
-    sample = labelled_sample(labelled.where(lettered), "label", sample_texts)
+    sample = labelled_sample(labelled, labelled.where(lettered).select("label", text_draw()), sample_texts)
     lines = sample.select("label", F.explode(F.split("text", "\n")).alias("text")).where(lettered).distinct()
 
     size = F.octet_length("text") + 1

@@ -20,6 +20,11 @@ ALPHABETS = {
     "&": string.ascii_uppercase + "234567",
 }
 
+SERVICE_KEYS = ["AKIA" + "&" * 16, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-######-" + "*" * 20]
+DATES = ["20^#-0^-1#", "1#.0^.19##", "0^/2#/20##", "19##-0^-2# 1#:^#", "19##-20##", "1#:3#:4#"]
+AMOUNTS = ["^.###.###", "^# ### ###", "^## ### ###", "^#####.##", "#.#######", "^##.###.###"]
+LONG_NUMBERS = ["^########", "^#########", "1############", "#" * 16, "#### #### #### ####", "0#######"]
+
 NO_CUE = [""]
 CALL = ["call ", "Call me at ", "Tel. ", "tel: ", "Phone: ", "my phone number is ", "Telefon ", "móvil ", "fax "]
 IDENTITY = ["SSN ", "SSN: ", "social security number ", "tax id ", "my ssn is ", "passport "]
@@ -46,11 +51,11 @@ FORMS = [
     ("device", [":".join(["%%"] * 6), ":".join(["%%%%"] * 8), "2001:%%%:%%::%%%%", "fe80::%%%%:%%"], DEVICE + NO_CUE),
     ("secret", ["%" * 18, "*" * 10, "~~~~~~##", "`~~~~~##!", "~~~~~~~~~", "*" * 16], PASSWORD),
     ("secret", ["%" * 40, "%" * 32, "#" + "*" * 23, "#" + "*" * 39], TOKEN),
-    ("secret", ["AKIA" + "&" * 16, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "xoxb-######-" + "*" * 20], TOKEN + NO_CUE * 7),
-    (None, ["20^#-0^-1#", "1#.0^.19##", "0^/2#/20##", "19##-0^-2# 1#:^#", "19##-20##", "1#:3#:4#"], NO_CUE + ["date: "]),
-    (None, ["^.###.###", "^# ### ###", "^## ### ###", "^#####.##", "#.#######", "^##.###.###"], NO_CUE + ["$", "total "]),
+    ("secret", SERVICE_KEYS, TOKEN + NO_CUE * 7),
+    (None, DATES, NO_CUE + ["date: "]),
+    (None, AMOUNTS, NO_CUE + ["$", "total "]),
     (None, ["## ## ## ##", "# # # # # # #", "19## 19## 20##", "^##-^###", "######", "#####-####"], NO_CUE + ["pages "]),
-    (None, ["^########", "^#########", "1############", "#" * 16, "#### #### #### ####", "0#######"], REFERENCE + NO_CUE * 9),
+    (None, LONG_NUMBERS, REFERENCE + NO_CUE * 9),
     (None, ["^##-###-####", "^##-##-####", "###-#######-#######", "0^# #### ####"], REFERENCE),
     (None, ["978-#-###-#####-#", "0-###-#####-#", "978##########"], NO_CUE + ["ISBN ", "ISBN: "]),
     (None, ["#.##.####", "##.#.#####.####", "3##.###.###.###", "9##.#.##.###"], NO_CUE + ["version ", "build "]),

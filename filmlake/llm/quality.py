@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.calibration import Calibration, fit_calibration
-from filmlake.llm.corpus import labelled_sample
-from filmlake.operators.relational import broadcast_if_small
+from filmlake.llm.corpus import labelled_sample, text_draw
 from filmlake.workspace import staged
 
 LEVEL = 3
@@ -68,13 +67,13 @@ def fit_quality_model(
     texts of either class, every text scores the smoothed share of good labels, which is 0.5 without labels.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("share"))
-    verdicts = verdicts.where(F.col("share").isin(0, 1)).select("doc_id", (F.col("share") == 1).alias("good"))
-    labelled = docs.select("doc_id", "text").join(broadcast_if_small(staged(verdicts, "labels")), "doc_id")
-    counts = dict(labelled.groupBy("good").count().collect())
+    verdicts = verdicts.where(F.col("share").isin(0, 1)).select("doc_id", (F.col("share") == 1).alias("label"))
+    draws = staged(docs.select("doc_id", text_draw()).join(verdicts, "doc_id"), "labels")
+    counts = dict(draws.groupBy("label").count().collect())
     prior = math.log((counts.get(True, 0) + 1) / (counts.get(False, 0) + 1))
 
     size = F.octet_length("text")
-    sample = labelled_sample(labelled, "good", sample_texts)
+    sample = labelled_sample(docs, draws, sample_texts)
     sample = sample.withColumn("filled", F.sum(size).over(Window.partitionBy("label").orderBy("position")) - size)
     sample = sample.where(F.col("filled") < sample_bytes).select("position", "label", F.col("text").cast("binary"))
     rows = sorted(sample.collect())

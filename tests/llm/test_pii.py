@@ -74,10 +74,9 @@ def test_certain_spans_equal_plain_regular_expressions(spark, detector):
 def test_held_out_examples_are_found_with_few_mistakes(spark, detector):
     examples = invented_examples(spark, 1_500, seed=1).withColumnRenamed("spans", "truth")
     rows = find_pii(examples, detector).toArrow().to_pylist()
-    truth, found = (
-        {(number, *span) for number, row in enumerate(rows) for span in places(row[name]) if span[0] not in CERTAIN_KINDS}
-        for name in ("truth", "spans")
-    )
+    truth = {(number, *span) for number, row in enumerate(rows) for span in places(row["truth"])}
+    found = {(number, *span) for number, row in enumerate(rows) for span in places(row["spans"])}
+    found = {span for span in found if span[1] not in CERTAIN_KINDS}
     assert len(truth & found) >= 0.96 * max(len(truth), len(found))
 
 

@@ -76,7 +76,7 @@ def test_records_outside_any_damaged_stretch_survive(share, size, filler):
     data, bounds = b"".join(parts), [0, *itertools.accumulate(map(len, parts))]
     start = int(share * len(data))
     found, _ = read(data[:start] + filler + data[start + size :])
-    spared = [payload for payload, low, high in zip(PAYLOADS, bounds, bounds[1:]) if high <= start or low >= start + size]
+    spared = [text for text, low, high in zip(PAYLOADS, bounds, bounds[1:]) if high <= start or low >= start + size]
     assert set(spared) <= set(found) <= set(PAYLOADS)
 
 
