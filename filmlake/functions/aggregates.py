@@ -30,12 +30,14 @@ def best_by(label: Column | str, score: Column | str) -> Column:
 def rounded_mean(rating: Column | str) -> Column:
     """The mean of one-place ratings, half up to two places.
 
-    It is summed in decimals, because a sum of doubles depends on row order and can tip the rounding.
-    Only a group with a value too large for them falls back to doubles.
+    It is summed in decimals and divided with a remainder, because a sum of doubles depends on row order and
+    a rounded quotient can tip the rounding. From 10^23 on, where doubles have no places to lose, their mean is used.
     """
-    exact = column(rating).try_cast("decimal(14,1)")
-    mean = F.round(F.try_divide(F.sum(exact), F.count(exact)), 2).cast("double")
-    return F.when(F.count(exact) == F.count(rating), mean).otherwise(F.round(F.avg(rating), 2))
+    exact = column(rating).try_cast("decimal(24,1)")
+    hundredths, count = (F.sum(exact) * 100).cast("decimal(36)"), F.nullif(F.count(exact), F.lit(0))
+    rest = hundredths % count
+    mean = ((hundredths - rest) / count + F.when(2 * F.abs(rest) >= count, F.sign(rest)).otherwise(0)) / 100
+    return F.when(F.count(exact) == F.count(rating), mean).otherwise(F.avg(rating))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

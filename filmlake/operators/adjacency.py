@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import sums_of
-from filmlake.session import cached, fitted_partitions, shuffle_partitions, side_by_side
+from filmlake.session import cached, fitted_partitions, side_by_side
 
 # A node with fewer edges than this is not worth splitting, however small the graph.
 MIN_HUB_EDGES = 50_000
@@ -23,7 +23,7 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, node: str, edge_count: int, min_hub_edges: int = MIN_HUB_EDGES):
-        self._partitions = shuffle_partitions(edges.sparkSession)
+        self._partitions = fitted_partitions(edges.sparkSession, edge_count / EDGES_PER_PARTITION)
         shard_edges = max(edge_count // (2 * self._partitions), min_hub_edges)
         degrees = edges.groupBy(node).count().where(F.col("count") > shard_edges)
         hubs = sorted(degrees.collect(), key=lambda hub: -hub["count"]) if edge_count > shard_edges else []
@@ -66,7 +66,6 @@ def both_directions(
 ) -> Iterator[tuple[Adjacency, Adjacency]]:
     """The stored edges of a two-sided graph, laid out by each of their endpoints and cached in the block."""
     spark, edge_count = edges.sparkSession, edges.count()
-    with fitted_partitions(spark, edge_count / EDGES_PER_PARTITION):
-        sides = side_by_side(spark, lambda node: Adjacency(edges, node, edge_count, min_hub_edges), [first, second])
-        with cached(sides[first].edges, sides[second].edges):
-            yield sides[first], sides[second]
+    sides = side_by_side(spark, lambda node: Adjacency(edges, node, edge_count, min_hub_edges), [first, second])
+    with cached(sides[first].edges, sides[second].edges):
+        yield sides[first], sides[second]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,13 +52,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def fitted_partitions(spark: SparkSession, needed: float) -> AbstractContextManager[None]:
-    """Use no more shuffle partitions in the block than the data needs or the cores can run at once.
+def fitted_partitions(spark: SparkSession, needed: float) -> int:
+    """No more shuffle partitions than the data needs or the cores can run at once.
 
     This is for work whose partitioning must stay fixed, which adaptive execution therefore cannot trim.
     """
-    partitions = min(shuffle_partitions(spark), max(math.ceil(needed), spark.sparkContext.defaultParallelism))
-    return settings(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+    return min(shuffle_partitions(spark), max(math.ceil(needed), spark.sparkContext.defaultParallelism))
 
 
 @contextmanager

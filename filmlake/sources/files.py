@@ -1,9 +1,13 @@
 """Folder operations through Hadoop's file system layer, so any URI that Spark can read will do."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+FILES_PER_THREAD, MAX_THREADS = 16, 32
+
 
 class Folder:
     """A folder on any file system. It need not exist yet."""
@@ -30,6 +34,15 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def partitions(self, column: str) -> list[str]:
+        """The values of a partition column that have a subfolder."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
+    def existing(self, names: Iterable[str]) -> list[str]:
+        """The paths of those of the named entries that exist."""
+        paths = [f"{self.path}/{name}" for name in names]
+        return [path for path in paths if self._system.exists(self._new_path(path))]
+
     def count(self) -> int:
         """The number of entries; much cheaper than ``names``, which fetches each from the JVM."""
         return len(self._entries())
@@ -72,3 +85,19 @@ class Folder:
 
     def _entries(self) -> Sequence:
         return self._system.listStatus(self._location) if self.exists() else []
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first non-blank line of each plain or compressed text file, read without a Spark job; None if it has none."""
+    hadoop, java_io, configuration = spark._jvm.org.apache.hadoop, spark._jvm.java.io, spark._jsc.hadoopConfiguration()
+    new_path, buffered, decoded = hadoop.fs.Path, java_io.BufferedReader, java_io.InputStreamReader
+    codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def first_line(path: str) -> str | None:
+        location = new_path(path)
+        stream, codec = location.getFileSystem(configuration).open(location), codecs.getCodec(location)
+        with closing(buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))) as reader:
+            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+
+    with ThreadPoolExecutor(min(len(paths) // FILES_PER_THREAD + 1, MAX_THREADS)) as pool:
+        return list(pool.map(first_line, paths))

@@ -76,13 +76,17 @@ def parquet_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(lambda name: read_source(spark, folder, name))
 
 
+def conformed(rows: DataFrame, name: str) -> DataFrame:
+    """Rows with exactly the columns and types of a raw table. Columns that they lack become null."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows = rows.withColumns({column: F.lit(None) for column in schema.names if column not in rows.columns})
+    return rows.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+
+
 def store_sources(spark: SparkSession, sources: Sources, folder: str) -> None:
-    """Keep a full delivery as Parquet for ``parquet_sources``. Optional columns that it lacks become null."""
+    """Keep a full delivery as Parquet for ``parquet_sources``."""
 
     def store(name: str) -> None:
-        rows, schema = sources[name], StructType.fromDDL(SCHEMAS[name])
-        rows = rows.withColumns({column: F.lit(None) for column in schema.names if column not in rows.columns})
-        fields = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
-        replace_table(rows.select(fields), f"{folder}/{name}.parquet")
+        replace_table(conformed(sources[name], name), f"{folder}/{name}.parquet")
 
     side_by_side(spark, store, SOURCE_TABLES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filmlake.session import fitted_partitions, settings, side_by_side
+from filmlake.session import SHUFFLE_PARTITIONS, fitted_partitions, settings, shuffle_partitions, side_by_side
 from filmlake.sources.files import Folder
 from filmlake.sources.tables import SCHEMAS, Sources
 from filmlake.workspace import scratch_folder
@@ -44,10 +44,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow the Parquet files that arrive under ``<inbox>/<table>``, at most ``max_files`` per batch.
 
         The query runs a batch ``every`` so often, such as ``"1 minute"``, or else stops once it has caught up.
+        Its state is divided into as many ``partitions`` as it was first started with, by default the session's.
         """
         streams = [
             self.spark.readStream.schema(SCHEMAS[table])
@@ -57,7 +60,9 @@ class StreamJob(ABC):
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with settings(self.spark, STATE_SETTINGS):
+        # A query takes a copy of the settings as it starts, so the session has them for that moment only.
+        own = {SHUFFLE_PARTITIONS: str(partitions or shuffle_partitions(self.spark))}
+        with settings(self.spark, STATE_SETTINGS | own):
             return writer.start()
 
 
@@ -80,10 +85,10 @@ def replay(job: StreamJob, sources: Sources, deliveries: int = 3) -> DataFrame:
         dealt.write.partitionBy("delivery").parquet(pending.child(table).path)
 
     side_by_side(job.spark, deal, job.inputs)
-    with fitted_partitions(job.spark, pending.size() / INPUT_BYTES_PER_PARTITION):
-        for delivery in range(deliveries):
-            for table in job.inputs:
-                files = pending.child(f"{table}/delivery={delivery}").create()
-                files.move_to(inbox.child(table).create().child(str(delivery)))
-            job.start(inbox.path).awaitTermination()
+    partitions = fitted_partitions(job.spark, pending.size() / INPUT_BYTES_PER_PARTITION)
+    for delivery in range(deliveries):
+        for table in job.inputs:
+            files = pending.child(f"{table}/delivery={delivery}").create()
+            files.move_to(inbox.child(table).create().child(str(delivery)))
+        job.start(inbox.path, partitions=partitions).awaitTermination()
     return job.result()

@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="filmlake-")
+        root = Folder(spark, tempfile.gettempdir()).temporary_child(f"filmlake-{uuid.uuid4().hex}").path
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
