@@ -2,69 +2,50 @@
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import evaluated_once, number
 from filmlake.operators.neighbours import nearest_neighbours
-from filmlake.operators.relational import commonest, numbered, skew_join, top_per_group
-from filmlake.operators.vectors import as_vectors, kmeans
+from filmlake.operators.numbering import numbered
+from filmlake.operators.relational import skew_join
+from filmlake.operators.vectors import kmeans, ml_vector, sparse_vector
 from filmlake.session import cached, side_by_side
 from filmlake.workspace import staged
 
-MAX_WIDTH = 2_048
-MAX_GENRES = 256
-
 
 @dataclass(frozen=True)
 class Profiles:
-    """Every film's ``scores`` as rows, and as a stored dense ``vector`` with its ``norm``.
+    """Every film's ``scores`` as rows, and as a stored sparse ``vector`` with its ``norm``.
 
-    If there are more attributes than a vector has room for, the rarer ones are ``folded``: they share slots
-    by hash. Vectors then only guide the search, and reported measures are taken from ``scores``.
+    Each of the ``width`` attributes has a slot of its own, however many there are.
     """
 
     scores: DataFrame
     vectors: DataFrame
-    folded: bool
+    width: int
 
     def features(self) -> DataFrame:
-        return self.vectors.select("movieid", array_to_vector("vector").alias("features"))
+        return self.vectors.select("movieid", ml_vector(F.col("vector"), self.width).alias("features"))
 
 
-def film_profiles(genome_scores: DataFrame, max_width: int = MAX_WIDTH) -> Profiles:
+def film_profiles(genome_scores: DataFrame) -> Profiles:
     """The profile of every scored film. An absent or unreadable score is 0."""
     scores = genome_scores.select("movieid", "tagid", evaluated_once(score=number("relevance")))
     scores = scores.withColumn("score", F.when(F.abs("score") < float("inf"), F.col("score")).otherwise(0.0))
-    tagids = commonest(genome_scores, "tagid", max_width + 1)
-    folded = len(tagids) > max_width
-    own_slots = max_width // 2 if folded else len(tagids)
-    slotted = numbered(scores, "tagid", tagids[:own_slots], "slot")
-    if folded:
-        shared_slot = own_slots + F.pmod(F.hash("tagid"), F.lit(max_width - own_slots))
-        slotted = slotted.groupBy("movieid", F.coalesce("slot", shared_slot).alias("slot"))
-        slotted = slotted.agg(F.sum("score").alias("score"))
-    vectors = slotted.groupBy("movieid").agg(
-        _dense(F.collect_list(F.struct("slot", "score")), min(len(tagids), max_width)).alias("vector"),
-        F.sqrt(F.sum(F.col("score") ** 2)).alias("norm"),
-    )
-    return Profiles(scores, staged(vectors, "profiles"), folded)
+    slots, width = numbered(genome_scores.select("tagid").distinct(), "slot", ["tagid"])
+    norm = F.sqrt(F.sum(F.col("score") ** 2)).alias("norm")
+    vectors = skew_join(scores, slots, "tagid").groupBy("movieid").agg(sparse_vector("slot", "score"), norm)
+    return Profiles(scores, staged(vectors, "profiles"), width)
 
 
 def similar_films(profiles: Profiles, places: int = 10) -> DataFrame:
     """For every film with a non-zero score, about the most similar others, with their true cosine."""
-    unit = F.transform("vector", lambda score: score / F.col("norm"))
+    unit = F.transform("vector", lambda entry: entry.withField("value", entry["value"] / F.col("norm")))
     vectors = profiles.vectors.where(F.col("norm") > 0).select(F.col("movieid").alias("id"), unit.alias("vector"))
     pairs = nearest_neighbours(vectors, places).withColumnsRenamed({"id": "movieid", "other": "other_movieid"})
-    if profiles.folded:
-        pairs = _with_true_cosine(pairs.select("movieid", "other_movieid"), profiles.scores)
-        pairs = top_per_group(pairs, ["movieid"], [F.desc("similarity"), "other_movieid"], places)
     return pairs.select("movieid", "position", "other_movieid", "similarity")
 
 
@@ -98,35 +79,15 @@ def suggest_genres(profiles: Profiles, genres: DataFrame, held_out: Column) -> D
     films = features.join(genre_counts, "movieid", "left").withColumn("is_test", F.col("count").isNotNull())
     films = films.where(held_out | ~F.col("is_test"))
 
-    classes = commonest(examples, "genre", MAX_GENRES)
-    if len(classes) < 2:
-        only_choice = F.lit(classes[0] if classes else None).cast("string")
-        return films.select("movieid", "is_test", only_choice.alias("predicted_genre"))
-    examples = numbered(examples.join(genre_counts, "movieid"), "genre", classes, "label").dropna(subset="label")
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.05, maxIter=25)
-    predictions = learner.fit(examples.withColumn("weight", 1 / F.col("count"))).transform(films)
-    genre = F.lit(classes)[F.col("prediction").cast("int")]
-    return predictions.select("movieid", "is_test", genre.alias("predicted_genre"))
-
-
-def _dense(entries: Column, width: int) -> Column:
-    @F.arrow_udf("array<double>")
-    def scatter(lists: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(lists), width))
-        slots, scores = (part.to_numpy() for part in lists.flatten().flatten())
-        matrix[pc.list_parent_indices(lists).to_numpy(), slots] = scores
-        return as_vectors(matrix)
-
-    return scatter(entries)
-
-
-def _with_true_cosine(pairs: DataFrame, scores: DataFrame) -> DataFrame:
-    norms = scores.groupBy("movieid").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("norm"))
-    units = skew_join(scores, norms, "movieid").select("movieid", "tagid", F.try_divide("score", "norm").alias("unit"))
-    other_units = units.toDF("other_movieid", "tagid", "other_unit")
-    terms = skew_join(skew_join(units, pairs, "movieid"), other_units, ["other_movieid", "tagid"], "left")
-    cosine = F.sum(F.col("unit") * F.coalesce("other_unit", F.lit(0.0)))
-    return terms.groupBy("movieid", "other_movieid").agg(F.round(cosine, 12).alias("similarity"))
+    classes, class_count = numbered(examples.select("genre").distinct(), "label", ["genre"])
+    if class_count < 2:
+        predictions = films.withColumn("prediction", F.lit(0))
+    else:
+        examples = skew_join(examples.join(genre_counts, "movieid"), classes, "genre")
+        learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.05, maxIter=25)
+        predictions = learner.fit(examples.withColumn("weight", 1 / F.col("count"))).transform(films)
+    labelled = predictions.select("movieid", "is_test", F.col("prediction").cast("bigint").alias("label"))
+    return skew_join(labelled, classes, "label", "left").drop("label").withColumnRenamed("genre", "predicted_genre")
 
 
 def _with_distance(members: DataFrame, scores: DataFrame) -> DataFrame:

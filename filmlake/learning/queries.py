@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.learning.attributes import estimate_scores
 from filmlake.learning.prerelease import predict_ratings, rated_movies
 from filmlake.learning.profiles import cluster_films, film_profiles, similar_films, suggest_genres
 from filmlake.learning.recommend import recommend
@@ -61,6 +62,11 @@ def approx_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_films(film_profiles(read_source(spark, data_dir, "genome_scores")))
 
 
+def estimate_genome_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute scores estimated from genres, tags and ratings, for films without any and for a held-out fifth."""
+    return estimate_scores(parquet_sources(spark, data_dir), held_out=F.col("movieid") % 5 == 0)
+
+
 def tag_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:
     """Themes discovered in viewers' tags, and each film's mix of them."""
     return film_themes(read_source(spark, data_dir, "site_tags"), topics)

@@ -1,76 +1,135 @@
-"""Themes in viewers' free-text tags, by latent Dirichlet allocation with each film as a document."""
+"""Themes in viewers' free-text tags, by latent Dirichlet allocation with each film as a document.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Tags are hashed into a fixed number of slots, so every tag counts, however rare, and the model's size does not
+depend on the vocabulary. It is fitted by variational passes over all films (Blei, Ng and Jordan, 2003).
+"""
+
+import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.analysis.tags import normal_form
 from filmlake.functions.parsing import evaluated_once
 from filmlake.model.actions import VIEWING
-from filmlake.operators.relational import commonest, literal_rows, numbered
-from filmlake.session import shuffle_partitions, side_by_side
-from filmlake.workspace import checkpointed, staged
+from filmlake.operators.relational import literal_rows, skew_join, top_per_group
+from filmlake.operators.vectors import MatrixRows, SparseRows, sparse_vector, sum_by_number, summed_matrix
+from filmlake.session import fitted_partitions
+from filmlake.workspace import release, staged
 
 SCHEMA = "movieid bigint, topic int, theme string, weight double"
-MAX_VOCABULARY = 20_000
-FILMS_PER_ITERATION = 2_000
+TAG_SLOTS = 2**18
 TAGS_PER_THEME = 5
-STARTS = 3
+# Several fits share each pass, since one now and then fuses two themes and splits a third.
+STARTS = 4
+MIX_PRIOR, TAG_PRIOR = 0.3, 0.1
+MIX_STEPS = 20
+# Passes end when one raises the log-likelihood of a mention by less than this.
+MIN_GAIN = 0.003
+ENTRIES_AT_ONCE = 20_000
+
+
+class _Themes(NamedTuple):
+    """For the ``slots`` in use, the ``mentions`` that each fit gives each topic."""
+
+    slots: np.ndarray
+    mentions: np.ndarray
+
+    def chances(self, slots: np.ndarray) -> np.ndarray:
+        """The probability of each of some slots under each fit and topic."""
+        totals = self.mentions.sum(axis=0) + TAG_PRIOR * len(self.slots)
+        return (self.mentions[np.searchsorted(self.slots, slots)] + TAG_PRIOR) / totals
 
+    def explain(self, vectors: pa.Array) -> Iterator[tuple[SparseRows, np.ndarray, np.ndarray]]:
+        """Some films at a time: their entries, their mixes, and each entry's joint chance with each topic."""
+        parts = np.cumsum(vectors.value_lengths().to_numpy()) // ENTRIES_AT_ONCE
+        for start, stop in itertools.pairwise([*np.unique(parts, return_index=True)[1], len(vectors)]):
+            films = SparseRows.of(vectors[start:stop])
+            chances = self.chances(films.slots)
+            firsts = np.searchsorted(films.rows, np.arange(films.count))
+            pull = np.ones((films.count, *chances.shape[1:]))
+            for _ in range(MIX_STEPS):
+                joint = chances * pull[films.rows]
+                counts = MIX_PRIOR + np.add.reduceat(_shared_out(films.values, joint), firsts)
+                # Close to the exponential of the digamma function, which NumPy lacks.
+                pull = (counts + 0.5) * np.exp(-1 / counts)
+            mixes = counts / counts.sum(axis=2, keepdims=True)
+            yield films, mixes, chances * (pull / pull.sum(axis=2, keepdims=True))[films.rows]
 
-def film_themes(site_tags: DataFrame, topics: int = 12, iterations: int = 30, min_films: int = 3) -> DataFrame:
+
+def film_themes(site_tags: DataFrame, topics: int = 12) -> DataFrame:
     """One row per tagged film and ``topic``: its ``weight`` in the film's mix, and its leading tags as ``theme``.
 
-    A film's weights add up to 1. Themes are learned from the tags that at least ``min_films`` films have,
-    since a rarer one connects nothing; a film with only rare tags gets an even mix.
+    A film's weights add up to 1. A tag counts for a film by the logarithm of its number of taggers.
     """
     uses = site_tags.select(*VIEWING, evaluated_once(tag=normal_form("tag"))).where(F.col("tag") != "")
-    film_tags = staged(uses.distinct().groupBy("movieid", "tag").agg(F.count("*").alias("taggers")), "film-tags")
-    vocabulary = commonest(film_tags, "tag", MAX_VOCABULARY, min_films) or commonest(film_tags, "tag", MAX_VOCABULARY)
-    if not vocabulary:
+    film_tags = uses.distinct().groupBy("movieid", "tag").agg(F.floor(1 + F.log2(F.count("*"))).alias("mentions"))
+    film_tags = staged(film_tags.withColumn("slot", F.pmod(F.xxhash64("tag"), F.lit(TAG_SLOTS))), "film-tags")
+    if not (entries := film_tags.count()):
         return literal_rows(site_tags.sparkSession, [], SCHEMA)
 
-    documents = checkpointed(_documents(film_tags, vocabulary))
-    model = _best_fit(documents.where("informative"), topics, iterations)
-    leading = sorted(model.describeTopics(TAGS_PER_THEME).collect())
-    themes = F.lit(["|".join(vocabulary[term] for term in topic.termIndices) for topic in leading])
-
-    mix = F.when(F.col("informative"), vector_to_array("topicDistribution")).otherwise(F.lit([1 / topics] * topics))
-    mixes = model.transform(documents).select("movieid", F.posexplode(mix).alias("topic", "weight"))
-    return mixes.select("movieid", "topic", themes[F.col("topic")].alias("theme"), "weight")
-
-
-def _best_fit(documents: DataFrame, topics: int, iterations: int) -> LDAModel:
-    """The likeliest of several fits, since one now and then fuses two themes and splits a third."""
-    share = min(1.0, FILMS_PER_ITERATION / documents.count())
-
-    def fit(seed: int) -> tuple[float, LDAModel]:
-        # The default learning offset suits thousands of small steps; after a few large ones it leaves noise.
-        model = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=iterations,
-            subsamplingRate=share,
-            learningOffset=1.0,
-            docConcentration=[0.3],
-            optimizeDocConcentration=False,
-        ).fit(documents)
-        return model.logLikelihood(documents), model
-
-    fits = side_by_side(documents.sparkSession, fit, range(STARTS))
-    return max(fits.values(), key=lambda scored: scored[0])[1]
-
-
-def _documents(film_tags: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each film's term counts. A tag counts by the logarithm of its taggers, which bounds a document's size."""
-    mentions = F.when(F.col("term").isNotNull(), F.array_repeat("tag", F.floor(1 + F.log2("taggers")).cast("int")))
-    words = numbered(film_tags, "tag", vocabulary, "term").groupBy("movieid")
-    words = words.agg(F.flatten(F.collect_list(mentions)).alias("words"))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(words)
-    documents = counts.select("movieid", "features", (F.size("words") > 0).alias("informative"))
-    # Inference is heavy for the size of its input, so the documents get every partition. Their order is
-    # fixed because the fit draws its random numbers by position.
-    partitions = shuffle_partitions(film_tags.sparkSession)
-    return documents.repartition(partitions, F.xxhash64("movieid")).sortWithinPartitions("movieid")
+    slotted = film_tags.groupBy("movieid", "slot").agg(F.sum("mentions").alias("mentions"))
+    films = slotted.repartition(fitted_partitions(site_tags.sparkSession, entries / ENTRIES_AT_ONCE), "movieid")
+    films = staged(films.groupBy("movieid").agg(sparse_vector("slot", "mentions")), "films")
+    themes = _best_fit(films, film_tags.select("slot").distinct().toArrow()["slot"].sort().to_numpy(), topics)
+
+    @F.arrow_udf("array<double>")
+    def mix(vectors: pa.Array) -> pa.Array:
+        return pa.array([film[0] for _, mixes, _ in themes.explain(vectors) for film in mixes])
+
+    mixes = staged(films.select("movieid", mix("vector").alias("mix")), "mixes")
+    theme = F.lit(_names(skew_join(film_tags, mixes, "movieid"), themes))[F.col("topic")].alias("theme")
+    release(film_tags, films)
+    weights = mixes.select("movieid", F.posexplode("mix").alias("topic", "weight"))
+    return weights.select("movieid", "topic", theme, "weight")
+
+
+def _shared_out(mentions: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """Divide each entry's mentions among the topics in proportion to its joint chances with them."""
+    return joint * (mentions[:, None] / np.einsum("est->es", joint))[:, :, None]
+
+
+def _best_fit(films: DataFrame, slots: np.ndarray, topics: int) -> _Themes:
+    themes, likelihoods = _Themes(slots, np.random.default_rng(0).gamma(4, 1, (len(slots), STARTS, topics))), -np.inf
+    while True:
+        _, totals = summed_matrix(films, lambda batch: _statistics(themes, batch["vector"]))
+        totals = totals.reshape(-1, STARTS, topics)
+        themes, earlier = _Themes(slots, totals[:-1]), likelihoods
+        likelihoods = totals[-1, :, 0] / themes.mentions[:, 0].sum()
+        if (likelihoods - earlier).max() < MIN_GAIN:
+            return _Themes(slots, themes.mentions[:, [likelihoods.round(9).argmax()]])
+
+
+def _statistics(themes: _Themes, vectors: pa.Array) -> MatrixRows:
+    """The mentions per slot, fit and topic, and in a row after the last slot each fit's log-likelihood."""
+    parts = []
+    for films, _, joint in themes.explain(vectors):
+        likelihoods = np.repeat(films.values @ np.log(joint.sum(axis=2)), joint.shape[2])
+        parts.append(sum_by_number(films.slots, _shared_out(films.values, joint).reshape(len(joint), -1)))
+        parts.append(([TAG_SLOTS], [likelihoods]))
+    return sum_by_number(*map(np.concatenate, zip(*parts)))
+
+
+def _names(film_tags: DataFrame, themes: _Themes) -> list[str]:
+    """Each topic's most mentioned tags, ranked where the vocabulary lies.
+
+    Mentions are shared out by their own film's ``mix``, which keeps apart tags that happen to share a slot.
+    """
+
+    @F.arrow_udf("array<double>")
+    def chances(slots: pa.Array) -> pa.Array:
+        return pa.array(list(themes.chances(slots.to_numpy())[:, 0]))
+
+    joint = F.zip_with("mix", chances("slot"), lambda weight, chance: weight * chance).alias("joint")
+    scale = (F.col("mentions") / F.aggregate("joint", F.lit(0.0), lambda total, each: total + each)).alias("scale")
+    shares = film_tags.select("tag", "mentions", joint).select("tag", scale, "joint")
+    shares = shares.select("tag", "scale", F.posexplode_outer("joint").alias("topic", "share"))
+    tags = shares.groupBy("topic", "tag").agg(F.round(F.sum(F.col("scale") * F.col("share")), 6).alias("mentions"))
+    strongest = F.desc("mentions")
+    leading = top_per_group(tags, ["topic"], [strongest, "tag"], TAGS_PER_THEME).select("topic", "position", "tag")
+    by_topic = itertools.groupby(sorted(leading.collect()), lambda row: row.topic)
+    return ["|".join(row.tag for row in rows) for _, rows in by_topic]

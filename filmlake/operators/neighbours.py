@@ -1,8 +1,9 @@
-"""Approximate nearest neighbours of every vector, with an inverted-file index.
+"""Approximate nearest neighbours of every sparse vector, with a forest of random hyperplane trees.
 
-K-means divides the vectors into about √n cells, and each vector is compared only with the members of the
-few cells nearest to it. How many are needed depends on the data, so it is measured rather than guessed:
-a small sample's true neighbours are found in one scan, and enough cells are probed to find most of those.
+A tree orders all vectors by the sides that they take of random hyperplanes through their mean (Bawa, Condie and
+Ganesan, 2005), and cuts that order into leaves of one size, however crowded a region is. A vector is compared
+only with its own leaf. Trees are added until most neighbours have turned up in more than one, which by Good and
+Turing's argument means that few are still unseen. So the work follows how hard the data is, not its size.
 """
 
 import math
@@ -10,129 +11,88 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.relational import in_tiles, literal_rows, top_per_group
-from filmlake.operators.vectors import as_matrix, kmeans
+from filmlake.operators.numbering import numbered
+from filmlake.operators.relational import literal_rows, top_per_group
+from filmlake.operators.vectors import SparseRows, summed_matrix
 from filmlake.session import shuffle_partitions
-from filmlake.workspace import staged
+from filmlake.workspace import release, staged
 
-# The cell centres go to every task, so they are held to this many numbers: 32 MB.
-MAX_CENTRE_VALUES = 4_000_000
-TRAINING_ROWS_PER_CELL = 100
-CALIBRATION_ROWS = 300
-# A task multiplies about TILE by TILE vectors at a time, however crowded a cell is.
-TILE = 2_000
+LEAF_VECTORS = 1_000
+FIRST_TREES = 6
 
-PAIRS_SCHEMA = "id bigint, other bigint, similarity double"
+PAIRS_SCHEMA = "id bigint, other bigint, similarity double, finds bigint"
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, tile: int = TILE) -> DataFrame:
-    """For stored rows of a bigint ``id`` and a unit ``vector``: ``id, other, similarity, position``.
+def nearest_neighbours(vectors: DataFrame, count: int, confirmed: float = 0.8, leaf: int = LEAF_VECTORS) -> DataFrame:
+    """For stored rows of a bigint ``id`` and a sparse unit ``vector``: ``id, other, similarity, position``.
 
-    Every id gets ``count`` others, or all there are, with their true cosine. About the share ``recall``
-    of them are among its true nearest.
+    Every id gets ``count`` others, or all there are, with their true cosine. The search ends once the share
+    ``confirmed`` of them has been found twice; a larger share than that is then among the true nearest.
     """
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if rows < 2:
-        return literal_rows(vectors.sparkSession, [], f"{PAIRS_SCHEMA}, position int")
+    rows, found = vectors.count(), literal_rows(vectors.sparkSession, [], f"{PAIRS_SCHEMA}, position int")
+    leaves = max(min(math.ceil(rows / leaf), rows // (count + 1)), 1)
+    trees = range(FIRST_TREES)
+    while rows > 1:
+        offered = found.drop("position").union(_best_in_leaves(_in_leaves(vectors, rows, trees, leaves), count))
+        pairs = offered.groupBy("id", "other").agg(F.max("similarity"), F.sum("finds")).toDF(*offered.columns)
+        superseded, found = found, staged(top_per_group(pairs, ["id"], [F.desc("similarity"), "other"], count), "pairs")
+        release(superseded)
+        if found.agg(F.avg((F.col("finds") > 1).cast("int"))).first()[0] >= confirmed:
+            break
+        trees = range(trees.stop, trees.stop + max(trees.stop // 2, FIRST_TREES))
+    return found.drop("finds")
 
-    # Of identical vectors, only the first few can ever be anyone's neighbour, so only those are indexed.
-    copies = vectors.withColumn("fingerprint", F.xxhash64("vector"))
-    members = top_per_group(copies, ["fingerprint"], ["id"], count + 1).select("id", "vector")
-    centres = _cell_centres(vectors, rows, cells=max(2, min(math.isqrt(rows), MAX_CENTRE_VALUES // width)))
-    members = staged(members.withColumn("cell", _nearest_cells(centres, 1, np.ones(len(centres)), 1)[0]), "cells")
-    sizes = np.zeros(len(centres))
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
 
-    sample = vectors.sample(min(1.0, CALIBRATION_ROWS / rows), seed=1).toArrow()
-    probes = _probes_needed(sample, members, centres, count, recall)
-    queries = staged(vectors.withColumn("cells", _nearest_cells(centres, probes, sizes, count + 1)), "probes")
-    queries = queries.select("id", "vector", F.explode("cells").alias("cell"))
-    candidates = _compare_in_cells(queries, members, count, tile)
-    return top_per_group(candidates, ["id"], [F.desc("similarity"), "other"], count)
+def _projections(vectors: pa.Array, trees: range) -> np.ndarray:
+    """Each vector's projection on each tree's directions, whose signs are the bits of the slots' hashes."""
 
+    def directions(slots: np.ndarray) -> np.ndarray:
+        hashes = hash_array(np.add.outer(hash_array(slots), np.array(trees, np.uint64) + 1).ravel())
+        return np.unpackbits(hashes.view(np.uint8)).reshape(len(slots), -1) - 0.5
 
-def _cell_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
-    sample = vectors.sample(min(1.0, TRAINING_ROWS_PER_CELL * cells / rows), seed=0)
-    model = kmeans(cells, iterations=5, initMode="random")
-    return np.array(model.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    return sum(matrix @ directions(slots) for slots, matrix in SparseRows.of(vectors).dense_parts())
 
 
-def _cell_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, up to a constant per row."""
-    return (centres**2).sum(axis=1) - 2 * matrix @ centres.T
+def _in_leaves(vectors: DataFrame, rows: int, trees: range, leaves: int) -> DataFrame:
+    """Each vector once per tree, with its ``leaf`` there."""
+    _, totals = summed_matrix(vectors, lambda batch: (np.zeros(len(batch), int), _projections(batch["vector"], trees)))
 
-
-def _least(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's least scores, in ascending order."""
-    count = min(count, scores.shape[1])
-    columns = np.argpartition(scores, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(columns, np.take_along_axis(scores, columns, 1).argsort(axis=1), 1)
-
-
-def _nearest_cells(centres: np.ndarray, probes: int, sizes: np.ndarray, min_members: int) -> Column:
-    """A vector's ``probes`` nearest occupied cells, and as many more as it takes to reach ``min_members``."""
-
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        routes = []
-        for block in np.array_split(as_matrix(vectors), math.ceil(len(vectors) * len(centres) / TILE**2)):
-            cells = _least(np.where(sizes > 0, _cell_distances(block, centres), np.inf), max(probes, min_members))
-            reached = sizes[cells].cumsum(axis=1) - sizes[cells]
-            wanted = (np.arange(cells.shape[1]) < probes) | (reached < min_members)
-            offsets = np.append(0, wanted.sum(axis=1).cumsum())
-            routes.append(pa.ListArray.from_arrays(offsets.astype(np.int32), cells[wanted].astype(np.int32)))
-        return pa.concat_arrays(routes)
-
-    return route("vector")
-
-
-def _best_matches(queries: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """Each query's most similar members other than itself, with their ``cell``."""
-    query_ids, member_ids = queries["id"].to_numpy(), members["id"].to_numpy()
-    similarity = as_matrix(queries["vector"]) @ as_matrix(members["vector"]).T
-    similarity[query_ids[:, None] == member_ids] = -np.inf
-    best = _least(-similarity, count)
-    query, place = np.nonzero(np.take_along_axis(similarity, best, 1) > -np.inf)
-    member = best[query, place]
-    # Rounding makes equal cosines tie, whichever matrix product they came from.
-    columns = [query_ids[query], member_ids[member], similarity[query, member].round(12), members["cell"].take(member)]
-    return pa.table(columns, names=["id", "other", "similarity", "cell"])
-
-
-def _probes_needed(sample: pa.Table, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many cells the sample must probe to find the share ``recall`` of its true neighbours."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(sample, batch, count).to_batches()
-
-    matches = members.mapInArrow(scan, f"{PAIRS_SCHEMA}, cell int")
-    truth = top_per_group(matches, ["id"], [F.desc("similarity"), "other"], count).select("id", "cell").collect()
-    ranks = _cell_distances(as_matrix(sample["vector"]), centres).argsort(axis=1).argsort(axis=1)
-    ranks = dict(zip(sample["id"].to_pylist(), ranks))
-    return 1 + int(np.quantile([ranks[query][cell] for query, cell in truth], recall, method="higher"))
-
-
-def _compare_in_cells(queries: DataFrame, members: DataFrame, count: int, tile: int) -> DataFrame:
-    """The best matches within each cell. A crowded cell is cut into a grid of tiles for separate tasks."""
-    rows = queries.groupBy("cell").agg(F.ceil(F.count("*") / tile).alias("row"))
-    columns = members.groupBy("cell").agg(F.ceil(F.count("*") / tile).alias("column"))
-    # One row per cell, and the number of cells is capped.
-    grid = F.broadcast(rows.join(columns, "cell"))
-    keys, partitions = ["cell", "row", "column"], shuffle_partitions(queries.sparkSession)
-
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        tiles = in_tiles(side.join(grid, "cell"), "id", own, other)
-        return tiles.toDF(*tiles.columns).repartition(partitions, *keys).groupBy(keys)
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (left.num_rows and right.num_rows):
-            return pa.table({})
-        return _best_matches(left, right.sort_by("id"), count).drop_columns("cell")
-
-    return tiled(queries, "row", "column").cogroup(tiled(members, "column", "row")).applyInArrow(compare, PAIRS_SCHEMA)
+            paths = np.packbits(_projections(batch["vector"], trees) > totals / rows).view(">i8").astype(np.int64)
+            ids = np.repeat(batch["id"].to_numpy(), len(trees))
+            yield pa.record_batch({"id": ids, "tree": np.tile(trees, len(batch)), "path": paths})
+
+    paths = vectors.mapInArrow(route, "id bigint, tree bigint, path bigint")
+    ordered, _ = numbered(paths, "place", ["tree", "path", F.xxhash64("id", "tree")])
+    leaf = F.expr(f"CAST(place AS DECIMAL(20)) * {leaves} DIV {rows}").alias("leaf")
+    return ordered.select("id", leaf).join(vectors, "id")
+
+
+def _best_in_leaves(members: DataFrame, count: int) -> DataFrame:
+    def compare(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by("id")
+        # Rounding makes equal cosines tie, whichever matrix product they came from.
+        similarity = SparseRows.of(leaf["vector"]).products(slice(None), slice(None)).round(12)
+        np.fill_diagonal(similarity, -np.inf)
+        one, other = best_per_row(similarity, count)
+        ids = leaf["id"].to_numpy()
+        columns = [ids[one], ids[other], similarity[one, other], np.ones(len(one), np.int64)]
+        return pa.table(columns, names=["id", "other", "similarity", "finds"])
+
+    # Comparing is heavy for the size of its input, so the leaves get every partition.
+    spread = members.repartition(shuffle_partitions(members.sparkSession), "leaf")
+    return spread.groupBy("leaf").applyInArrow(compare, PAIRS_SCHEMA)
+
+
+def best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``count`` greatest finite scores. Ties go to the earlier column."""
+    count = min(count, scores.shape[1])
+    least = np.partition(scores, -count, axis=1)[:, [-count]]
+    above, tied = scores > least, scores == least
+    best = above | (tied & (tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True)))
+    return np.nonzero(best & np.isfinite(scores))

@@ -1,8 +1,68 @@
-"""Helpers for columns of equal-length vectors."""
+"""Sparse vectors: as a column of sorted (``slot``, ``value``) entries in Spark, and as matrices inside tasks."""
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from filmlake.functions.parsing import column
+
+# A task writes sparse rows out as a dense matrix of at most this many cells at a time.
+DENSE_CELLS = 4_000_000
+SUMMING_GROUPS = 64
+
+# Numbered rows of a matrix: their distinct numbers, and their values.
+MatrixRows = tuple[np.ndarray, np.ndarray]
+
+
+class SparseRows(NamedTuple):
+    """The entries of ``count`` vectors, in the order of their rows."""
+
+    count: int
+    rows: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def of(vectors: pa.Array | pa.ChunkedArray) -> "SparseRows":
+        if isinstance(vectors, pa.ChunkedArray):
+            vectors = vectors.combine_chunks()
+        slots, values = (part.to_numpy() for part in vectors.flatten().flatten())
+        return SparseRows(len(vectors), pc.list_parent_indices(vectors).to_numpy(), slots, values)
+
+    def dense_parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The slots that occur, some at a time, each time with the matrix of all rows' values in them."""
+        slots, columns = np.unique(self.slots, return_inverse=True)
+        step = max(DENSE_CELLS // self.count, 1)
+        for start in range(0, len(slots), step):
+            some, inside = slots[start : start + step], (columns >= start) & (columns < start + step)
+            matrix = np.zeros((self.count, len(some)))
+            matrix[self.rows[inside], columns[inside] - start] = self.values[inside]
+            yield some, matrix
+
+    def products(self, left: np.ndarray | slice, right: np.ndarray | slice) -> np.ndarray:
+        """The inner product of each of some rows with each of some others."""
+        return sum(matrix[left] @ matrix[right].T for _, matrix in self.dense_parts())
+
+
+def sparse_vector(slot: Column | str, value: Column | str) -> Column:
+    """Gather a group's non-zero values, which must have distinct slots, into a ``vector``."""
+    entry = F.struct(column(slot).cast("long").alias("slot"), column(value).cast("double").alias("value"))
+    return F.sort_array(F.collect_list(F.when(column(value) != 0, entry))).alias("vector")
+
+
+def ml_vector(vector: Column, width: int) -> Column:
+    """A sparse vector in MLlib's type. Reading it from JSON is the one way there that needs no Python worker."""
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": vector["slot"], "values": vector["value"]}
+    described = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")))
+    return F.from_json(described, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def kmeans(clusters: int, iterations: int, seed: int = 0, **options: str) -> KMeans:
@@ -10,14 +70,35 @@ def kmeans(clusters: int, iterations: int, seed: int = 0, **options: str) -> KMe
     return KMeans(k=clusters, maxIter=iterations, seed=seed, solver="row", **options)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One row per vector of a non-empty Arrow list column."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def sum_by_number(numbers: np.ndarray, values: np.ndarray) -> MatrixRows:
+    """Add up the rows of a matrix that have the same number."""
+    order = np.argsort(numbers, kind="stable")
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return distinct, np.add.reduceat(values[order], starts)
+
+
+def summed_matrix(rows: DataFrame, share_of: Callable[[pa.RecordBatch], MatrixRows]) -> MatrixRows:
+    """Add up every batch's share of a matrix of bounded size, such as a model's statistics, over non-empty rows.
+
+    Tasks add up their own batches first, and then different parts of the matrix are added side by side.
+    """
+
+    def total(shares: Iterable[MatrixRows]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for share in shares:
+            held = sum_by_number(*(share if held is None else map(np.concatenate, zip(held, share))))
+        if held is not None:
+            numbers, matrix = held
+            values = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+            yield pa.record_batch({"number": numbers, "values": values})
+
+    def unpacked(part: pa.RecordBatch | pa.Table) -> MatrixRows:
+        return part["number"].to_numpy(), pc.list_flatten(part["values"]).to_numpy().reshape(len(part), -1)
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(map(unpacked, batches))
 
-def as_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """An Arrow list column with one vector per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    schema = "number long, values array<double>"
+    shares = rows.mapInArrow(lambda batches: total(map(share_of, batches)), schema)
+    groups = shares.withColumn("group", F.col("number") % SUMMING_GROUPS).groupBy("group")
+    return unpacked(groups.applyInArrow(combine, schema).toArrow().sort_by("number"))

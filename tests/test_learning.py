@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out rows, no leaks from them, and sound output on odd input."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -9,17 +10,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.definitions import definition
+from filmlake.functions.scales import SITE_SCALE, site_rating
+from filmlake.functions.times import epoch_seconds
 from filmlake.learning import queries
+from filmlake.learning.attributes import estimate_scores
 from filmlake.learning.prerelease import predict_ratings, rated_movies
 from filmlake.learning.profiles import cluster_films, film_profiles, similar_films, suggest_genres
 from filmlake.learning.tastes import fit_tastes
 from filmlake.learning.topics import film_themes
 from filmlake.operators.relational import literal_rows
 from filmlake.sources.tables import parquet_sources, read_source
+from tests.datasets import write_parquet
 from tests.support import assert_same, rows_of, run_sql, source_rows
 
+DATASETS = ["sample_dir", "awkward_dir", "golden_dir", "empty_dir"]
+SCORED = pytest.mark.parametrize("data_dir", [*DATASETS, "sparse_dir"], indirect=True)
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "golden_dir", "empty_dir"])
+
+@pytest.fixture(scope="module")
+def sparse_dir(tmp_path_factory) -> str:
+    """Films of ten kinds, each with a few of thousands of attributes."""
+    rng, scores = random.Random(0), []
+    for film in range(1_500):
+        own = {tagid: 0.2 for tagid in rng.sample(range(100, 3_000), 12)}
+        own |= {film % 10 * 8 + trait: rng.uniform(0.5, 1) for trait in range(8)}
+        scores += [{"movieid": film, "tagid": tagid, "relevance": f"{score:.3f}"} for tagid, score in own.items()]
+    return write_parquet({"genome_scores": scores}, tmp_path_factory.mktemp("sparse"))
+
+
+@pytest.fixture(params=DATASETS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -81,6 +100,17 @@ def test_recommendations_are_whole_unseen_and_beat_popularity(spark, data_dir, s
         assert len(liked & set(zip(result.userid, result.movieid))) > 1.05 * len(liked & baseline)
 
 
+@pytest.mark.parametrize("query", [queries.predict_user_ratings, queries.recommend_films])
+def test_later_ratings_do_not_leak(spark, awkward_dir, tmp_path, query):
+    ratings = read_source(spark, awkward_dir, "site_ratings")
+    is_later = (epoch_seconds("timestamp") >= queries.SPLIT_SECONDS) & site_rating("rating").between(*SITE_SCALE)
+    flopped = ratings.withColumn("rating", F.when(is_later, "0.5").otherwise(F.col("rating")))
+    flopped.write.parquet(f"{tmp_path}/site_ratings.parquet")
+    before = query(spark, awkward_dir).drop("rating").toArrow()
+    assert len(before) and not ratings.where(is_later).isEmpty()
+    assert_same(query(spark, str(tmp_path)).drop("rating"), before)
+
+
 def test_film_ratings_are_predicted_better_than_by_the_mean(spark, data_dir, sample_dir):
     sources = parquet_sources(spark, data_dir)
     movies = rated_movies(sources["title_basics"], sources["title_ratings"]).toArrow().to_pandas()
@@ -123,36 +153,44 @@ def test_a_held_out_genre_is_never_learned(spark):
     assert rows_of(suggest_genres(profiles, genres, F.lit(False))) == [(2, False, "Drama")]
 
 
-@pytest.mark.parametrize("max_width", [4, 2_048], ids=["folded", "whole"])
-def test_similar_films_have_their_true_cosine(spark, data_dir, max_width):
+def test_hundreds_of_genres_are_all_learned(spark):
+    films = range(900)
+    profiles = film_profiles(source_rows(spark, "genome_scores", [(film, film // 3, "0.9") for film in films]))
+    genres = literal_rows(spark, [(film, f"genre {film // 3}") for film in films], "movieid bigint, genre string")
+    suggested = suggest_genres(profiles, genres, F.col("movieid") % 3 == 0)
+    assert rows_of(suggested) == [(film, True, f"genre {film // 3}") for film in films[::3]]
+
+
+@SCORED
+def test_similar_films_have_their_true_cosine(spark, data_dir):
     vectors = true_vectors(data_dir)
     vectors = vectors[vectors.any(axis=1)]
     units = vectors.to_numpy() / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines, wanted = units @ units.T, min(10, len(units) - 1)
     np.fill_diagonal(cosines, -np.inf)
 
-    result = similar_films(film_profiles(read_source(spark, data_dir, "genome_scores"), max_width)).toPandas()
+    result = similar_films(film_profiles(read_source(spark, data_dir, "genome_scores"))).toPandas()
     result = result.sort_values(["movieid", "similarity", "other_movieid"], ascending=[True, False, True])
     assert list(result.position) == list(range(1, wanted + 1)) * len(units)
     film, other = vectors.index.get_indexer(result.movieid), vectors.index.get_indexer(result.other_movieid)
     assert list(result.similarity) == pytest.approx(cosines[film, other], abs=1e-9)
-    if len(units) and max_width >= vectors.shape[1]:
+    if len(units):
         assert (result.similarity >= np.sort(cosines)[film, -wanted] - 1e-9).mean() >= 0.9
 
 
-@pytest.mark.parametrize("max_width", [4, 2_048], ids=["folded", "whole"])
-def test_clusters_report_true_distances_and_are_tight(spark, data_dir, max_width):
+@SCORED
+def test_clusters_report_true_distances_and_are_tight(spark, data_dir):
     vectors = true_vectors(data_dir)
-    result = cluster_films(film_profiles(read_source(spark, data_dir, "genome_scores"), max_width)).toPandas()
+    result = cluster_films(film_profiles(read_source(spark, data_dir, "genome_scores"))).toPandas()
     result = result.set_index("movieid").sort_index()
     assert list(result.index) == list(vectors.index)
     means = vectors.groupby(result.cluster).mean()
     true_distances = np.linalg.norm(vectors.to_numpy() - means.loc[result.cluster].to_numpy(), axis=1)
     assert list(result.distance) == pytest.approx(true_distances, abs=1e-9)
 
-    if len(vectors) >= 100 and max_width >= vectors.shape[1]:
+    if len(vectors) >= 100:
         assert list(means.index) == list(range(10))
-        nearest = np.linalg.norm(vectors.to_numpy()[:, None] - means.to_numpy(), axis=2).argmin(axis=1)
+        nearest = np.argmin([np.linalg.norm(vectors - mean, axis=1) for mean in means.to_numpy()], axis=0)
         assert (nearest == result.cluster).mean() >= 0.95
         assert (true_distances**2).sum() <= 0.6 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
@@ -179,8 +217,45 @@ def test_planted_themes_are_recovered(spark):
     assert_same(mixes, again)
     result = mixes.toPandas()
 
-    leading = result[result.weight > 0.7]
+    leading = result[(result.weight > 0.7) & (result.movieid < 90)]
     assert sorted(leading.movieid) == list(range(90))
     for film, theme in zip(leading.movieid, leading.theme):
         assert {tag.split()[0] for tag in theme.split("|")} == {themes[film % 3]}
-    assert list(result.weight[result.movieid >= 98]) == pytest.approx([1 / 3] * 3)
+    assert set(result.movieid) == {*range(90), 99}
+
+
+def test_a_theme_of_rare_tags_is_found_behind_twenty_thousand_commoner_ones(spark):
+    def tagged(films: range, tags: int, films_per_tag: int, theme: str):
+        tag = F.floor(F.col("id") / films_per_tag)
+        film = films.start + F.pmod(F.xxhash64("id"), F.lit(len(films)))
+        return spark.range(tags * films_per_tag).select("id", film, F.concat(F.lit(f"{theme} "), tag))
+
+    tags = tagged(range(40), 21_000, 8, "common").union(tagged(range(40, 50), 12_000, 3, "rare"))
+    result = film_themes(tags.toDF("userid", "movieid", "tag"), topics=2).where(F.col("weight") > 0.6).collect()
+    themes = {row.movieid: {tag.split()[0] for tag in row.theme.split("|")} for row in result}
+    assert themes == {film: {"common" if film < 40 else "rare"} for film in range(50)}
+
+
+def test_scores_are_estimated_for_every_unlearned_film_and_beat_the_means(spark, data_dir, sample_dir):
+    films = {film for (film,) in rows_of(run_sql("SELECT movieid FROM site_movies", data_dir))}
+    labelled = {tagid for (tagid,) in rows_of(run_sql("SELECT tagid FROM genome_tags", data_dir))}
+    scores = defined("parsed_scores", data_dir)
+    scores = scores[scores.score.between(0, 1) & scores.movieid.isin(films) & scores.tagid.isin(labelled)]
+    training, actual = scores[scores.movieid % 5 != 0], dict(zip(zip(scores.movieid, scores.tagid), scores.score))
+    pairs = itertools.product(sorted(films - set(training.movieid)), sorted(set(training.tagid)))
+
+    result = queries.estimate_genome_scores(spark, data_dir).toArrow()
+    assert [row[:3] for row in rows_of(result)] == [(*pair, actual.get(pair)) for pair in pairs]
+    result = result.to_pandas()
+    assert result.predicted.between(0, 1).all()
+    if data_dir == sample_dir:
+        judged = result.dropna()
+        means = judged.tagid.map(training.groupby("tagid").score.mean())
+        assert error(judged.actual, judged.predicted) <= 0.9 * error(judged.actual, means)
+
+
+def test_held_out_scores_do_not_leak(spark, awkward_dir):
+    sources, held_out = parquet_sources(spark, awkward_dir), F.col("movieid") % 5 == 0
+    zeroed = sources["genome_scores"].withColumn("relevance", F.when(held_out, "0").otherwise(F.col("relevance")))
+    before, after = (estimate_scores(each, held_out) for each in (sources, sources.replacing(genome_scores=zeroed)))
+    assert_same(before.drop("actual"), after.drop("actual"))
