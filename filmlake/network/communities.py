@@ -7,6 +7,8 @@ back and forth. Moves alone stall in many small groups; merging whole groups bet
 Murata (2010), is what finds the scenes.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,33 +16,35 @@ from filmlake.functions.aggregates import best_by, total
 from filmlake.network.credits import credit_edges, named_groups
 from filmlake.operators.adjacency import Adjacency, both_directions
 from filmlake.operators.relational import skew_join
-from filmlake.workspace import staged
+from filmlake.workspace import release, staged
 
 DEGREE_OF = {"nconst": "titles", "tconst": "people"}
 
 
-def communities(title_principals: DataFrame, max_passes: int = 8, min_gain: float = 0.01) -> DataFrame:
+def communities(title_principals: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each person's ``community``, named after its least id, with its number of ``members``.
 
-    ``inside_share`` is the part of the person's titles that belong to their community. Passes end when
-    merging would raise modularity, which is at most 1, by less than ``min_gain``.
+    ``inside_share`` is the part of the person's titles that belong to their community. Passes end only on
+    convergence: when merging would raise modularity, which is at most 1, by less than ``min_gain``, or when
+    the last pass did not raise it at all.
     """
     edges = staged(_with_degrees(credit_edges(title_principals)), "credits")
-    credits = max(edges.count(), 1)
+    credits, surplus = max(edges.count(), 1), -math.inf
     with both_directions(edges, "nconst", "tconst") as (by_person, by_title):
         # Each title starts in the group of its busiest person.
         seed = best_by(F.xxhash64("nconst"), "titles").alias("label")
         titles = staged(by_title.edges.groupBy("tconst").agg(seed, F.count("*").alias("degree")))
-        for remaining in reversed(range(max_passes)):
+        while True:
             ties = staged(_ties(by_title, titles, "nconst"))
             people = staged(_best_labels(ties, "nconst", credits))
-            if not remaining:
-                break
             merges = staged(_merges(ties, people, credits))
-            if (merges.agg(F.sum("gain")).first()[0] or 0) < min_gain * credits:
+            earlier, surplus = surplus, round(people.agg(total("surplus")).first()[0], 3)
+            if surplus <= earlier or merges.agg(total("gain")).first()[0] < min_gain * credits:
                 break
             merged = skew_join(people, merges, "label", "left").withColumn("label", F.coalesce("into", "label"))
-            titles = staged(_best_labels(_ties(by_person, merged, "tconst"), "tconst", credits))
+            superseded, titles = titles, staged(_best_labels(_ties(by_person, merged, "tconst"), "tconst", credits))
+            release(superseded, ties, people, merges)
+    release(edges, titles, ties, merges)
     named = named_groups(people, "community")
     return named.select("nconst", "community", "members", (F.col("inside") / F.col("degree")).alias("inside_share"))
 
@@ -65,7 +69,10 @@ def _best_labels(ties: DataFrame, node: str, credits: int) -> DataFrame:
     surplus = F.col("links") - F.col("degree") / credits * F.col("volume")
     best = best_by(F.struct("label", "links"), surplus)
     return ties.groupBy(node).agg(
-        best["label"].alias("label"), best["links"].alias("inside"), F.max("degree").alias("degree")
+        best["label"].alias("label"),
+        best["links"].alias("inside"),
+        F.max("degree").alias("degree"),
+        F.max(surplus).alias("surplus"),
     )
 
 

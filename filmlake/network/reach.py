@@ -1,101 +1,47 @@
 """Who is connected to whom, and through how many shared titles."""
 
-from collections import defaultdict
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.network.credits import credit_edges, named_groups
-from filmlake.operators.adjacency import both_directions
 from filmlake.operators.components import connected_components
+from filmlake.operators.hops import hops_from
 from filmlake.operators.relational import skew_join
-from filmlake.sources.parquet import write_counted
-from filmlake.workspace import scratch_folder, staged
+from filmlake.workspace import staged
 
 # Prefixes that keep a person and a title apart even if their ids are equal.
 PERSON, TITLE = "p", "t"
 
-FOUND_SCHEMA = "nconst string, distance int, via string"
-# A search that gets this deep is following chains, and checks whether it can finish them in one step.
-CHAIN_DEPTH = 16
-MAX_POCKET_CREDITS = 500_000
-
 
 def components(title_principals: DataFrame) -> DataFrame:
     """Each person's ``component``: everyone linked to them by a chain of shared titles of any length."""
-    edges = title_principals.select(F.concat(F.lit(TITLE), "tconst"), F.concat(F.lit(PERSON), "nconst"))
-    people = connected_components(edges).where(F.col("node").startswith(PERSON))
-    return named_groups(people.select(F.substr("node", F.lit(2)).alias("nconst"), "label"), "component")
+    return named_groups(_people(connected_components(_graph(title_principals))), "component")
 
 
-def distances(
-    title_principals: DataFrame,
-    centre: str | None = None,
-    chain_depth: int = CHAIN_DEPTH,
-    max_pocket: int = MAX_POCKET_CREDITS,
-) -> DataFrame:
+def distances(title_principals: DataFrame, centre: str | None = None) -> DataFrame:
     """Each person's fewest links from the centre, by default the person with the most titles.
 
-    ``via`` is the least id among their partners one link closer; both are null for the unreachable. The
-    search is breadth-first with no depth limit. A step can only lead back into the last two levels, so
-    these are all it is compared with, and what it shuffles depends on the frontier, not on the graph.
+    ``via`` is the least id among their partners one link closer; both are null for the unreachable. The search
+    runs over people and titles, so a large cast costs its size and not its square, and it has no depth limit.
     """
-    spark, edges = title_principals.sparkSession, credit_edges(title_principals)
+    edges = credit_edges(title_principals)
     people = edges.groupBy("nconst").count()
-    start = people.where(F.col("nconst") == centre) if centre else people.orderBy(F.desc("count"), "nconst").limit(1)
-    found = start.select("nconst", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via"))
-    folder = scratch_folder(spark, "levels")
-
-    def levels(first: int, last: int) -> DataFrame:
-        return spark.read.schema(FOUND_SCHEMA).parquet(*[f"{folder}/{level}" for level in range(first, last + 1)])
+    if centre is None:
+        centre = next((row.nconst for row in people.orderBy(F.desc("count"), "nconst").take(1)), "")
+    reached = _people(hops_from(_graph(edges), PERSON + centre))
+    reached = staged(reached.select("nconst", (F.col("hops") / 2).cast("int").alias("distance")), "distances")
 
-    with both_directions(edges, "nconst", "tconst") as (by_person, by_title):
-        for level in count():
-            if not write_counted(found, f"{folder}/{level}"):
-                reached = levels(0, level)
-                break
-            frontier = levels(level, level).drop("via")
-            if level == chain_depth:
-                chain_depth *= 2
-                pockets = _pockets(edges.join(levels(0, level - 1), "nconst", "left_anti"), frontier)
-                if pockets.groupBy("component").count().where(F.col("count") > max_pocket).isEmpty():
-                    reached = levels(0, level).union(pockets.groupBy("component").applyInPandas(_search, FOUND_SCHEMA))
-                    break
-            titles = by_person.attach(frontier).groupBy("tconst").agg(F.min("nconst").alias("via"))
-            partners = by_title.attach(titles).select("nconst", F.lit(level + 1).alias("distance"), "via")
-            nearest = partners.union(levels(max(level - 1, 0), level)).groupBy("nconst")
-            found = nearest.agg(F.min("distance").alias("distance"), F.min("via").alias("via"))
-            found = found.where(F.col("distance") > level)
-    return people.select("nconst").join(reached, "nconst", "left")
+    nearest = skew_join(edges, reached, "nconst").groupBy("tconst").agg(F.min(F.struct("distance", "nconst")))
+    partners = skew_join(edges, nearest.toDF("tconst", "nearest"), "tconst", "left").groupBy("nconst")
+    partners = partners.agg(F.min("nearest").alias("nearest"))
+    via = F.when(F.col("distance") > 0, F.col("nearest.nconst")).alias("via")
+    return partners.join(reached, "nconst", "left").select("nconst", "distance", via)
 
 
-def _pockets(unsearched: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The credits still within reach, by ``component``. Those of the frontier's people have a ``distance``.
-
-    Without the searched core, what is left falls apart into pockets that cannot affect each other.
-    """
-    people = staged(components(unsearched).join(frontier, "nconst", "left").drop("members"), "pockets")
-    entered = people.where(F.col("distance").isNotNull()).select("component").distinct()
-    return skew_join(unsearched, skew_join(people, entered, "component", "left_semi"), "nconst")
-
+def _graph(credits: DataFrame) -> DataFrame:
+    return credits.select(F.concat(F.lit(TITLE), "tconst"), F.concat(F.lit(PERSON), "nconst")).toDF("title", "person")
 
-def _search(pocket: pd.DataFrame) -> pd.DataFrame:
-    """Finish the search inside one pocket, whose size has been checked."""
-    titles_of, cast_of = defaultdict(list), defaultdict(list)
-    for person, title in zip(pocket.nconst, pocket.tconst):
-        titles_of[person].append(title)
-        cast_of[title].append(person)
 
-    frontier = set(pocket.nconst[pocket.distance.notna()])
-    seen, distance, found = set(frontier), int(pocket.distance.max()), []
-    while frontier:
-        via, distance = {}, distance + 1
-        for person in sorted(frontier):
-            partners = {partner for title in titles_of[person] for partner in cast_of.pop(title, ())} - seen
-            via |= dict.fromkeys(partners, person)
-            seen |= partners
-        found += [(partner, distance, person) for partner, person in via.items()]
-        frontier = set(via)
-    return pd.DataFrame(found, columns=["nconst", "distance", "via"])
+def _people(nodes: DataFrame) -> DataFrame:
+    people = nodes.where(F.col("node").startswith(PERSON))
+    return people.select(F.substr("node", F.lit(2)).alias("nconst"), *nodes.columns[1:])

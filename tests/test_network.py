@@ -1,17 +1,17 @@
 """The credit network on graphs whose structure is known."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from filmlake.definitions import definition
 from filmlake.network import queries
 from filmlake.network.communities import communities
 from filmlake.network.reach import components, distances
+from filmlake.operators.hops import hops_from
 from filmlake.operators.relational import literal_rows
-from filmlake.sources.tables import read_source
-from tests.support import assert_same, final_plan, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 def credits(spark, casts: dict[str, list[str]]):
@@ -39,19 +39,28 @@ def test_distances_from_a_chosen_person(spark):
 def test_a_chain_of_thousands_is_followed_to_its_end(spark):
     casts = {f"t{link}": [f"{link:04d}", f"{link + 1:04d}"] for link in range(3_000)} | {"apart": ["z"]}
     chain = [(f"{link:04d}", link, f"{link - 1:04d}") for link in range(1, 3_001)]
-    found = distances(credits(spark, casts), centre="0000", chain_depth=2)
+    found = distances(credits(spark, casts), centre="0000")
     assert rows_of(found) == [("0000", 0, None), *chain, ("z", None, None)]
 
 
-def test_distances_are_the_same_when_pockets_are_first_too_large_and_then_finished(spark, sample_dir):
-    found = distances(read_source(spark, sample_dir, "title_principals"), chain_depth=2, max_pocket=5_000)
-    assert "FlatMapGroupsInPandas" in final_plan(found)
-    assert_same(found, run_sql(definition("collaboration_distance"), sample_dir))
-
-
-def test_a_pocket_search_breaks_ties_like_the_full_search(spark, sample_dir):
-    found = distances(read_source(spark, sample_dir, "title_principals"), chain_depth=1)
-    assert_same(found, run_sql(definition("collaboration_distance"), sample_dir))
+def test_hops_equal_a_plain_search_through_chains_loops_leaves_and_rings(spark):
+    rng = random.Random(0)
+    paths = [["ring 0", "ring 1", "ring 2", "ring 0"], ["pair 0", "pair 1"], ["j0", "loop 0", "loop 1", "j0"]]
+    for chain in range(45):
+        links = [f"c{chain}-{link}" for link in range(rng.choice([1, 1, 2, 3, 9, 20]))]
+        paths += [[f"j{rng.randrange(12)}", *links, f"j{rng.randrange(20)}"], [rng.choice(links), f"leaf {chain}"]]
+    edges = [edge for path in [*paths, ["j1", "j2", "j3"]] for edge in itertools.pairwise(path)]
+
+    expected, queue = {"c3-0": 0}, ["c3-0"]
+    for node in queue:
+        for other in {end for edge in edges if node in edge for end in edge} - expected.keys():
+            expected[other] = expected[node] + 1
+            queue.append(other)
+    assert rows_of(hops_from(literal_rows(spark, edges, "a string, b string"), "c3-0")) == sorted(expected.items())
+
+
+def test_nobody_is_reached_from_an_unknown_person(spark):
+    assert rows_of(distances(credits(spark, {"t1": ["a"]}), centre="nobody")) == [("a", None, None)]
 
 
 def test_planted_scenes_are_found_despite_guests_and_a_star_who_is_everywhere(spark):
