@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.aggregates import best_by
+from filmlake.functions.aggregates import best_by, total
 from filmlake.model.tables import DIRECTOR, PERFORMERS
-from filmlake.operators.overlap import shared_baskets
+from filmlake.operators.overlap import MEASURES, shared_baskets
 from filmlake.operators.relational import skew_join
 from filmlake.workspace import staged
 
+# From about this many directors and performers on, a cast's pairs are not listed.
+GIANT_CAST = 100
+
 
 def credits_by_genre(movie: DataFrame, moviegenre: DataFrame, castcrew: DataFrame) -> DataFrame:
     """The credits and the distinct movies per genre and credit category.
@@ -51,16 +54,12 @@ def careers(typed_movies: DataFrame, castcrew: DataFrame, name: DataFrame) -> Da
 
 def collaborators(typed_movies: DataFrame, castcrew: DataFrame, min_films: int = 2) -> DataFrame:
     """The directors and performers who share at least ``min_films`` movies, with those movies' mean rating."""
-    # Movie rows may repeat an id and still count separately, so each gets a number, fixed by staging it.
-    movies = staged(
-        typed_movies.select(
-            "imdb_id", F.monotonically_increasing_id().alias("basket"), F.col("average_rating").alias("value")
-        )
-    )
-    credits = castcrew.where(F.col("category").isin(DIRECTOR, *PERFORMERS)).select(
-        "imdb_id", F.col("name_id").alias("item"), (F.col("category") == DIRECTOR).alias("directs")
-    )
-    credits = staged(credits.distinct().join(movies, "imdb_id").drop("imdb_id"), "credits")
-    pairs = shared_baskets(credits.where("directs"), credits.where(~F.col("directs")), min_films)
-    pairs = pairs.toDF("director_id", "performer_id", "films", "mean_rating")
-    return pairs.where(F.col("director_id") != F.col("performer_id"))
+    # Movie rows may repeat an id and still count separately, so they become weights instead of copying its cast.
+    measures = [F.count("*"), F.count("average_rating"), total("average_rating")]
+    movies = typed_movies.groupBy("imdb_id").agg(*measures).toDF("basket", *MEASURES)
+    credits = castcrew.where(F.col("category").isin(DIRECTOR, *PERFORMERS))
+    credits = credits.select("imdb_id", "name_id", F.col("category") == DIRECTOR).toDF("basket", "item", "directs")
+    credits = staged(skew_join(credits.distinct(), movies, "basket"), "credits")
+    different = F.col("left_item") != F.col("right_item")
+    pairs = shared_baskets(credits.where("directs"), credits.where(~F.col("directs")), min_films, GIANT_CAST, different)
+    return pairs.toDF("director_id", "performer_id", "films", "mean_rating")

@@ -1,15 +1,16 @@
 """Frequent itemsets, grown one item at a time.
 
 MLlib's FP-growth builds each item's tree of baskets in the memory of one task, and walks it recursively,
-so a single basket with a few thousand items overflows the stack. Here every step is a grouped count.
+so a single basket with a few thousand items overflows the stack. Here every step is a join of narrow rows
+and a grouped count, and a giant basket's subsets are never listed: each set carries the giants that hold it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.overlap import MASK_BITS, with_masks
-from filmlake.operators.relational import commonest, skew_join, union_all
-from filmlake.workspace import checkpointed, staged
+from filmlake.operators.overlap import MEASURES, Baskets, shared_baskets
+from filmlake.operators.relational import skew_join, union_all
+from filmlake.workspace import release, staged
 
 GIANT_BASKET = 100
 
@@ -17,34 +18,59 @@ GIANT_BASKET = 100
 def frequent_itemsets(items: DataFrame, min_baskets: int, giant_basket: int = GIANT_BASKET) -> DataFrame:
     """Every set of two or more ``items``, sorted, that is in at least ``min_baskets`` of the ``baskets``.
 
-    The input holds stored, distinct ``basket, item`` rows. As long as fewer than ``min_baskets`` giant
-    baskets are left out, every frequent set still turns up in some other basket. So the giants' subsets are
-    never listed; the giants that hold a set are the bits common to its items' masks.
+    The input holds stored, distinct ``basket, item`` rows. A set grows only by an item that makes a frequent
+    pair with its last one. ``giant_basket`` only divides the work.
     """
     frequent = items.groupBy("item").count().where(F.col("count") >= min_baskets)
-    items = skew_join(items, frequent, "item", "left_semi")
-    giants = commonest(items, "basket", min(MASK_BITS, min_baskets - 1), min_rows=giant_basket)
-    contents = F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("contents")
-    baskets = with_masks(items, giants, stay_out=len(giants)).groupBy("basket").agg(contents)
-    baskets = checkpointed(baskets.select("contents").where(F.size("contents") > 1))
-
-    holdings = _extended(baskets.withColumns({"items": F.array(), "mask": F.lit(-1), "place": F.lit(0)}))
-    levels = []
-    while True:
-        grown = _extended(holdings)
-        counted = grown.groupBy("items").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
-        levels.append(staged(counted.where(F.col("baskets") >= min_baskets), "itemsets"))
-        if levels[-1].isEmpty():
-            return union_all(levels)
-        holdings = checkpointed(grown.join(levels[-1], "items", "left_semi"))
-
-
-def _extended(holdings: DataFrame) -> DataFrame:
-    """Each set that a basket holds, once for every later item of the basket added to it."""
-    later = F.explode(F.sequence(F.col("place") + 1, F.size("contents")))
-    entry = F.element_at("contents", F.col("place"))
-    return (
-        holdings.where(F.col("place") < F.size("contents"))
-        .withColumn("place", later)
-        .withColumns({"items": F.array_append("items", entry["item"]), "mask": F.col("mask").bitwiseAND(entry["mask"])})
-    )
+    items = staged(skew_join(items, frequent, "item", "left_semi"), "items")
+    counted = items.withColumns(dict.fromkeys(MEASURES, F.lit(1)))
+    pairs = shared_baskets(counted, counted, min_baskets, giant_basket, F.col("left_item") < F.col("right_item"))
+    pairs = staged(pairs.select("left_item", "right_item", "shared").toDF("last", "item", "baskets"), "itemsets")
+
+    baskets = Baskets.of(items, items, giant_basket)
+    sets = pairs.select(F.array("last", "item").alias("items"), "baskets")
+    giants = None if baskets.giants is None else _Giants(baskets.giant_lists(items), sets, min_baskets)
+    members = baskets.ordinary(items)
+
+    def extended(holdings: DataFrame) -> DataFrame:
+        met = baskets.listed_pairs(holdings, members, F.col("left_item") < F.col("right_item"))
+        met = met.select("basket", "items", "left_item", "right_item").toDF("basket", "items", "last", "item")
+        met = skew_join(met, pairs.drop("baskets"), ["last", "item"], "left_semi")
+        return staged(met.select("basket", "item", F.array_append("items", F.col("item")).alias("items")), "holdings")
+
+    levels, holdings = [sets], extended(members.withColumn("items", F.array("item")))
+    while not levels[-1].isEmpty():
+        spent, holdings = holdings, extended(skew_join(holdings, levels[-1], "items", "left_semi"))
+        sets = holdings.groupBy("items").agg(F.count("*").alias("baskets"))
+        if giants is not None:
+            sets = giants.added_to(sets, levels[-1])
+        levels.append(staged(sets.where(F.col("baskets") >= min_baskets), "itemsets"))
+        release(spent)
+    release(items, holdings)
+    return union_all(levels)
+
+
+class _Giants:
+    """The giant baskets' part in the counts."""
+
+    def __init__(self, lists: DataFrame, pairs: DataFrame, min_baskets: int):
+        self._lists, self._min_baskets = lists, min_baskets
+        own = self._holding(pairs).where(F.size("giants") >= min_baskets)
+        own = own.select(F.col("items")[0], F.col("items")[1], "giants")
+        self._own_pairs = staged(own.toDF("last", "item", "more"), "itemsets")
+
+    def added_to(self, counts: DataFrame, shorter: DataFrame) -> DataFrame:
+        """Add the giants to the sets' counts in ordinary baskets, and the sets that giants alone make frequent."""
+        own = self._holding(shorter).where(F.size("giants") >= self._min_baskets)
+        own = skew_join(own.withColumn("last", F.element_at("items", -1)), self._own_pairs, "last")
+        own = own.where(F.size(F.array_intersect("giants", "more")) >= self._min_baskets)
+        own = own.select(F.array_append("items", F.col("item")), F.lit(0))
+        counts = counts.union(own).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        both = counts.join(self._holding(counts), "items")
+        return both.select("items", (F.col("baskets") + F.size("giants")).alias("baskets"))
+
+    def _holding(self, sets: DataFrame) -> DataFrame:
+        """The ``giants`` that hold all ``items`` of each set."""
+        lists = skew_join(sets.select("items", F.explode("items").alias("item")), self._lists, "item", "left")
+        each = F.collect_list(F.coalesce("giants", F.array()))
+        return lists.groupBy("items").agg(F.aggregate(each, each[0], F.array_intersect).alias("giants"))

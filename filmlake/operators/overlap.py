@@ -1,33 +1,91 @@
 """Exact counts of the baskets that two items share, without listing the pairs of a giant basket.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Items that share ``n`` baskets still meet in
-one of them when each stays out of its ``n - 1`` largest. So a basket that holds most of the items proposes
-no pairs; whether the pairs found elsewhere share it too is read from a bit mask that each item carries.
+Ordinary baskets list their pairs. Giants do not: each item carries the list of the giants that hold it, and a
+pair's shared giants are the intersection of two lists. Pairs that giants alone make are searched for among the
+items that are in enough of them.
+
+A basket is a giant if its size exceeds both a tile and the number of giants. That number thus adapts to the
+data, stays below the square root of the rows, and no list is longer than the pairs that it saves.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.aggregates import total
+from filmlake.functions.aggregates import sums_of
+from filmlake.operators.neighbours import best_per_row
+from filmlake.operators.numbering import numbered
 from filmlake.operators.relational import in_tiles, skew_join, top_per_group
+from filmlake.operators.vectors import SparseRows
 from filmlake.session import shuffle_partitions
 from filmlake.workspace import staged
 
-# One join key yields about TILE * TILE pairs at most. Larger baskets are masked, or cut into such tiles.
+# One join key yields about TILE * TILE pairs at most. Larger baskets are giants, or are cut into such tiles.
 TILE = 500
-MASK_BITS = 63
-
-
-def shared_baskets(left: DataFrame, right: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
-    """The pairs of a left and a right item that share at least ``min_shared`` baskets.
-
-    Each side holds stored, distinct ``basket, item, value`` rows, where the value belongs to the basket and
-    may be null. The result has ``left_item, right_item, shared`` and the shared baskets' ``mean_value``.
+# What a basket adds to each of its pairs: how many times it counts, and the number and sum of its values.
+MEASURES = ["shared", "values", "value_sum"]
+
+
+class Baskets(NamedTuple):
+    """The numbered ``giants``, smallest first, and the other baskets that need tiles; None where there are none."""
+
+    giants: DataFrame | None
+    tiled: DataFrame | None
+
+    @staticmethod
+    def of(left: DataFrame, right: DataFrame, tile: int) -> "Baskets":
+        large = staged(_grids(left, right, ["basket"], tile), "baskets")
+        sizes = sorted(large.groupBy("size").count().collect(), reverse=True)
+        least, larger = None, 0
+        for size, baskets in sizes:
+            larger += baskets
+            if size > max(tile, larger):
+                least = size
+        if least is None:
+            return Baskets(None, large if sizes else None)
+        giants, _ = numbered(large.where(F.col("size") >= least), "giant", ["size", "basket"])
+        tiled = large.where(F.col("size") < least) if sizes[-1]["size"] < least else None
+        return Baskets(giants.select("basket", "giant"), tiled)
+
+    def ordinary(self, items: DataFrame) -> DataFrame:
+        """The rows outside the giants."""
+        return items if self.giants is None else skew_join(items, self.giants, "basket", "left_anti")
+
+    def giant_lists(self, items: DataFrame, entry: Column | str = "giant") -> DataFrame:
+        """For each item in a giant, ``giants``: one sorted entry per giant that holds it."""
+        held = skew_join(items, self.giants, "basket").groupBy("item")
+        return staged(held.agg(F.sort_array(F.collect_list(entry)).alias("giants")), "giants")
+
+    def listed_pairs(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        """One row per ``left_item``, ``right_item`` and ordinary basket that they meet in."""
+        sides = self.ordinary(left), self.ordinary(right.select("basket", "item"))
+        return _meet(*sides, ["basket"], self.tiled).where(condition)
+
+
+def shared_baskets(
+    left: DataFrame, right: DataFrame, min_shared: int, tile: int = TILE, condition: Column | None = None
+) -> DataFrame:
+    """The pairs of a left and a right item that share at least ``min_shared`` baskets and meet the condition.
+
+    Each side holds stored, distinct ``basket, item`` rows with the basket's ``MEASURES``. The result has
+    ``left_item, right_item, shared`` and the shared baskets' ``mean_value``.
     """
-    large, giants = _large_baskets(left, right, tile)
-    sides = [with_masks(side, [giant.basket for giant in giants], min_shared - 1) for side in (left, right)]
-    pairs = _meet(*sides, large if giants else None).groupBy("left_item", "right_item")
-    return pairs.agg(_shared(giants), _mean_value(giants)).where(F.col("shared") >= min_shared)
+    baskets, condition = Baskets.of(left, right, tile), F.lit(True) if condition is None else condition
+    pair, sums = ["left_item", "right_item"], sums_of({name: name for name in MEASURES})
+    met = baskets.listed_pairs(left, right, condition).select(*pair, *MEASURES)
+    if baskets.giants is None:
+        pairs = met.groupBy(pair).agg(*sums)
+    else:
+        lists = [baskets.giant_lists(side, F.struct("giant", *MEASURES)) for side in (left, right)]
+        proposed = met.unionByName(_pairs_of_giants(*lists, min_shared, tile, condition), allowMissingColumns=True)
+        pairs = _with_common_giants(proposed.groupBy(pair).agg(*sums), *lists).fillna(0, MEASURES)
+        pairs = pairs.withColumns({name: _sum(F.col("common")[name], F.col(name)) for name in MEASURES})
+    mean_value = F.try_divide("value_sum", "values").alias("mean_value")
+    return pairs.where(F.col("shared") >= min_shared).select(*pair, "shared", mean_value)
 
 
 def closest_by_jaccard(items: DataFrame, min_shared: int, count: int, tile: int = TILE) -> DataFrame:
@@ -36,94 +94,139 @@ def closest_by_jaccard(items: DataFrame, min_shared: int, count: int, tile: int
     The input holds stored, distinct ``basket, item`` rows. The result has ``item, position, other, shared,
     jaccard``, and is exact; ties go to the lesser ``other``.
     """
-    sizes = items.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    items = skew_join(items, sizes, "item", "left_semi").withColumn("value", F.lit(None).cast("double"))
-    large, giants = _large_baskets(items, items, tile)
-    left = right = with_masks(items, [giant.basket for giant in giants], min_shared - 1)
-    if len(giants) >= min_shared:
-        # Now giants alone can make a pair. Items with the same mask share the same giants with anyone, so
-        # only the smallest few of them can be among another item's best on that ground.
-        masked = left.where(~F.col("counts")).select("item", "mask").distinct().join(sizes, "item")
-        stand_ins = top_per_group(masked, ["mask"], ["size", "item"], count + 1)
-        right = left.where("counts").unionByName(left.where(~F.col("counts")).join(stand_ins, "item", "left_semi"))
-
-    one, other = F.col("left_item"), F.col("right_item")
-    met = _meet(left, right, large if giants else None).where((one < other) | (~F.col("counts") & (one > other)))
-    pairs = met.groupBy(F.least(one, other).alias("lesser"), F.greatest(one, other).alias("greater"))
-    pairs = pairs.agg(_shared(giants)).where(F.col("shared") >= min_shared)
-    for side in ("lesser", "greater"):
-        pairs = skew_join(pairs, sizes.toDF(side, f"{side}_size"), side)
-
-    jaccard = F.col("shared") / (F.col("lesser_size") + F.col("greater_size") - F.col("shared"))
-    both_ways = F.stack(F.lit(2), "lesser", "greater", "greater", "lesser").alias("item", "other")
-    partners = pairs.select(both_ways, "shared", jaccard.alias("jaccard"))
-    best = top_per_group(partners, ["item"], [F.desc("jaccard"), "other"], count)
-    return best.select("item", "position", "other", "shared", "jaccard")
-
-
-def with_masks(items: DataFrame, giants: list, stay_out: int) -> DataFrame:
-    """Record in a ``mask`` which giants, largest first, hold each item, and take it out of its ``stay_out`` largest.
-
-    Its rows in any further giant remain to propose pairs, with ``counts`` false as the mask counts for them.
-    """
-    if not giants:
-        return items.withColumns({"mask": F.lit(0), "counts": F.lit(True)})
-    bit = F.lit([1 << place for place in range(len(giants))])[F.array_position(F.lit(giants), F.col("basket")) - 1]
-    items = items.withColumn("bit", F.when(F.col("basket").isin(giants), bit))
-    masks = items.where(F.col("bit").isNotNull()).groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    larger_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    return (
-        skew_join(items, masks, "item", "left")
-        .withColumns({"mask": F.coalesce("mask", F.lit(0)), "counts": F.col("bit").isNull()})
-        .where(F.col("counts") | (larger_giants >= stay_out))
-    )
 
+    def best_of(partners: DataFrame) -> DataFrame:
+        best = top_per_group(partners, ["item"], [F.desc("jaccard"), "other"], count)
+        return best.select("item", "position", "other", "shared", "jaccard")
 
-def _large_baskets(left: DataFrame, right: DataFrame, tile: int) -> tuple[DataFrame, list[Row]]:
-    """The baskets whose pairs exceed a tile, with their ``rows`` and ``columns`` of tiles, and the giants of them."""
+    sizes = items.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    items = skew_join(items.select("basket", "item"), sizes, "item", "left_semi")
+    baskets = Baskets.of(items, items, tile)
+    pairs = baskets.listed_pairs(items, items, F.col("left_item") < F.col("right_item"))
+    pairs = pairs.groupBy("left_item", "right_item").agg(F.count("*").alias("shared"))
+    if baskets.giants is not None:
+        lists = baskets.giant_lists(items)
+        pairs = _with_common_giants(pairs, lists, lists).withColumn("shared", F.col("shared") + F.size("common"))
+    pairs = pairs.where(F.col("shared") >= min_shared)
+    for side in ("left", "right"):
+        pairs = skew_join(pairs, sizes.toDF(f"{side}_item", f"{side}_size"), f"{side}_item")
+
+    jaccard = F.col("shared") / (F.col("left_size") + F.col("right_size") - F.col("shared"))
+    both_ways = F.stack(F.lit(2), "left_item", "right_item", "right_item", "left_item").alias("item", "other")
+    best = best_of(pairs.select(both_ways, "shared", jaccard.alias("jaccard")))
+    if baskets.giants is None:
+        return best
+
+    best = staged(best, "partners")
+    to_beat = best.where(F.col("position") == count).select("item", F.col("jaccard").alias("to_beat"))
+    holders = lists.where(F.size("giants") >= min_shared).join(sizes, "item").join(to_beat, "item", "left")
+    rivals = _closest_through_giants(staged(holders.fillna(0.0, "to_beat"), "holders"), min_shared, count, tile)
+    # A pair that both searches found has its full count from the first.
+    both = best.drop("position").unionByName(rivals).groupBy("item", "other")
+    return best_of(both.agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard")))
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int) -> DataFrame:
+    """The keys whose pairs exceed a tile: their ``rows`` and ``columns`` of tiles, and their ``size``.
+
+    The size is the harmonic mean of both sides' rows, so a lopsided key counts by its pairs per row.
+    """
     if left is right:
         both = left.withColumn("right_item", F.col("item"))
     else:
         both = left.unionByName(right.withColumnRenamed("item", "right_item"), allowMissingColumns=True)
-    lefts, rights = F.count("item"), F.count("right_item")
-    baskets = both.groupBy("basket").agg(
-        (lefts.cast("double") * rights).alias("pairs"),
+    lefts, rights = F.count("item").cast("double"), F.count("right_item")
+    grids = both.groupBy(*keys).agg(
+        F.ceil(2 * lefts * rights / (lefts + rights)).alias("size"),
         F.ceil(lefts / tile).alias("rows"),
         F.ceil(rights / tile).alias("columns"),
-        F.max("value").alias("value"),
     )
-    large = staged(baskets.where(F.col("pairs") > tile * tile), "baskets")
-    return large.drop("pairs", "value"), large.orderBy(F.desc("pairs"), "basket").limit(MASK_BITS).collect()
-
-
-def _meet(left: DataFrame, right: DataFrame, large: DataFrame | None) -> DataFrame:
-    """One row per left item, right item and basket that they meet in."""
-    keys = ["basket"]
-    if large is not None:
-        keys += ["rows", "columns"]
-        left = in_tiles(skew_join(left, large, "basket", "left").fillna(1, keys[1:]), "item", "rows", "columns")
-        right = in_tiles(skew_join(right, large, "basket", "left").fillna(1, keys[1:]), "item", "columns", "rows")
-    left = left.select(*keys, "value", "counts", F.col("item").alias("left_item"), F.col("mask").alias("left_mask"))
-    right = right.select(*keys, F.col("item").alias("right_item"), F.col("mask").alias("right_mask"))
+    return grids.where(F.col("rows") * F.col("columns") > 1)
+
+
+def _tiled(left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame) -> list[DataFrame]:
+    sides = (skew_join(side, grids.drop("size"), keys, "left").fillna(1, ["rows", "columns"]) for side in (left, right))
+    return [in_tiles(next(sides), "item", "rows", "columns"), in_tiles(next(sides), "item", "columns", "rows")]
+
+
+def _meet(left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame | None) -> DataFrame:
+    """Join both sides on the keys, with their items as ``left_item`` and ``right_item``."""
+    if grids is not None:
+        (left, right), keys = _tiled(left, right, keys, grids), [*keys, "rows", "columns"]
     # The join's output far exceeds its input, so it is given every partition rather than sized by bytes.
     partitions = shuffle_partitions(left.sparkSession)
-    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys)
+    left, right = left.withColumnRenamed("item", "left_item"), right.withColumnRenamed("item", "right_item")
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))
 
 
-def _common_giants() -> Column:
-    return F.max(F.col("left_mask").bitwiseAND(F.col("right_mask")))
+def _sum(values: Column, start: Column | None = None) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long") if start is None else start, lambda total, value: total + value)
 
 
-def _shared(giants: list[Row]) -> Column:
-    """The ordinary baskets that a pair met in, plus the giants in both its masks."""
-    return (F.count_if("counts") + (F.bit_count(_common_giants()) if giants else 0)).alias("shared")
+def _with_common_giants(pairs: DataFrame, left_lists: DataFrame, right_lists: DataFrame) -> DataFrame:
+    for side, lists in (("left", left_lists), ("right", right_lists)):
+        pairs = skew_join(pairs, lists.toDF(f"{side}_item", f"{side}_giants"), f"{side}_item", "left")
+    common = F.coalesce(F.array_intersect("left_giants", "right_giants"), F.array())
+    return pairs.withColumn("common", common).drop("left_giants", "right_giants")
 
 
-def _mean_value(giants: list[Row]) -> Column:
-    value = F.when(F.col("counts"), F.col("value"))
-    values, value_sum = F.count(value), total(value)
-    for place, giant in enumerate(giants):
-        if giant.value is not None:
-            is_shared = F.bit_get(_common_giants(), F.lit(place))
-            values, value_sum = values + is_shared, value_sum + is_shared * giant.value
-    return F.try_divide(value_sum, values).alias("mean_value")
+def _pairs_of_giants(left: DataFrame, right: DataFrame, min_shared: int, tile: int, condition: Column) -> DataFrame:
+    """Once each, the pairs that giants alone make: they meet on the first two giants that they share.
+
+    A giant that counts enough by itself stands for both.
+    """
+
+    def keyed(lists: DataFrame, name: str) -> DataFrame:
+        enough = lists.where(_sum(F.col("giants.shared")) >= min_shared).select("*", F.explode("giants").alias("one"))
+        later = F.filter("giants.giant", lambda giant: giant > F.col("one.giant"))
+        seconds = F.when(F.col("one.shared") >= min_shared, F.array("one.giant")).otherwise(later)
+        keys = [F.col("one.giant").alias("first"), F.explode(seconds).alias("second")]
+        return enough.select("item", F.col("giants").alias(name), *keys)
+
+    left, right, keys = keyed(left, "left_giants"), keyed(right, "right_giants"), ["first", "second"]
+    common = F.array_intersect("left_giants", "right_giants")
+    earliest = F.slice(common["giant"], 1, F.size(F.array_distinct(F.array(*keys)))) == F.array_distinct(F.array(*keys))
+    met = _meet(left, right, keys, _grids(left, right, keys, tile))
+    return met.where(condition & earliest & (_sum(common["shared"]) >= min_shared)).select("left_item", "right_item")
+
+
+def _closest_through_giants(holders: DataFrame, min_shared: int, count: int, tile: int) -> DataFrame:
+    """Each item's best partners if only shared giants counted, found by matrix products that list no pairs.
+
+    Items with the same giants and size have the same partners and search once, and of those with the same
+    giants only the smallest few can be anyone's best. Two items meet in the first giant that they share. So
+    an item stays out of its last ``min_shared - 1``, and searches only in those from which on it has enough
+    left to reach the similarity that it has ``to_beat``.
+    """
+    alike = ["giants", "size"]
+    seekers = holders.groupBy(alike).agg(F.min("item").alias("item"), F.min("to_beat").alias("to_beat"))
+    targets = top_per_group(holders, ["giants"], ["size", "item"], count + 1).withColumn("to_beat", F.lit(0.0))
+
+    def in_giants(side: DataFrame, seeks: bool) -> DataFrame:
+        left = F.size("giants") - F.col("place")
+        rows = side.select("*", F.posexplode("giants").alias("place", "giant"))
+        rows = rows.where((left >= min_shared) & (left / F.col("size") >= F.col("to_beat")))
+        vector = F.transform("giants", lambda giant: F.struct(giant.alias("slot"), F.lit(1.0).alias("value")))
+        return rows.select("giant", "item", "size", vector.alias("vector"), F.lit(seeks).alias("seeks"))
+
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("item")
+        seeks, sizes = members["seeks"].to_numpy(), members["size"].to_numpy()
+        if seeks.all() or not seeks.any():
+            return pa.table({})
+        shared = SparseRows.of(members["vector"]).products(seeks, ~seeks).astype(np.int64)
+        jaccard = np.where(shared >= min_shared, shared / (np.add.outer(sizes[seeks], sizes[~seeks]) - shared), -np.inf)
+        best = best_per_row(jaccard, count + 1)
+        ends = members["item"].filter(seeks).take(best[0]), members["item"].filter(~seeks).take(best[1])
+        return pa.table([*ends, shared[best], jaccard[best]], names=["seeker", "other", "shared", "jaccard"])
+
+    sides, keys = (in_giants(seekers, True), in_giants(targets, False)), ["giant", "rows", "columns"]
+    left, right = _tiled(*sides, ["giant"], staged(_grids(*sides, ["giant"], tile), "grids"))
+    tiles = left.unionByName(right).repartition(shuffle_partitions(holders.sparkSession), *keys).groupBy(keys)
+    kind = holders.schema["item"].dataType.simpleString()
+    found = tiles.applyInArrow(compare, f"seeker {kind}, other {kind}, shared long, jaccard double").distinct()
+    found = top_per_group(found, ["seeker"], [F.desc("jaccard"), "other"], count + 1)
+
+    members = skew_join(holders, seekers.select(*alike, F.col("item").alias("seeker")), alike)
+    partners = skew_join(members.select("item", "seeker"), found, "seeker").where(F.col("item") != F.col("other"))
+    return partners.select("item", "other", "shared", "jaccard")

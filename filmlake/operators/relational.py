@@ -75,16 +75,3 @@ def in_tiles(side: DataFrame, item: str, own: str, other: str) -> DataFrame:
     """
     placed = side.withColumn(own, F.pmod(F.xxhash64(item), F.col(own)))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-
-def commonest(rows: DataFrame, name: str, limit: int, min_rows: int = 1) -> list:
-    """A column's ``limit`` most frequent values, as a vocabulary of bounded size for a model."""
-    counts = rows.groupBy(name).count().where(F.col("count") >= min_rows)
-    return [row[name] for row in counts.orderBy(F.desc("count"), name).limit(limit).collect()]
-
-
-def numbered(rows: DataFrame, name: str, vocabulary: list, number: str) -> DataFrame:
-    """Add each value's place in a vocabulary from ``commonest``, counting from 0; null if it has none."""
-    kind = rows.schema[name].dataType.simpleString()
-    places = literal_rows(rows.sparkSession, list(enumerate(vocabulary)), f"{number} int, {name} {kind}")
-    return rows.join(F.broadcast(places), name, "left")

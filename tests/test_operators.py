@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from filmlake.analysis.tags import sentiment
 from filmlake.definitions import definition
+from filmlake.operators import neighbours
 from filmlake.operators.adjacency import both_directions
 from filmlake.operators.components import connected_components
 from filmlake.operators.edit_join import within_one_edit
 from filmlake.operators.itemsets import frequent_itemsets
-from filmlake.operators.neighbours import nearest_neighbours
+from filmlake.operators.numbering import numbered
 from filmlake.operators.overlap import closest_by_jaccard, shared_baskets
 from filmlake.operators.relational import literal_rows, skew_join
 from filmlake.operators.timelines import Timelines
@@ -74,7 +75,7 @@ def test_sentiment_is_the_same_when_busy_pairs_are_sliced(spark, awkward_dir):
     assert_same(sliced, run_sql(definition("tag_sentiment"), awkward_dir))
 
 
-TILES = pytest.mark.parametrize("tile", [2, 12, 500], ids=["more large baskets than bits", "a few", "none"])
+TILES = pytest.mark.parametrize("tile", [2, 12, 500], ids=["giants and tiled baskets", "giants", "neither"])
 
 
 def random_baskets(rng: random.Random) -> list[list[int]]:
@@ -83,7 +84,18 @@ def random_baskets(rng: random.Random) -> list[list[int]]:
 
 def basket_rows(spark, baskets: list, values: list | None = None):
     rows = [(basket, item, values and values[basket]) for basket, items in enumerate(baskets) for item in items]
-    return literal_rows(spark, rows, "basket bigint, item int, value double")
+    measures = {"shared": F.lit(1), "values": F.isnotnull("value").cast("int"), "value_sum": F.zeroifnull("value")}
+    return literal_rows(spark, rows, "basket bigint, item int, value double").withColumns(measures)
+
+
+def closest_of_all_pairs(baskets: list, items: int, min_shared: int, count: int) -> list[tuple]:
+    held = np.array([np.isin(np.arange(items), basket) for basket in baskets], float)
+    shared = (held.T @ held).astype(int)
+    jaccard = shared / np.maximum(np.add.outer(shared.diagonal(), shared.diagonal()) - shared, 1)
+    jaccard[(shared < min_shared) | np.eye(items, dtype=bool)] = 0
+    best = np.argsort(-jaccard, axis=1, kind="stable")[:, :count]
+    places = [(item, place + 1, other) for (item, place), other in np.ndenumerate(best) if jaccard[item, other]]
+    return [(item, place, other, shared[item, other], jaccard[item, other]) for item, place, other in places]
 
 
 @TILES
@@ -109,12 +121,7 @@ def test_shared_baskets_equal_brute_force(spark, tile, min_shared):
 @pytest.mark.parametrize(("min_shared", "count"), [(3, 2), (3, 50), (1, 50)])
 def test_closest_by_jaccard_equals_brute_force(spark, tile, min_shared, count):
     baskets = random_baskets(random.Random(1))
-    holders = [{basket for basket, items in enumerate(baskets) if item in items} for item in range(45)]
-    expected = []
-    for item, own in enumerate(holders):
-        scored = [(other, len(own & held), len(own & held) / len(own | held)) for other, held in enumerate(holders)]
-        scored = sorted((row for row in scored if row[0] != item and row[1] >= min_shared), key=lambda row: -row[2])
-        expected += [(item, position, *row) for position, row in enumerate(scored[:count], start=1)]
+    expected = closest_of_all_pairs(baskets, 45, min_shared, count)
     assert rows_of(closest_by_jaccard(basket_rows(spark, baskets), min_shared, count, tile)) == expected
 
 
@@ -131,6 +138,35 @@ def test_several_baskets_with_every_item_cost_only_a_multiple_of_the_items(spark
     assert rows_produced(partners) <= 20 * 10_000
 
 
+@pytest.mark.parametrize(("giants", "size"), [(12, 1_200), (70, 600)])
+def test_partly_overlapping_giants_give_the_closest_items_without_their_pairs(spark, giants, size):
+    rng = random.Random(giants)
+    baskets = [rng.sample(range(2_400), length) for length in [size] * giants + [4] * 300]
+    partners = closest_by_jaccard(staged(basket_rows(spark, baskets)), min_shared=3, count=10)
+    assert sorted(partners.collect()) == closest_of_all_pairs(baskets, 2_400, 3, 10)
+    assert rows_produced(partners) < giants * size * size / 2 / 12
+
+
+@pytest.mark.parametrize("giants", [3, 70])
+def test_large_casts_yield_only_the_pairs_that_share_two(spark, giants):
+    rng = random.Random(giants)
+    left, right = ([rng.sample(range(300 * giants), 300) for _ in range(giants)] for _ in range(2))
+    twice = set()
+    for one, other in itertools.combinations(range(giants), 2):
+        twice.update(itertools.product(*(set(side[one]) & set(side[other]) for side in (left, right))))
+    pairs = shared_baskets(staged(basket_rows(spark, left)), staged(basket_rows(spark, right)), 2, tile=100)
+    assert sorted(row[:2] for row in pairs.collect()) == sorted(twice)
+    assert rows_produced(pairs) <= max(len(twice), 3 * 300 * giants)
+
+
+def test_itemsets_do_not_expand_any_of_many_giants(spark):
+    # Each item lies in three of 71 giants, no two items in the same three, but for three items that do.
+    trios = random.Random(0).sample(list(itertools.combinations(range(71), 3)), 4_000)
+    rows = [(basket, item) for item, trio in enumerate([trios[0]] * 2 + trios) for basket in trio]
+    found = frequent_itemsets(staged(literal_rows(spark, rows, "basket int, item int")), 3)
+    assert rows_of(found) == [([0, 1], 3), ([0, 1, 2], 3), ([0, 2], 3), ([1, 2], 3)]
+
+
 @pytest.mark.parametrize("giant_basket", [7, 100])
 def test_itemsets_equal_brute_force(spark, giant_basket):
     rng = random.Random(5)
@@ -188,17 +224,46 @@ def test_adjacency_spreads_a_hub_and_never_shuffles_its_edges_again(spark):
     assert "Exchange" not in edge_side and "Sort " not in edge_side
 
 
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    rows = spark.range(5_000).select((F.col("id") * 7_919 % 5_000).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places, count = numbered(rows, "place", [F.desc("key")])
+    assert count == 5_000 and rows_of(places) == [(key, 4_999 - key) for key in range(5_000)]
+
+
+def recall_of_neighbours(spark, matrix: np.ndarray, leaf: int) -> float:
+    """The share of found neighbours that are true ones, for the first rows, after checking all their cosines."""
+    matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(number, list(enumerate(values))) for number, values in enumerate(matrix.tolist())]
+    vectors = literal_rows(spark, rows, "id bigint, vector array<struct<slot: bigint, value: double>>")
+    found = neighbours.nearest_neighbours(staged(vectors), 10, leaf=leaf).toArrow().to_pandas()
+
+    wanted = min(10, len(matrix) - 1)
+    assert len(found) == len(found.drop_duplicates(["id", "other"])) == wanted * len(matrix)
+    assert np.allclose(found.similarity, (matrix[found.id] * matrix[found.other]).sum(axis=1))
+    assert (found.id != found.other).all()
+    found, last_true = found[found.id < 900], np.sort(matrix[:900] @ matrix.T)[:, -wanted - 1]
+    return (found.similarity >= last_true[found.id] - 1e-9).mean()
+
+
 @pytest.mark.parametrize("shape", ["no structure", "a third are copies", "fewer than asked"])
 def test_neighbours_are_mostly_the_true_ones(spark, shape):
     matrix = np.random.default_rng(4).normal(size=(4 if shape == "fewer than asked" else 900, 12))
     if shape == "a third are copies":
         matrix[:300] = matrix[0]
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    vectors = literal_rows(spark, list(enumerate(matrix.tolist())), "id bigint, vector array<double>")
-    found = nearest_neighbours(staged(vectors), 10, tile=40).toPandas()
+    assert recall_of_neighbours(spark, matrix, leaf=40) >= 0.9
 
-    cosines, wanted = matrix @ matrix.T, min(10, len(matrix) - 1)
-    np.fill_diagonal(cosines, -np.inf)
-    assert len(found) == len(found.drop_duplicates(["id", "other"])) == wanted * len(matrix)
-    assert np.allclose(found.similarity, cosines[found.id, found.other])
-    assert (found.similarity >= np.sort(cosines)[found.id, -wanted] - 1e-9).mean() >= 0.9
+
+def test_comparisons_per_vector_grow_far_more_slowly_than_the_catalogue(spark, monkeypatch):
+    rng, trees, in_leaves = np.random.default_rng(5), {}, neighbours._in_leaves
+
+    def counting(vectors, rows, new_trees, leaves):
+        trees[rows] = new_trees.stop
+        return in_leaves(vectors, rows, new_trees, leaves)
+
+    monkeypatch.setattr(neighbours, "_in_leaves", counting)
+    centres, traits = rng.random((10, 32)), rng.normal(0, 0.05, (6, 32))
+    for size in (2_000, 16_000):
+        matrix = centres[rng.integers(0, 10, size)] + rng.normal(size=(size, 6)) @ traits
+        assert recall_of_neighbours(spark, matrix, leaf=200) >= 0.9
+    assert trees[16_000] <= 2 * trees[2_000]
