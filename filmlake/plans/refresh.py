@@ -9,9 +9,9 @@ from filmlake.model.tables import build_model
 from filmlake.operators.relational import labelled_union
 from filmlake.quality.checks import check_model, enforce
 from filmlake.quality.profiling import content_measures
-from filmlake.session import cached
-from filmlake.sources.model_store import RANGE_KEYS, ModelStore
+from filmlake.sources.model_store import RANGE_KEYS, ModelStore, stored_copies
 from filmlake.sources.tables import Sources
+from filmlake.workspace import release
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,16 @@ def refresh_model(
 ) -> list[Row]:
     """Replace the stored model and return the checks that it passed.
 
-    A failed check raises ``QualityError`` before anything is written. Each table is computed once and
-    cached, so the rows that are stored are the rows that were checked. A refresh that stopped part-way
-    needs no clean-up: run it again.
+    Each table is computed once, into working storage, so the sources are parsed once, no executor has to hold a
+    table, and the rows that are stored are the rows that were checked. A failed check raises ``QualityError``
+    before anything is written to the store. A refresh that stopped part-way needs no clean-up: run it again.
     """
-    tables = build_model(sources, one_scale=one_scale)
-    with cached(*tables.values()):
+    tables = stored_copies(store.spark, **build_model(sources, one_scale=one_scale))
+    try:
         checks = enforce(check_model(tables, sources))
         store.write(tables, one_at_a_time=one_at_a_time, on_stored=on_stored)
+    finally:
+        release(*tables.values())
     return checks
 
 

@@ -31,6 +31,17 @@ def preview(rows: DataFrame, count: int) -> DataFrame:
     )
 
 
+def as_cells(few_rows: DataFrame) -> DataFrame:
+    """A few rows of text cell by cell, with the row's ``position`` and the column's number, both from 1."""
+    listed = few_rows.agg(F.collect_list(F.array("*")).alias("rows")).select(F.posexplode("rows").alias("row", "cells"))
+    return listed.select("row", F.posexplode("cells").alias("column", "value")).select(
+        (F.col("row") + 1).alias("position"),
+        (F.col("column") + 1).alias("column_no"),
+        F.lit(few_rows.columns)[F.col("column")].alias("column_name"),
+        "value",
+    )
+
+
 def value_counts(rows: DataFrame, name: str) -> DataFrame:
     """Each ``value`` of a column, null included, with its ``row_count``."""
     return rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("row_count"))

@@ -1,15 +1,23 @@
 """The sources as they are shipped: gzipped tab-separated catalogue files and comma-separated site files."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.session import side_by_side
+from filmlake.session import shuffle_partitions, side_by_side
+from filmlake.sources.files import Folder, first_lines
 from filmlake.sources.tables import CATALOGUE_SCHEMAS, SOURCE_TABLES, Sources
 
+# Up to this size, a gzip file is done sooner by its own task than dealt out to others.
+GZIP_SHARE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -87,19 +95,27 @@ def read_delimited(
     """Read files by their header, with lower-case column names and every value as text.
 
     Empty fields are null, short lines are padded with nulls and surplus fields are dropped. A path is a
-    file, a folder of parts or a glob. Separate paths may order their columns differently; a part whose
-    header disagrees with its own path's is an error rather than being read by position.
+    file, a folder of parts or a glob, and every part may order its columns in its own way.
 
-    Gzip cannot be split, so a large table is read in parallel only if it is shipped as many parts.
+    Gzip cannot be split, so one task unpacks each such file. Where that would leave a task with more than its
+    share, the rows are dealt out right after the scan, and all later steps run in parallel.
     """
-    tables = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        rows = spark.read.options(**dialect.options(), enforceSchema="false").csv(path)
-        names = [name.lower() for name in rows.columns]
-        if absent := [name for name in required if name not in names]:
-            raise MissingColumns(f"{path} has no column {', '.join(absent)}.")
-        tables.append(rows.toDF(*names))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    rows = _by_header(spark, [paths] if isinstance(paths, str) else paths, dialect, required)
+    packed = [unquote(file) for file in rows.inputFiles() if file.endswith(".gz")]
+    if 0 < len(packed) < shuffle_partitions(spark) and any(Folder(spark, file).size() > GZIP_SHARE for file in packed):
+        return rows.repartition(shuffle_partitions(spark))
+    return rows
+
+
+def peek(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """Any ``count`` rows of a file or folder of unknown layout. Reading stops once they are found.
+
+    The name tells the dialect: ``.tsv`` and ``.tsv.gz`` are the catalogue's, anything else the site's.
+    """
+    is_catalogue = path.rstrip("/").endswith((".tsv", ".tsv.gz"))
+    rows = _by_header(spark, [path], CATALOGUE_TSV if is_catalogue else SITE_CSV)
+    columns = list(zip(*rows.take(count))) or [[]] * len(rows.columns)
+    return spark.createDataFrame(pa.table([pa.array(values, pa.string()) for values in columns], rows.columns))
 
 
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
@@ -142,3 +158,20 @@ def export_sources(spark: SparkSession, sources: Sources, catalogue_folder: str,
 def _locate(name: str, catalogue_folder: str, site_folder: str) -> tuple[str, Dialect]:
     folder, dialect = (catalogue_folder, CATALOGUE_TSV) if name in CATALOGUE_SCHEMAS else (site_folder, SITE_CSV)
     return f"{folder}/{FILE_NAMES[name]}", dialect
+
+
+def _by_header(spark: SparkSession, paths: Sequence[str], dialect: Dialect, required: Sequence[str] = ()) -> DataFrame:
+    """One scan for the parts that share a header, with the scans' columns matched by name."""
+    tables = []
+    for path in paths:
+        parts, groups = [unquote(part) for part in spark.read.text(path).inputFiles()], defaultdict(list)
+        for part, header in zip(parts, first_lines(spark, parts)):
+            if header is not None:
+                groups[header].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", part))
+        for group in groups.values() if len(groups) > 1 else [path]:
+            rows = spark.read.options(**dialect.options()).csv(group)
+            names = [name.lower() for name in rows.columns]
+            if absent := [name for name in required if name not in names]:
+                raise MissingColumns(f"{path} has no column {', '.join(absent)}.")
+            tables.append(rows.toDF(*names))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

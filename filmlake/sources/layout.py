@@ -1,22 +1,24 @@
 """Arranging stored rows by key: in ranges for lookups, or in buckets for joins without a shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import shuffle_partitions
 from filmlake.sources.parquet import replace_table
 
 RANGE_COLUMN = "range_no"
 
 # With this many sampled keys per range, a range's size is typically within 3% of its share.
 SAMPLE_PER_RANGE = 1_000
+MIN_ROWS_PER_WRITER = 50_000
 
 
-def range_boundaries(rows: DataFrame, keys: Sequence[str], ranges: int) -> list[tuple]:
-    """The greatest text key of each range but the last, estimated from a sample of fixed size."""
-    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / max(rows.count(), 1))
-    sample = rows.select(*keys).sample(fraction, seed=0).collect()
+def range_boundaries(rows: DataFrame, keys: Sequence[str], ranges: int, row_count: int) -> list[tuple]:
+    """The greatest text key of each range but the last, estimated from a sample of the key columns."""
+    sample = rows.select(*keys).sample(min(1.0, SAMPLE_PER_RANGE * ranges / max(row_count, 1)), seed=0).collect()
     sample.sort(key=lambda key: [(part is not None, part or "") for part in key])
     return [tuple(sample[(len(sample) - 1) * cut // ranges]) for cut in range(1, ranges)] if sample else []
 
@@ -30,13 +32,17 @@ def range_number(keys: Sequence[str], boundaries: Sequence[tuple]) -> Column:
     return number
 
 
-def write_ranges(rows: DataFrame, path: str, keys: Sequence[str], boundaries: Sequence[tuple]) -> None:
-    """Replace a Parquet table, with a subfolder per key range and the rows of each file in key order.
+def write_ranges(rows: DataFrame, path: str, keys: Sequence[str], ranges: int) -> None:
+    """Replace a Parquet table by stored rows, with a subfolder per key range and each file in key order.
 
-    Nothing is shuffled: every task writes its own rows into the ranges they belong to. The number of
-    ranges therefore does not limit parallelism, and a very common key is written by many tasks.
+    Many tasks write each range, every one a narrow stretch of keys, so a lookup skips nearly all files. A very
+    common key is divided among several of them.
     """
-    arranged = rows.withColumn(RANGE_COLUMN, range_number(keys, boundaries))
+    row_count = rows.count()
+    writers = max(ranges, min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / MIN_ROWS_PER_WRITER)))
+    salted = rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    arranged = salted.repartitionByRange(writers, *keys, "_salt").drop("_salt")
+    arranged = arranged.withColumn(RANGE_COLUMN, range_number(keys, range_boundaries(rows, keys, ranges, row_count)))
     replace_table(arranged.sortWithinPartitions(RANGE_COLUMN, *keys), path, RANGE_COLUMN)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.session import shuffle_partitions, side_by_side
 from filmlake.sources.files import Folder
-from filmlake.sources.layout import RANGE_COLUMN, describe_ranges, range_boundaries, write_buckets, write_ranges
+from filmlake.sources.layout import RANGE_COLUMN, describe_ranges, write_buckets, write_ranges
 from filmlake.workspace import staged
 
 MODEL_SCHEMAS = {
@@ -40,8 +40,10 @@ class UnfinishedRefresh(RuntimeError):
 class ModelStore:
     """A folder that holds the model.
 
-    Six tables cannot be replaced in one step, so a journal of empty files records when each write began
-    and ended. Readers are refused in between; after a stop, writing again is all the repair needed.
+    A new model is written to ``_standby`` while the old one stays readable, and only when it is complete do
+    the two change places, so ``_standby`` then holds the previous model. The renames cannot happen in one step:
+    a journal of empty files records when they began and ended, and readers are refused in between. After a stop
+    at any point, writing again is all the repair needed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ranges: int = DEFAULT_RANGES):
@@ -63,25 +65,30 @@ class ModelStore:
         one_at_a_time: bool = False,
         on_stored: Callable[[str], None] = lambda table: None,
     ) -> None:
-        """Replace the tables, each divided into key ranges, and call ``on_stored`` after each.
+        """Replace the tables, each divided into key ranges, and call ``on_stored`` as each is written.
 
-        Every table is read through for its boundaries before the first is replaced, so unreadable input
-        leaves the old model whole. Pass cached tables, or each is computed three times.
+        Each table is read several times, so pass ``stored_copies``.
         """
-        boundaries = side_by_side(
-            self.spark, lambda name: range_boundaries(tables[name], RANGE_KEYS[name], self.ranges), tables
-        )
 
         def store(name: str) -> None:
-            write_ranges(tables[name], self.path(name), RANGE_KEYS[name], boundaries[name])
+            write_ranges(tables[name], self._places(name)[1].path, RANGE_KEYS[name], self.ranges)
             on_stored(name)
 
-        self._record("begun")
+        for name in tables:
+            self._finish_exchange(name)
         if one_at_a_time:
             for name in tables:
                 store(name)
         else:
             side_by_side(self.spark, store, tables)
+
+        self._record("begun")
+        for name in tables:
+            live, standby, outgoing = self._places(name)
+            if live.exists():
+                live.move_to(outgoing)
+            standby.move_to(live)
+            self._finish_exchange(name)
         self._record("ended")
 
     def read(self, table: str) -> DataFrame:
@@ -101,6 +108,16 @@ class ModelStore:
             raise UnfinishedRefresh(f"A refresh of {self.folder} is running, or stopped and must be run again.")
         return self.spark.read.schema(f"{MODEL_SCHEMAS[table]}, {RANGE_COLUMN} int").parquet(self.path(table))
 
+    def _places(self, table: str) -> list[Folder]:
+        """Where a table is read, where its next version is written, and where it rests while the two swap."""
+        names = [f"{table}.parquet", f"_standby/{table}.parquet", f"_standby/{table}.outgoing"]
+        return [Folder(self.spark, f"{self.folder}/{name}") for name in names]
+
+    def _finish_exchange(self, table: str) -> None:
+        live, standby, outgoing = self._places(table)
+        if outgoing.exists():
+            outgoing.move_to(standby if live.exists() else live)
+
     def _record(self, event: str) -> None:
         self._journal.mark(f"{len(self._journal.names()):09d}-{event}")
 

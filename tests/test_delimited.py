@@ -1,11 +1,14 @@
 """Reading and writing the publishers' file formats. The malformed lines are made up for these tests."""
 
 import gzip
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmlake.operators.relational import literal_rows
-from filmlake.sources.delimited import CATALOGUE_TSV, SITE_CSV, MissingColumns, read_delimited, write_delimited
+from filmlake.quality.profiling import as_cells
+from filmlake.sources.delimited import CATALOGUE_TSV, SITE_CSV, MissingColumns, peek, read_delimited, write_delimited
 from tests.datasets import NAMES, TAGS
 from tests.support import rows_of
 
@@ -42,8 +45,25 @@ def test_columns_are_found_by_name_and_never_by_position(spark, tmp_path):
     (tmp_path / "b.csv").write_text("imdbId,movieId\n0000002,2\n")
     both = [("1", "0000001"), ("2", "0000002")]
     assert rows_of(read_delimited(spark, [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"], SITE_CSV)) == both
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, str(tmp_path), SITE_CSV).collect()
+    (tmp_path / "c [late] 100%.csv").write_text("\nimdbId,note,movieId\n0000003,extra,3\n")
+    (tmp_path / "d.csv").touch()
+    parts = read_delimited(spark, str(tmp_path), SITE_CSV).select("movieid", "imdbid")
+    assert rows_of(parts) == [*both, ("3", "0000003")]
+
+
+def test_one_large_gzip_file_is_dealt_out_to_several_tasks(spark, tmp_path):
+    lines = ["tconst", *(random.Random(line).randbytes(40).hex() for line in range(30_000))]
+    (tmp_path / "titles.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    rows = read_delimited(spark, str(tmp_path / "titles.tsv.gz"), CATALOGUE_TSV)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == 30_000
+
+
+def test_a_peek_stops_long_before_the_damaged_end_of_a_file(spark, tmp_path):
+    lines = ["Id\tNote.text", "1\t\\N", "2\t", *(f"{line}\t{random.Random(line).random()}" for line in range(200_000))]
+    (tmp_path / "cut.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode())[:-1_000])
+    cells = [(1, 1, "id", "1"), (1, 2, "note.text", "\\N"), (2, 1, "id", "2"), (2, 2, "note.text", None)]
+    assert rows_of(as_cells(peek(spark, str(tmp_path / "cut.tsv.gz"), 2))) == cells
 
 
 def test_a_missing_column_is_named(spark, tmp_path):

@@ -1,14 +1,20 @@
 """The checks and the full refresh. The damage to the sources is made up for these tests."""
 
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
 from filmlake.model.tables import build_model
+from filmlake.operators.relational import literal_rows
 from filmlake.plans.refresh import refresh_model
 from filmlake.quality.checks import QualityError, check_model, enforce
-from filmlake.sources.model_store import ModelStore, UnfinishedRefresh
+from filmlake.sources.delimited import delimited_sources
+from filmlake.sources.files import Folder
+from filmlake.sources.model_store import MODEL_SCHEMAS, ModelStore, UnfinishedRefresh
 from filmlake.sources.tables import parquet_sources
-from tests.datasets import GOLDEN, write_parquet
-from tests.support import assert_same, file_contents
+from tests.datasets import GOLDEN, write_delivery, write_parquet
+from tests.support import assert_same, file_contents, rows_of
 
 
 def damaged(spark, folder, table, *rows):
@@ -53,9 +59,10 @@ def test_a_failed_check_leaves_the_stored_model_untouched(spark, golden_dir, tmp
     assert store.read("movie").count() == 7
 
 
-def test_a_stopped_refresh_is_unreadable_until_it_is_run_again(spark, golden_dir, tmp_path):
+def test_a_failed_write_leaves_the_old_model_readable(spark, golden_dir, tmp_path):
     sources, store = parquet_sources(spark, golden_dir), ModelStore(spark, str(tmp_path / "model"))
-    refresh_model(damaged(spark, tmp_path / "older", "site_links", {"movieid": "9", "imdbid": "9999999"}), store)
+    older = damaged(spark, tmp_path / "older", "site_links", {"movieid": "9", "imdbid": "9999999"})
+    refresh_model(older, store)
 
     def stop_after_name(table):
         if table == "name":
@@ -63,9 +70,43 @@ def test_a_stopped_refresh_is_unreadable_until_it_is_run_again(spark, golden_dir
 
     with pytest.raises(InterruptedError):
         refresh_model(sources, store, one_at_a_time=True, on_stored=stop_after_name)
-    with pytest.raises(UnfinishedRefresh):
-        store.read("movie")
+    assert_same(store.read("moviegenre"), build_model(older)["moviegenre"])
 
     refresh_model(sources, store)
     for name, table in build_model(sources).items():
         assert_same(store.read(name), table)
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_while_tables_change_places_refuses_readers_until_the_next_write(spark, tmp_path, monkeypatch, renames):
+    def write(genre: str) -> None:
+        store.write({"moviegenre": literal_rows(spark, [("1", genre)], MODEL_SCHEMAS["moviegenre"])})
+
+    def move_then_stop(folder: Folder, target: Folder) -> None:
+        done.append(move_to(folder, target))
+        if len(done) == renames:
+            raise InterruptedError
+
+    store, move_to, done = ModelStore(spark, str(tmp_path)), Folder.move_to, []
+    write("old")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_then_stop)
+        write("stopped")
+    with pytest.raises(UnfinishedRefresh):
+        store.read("moviegenre")
+    write("new")
+    assert rows_of(store.read("moviegenre")) == [("1", "new")]
+
+
+def test_single_gzip_files_are_stored_by_several_writers_in_narrow_files(spark, tmp_path):
+    ids = [f"{number:07d}" for number in random.Random(0).sample(range(10**6), 3_000)]
+    people = [GOLDEN["name_basics"][0] | {"nconst": f"nm{number}"} for number in ids]
+    credits = [GOLDEN["title_principals"][0] | {"tconst": f"tt{number}"} for number in ids]
+    files = write_delivery(GOLDEN | {"name_basics": people, "title_principals": credits}, tmp_path)
+    refresh_model(delimited_sources(spark, files, files), ModelStore(spark, f"{tmp_path}/model"))
+
+    for table, key in (("name", "name_id"), ("castcrew", "imdb_id")):
+        parts = list((tmp_path / "model" / f"{table}.parquet").rglob("part-*.parquet"))
+        assert len({part.name.split("-")[1] for part in parts}) >= 3
+        stored = sorted(pq.ParquetFile(part).read()[key].to_pylist() for part in parts)
+        assert [value for values in stored for value in values] == sorted(ids)
