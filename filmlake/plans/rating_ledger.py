@@ -1,40 +1,65 @@
 """Keeping the blended movie ratings current from files of new ratings, without a rebuild."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.aggregates import sums_of
 from filmlake.model.actions import rating_totals
 from filmlake.model.movies import BLEND_INPUTS, blended_rating, movies_with_inputs, site_inputs, with_narrow_count
 from filmlake.session import cached
 from filmlake.sources.batch_table import BatchTable
+from filmlake.sources.model_store import MODEL_SCHEMAS
 from filmlake.sources.tables import Sources
+from filmlake.workspace import release, staged
 
 TOTALS_SCHEMA = "movieid bigint, ratings bigint, numeric_ratings bigint, rating_sum double"
 MOVIES_SCHEMA = (
-    "movieid bigint, row_id bigint, imdb_id string, imdb_avg_rating double, imdb_num_ratings int, "
-    "ml_avg_rating double, ml_num_ratings bigint, average_rating double"
+    f"movieid bigint, row_id bigint, {MODEL_SCHEMAS['movie']}, "
+    "imdb_avg_rating double, imdb_num_ratings int, ml_avg_rating double, ml_num_ratings bigint"
 )
 OPENING = "opening balance"
 
 
+class FilmTotals(BatchTable):
+    """Each film's rows of ``rating_totals``. Sums and counts add up, so earlier ratings are never read again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, TOTALS_SCHEMA, keys=["movieid"])
+
+    @staticmethod
+    def of(site_ratings: DataFrame) -> DataFrame:
+        """The totals of some rating rows."""
+        return _with_integer_ids(rating_totals(site_ratings))
+
+    def add(self, label: str, totals: DataFrame) -> None:
+        """Add a named batch's totals to those of its films, unless that has been done."""
+        both = self.lookup(totals.select("movieid")).unionByName(totals)
+        self.write(label, both.groupBy("movieid").agg(*sums_of({name: name for name in totals.columns[1:]})))
+
+
 class RatingLedger:
-    """Per-film rating totals, and each movie's blend together with its inputs from both sources.
+    """Per-film rating totals, and the movie table with each blend together with its inputs from both sources.
 
-    Sums and counts add up, so a delivery is merged from its own rows and the stored totals alone, and
-    only the films that it mentions are written. The result is that of a full build over all ratings.
+    A delivery is merged from its own rows and the stored totals alone, and only the films that it mentions are
+    read and written. The result is that of a full build over all ratings.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = BatchTable(spark, f"{folder}/film_totals", TOTALS_SCHEMA, keys=["movieid"])
+        self.totals = FilmTotals(spark, f"{folder}/film_totals")
         self.movies = BatchTable(spark, f"{folder}/movie_ratings", MOVIES_SCHEMA, keys=["movieid", "row_id"])
 
     def open(self, sources: Sources) -> None:
         """Store the starting state, built in full from the sources. An open ledger is left as it is."""
-        self.totals.write(OPENING, _with_integer_ids(rating_totals(sources["site_ratings"])))
+        self.totals.write(OPENING, FilmTotals.of(sources["site_ratings"]))
+        if self.movies.has(OPENING):
+            return
         movies = _with_integer_ids(movies_with_inputs(sources, self.totals.read()))
-        # Before the key checks, movie rows may be equal in every column, so each gets an id of its own.
-        row_id = F.monotonically_increasing_id().alias("row_id")
-        self.movies.write(OPENING, movies.select("*", row_id, blended_rating()))
+        # Before the key checks, movie rows may be equal in every column, so each gets an id, fixed by staging it.
+        movies = staged(movies.select("*", F.monotonically_increasing_id().alias("row_id"), blended_rating()), "movies")
+        self.movies.write(OPENING, movies)
+        release(movies)
 
     def merge(self, delivery: str, site_ratings: DataFrame) -> bool:
         """Add a named delivery of rating rows. A name that was merged before changes nothing and gives False.
@@ -46,14 +71,22 @@ class RatingLedger:
             raise RuntimeError("Open the ledger before merging into it.")
         if self.movies.has(delivery):
             return False
-        added = _with_integer_ids(rating_totals(site_ratings))
+        added = FilmTotals.of(site_ratings)
         with cached(added):
-            films = added.select("movieid")
-            sums = [F.sum(name).alias(name) for name in added.columns[1:]]
-            self.totals.write(delivery, self.totals.lookup(films).unionByName(added).groupBy("movieid").agg(*sums))
-            affected = self.movies.lookup(films).drop("ml_avg_rating", "ml_num_ratings", "average_rating")
-            affected = affected.join(site_inputs(self.totals.lookup(films)), "movieid")
-            return self.movies.write(delivery, affected.select("*", blended_rating()))
+            self.totals.add(delivery, added)
+            return self._blend_again(delivery, added.select("movieid"))
+
+    def restate(self, films: DataFrame, site_ratings: DataFrame) -> None:
+        """Replace the totals of some stored ``movieid`` values by those of the given rows, which may be none."""
+        label = f"restatement {uuid.uuid4()}"
+        totals = films.join(FilmTotals.of(site_ratings), "movieid", "left").fillna(0, ["ratings", "numeric_ratings"])
+        self.totals.write(label, totals)
+        self._blend_again(label, films)
+
+    def _blend_again(self, label: str, films: DataFrame) -> bool:
+        inputs = site_inputs(self.totals.lookup(films).where(F.col("ratings") > 0))
+        affected = self.movies.lookup(films).drop("ml_avg_rating", "ml_num_ratings", "average_rating")
+        return self.movies.write(label, affected.join(inputs, "movieid", "left").select("*", blended_rating()))
 
     def ratings(self) -> DataFrame:
         """One row per row of the movie table: its id, the four blend inputs and the blend."""

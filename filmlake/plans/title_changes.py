@@ -1,15 +1,18 @@
 """The catalogue's weekly deliveries of changed titles: merging them, keeping their history, comparing."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.parsing import digits
 from filmlake.model.cleaning import MOVIE, titles_of_type
 from filmlake.model.movies import MOVIE_FIELDS
 from filmlake.operators.relational import top_per_group
 from filmlake.operators.timelines import MAX_SLICE_ROWS, Timelines
 from filmlake.session import side_by_side
 from filmlake.sources.batch_table import BatchTable
-from filmlake.sources.tables import SCHEMAS, TITLE_SCHEMA
+from filmlake.sources.tables import SCHEMAS, TITLE_SCHEMA, conformed
 
 # The fields of a movie list, under the model's names.
 LISTED_FIELDS = {**MOVIE_FIELDS, "genres": "genres"}
@@ -32,31 +35,32 @@ class TitleCatalogue:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.titles = BatchTable(
-            spark, f"{folder}/titles", f"{TITLE_SCHEMA}, changed timestamp, updateid bigint", keys=["tconst"]
-        )
+        schema = f"imdb_id string, {TITLE_SCHEMA}, changed timestamp, updateid bigint"
+        self.titles = BatchTable(spark, f"{folder}/titles", schema, keys=["imdb_id", "tconst"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["title_updates"])
 
     def open(self, title_basics: DataFrame) -> None:
         """Store the full catalogue that the changes apply to. An open catalogue is left as it is."""
         untouched = {"changed": F.lit(None).cast("timestamp"), "updateid": F.lit(None).cast("bigint")}
-        self.titles.write(OPENING, title_basics.withColumns(untouched))
+        titles = conformed(title_basics, "title_basics").withColumn("imdb_id", digits("tconst"))
+        self.titles.write(OPENING, titles.withColumns(untouched))
 
     def merge(self, delivery: str, updates: DataFrame) -> bool:
         """Upsert a named delivery. A name that was merged before changes nothing and gives False."""
         if not self.titles.has(OPENING):
             raise RuntimeError("Open the catalogue before merging into it.")
-        offered = newest_changes(updates)
-        stamp = F.struct("changed", "updateid")
-        held = self.titles.lookup(offered.select("tconst")).select("tconst", stamp.alias("held"))
+        offered = newest_changes(updates).withColumn("imdb_id", digits("tconst"))
+        stamp, named = F.struct("changed", "updateid"), updates.select(digits("tconst").alias("imdb_id"), "tconst")
+        held = self.titles.lookup(named.distinct()).select("tconst", stamp.alias("held"))
         newer = offered.join(held, "tconst", "left").where(F.col("held.changed").isNull() | (stamp > F.col("held")))
         batches = {self.titles: newer, self.quarantine: updates.where(~has_usable_id())}
-        return any(side_by_side(self.spark, lambda table: table.write(delivery, batches[table]), batches))
+        return any(side_by_side(self.spark, lambda table: table.write(delivery, batches[table]), batches).values())
 
     def merge_deliveries(self, title_updates: DataFrame) -> None:
         """Merge a feed of changes one ``delivered`` day at a time, skipping the days merged before."""
-        for (day,) in sorted(title_updates.select("delivered").distinct().collect()):
-            self.merge(day.isoformat(), title_updates.where(F.col("delivered") == day))
+        for day in delivery_days(title_updates):
+            if not (self.titles.has(day.isoformat()) and self.quarantine.has(day.isoformat())):
+                self.merge(day.isoformat(), title_updates.where(F.col("delivered") == day))
 
     def movies(self) -> DataFrame:
         """The titles that are movies now, with the number of their last change."""
@@ -64,6 +68,11 @@ class TitleCatalogue:
         return titles_of_type(self.titles.read()).select("tconst", *fields, "updateid")
 
 
+def delivery_days(title_updates: DataFrame) -> list[date]:
+    """The days on which changes were delivered, in order: one a week, whatever the size of the catalogue."""
+    return sorted(day for (day,) in title_updates.select("delivered").distinct().collect())
+
+
 def has_usable_id() -> Column:
     """An id without a digit would become a blank key in the model."""
     return F.col("tconst").isNotNull() & F.col("tconst").rlike("[0-9]")

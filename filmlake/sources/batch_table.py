@@ -1,23 +1,30 @@
-"""A Parquet table that takes each named batch of rows exactly once, as an append or as an upsert."""
+"""Parquet tables that take each named batch of rows exactly once, as an append or as an upsert."""
 
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.relational import skew_join
+from filmlake.session import shuffle_partitions
 from filmlake.sources.files import Folder
 from filmlake.sources.tables import column_names
 
-# The name of a commit that holds the whole table rather than a batch.
-SNAPSHOT = "snapshot"
+# The name of a commit that merges earlier ones.
+MERGED = "merged"
 
 
 class Commit(NamedTuple):
+    """A marker's name, field by field. In its own buckets, a commit replaces those from the version ``since`` on."""
+
+    version: int
+    since: int
+    buckets: int
     folder: str
     name: str
 
@@ -26,78 +33,156 @@ class BatchTable:
     """Batches lie in folders of their own, and count once an empty marker file names the folder.
 
     A writer that stops half-way leaves an unnamed folder, which no reader opens, so it can simply be run
-    again. With ``keys``, a row replaces earlier rows of the same key, and an upsert writes only the rows
-    it changes. Every ``compact_after`` batches the live rows are written as a snapshot, which bounds what
-    a read has to merge. No file is ever changed or removed. A table has one writer at a time.
+    again. With ``keys``, a row replaces earlier rows of the same key, and an upsert writes only the rows it
+    changes. Rows are then hashed by their first key into as many buckets as the first writer had shuffle
+    partitions. A lookup opens only its keys' buckets, and a bucket is merged when more than ``compact_after``
+    batches have touched it. A table has one writer at a time, which removes the folders that it wrote itself
+    once merges have replaced them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 32):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
         self._columns = column_names(schema)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._root = Folder(spark, path)
+        self._markers = self._root.child("_commits")
         self._known: list[Commit] = []
+        self._live: dict[int, list[Commit]] = defaultdict(list)
+        self._written: dict[Commit, Folder] = {}
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was taken."""
-        return _commit_name(label) in (commit.name for commit in self._commits())
+        return commit_name(label) in (commit.name for commit in self._commits())
 
     def write(self, label: str, rows: DataFrame) -> bool:
         """Take a batch with at most one row per key. A label taken before changes nothing and gives False."""
         if self.has(label):
             return False
-        self._commit(_commit_name(label), rows)
-        if self.keys and len(self._live_folders()) > self.compact_after:
-            self._commit(SNAPSHOT, self.read())
+        self._release_replaced()
+        self._commit(commit_name(label), rows, since=len(self._known))
+        if self.keys:
+            self._compact()
         return True
 
     def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not show in the returned frame."""
-        folders = self._live_folders()
-        return self._newest(self._versions(folders), len(folders))
+        """The table's rows as of now. The frame does not show the next write, and may not outlast the one after."""
+        self._commits()
+        return self._newest(self._versions(self._live))
 
     def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows that match ``wanted`` in its columns, which must be keys. Only these are merged.
+        """The rows that match ``wanted`` in its columns, which must be keys and include the first.
 
-        ``where`` is pushed into the scan, so once it holds for a row it must hold for all later versions.
+        ``wanted`` is computed twice. ``where`` is pushed into the scan, so once it holds for a row it must hold
+        for all later versions.
         """
-        folders = self._live_folders()
-        versions = self._versions(folders) if where is None else self._versions(folders).where(where)
-        return self._newest(skew_join(versions, wanted, wanted.columns, "left_semi"), len(folders))
+        self._commits()
+        buckets = wanted.select(self._bucket()).distinct().collect() if self._live else []
+        versions = self._versions(bucket for (bucket,) in buckets)
+        versions = versions if where is None else versions.where(where)
+        return self._newest(skew_join(versions, wanted, wanted.columns, "left_semi"))
+
+    def _bucket_count(self) -> int:
+        return self._known[0].buckets if self._known else shuffle_partitions(self.spark)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._bucket_count())).alias("_bucket")
 
-    def _versions(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version int")
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+    def _part(self, commit: Commit, bucket: int) -> str:
+        return f"{self._root.path}/{commit.folder}/_bucket={bucket}"
 
-    def _newest(self, versions: DataFrame, folders: int) -> DataFrame:
-        if self.keys and folders > 1:
+    def _versions(self, buckets: Iterable[int], since: int = 0) -> DataFrame:
+        parts = [(commit, bucket) for bucket in buckets for commit in self._live[bucket] if commit.version >= since]
+        return self.spark.read.schema(f"{self.schema}, _version int").parquet(*[self._part(*part) for part in parts])
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if self.keys and len(self._known) > 1:
             values = [name for name in self._columns if name not in self.keys]
             versions = versions.groupBy(self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
         return versions.select(self._columns)
 
-    def _commit(self, name: str, rows: DataFrame) -> None:
+    def _commit(self, name: str, rows: DataFrame, since: int) -> None:
         version = len(self._commits())
-        folder = f"{version:09d}-{uuid.uuid4().hex[:12]}"
-        rows.select(*self._columns, F.lit(version).alias("_version")).write.parquet(f"{self.path}/{folder}")
-        self._markers.mark(f"{folder}+{name}")
-        self._known.append(Commit(folder, name))
+        commit = Commit(version, since, self._bucket_count(), f"{version:09d}-{uuid.uuid4().hex[:12]}", name)
+        rows = rows.select(*self._columns, F.lit(version).alias("_version"))
+        if self.keys:
+            rows = rows.select("*", self._bucket()).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", *self.keys)
+        else:
+            rows = rows.withColumn("_bucket", F.lit(0))
+        folder = self._root.new_child(commit.folder)
+        rows.write.partitionBy("_bucket").parquet(folder.path, "append")
+        self._written[commit] = folder
+        self._markers.mark("+".join([f"{version:09d}", *map(str, commit[1:])]))
 
     def _commits(self) -> list[Commit]:
+        """All commits so far, after bringing each bucket's live ones up to date with them."""
         if len(self._known) != self._markers.count():
-            self._known = [Commit(*marker.split("+")) for marker in self._markers.names()]
+            for marker in self._markers.names()[len(self._known) :]:
+                *numbers, folder, name = marker.split("+")
+                self._known.append(commit := Commit(*map(int, numbers), folder, name))
+                for bucket in self._root.child(folder).partitions("_bucket"):
+                    earlier = [other for other in self._live[int(bucket)] if other.version < commit.since]
+                    self._live[int(bucket)] = [*earlier, commit]
         return self._known
 
-    def _live_folders(self) -> list[str]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.name == SNAPSHOT), default=0)
-        return [commit.folder for commit in commits[start:]]
+    def _compact(self) -> None:
+        """Merge the crowded buckets. One's oldest part is rewritten only once the later ones have half its size."""
+        self._commits()
+        by_start = defaultdict(list)
+        for bucket, commits in self._live.items():
+            if len(commits) > self.compact_after:
+                oldest, *later = (Folder(self.spark, self._part(commit, bucket)).size() for commit in commits)
+                by_start[commits[0].version + 1 if oldest > 2 * sum(later) else 0].append(bucket)
+        for since, buckets in by_start.items():
+            self._commit(MERGED, self._newest(self._versions(buckets, since)), since)
+
+    def _release_replaced(self) -> None:
+        for commit in self._written.keys() - {commit for commits in self._live.values() for commit in commits}:
+            self._written.pop(commit).discard()
+
+
+class GroupTable:
+    """A table in which a batch replaces or deletes all rows of each value of one key that it names."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, compact_after: int = 32):
+        self._table = _Groups(spark, path, f"{schema}, _vacant boolean", [key], compact_after)
+
+    def has(self, label: str) -> bool:
+        return self._table.has(label)
 
+    def write(self, label: str, rows: DataFrame, replaced: DataFrame | None = None) -> bool:
+        """Replace the groups of the rows' keys, and delete those of further keys in ``replaced``. Null keys append."""
+        rows = rows.withColumn("_vacant", F.lit(False))
+        if replaced is not None:
+            rows = rows.unionByName(replaced.withColumn("_vacant", F.lit(True)), allowMissingColumns=True)
+        return self._table.write(label, rows)
 
-def _commit_name(label: str) -> str:
+    def read(self) -> DataFrame:
+        return self._table.read().where(~F.col("_vacant")).drop("_vacant")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        return self._table.lookup(wanted).where(~F.col("_vacant")).drop("_vacant")
+
+
+class _Groups(BatchTable):
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if len(self._known) > 1:
+            newest = versions.where(F.col("_version") > 0).groupBy(self.keys).agg(F.max("_version").alias("_newest"))
+            versions = skew_join(versions, newest, self.keys, "left")
+            versions = versions.where(F.col("_version") >= F.coalesce("_newest", F.lit(0)))
+        return versions.select(self._columns)
+
+
+def commit_name(label: str) -> str:
     """A short, safe file name for any label: its readable end, and a digest of all of it."""
     return f"{re.sub('[^A-Za-z0-9]+', '-', label)[-40:]}-{hashlib.sha256(label.encode()).hexdigest()[:32]}"
+
+
+def content_label(rows: DataFrame) -> str:
+    """A label for a delivery that depends on its rows alone, not on its name or the order of rows and columns."""
+    content = F.to_json(F.struct(*(F.col(f"`{name}`") for name in sorted(rows.columns))))
+    sums = [F.sum(F.xxhash64(F.lit(half), content).cast("decimal(28)")) for half in range(2)]
+    return "{} rows with digest {} {}".format(*rows.agg(F.count("*"), *sums).first())

@@ -56,9 +56,13 @@ class CurrentRatings(StreamJob):
         The standing ratings are committed last, so a batch that is run again finds the same differences.
         """
         offered = latest_ratings(ratings)
-        stamp = F.struct("rated_at", "rating")
-        held = self.standing.lookup(offered.select(VIEWING)).select(*VIEWING, stamp.alias("held"))
-        changes = offered.join(held, VIEWING, "left").where(F.col("held").isNull() | (stamp > F.col("held")))
+        with cached(offered):
+            stamp = F.struct("rated_at", "rating")
+            held = self.standing.lookup(offered.select(VIEWING)).select(*VIEWING, stamp.alias("held"))
+            is_newer = F.col("held").isNull() | (stamp > F.col("held"))
+            self._store_changes(label, offered.join(held, VIEWING, "left").where(is_newer))
+
+    def _store_changes(self, label: str, changes: DataFrame) -> None:
         with cached(changes):
             differences = changes.select(
                 "movieid",

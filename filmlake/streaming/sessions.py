@@ -37,9 +37,12 @@ class RatingSessions(StreamJob):
         """Merge a batch of valid ratings into the stored sessions."""
         arrived = self._spans(ratings).withColumn("is_new", F.lit(True))
         with cached(arrived):
-            # Files that hold only sessions too old to be reached are skipped by their statistics.
-            reachable = F.col("ended_at") >= (arrived.agg(F.min("started_at")).first()[0] or 0) - self.gap
-            stored = self.sessions.lookup(arrived.select("userid").distinct(), reachable).where(F.col("ratings") > 0)
+            # Files that hold only sessions too old for anyone are skipped by their statistics. A late rating
+            # widens that scan, but brings older sessions into the merge for its own user only.
+            users = arrived.groupBy("userid").agg((F.min("started_at") - self.gap).alias("reach"))
+            reachable = F.col("ended_at") >= (users.agg(F.min("reach")).first()[0] or 0)
+            stored = self.sessions.lookup(users.select("userid"), reachable).join(users, "userid")
+            stored = stored.where((F.col("ratings") > 0) & (F.col("ended_at") >= F.col("reach"))).drop("reach")
             spans = self._with_session(stored.withColumn("is_new", F.lit(False)).unionByName(arrived))
             self._store_changes(label, spans)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,10 @@ import pytest
 from filmlake.operators.relational import literal_rows
 from filmlake.plans.queries import colocated_model_tables, range_layout
 from filmlake.session import settings
-from filmlake.sources.batch_table import BatchTable
+from filmlake.sources.batch_table import BatchTable, GroupTable
 from filmlake.sources.files import Folder
 from filmlake.sources.model_store import RANGE_KEYS
-from filmlake.workspace import CHECKPOINT_SETTING, scratch_folder, shared_root
+from filmlake.workspace import CHECKPOINT_SETTING, release, scratch_folder, shared_root, staged
 from tests.support import final_plan, rows_of
 
 STOCK = "film string, copies int"
@@ -61,7 +62,41 @@ def test_batches_upsert_once_each(spark, tmp_path, compact_after):
     assert not any(reopened.write(label, literal_rows(spark, [("Alpha", 9)], STOCK)) for label in batches)
     assert rows_of(reopened.read()) == [(None, 2), ("Alpha", 1), ("Beta", None), ("Gamma", 4)]
     assert rows_of(reopened.lookup(literal_rows(spark, [("Beta",), ("Eta",)], "film string"))) == [("Beta", None)]
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) <= compact_after
+    parts = {Path(file).parent for file in reopened.read().inputFiles()}
+    assert max(Counter(part.name for part in parts).values()) <= compact_after
+
+
+def test_small_batches_read_and_merge_only_their_own_bucket_and_release_what_they_replace(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), STOCK, keys=["film"], compact_after=2)
+    table.write("all", spark.range(40_000).selectExpr("string(id) AS film", "0 AS copies"))
+    first_files = set(table.read().inputFiles())
+    for copies in range(1, 6):
+        table.write(f"restock {copies}", literal_rows(spark, [("7", copies)], STOCK))
+
+    found = table.lookup(literal_rows(spark, [("7",)], "film string"))
+    assert rows_of(found) == [("7", 5)] and table.read().count() == 40_000
+    assert len(first_files) == 8 and len(first_files & set(found.inputFiles())) == 1
+    assert first_files < set(table.read().inputFiles())
+    assert len(list(tmp_path.glob("0*"))) == 4 and len(list(tmp_path.glob("_commits/0*"))) == 10
+
+
+def test_groups_are_replaced_whole_and_stay_deleted_after_a_merge(spark, tmp_path):
+    table = GroupTable(spark, str(tmp_path), STOCK, "film", compact_after=2)
+    table.write("first", literal_rows(spark, [("Alpha", 1), ("Alpha", 2), ("Beta", 1), (None, 1)], STOCK))
+    deleted = literal_rows(spark, [("Beta",)], "film string")
+    for label in ("second", "third"):
+        table.write(label, literal_rows(spark, [("Alpha", 3)] * 2, STOCK), deleted)
+    assert rows_of(table.read()) == [(None, 1), ("Alpha", 3), ("Alpha", 3)]
+
+
+def test_only_staged_copies_are_released(spark, golden_dir):
+    source = spark.read.parquet(f"{golden_dir}/site_links.parquet")
+    copy = staged(source)
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (source, copy)]
+    release(source, copy)
+    assert [file.exists() for file in files] == [True, False]
+    with pytest.raises(PermissionError):
+        Folder(spark, golden_dir).discard()
 
 
 def test_a_batch_that_was_written_but_not_marked_does_not_count(spark, tmp_path, monkeypatch):
