@@ -40,20 +40,24 @@ def weekly_risers(ratings: DataFrame, site_movies: DataFrame, places: int = 10)
     )
 
 
+def burst_days(ratings: DataFrame, min_ratings: int = 20, factor: int = 5, prior_days: int = 28) -> DataFrame:
+    """The stored tallies of the days on which a film got ``factor`` times its usual number of ratings."""
+    days = staged(tally(ratings, "movieid", utc_day("rated_at").alias("day")), "days")
+    busy = F.col("ratings") >= min_ratings
+    sudden = F.col("ratings") * prior_days >= F.col("prior_ratings") * factor
+    # Few films ever have a busy day, and only their days need sorting.
+    days = days.join(staged(days.where(busy).select("movieid").distinct()), "movieid", "left_semi")
+    return staged(days.withColumn("prior_ratings", _earlier_ratings("day", prior_days)).where(busy & sudden), "bursts")
+
+
 def bursts(ratings: DataFrame, min_ratings: int = 20, factor: int = 5, prior_days: int = 28) -> DataFrame:
-    """The days on which a film got ``factor`` times its usual number of ratings.
+    """The ``burst_days`` with their mean rating.
 
     ``one_film_ratings`` counts those from accounts that never rated another film, the mark of a campaign.
     """
     film_day = ["movieid", "day"]
+    found = burst_days(ratings, min_ratings, factor, prior_days)
     ratings = ratings.withColumn("day", utc_day("rated_at"))
-    days = staged(tally(ratings, *film_day), "days")
-    busy = F.col("ratings") >= min_ratings
-    sudden = F.col("ratings") * prior_days >= F.col("prior_ratings") * factor
-    # Few films ever have a busy day, and only their days need sorting.
-    days = days.join(staged(days.where(busy).select("movieid").distinct()), "movieid", "left_semi")
-    found = staged(days.withColumn("prior_ratings", _earlier_ratings("day", prior_days)).where(busy & sudden), "bursts")
-
     accounts = ratings.groupBy("userid").agg((F.min("movieid") == F.max("movieid")).alias("one_film"))
     voters = ratings.join(found, film_day, "left_semi").groupBy(*film_day, "userid").count()
     suspect = skew_join(voters, accounts.where("one_film"), "userid", "left_semi")

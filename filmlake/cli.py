@@ -4,31 +4,34 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from filmlake.analysis.stored import ANALYSES
+from filmlake.plans.campaigns import campaign_accounts, withdraw_accounts
 from filmlake.plans.dashboard import Dashboard
+from filmlake.plans.live_model import LiveModel
+from filmlake.plans.rating_archive import RatingArchive
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.plans.refresh import refresh_model
-from filmlake.plans.title_changes import TitleCatalogue
-from filmlake.quality import profiling
+from filmlake.plans.title_changes import TitleCatalogue, delivery_days
 from filmlake.quality.checks import QualityError
 from filmlake.registry import available_queries
 from filmlake.session import build_session
+from filmlake.sources.batch_table import content_label
 from filmlake.sources.delimited import (
-    CATALOGUE_TSV,
     REQUIRED_COLUMNS,
     SITE_CSV,
     MissingColumns,
     delimited_sources,
+    peek,
     read_delimited,
 )
-from filmlake.sources.files import Folder
 from filmlake.sources.model_store import DEFAULT_RANGES, ModelStore, UnfinishedRefresh
-from filmlake.sources.tables import Sources, parquet_sources, store_sources
+from filmlake.sources.tables import SCHEMAS, Sources, column_names, parquet_sources, store_sources
 from filmlake.streaming.ratings import CurrentRatings, DailyFilmRatings, GenreTrends, RatingBlend
 from filmlake.streaming.sessions import RatingSessions
 from filmlake.streaming.tags import TagRatingPairs, UserTagIngest
@@ -51,10 +54,8 @@ class UsageError(ValueError):
 
 
 def preview(args: argparse.Namespace) -> None:
-    """Show the first rows of any .tsv.gz or .csv file, the same on every run, whether or not it is modelled."""
-    is_catalogue = args.file.rstrip("/").endswith((".tsv", ".tsv.gz"))
-    rows = read_delimited(build_session(), args.file, CATALOGUE_TSV if is_catalogue else SITE_CSV)
-    profiling.leading_rows(rows, args.show).show(args.show, truncate=False)
+    """Show the columns and a few rows of any .tsv.gz or .csv file, without reading it through."""
+    peek(build_session(), args.file, args.show).show(args.show, truncate=False)
 
 
 def refresh(args: argparse.Namespace) -> None:
@@ -70,13 +71,13 @@ def convert(args: argparse.Namespace) -> None:
 
 
 def merge_ratings(args: argparse.Namespace) -> None:
-    """Merge files of new ratings into the stored totals and blends; a file merged before is skipped."""
+    """Merge files of new ratings into the stored totals and blends; content merged before is skipped."""
     spark = build_session()
     ledger = RatingLedger(spark, args.output)
     ledger.open(parquet_sources(spark, args.tables))
     for path in args.files:
         ratings = read_delimited(spark, path, SITE_CSV, REQUIRED_COLUMNS["site_ratings"])
-        merged = ledger.merge(Folder(spark, path).uri(), ratings)
+        merged = ledger.merge(content_label(ratings), ratings)
         log.info("%s %s", "Merged" if merged else "Skipped, as it was merged before:", path)
 
 
@@ -89,14 +90,47 @@ def merge_titles(args: argparse.Namespace) -> None:
     catalogue.merge_deliveries(sources["title_updates"])
 
 
+def update_model(args: argparse.Namespace) -> None:
+    """Carry the deliveries in title_updates and files of new ratings into the stored movie and genre tables."""
+    spark = build_session()
+    sources, model = parquet_sources(spark, args.tables), LiveModel(spark, args.output)
+    model.open(sources)
+    updates, no_ratings = sources["title_updates"], sources["site_ratings"].limit(0)
+    for day in delivery_days(updates):
+        model.apply(day.isoformat(), updates.where(updates["delivered"] == day), no_ratings)
+    for path in args.files:
+        ratings = read_delimited(spark, path, SITE_CSV, REQUIRED_COLUMNS["site_ratings"])
+        model.apply(content_label(ratings), updates.limit(0), ratings)
+
+
+def archive_ratings(args: argparse.Namespace) -> None:
+    """File new ratings under their days in the archive, skipping content filed before, and compact it."""
+    spark = build_session()
+    archive = RatingArchive(spark, args.archive)
+    for path in args.files:
+        ratings = read_delimited(spark, path, SITE_CSV, column_names(SCHEMAS["site_ratings"]))
+        archive.append(content_label(ratings), ratings)
+    archive.compact()
+
+
+def purge_campaigns(args: argparse.Namespace) -> None:
+    """Delete the accounts behind voting floods from the archive, and restate the ledger of the same ratings."""
+    spark = build_session()
+    archive = RatingArchive(spark, args.archive)
+    archive.finish_stopped_rewrite()
+    withdraw_accounts(campaign_accounts(archive.read()), archive, RatingLedger(spark, args.ledger))
+
+
 def publish_dashboard(args: argparse.Namespace) -> None:
-    """Publish the daily rating activity by genre, for all days or for one."""
+    """Publish the daily rating activity by genre from the archive, for all days or for one."""
     spark = build_session()
-    dashboard, sources = Dashboard(spark, args.output), parquet_sources(spark, args.tables)
+    dashboard, archive = Dashboard(spark, args.output), RatingArchive(spark, args.archive)
+    if args.tables:
+        dashboard.use_genres(parquet_sources(spark, args.tables))
     if args.day:
-        dashboard.publish_day(sources, args.day)
+        dashboard.publish_day(archive, args.day)
     else:
-        dashboard.publish_all(sources)
+        dashboard.publish_all(archive.read())
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -115,21 +149,18 @@ def sql(args: argparse.Namespace) -> None:
     _emit(ModelStore(build_session(), args.model).sql(args.statement), args)
 
 
+def analyse(args: argparse.Namespace) -> None:
+    """Run a named analysis on the stored model alone."""
+    run = ANALYSES[args.name]
+    _emit(run(ModelStore(build_session(), args.model), **_parameters(run, args)), args)
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of source tables."""
     run = available_queries().get(args.name)
     if run is None:
         raise UsageError(f"There is no query {args.name}; see 'filmlake queries'.")
-    options = dict(list(inspect.signature(run).parameters.items())[2:])
-    values = {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
-        if name not in options:
-            raise UsageError(f"{args.name} has no parameter {name}; it takes {', '.join(options) or 'none'}.")
-        kind = next(kind for kind in (str, int, float) if issubclass(kind, options[name].annotation))
-        try:
-            values[name] = kind(text)
-        except ValueError:
-            raise UsageError(f"{name} takes a number, not {text!r}.") from None
+    values = _parameters(run, args)
     _emit(run(build_session(), args.tables, **values), args)
 
 
@@ -143,7 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for run in (preview, refresh, convert, merge_ratings, merge_titles, publish_dashboard, stream, sql, query, queries):
+    jobs = (merge_ratings, merge_titles, update_model, archive_ratings, purge_campaigns, publish_dashboard, stream)
+    for run in (preview, refresh, convert, *jobs, sql, analyse, query, queries):
         commands[run] = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
@@ -151,11 +183,19 @@ def build_parser() -> argparse.ArgumentParser:
         commands[run].add_argument("--catalogue", required=True, help="folder with the five .tsv.gz files")
         commands[run].add_argument("--site", required=True, help="folder with the six .csv files")
         commands[run].add_argument("--backslash-quoting", action="store_true", help="read Spark's default quoting")
-    for run in (merge_ratings, merge_titles, publish_dashboard, stream, query):
+    for run in (merge_ratings, merge_titles, update_model, stream, query):
         commands[run].add_argument("--tables", required=run is not stream, help="folder of Parquet source tables")
-    for run in (refresh, convert, merge_ratings, merge_titles, publish_dashboard, stream):
+    for run in (refresh, convert, merge_ratings, merge_titles, update_model, publish_dashboard, stream):
         commands[run].add_argument("--output", required=True, help="folder that the job keeps its tables in")
-    for run in (sql, query):
+    for run in (archive_ratings, purge_campaigns, publish_dashboard):
+        commands[run].add_argument("--archive", required=True, help="folder of the rating log by day")
+    for run in (merge_ratings, update_model, archive_ratings):
+        commands[run].add_argument("files", nargs="*", help="comma-separated rating files, in order")
+    for run in (sql, analyse):
+        commands[run].add_argument("--model", required=True, help="folder that refresh wrote")
+    for run in (analyse, query):
+        commands[run].add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
+    for run in (sql, analyse, query):
         commands[run].add_argument("--save", help="write all rows to this new Parquet folder instead of showing some")
         commands[run].add_argument("--show", type=int, default=100, help="how many rows to show")
 
@@ -163,15 +203,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands[preview].add_argument("--show", type=int, default=10, help="how many rows to show")
     commands[refresh].add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="key ranges per table")
     commands[refresh].add_argument("--one-scale", action="store_true", help="put site-only ratings on ten points")
-    commands[merge_ratings].add_argument("files", nargs="*", help="comma-separated rating files, in order")
+    commands[purge_campaigns].add_argument("--ledger", required=True, help="folder that merge-ratings keeps")
+    commands[publish_dashboard].add_argument("--tables", help="source tables to take the genres from; needed once")
     commands[publish_dashboard].add_argument("--day", type=date.fromisoformat, help="publish only this YYYY-MM-DD")
     commands[stream].add_argument("job", choices=STREAM_JOBS)
     commands[stream].add_argument("--inbox", required=True, help="folder with site_ratings/ and site_tags/")
     commands[stream].add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
-    commands[sql].add_argument("--model", required=True, help="folder that refresh wrote")
     commands[sql].add_argument("statement")
     commands[query].add_argument("name")
-    commands[query].add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
+    commands[analyse].add_argument("name", choices=ANALYSES)
     return parser
 
 
@@ -192,6 +232,21 @@ def _delivery(args: argparse.Namespace) -> Sources:
     return delimited_sources(build_session(), args.catalogue, args.site, backslash_quoting=args.backslash_quoting)
 
 
+def _parameters(run: Callable[..., DataFrame], args: argparse.Namespace) -> dict:
+    """The values of --set, in the types of the function's optional parameters."""
+    options = {name: each for name, each in inspect.signature(run).parameters.items() if each.default is not each.empty}
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in options:
+            raise UsageError(f"{args.name} has no parameter {name}; it takes {', '.join(options) or 'none'}.")
+        kind = next(kind for kind in (str, int, float) if issubclass(kind, options[name].annotation))
+        try:
+            values[name] = kind(text)
+        except ValueError:
+            raise UsageError(f"{name} takes a number, not {text!r}.") from None
+    return values
+
+
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from filmlake.functions.times import utc_day
 from filmlake.model.actions import tally, tally_mean, valid_ratings
 from filmlake.model.tables import build_moviegenre
+from filmlake.plans.rating_archive import RatingArchive
+from filmlake.session import shuffle_partitions
 from filmlake.sources.files import Folder
 from filmlake.sources.parquet import replace_partitions, replace_table
-from filmlake.sources.tables import Sources
-from filmlake.workspace import staged
+from filmlake.sources.tables import Sources, column_names
+from filmlake.workspace import release, staged
 
 SCHEMA = (
     "day date, genre string, ratings bigint, raters bigint, mean_rating double, "
@@ -20,21 +22,21 @@ SCHEMA = (
 TRAILING_DAYS = 6
 
 
-def genre_activity(sources: Sources, only_day: date | None = None) -> DataFrame:
-    """Per UTC day and genre: ratings, distinct raters and mean, and the count and mean of the last week.
-
-    With ``only_day``, just that day's rows are computed, and only its week of ratings is shuffled.
-    """
-    ratings = valid_ratings(sources["site_ratings"]).withColumn("day", utc_day("rated_at"))
-    if only_day:
-        ratings = ratings.where(F.col("day").between(only_day - timedelta(TRAILING_DAYS), only_day))
+def film_genres(sources: Sources) -> DataFrame:
+    """Each site film's ``movieid`` with every ``genre`` that the model gives the title it links to."""
     genres = sources["site_links"].join(build_moviegenre(sources), F.col("imdbid") == F.col("imdb_id"))
-    per_rater = tally(ratings.join(genres.select("movieid", "genre"), "movieid"), "day", "genre", "userid")
+    return genres.select(F.col("movieid").try_cast("bigint"), "genre")
+
+
+def genre_activity(site_ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per UTC day and genre: ratings, distinct raters and mean, and the count and mean of the last week."""
+    ratings = valid_ratings(site_ratings).withColumn("day", utc_day("rated_at"))
+    per_rater = tally(ratings.join(genres, "movieid"), "day", "genre", "userid")
     days = per_rater.groupBy("day", "genre").agg(
         F.sum("ratings").alias("ratings"), F.count("*").alias("raters"), F.sum("rating_sum").alias("rating_sum")
     )
     week = Window.partitionBy("genre").orderBy(F.unix_date("day")).rangeBetween(-TRAILING_DAYS, 0)
-    activity = days.select(
+    return days.select(
         "day",
         "genre",
         "ratings",
@@ -43,34 +45,42 @@ def genre_activity(sources: Sources, only_day: date | None = None) -> DataFrame:
         F.sum("ratings").over(week).alias("week_ratings"),
         (F.sum("rating_sum").over(week) / F.sum("ratings").over(week)).alias("week_mean"),
     )
-    return activity.where(F.col("day") == only_day) if only_day else activity
 
 
 class Dashboard:
-    """The published table. A day has one row per genre, so it is stored by month to avoid tiny files."""
+    """The published table ``days``, with a folder per day, beside the ``film_genres`` that ratings count under."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._genres = Folder(spark, f"{path}/film_genres")
 
-    def publish_all(self, sources: Sources) -> None:
-        """Replace the whole table."""
-        rows = genre_activity(sources).withColumn("month", F.trunc("day", "month"))
-        replace_table(rows.repartition("month").sortWithinPartitions("month", "day"), self.path, "month")
-
-    def publish_day(self, sources: Sources, day: date) -> None:
-        """Replace one day's rows, for example after late ratings. Every other day keeps what it had."""
-        month = day.replace(day=1)
-        folder = Folder(self.spark, f"{self.path}/month={month}").create()
-        other_days = self.spark.read.schema(SCHEMA).parquet(folder.path).where(F.col("day") != day)
-        rows = staged(other_days.unionByName(genre_activity(sources, day)).hint("rebalance"), "dashboard")
+    def use_genres(self, sources: Sources) -> None:
+        """Count ratings under the films' genres in these sources from now on."""
+        replace_table(film_genres(sources), self._genres.path)
+
+    def publish_all(self, site_ratings: DataFrame) -> None:
+        """Replace all days."""
+        rows = genre_activity(site_ratings, self._stored_genres())
+        replace_table(rows.repartition(shuffle_partitions(self.spark), "day"), f"{self.path}/days", "day")
+
+    def publish_day(self, archive: RatingArchive, day: date) -> None:
+        """Replace one day's rows from its week in the archive, for example after late ratings."""
+        week = archive.read([day - timedelta(back) for back in range(TRAILING_DAYS + 1)])
+        rows = genre_activity(week, self._stored_genres()).where(F.col("day") == day)
+        rows = staged(rows.hint("rebalance"), "dashboard")
         if rows.isEmpty():
-            replace_table(rows, folder.path)
+            replace_table(rows.drop("day"), f"{self.path}/days/day={day}")
         else:
-            replace_partitions(rows.withColumn("month", F.lit(month)), self.path, "month")
+            replace_partitions(rows, f"{self.path}/days", "day")
+        release(rows)
 
     def last_day(self) -> date | None:
-        return self.read().agg(F.max("day")).first()[0]
+        days = Folder(self.spark, f"{self.path}/days").partitions("day")
+        return date.fromisoformat(max(days)) if days else None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{SCHEMA}, month date").parquet(self.path).drop("month")
+        return self.spark.read.schema(SCHEMA).parquet(f"{self.path}/days").select(column_names(SCHEMA))
+
+    def _stored_genres(self) -> DataFrame:
+        return self.spark.read.schema("movieid bigint, genre string").parquet(self._genres.path)

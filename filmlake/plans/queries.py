@@ -4,40 +4,56 @@ Without an ``output`` folder, a job writes to working storage that lasts until t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filmlake.analysis import stored
 from filmlake.analysis.people import credits_by_genre
-from filmlake.model.movies import build_movie, build_typed_movie
+from filmlake.model.movies import build_movie, build_typed_movie, with_narrow_count
 from filmlake.model.tables import build_castcrew, build_model, build_moviegenre
-from filmlake.operators.relational import labelled_union
+from filmlake.operators.relational import labelled_union, literal_rows
+from filmlake.plans.campaigns import campaign_accounts, withdraw_accounts
 from filmlake.plans.dashboard import Dashboard
 from filmlake.plans.mart import film_mart
+from filmlake.plans.rating_archive import RatingArchive
+from filmlake.plans.rating_ledger import RatingLedger
+from filmlake.plans.refresh import refresh_model
 from filmlake.plans.title_changes import TitleCatalogue, changed_movies, title_versions
 from filmlake.plans.validation import validate_ratings
-from filmlake.session import cached
-from filmlake.sources.model_store import ModelStore, store_colocated
+from filmlake.quality.checks import QualityError
+from filmlake.sources.model_store import ModelStore, store_colocated, stored_copies
 from filmlake.sources.parquet import replace_table
 from filmlake.sources.tables import parquet_sources, read_source
-from filmlake.workspace import scratch_folder
+from filmlake.workspace import release, scratch_folder
+
+WHOLE_LOG = "whole log"
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The movie table, written to the model store and read back."""
     store = ModelStore(spark, output or scratch_folder(spark, "model"))
-    movie = build_movie(parquet_sources(spark, data_dir))
-    with cached(movie):
-        store.write({"movie": movie})
+    store.write(stored_copies(spark, movie=build_movie(parquet_sources(spark, data_dir))))
     return store.read("movie")
 
 
 def range_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three key ranges in which each model table is stored, measured on the files."""
     store = ModelStore(spark, output or scratch_folder(spark, "model"))
-    tables = build_model(parquet_sources(spark, data_dir))
-    with cached(*tables.values()):
-        store.write(tables)
+    tables = stored_copies(spark, **build_model(parquet_sources(spark, data_dir)))
+    store.write(tables)
+    release(*tables.values())
     return labelled_union("table_name", {name: store.describe_ranges(name) for name in tables})
 
 
+def stored_model_analyses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The four standard analyses, answered from the stored model after one refresh; no rows if a check fails."""
+    folder = output or scratch_folder(spark, "model")
+    try:
+        refresh_model(parquet_sources(spark, data_dir), ModelStore(spark, folder))
+    except QualityError:
+        return literal_rows(spark, [], stored.REPORT_SCHEMA)
+    return stored.combined_report(ModelStore(spark, folder))
+
+
 def colocated_model_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Credits by genre and category, from named tables that join by title without a shuffle."""
     sources = parquet_sources(spark, data_dir)
@@ -55,6 +71,21 @@ def rating_validation(spark: SparkSession, data_dir: str, output: str | None = N
     return validate_ratings(site_ratings, output or scratch_folder(spark, "ratings"))["quarantine"]
 
 
+def purge_campaign_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each stored movie's rating before and after the accounts behind voting floods are deleted from the log."""
+    sources, folder = parquet_sources(spark, data_dir), output or scratch_folder(spark, "purge")
+    archive, ledger = RatingArchive(spark, f"{folder}/archive"), RatingLedger(spark, f"{folder}/ledger")
+    archive.append(WHOLE_LOG, sources["site_ratings"])
+    ledger.open(sources)
+    before = ledger.movies.read().select("row_id", "ml_num_ratings", "average_rating")
+    withdraw_accounts(campaign_accounts(sources["site_ratings"]), archive, ledger)
+
+    movies = ledger.movies.read().join(before.toDF("row_id", "old_count", "old_rating"), "row_id")
+    removed = F.zeroifnull("old_count") - F.zeroifnull("ml_num_ratings")
+    movies = with_narrow_count(movies.withColumn("removed_ratings", removed))
+    return movies.select("imdb_id", "removed_ratings", "ml_num_ratings", "old_rating", "average_rating")
+
+
 def weekly_title_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored catalogue's movies after every weekly delivery of changes has been merged."""
     sources = parquet_sources(spark, data_dir)
@@ -79,11 +110,13 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily rating activity by genre: published in full, then again for the last day, which may be open."""
-    sources = parquet_sources(spark, data_dir)
-    dashboard = Dashboard(spark, f"{output or scratch_folder(spark, 'dashboard')}/daily_dashboard.parquet")
-    dashboard.publish_all(sources)
+    sources, folder = parquet_sources(spark, data_dir), output or scratch_folder(spark, "dashboard")
+    archive, dashboard = RatingArchive(spark, f"{folder}/archive"), Dashboard(spark, f"{folder}/dashboard")
+    archive.append(WHOLE_LOG, sources["site_ratings"])
+    dashboard.use_genres(sources)
+    dashboard.publish_all(sources["site_ratings"])
     if last_day := dashboard.last_day():
-        dashboard.publish_day(sources, last_day)
+        dashboard.publish_day(archive, last_day)
     return dashboard.read()
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from filmlake.cli import main
 from filmlake.plans.dashboard import Dashboard
+from filmlake.plans.live_model import LiveModel
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.plans.title_changes import TitleCatalogue
 from filmlake.registry import available_queries
@@ -11,7 +12,7 @@ from filmlake.session import SETTINGS, settings
 from filmlake.sources.tables import SOURCE_TABLES, parquet_sources, read_source
 from filmlake.streaming.tags import UserTagIngest
 from tests.datasets import GOLDEN, write_delivery
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, file_contents, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -26,20 +27,27 @@ def from_files(command: str, tables: dict, folder) -> int:
     return main([command, "--catalogue", files, "--site", files, "--output", str(folder / "out")])
 
 
-@pytest.mark.parametrize(("file", "least"), [("title.ratings.tsv.gz", "|tt0000001|8.0 "), ("links.csv", "|0000001|")])
-def test_preview_shows_the_least_rows_of_either_format(spark, tmp_path, capsys, file, least):
+@pytest.mark.parametrize(("file", "first"), [("title.ratings.tsv.gz", "|tt0000001|8.0 "), ("links.csv", "|0000001|")])
+def test_preview_shows_the_first_rows_of_either_format(spark, tmp_path, capsys, file, first):
     assert main(["preview", f"{write_delivery(GOLDEN, tmp_path)}/{file}", "--show", "1"]) == 0
     shown = capsys.readouterr().out
-    assert least in shown and "0000002" not in shown
+    assert first in shown and "0000002" not in shown
 
 
-def test_refresh_then_sql(spark, tmp_path, capsys):
+def test_refresh_then_sql_and_named_analyses_without_the_sources(spark, tmp_path, capsys):
     assert from_files("refresh", GOLDEN, tmp_path) == 0
     assert len(list((tmp_path / "out").glob("*.parquet"))) == 6
     statement = "SELECT name, average_rating FROM movie JOIN castcrew USING (imdb_id) JOIN name USING (name_id)"
     assert main(["sql", "--model", str(tmp_path / "out"), statement]) == 0
     assert "|Ari Example|8.3" in capsys.readouterr().out
 
+    for source in tmp_path.glob("*.*"):
+        source.write_bytes(b"")
+    stored = file_contents(tmp_path / "out")
+    assert main(["analyse", "top_movies", "--model", str(tmp_path / "out"), "--set", "year=2016"]) == 0
+    assert "|0000006|Zeta |2016" in capsys.readouterr().out
+    assert file_contents(tmp_path / "out") == stored
+
 
 def test_refresh_names_the_first_failed_check_and_writes_nothing(spark, tmp_path, capsys):
     assert from_files("refresh", GOLDEN | {"site_links": GOLDEN["site_links"] * 2}, tmp_path) == 1
@@ -81,21 +89,36 @@ def test_queries_lists_each_with_its_purpose(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
 
 
-def test_merge_ratings_takes_a_file_once_however_its_path_is_spelled(spark, golden_dir, tmp_path):
-    (tmp_path / "monday.csv").write_text("userId,movieId,rating,timestamp\n7,3,0.5,1600000000\n")
-    command = ["merge-ratings", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/monday.csv"]
-    assert main(command) == main([*command, f"file://{tmp_path}/./monday.csv"]) == 0
+def test_merge_ratings_knows_a_file_by_its_content_and_not_its_name(spark, golden_dir, tmp_path):
+    (tmp_path / "daily.csv").write_text("userId,movieId,rating,timestamp\n7,3,0.5,1600000000\n")
+    (tmp_path / "copy.csv").write_text("movieId,userId,rating,timestamp\n3,7,0.5,1600000000\n")
+    command = ["merge-ratings", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/daily.csv"]
+    assert main([*command, f"{tmp_path}/copy.csv"]) == 0
     assert ("0000003", None, None, 3.0, 3, 3.0) in rows_of(RatingLedger(spark, f"{tmp_path}/out").ratings())
 
+    (tmp_path / "daily.csv").write_text("userId,movieId,rating,timestamp\n8,3,1.0,1600086400\n")
+    assert main(command) == 0
+    assert ("0000003", None, None, 2.5, 4, 2.5) in rows_of(RatingLedger(spark, f"{tmp_path}/out").ratings())
+
+
+def test_update_model_carries_a_rating_file_into_the_movie_table(spark, golden_dir, tmp_path):
+    (tmp_path / "daily.csv").write_text("movieId,rating\n3,0.5\n")
+    assert main(["update-model", "--tables", golden_dir, "--output", f"{tmp_path}/out", f"{tmp_path}/daily.csv"]) == 0
+    assert ("0000003", "Gamma", "2017", "101", "0", 3.0) in rows_of(LiveModel(spark, f"{tmp_path}/out").movie.read())
+
 
 def test_merge_titles_stores_the_catalogue(spark, golden_dir, tmp_path):
     assert main(["merge-titles", "--tables", golden_dir, "--output", f"{tmp_path}/titles"]) == 0
     assert TitleCatalogue(spark, f"{tmp_path}/titles").movies().count() == 7
 
 
-def test_publish_dashboard_writes_one_day(spark, golden_dir, tmp_path):
-    assert main(["publish-dashboard", "--tables", golden_dir, "--output", str(tmp_path), "--day", "2017-07-14"]) == 0
-    published = Dashboard(spark, str(tmp_path)).read().select("genre", "ratings")
+def test_archived_ratings_are_screened_and_published_for_one_day(spark, golden_dir, tmp_path):
+    archive = ["--archive", f"{tmp_path}/archive"]
+    assert main(["archive-ratings", *archive, *[f"{write_delivery(GOLDEN, tmp_path)}/ratings.csv"] * 2]) == 0
+    assert main(["purge-campaigns", *archive, "--ledger", f"{tmp_path}/ledger"]) == 0
+    command = ["publish-dashboard", *archive, "--tables", golden_dir, "--output", f"{tmp_path}/out"]
+    assert main([*command, "--day", "2017-07-14"]) == 0
+    published = Dashboard(spark, f"{tmp_path}/out").read().select("genre", "ratings")
     assert rows_of(published) == [("Action", 1), ("Comedy", 4), ("Drama", 2), ("Romance", 2)]
 
 

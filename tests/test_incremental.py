@@ -1,18 +1,22 @@
 """The daily and weekly jobs when they are repeated, stopped part-way or given late data."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from filmlake.definitions import definition
 from filmlake.model.movies import BLEND_INPUTS, blended_rating, rating_inputs, with_narrow_count
+from filmlake.plans import rating_archive
+from filmlake.plans.campaigns import campaign_accounts, withdraw_accounts
 from filmlake.plans.dashboard import Dashboard
+from filmlake.plans.live_model import LiveModel
+from filmlake.plans.rating_archive import RatingArchive
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.plans.title_changes import TitleCatalogue, title_versions
 from filmlake.plans.validation import validate_ratings
 from filmlake.sources.tables import parquet_sources
-from tests.support import assert_same, rows_of, run_sql, source_rows
+from tests.support import assert_same, file_contents, rows_of, run_sql, source_rows
 
 
 def interrupt(*_):
@@ -49,6 +53,8 @@ def test_title_deliveries_can_come_in_any_order_and_twice(spark, awkward_dir, tm
     catalogue.open(sources["title_basics"])
     catalogue.merge_deliveries(updates.where(F.col("delivered") == date(2018, 12, 17)))
     catalogue.merge_deliveries(updates)
+    assert not catalogue.merge("2018-12-17", updates)
+    assert catalogue.merge("nothing new", updates.limit(0))
 
     assert_same(catalogue.movies(), run_sql(definition("weekly_title_upsert"), awkward_dir))
     rejected = updates.where(F.col("tconst").isNull() | (F.col("tconst") == "tt"))
@@ -62,19 +68,79 @@ def test_history_is_the_same_when_busy_titles_are_sliced(spark, awkward_dir):
     assert_same(sliced, run_sql(definition("title_history"), awkward_dir))
 
 
-def test_publishing_a_day_again_changes_that_day_alone(spark, golden_dir, tmp_path):
-    def rated(stars: str, days: list[int]):
-        ratings = [(1, 2, stars, str(day * 86_400)) for day in days]
-        return parquet_sources(spark, golden_dir).replacing(site_ratings=source_rows(spark, "site_ratings", ratings))
+def rated(spark, stars: str, days: list[int | None], user: int = 1):
+    return source_rows(spark, "site_ratings", [(user, 2, stars, day and str(day * 86_400)) for day in days])
 
-    dashboard = Dashboard(spark, str(tmp_path))
-    dashboard.publish_all(rated("2.0", [29, 30, 31]))
-    dashboard.publish_day(rated("4.0", [23, 24, 30, 30, 31]), date(1970, 1, 31))
+
+def test_publishing_a_day_again_reads_its_week_and_changes_that_day_alone(spark, golden_dir, tmp_path):
+    dashboard, archive = Dashboard(spark, f"{tmp_path}/dashboard"), RatingArchive(spark, f"{tmp_path}/archive")
+    dashboard.use_genres(parquet_sources(spark, golden_dir))
+    dashboard.publish_all(rated(spark, "2.0", [29, 30, 31, 60]))
+    archive.append("corrected", rated(spark, "4.0", [23, 24, 30, 30, 31]))
+    for outside in ("1970-01-24", "1970-02-01"):
+        (tmp_path / "archive" / f"day={outside}" / "unreadable.parquet").write_text("made-up damage")
+
+    dashboard.publish_day(archive, date(1970, 1, 31))
+    dashboard.publish_day(archive, date(1970, 3, 2))
     january = [(date(1970, 1, 30), "Drama", 1, 1, 2.0, 1, 2.0), (date(1970, 1, 31), "Drama", 2, 1, 4.0, 3, 4.0)]
     assert rows_of(dashboard.read()) == [*january, (date(1970, 2, 1), "Drama", 1, 1, 2.0, 3, 2.0)]
 
-    dashboard.publish_day(rated("4.0", []), date(1970, 2, 1))
-    assert rows_of(dashboard.read()) == january
+
+def test_compaction_merges_scattered_days_only_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    archive = RatingArchive(spark, str(tmp_path))
+    assert archive.append("monday", rated(spark, "4.0", [1, 2, 2, None]))
+    assert archive.append("tuesday", rated(spark, "n/a", [2, None]))
+    assert not archive.append("tuesday", rated(spark, "n/a", [2, None]))
+    rows, first_day = rows_of(archive.read()), file_contents(tmp_path / "day=1970-01-02")
+
+    def lose_a_day_and_stop(new_rows, path, column):
+        new_rows.drop(column).limit(0).write.parquet(f"{path}/day=1970-01-03", mode="overwrite")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(rating_archive, "replace_partitions", lose_a_day_and_stop)
+        archive.compact()
+    RatingArchive(spark, str(tmp_path)).compact()
+    assert rows_of(archive.read()) == rows and file_contents(tmp_path / "day=1970-01-02") == first_day
+    assert rows_of(archive.files_by_day()) == [(None, 2, 1), (date(1970, 1, 2), 1, 1), (date(1970, 1, 3), 3, 1)]
+
+
+def test_a_campaign_is_deleted_once_with_all_rows_of_its_accounts(spark, golden_dir, tmp_path):
+    flood = [(user, 2, "0.5", "864000") for user in range(100, 119)] + [(100, 3, "n/a", None), (101, 2, "1.0", "5")]
+    innocent = [(1, 1, "4.0", "864000"), (1, 2, "5.0", "864000"), (2, 2, "5.0", "0")]
+    ratings = source_rows(spark, "site_ratings", flood + innocent)
+    archive, ledger = RatingArchive(spark, f"{tmp_path}/archive"), RatingLedger(spark, f"{tmp_path}/ledger")
+    archive.append("all", ratings)
+    ledger.open(parquet_sources(spark, golden_dir).replacing(site_ratings=ratings))
+
+    accounts = campaign_accounts(ratings)
+    withdraw_accounts(accounts, archive, ledger)
+    assert rows_of(archive.read().drop("day")) == innocent and not list(tmp_path.glob("archive/_rewrite*"))
+    assert rows_of(ledger.ratings())[1:3] == [("0000002", 9.0, 10, 5.0, 2, 9.2), ("0000003", *[None] * 5)]
+    stored = file_contents(tmp_path)
+    withdraw_accounts(accounts, archive, ledger)
+    assert file_contents(tmp_path) == stored
+
+
+def test_titles_enter_and_leave_the_model_and_a_stopped_batch_counts_once(spark, golden_dir, tmp_path, monkeypatch):
+    def change(number: int, tconst: str, kind: str) -> tuple:
+        record = tconst, kind, "New", None, "0", "2018", None, "9", "War"
+        return number, date(2018, 12, 3), datetime(2018, 12, 1), *record
+
+    updates = source_rows(spark, "title_updates", [change(1, "tt0000001", "short"), change(2, "tt0000005", "movie")])
+    ratings = source_rows(spark, "site_ratings", [(1, 5, "5.0", "1"), (1, 3, "0.5", "1")])
+    stopped = LiveModel(spark, str(tmp_path))
+    stopped.open(parquet_sources(spark, golden_dir))
+    monkeypatch.setattr(stopped.moviegenre, "write", interrupt)
+    with pytest.raises(InterruptedError):
+        stopped.apply("monday", updates, ratings)
+
+    model = LiveModel(spark, str(tmp_path))
+    assert model.apply("monday", updates, ratings) and not model.apply("monday", updates, ratings)
+    movies = {row.imdb_id: row.average_rating for row in model.movie.read().collect()}
+    assert "0000001" not in movies and (movies["0000005"], movies["0000003"], len(movies)) == (7.8, 3.0, 7)
+    genres = model.moviegenre.read().where(F.col("imdb_id").isin("0000001", "0000005"))
+    assert [genre for _, genre in rows_of(genres)] == ["Comedy", "Romance", "Animation", "War"]
 
 
 def test_every_rating_is_either_valid_or_quarantined_after_a_second_run(spark, awkward_dir, tmp_path):
