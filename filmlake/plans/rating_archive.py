@@ -90,6 +90,7 @@ class RatingArchive:
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each day is written as the fewest files, and a large one by as many tasks."""
         sizes = rows.groupBy(F.col("day").alias("_day")).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_files"))
+        # Ten digits of seconds reach fewer than 116,000 days.
         sized = rows.join(F.broadcast(sizes), F.col("day").eqNullSafe(F.col("_day")))
         file = F.pmod(F.xxhash64(*rows.columns), "_files")
         return sized.repartition(shuffle_partitions(self.spark), "day", file).select(rows.columns)

@@ -16,7 +16,7 @@ from filmlake.sources.files import Folder, first_lines
 from filmlake.sources.tables import CATALOGUE_SCHEMAS, SOURCE_TABLES, Sources
 
 # Up to this size, a gzip file is done sooner by its own task than dealt out to others.
-GZIP_SHARE = 1 << 20
+GZIP_SHARE = 8 << 20
 
 
 @dataclass(frozen=True)

@@ -52,8 +52,8 @@ def test_columns_are_found_by_name_and_never_by_position(spark, tmp_path):
 
 
 def test_one_large_gzip_file_is_dealt_out_to_several_tasks(spark, tmp_path):
-    lines = ["tconst", *(random.Random(line).randbytes(40).hex() for line in range(30_000))]
-    (tmp_path / "titles.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    lines = ["tconst", *(random.Random(line).randbytes(300).hex() for line in range(30_000))]
+    (tmp_path / "titles.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode(), 1))
     rows = read_delimited(spark, str(tmp_path / "titles.tsv.gz"), CATALOGUE_TSV)
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and sum(sizes) == 30_000
