@@ -20,7 +20,7 @@ from filmlake.sources.tables import SCHEMAS, conformed
 
 # The folder name that Spark gives the null value of a partition column.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-SCHEMA = f"{SCHEMAS['site_ratings']}, day date"
+SCHEMA = f"{SCHEMAS['site_ratings']}, _delivery string, day date"
 ROWS_PER_FILE = 10_000_000
 
 
@@ -39,31 +39,38 @@ class RatingArchive:
         self._deliveries, self._journal = self._root.child("_deliveries"), self._root.child("_journal")
 
     def append(self, delivery: str, site_ratings: DataFrame) -> bool:
-        """File a named delivery's rows under their days. A name appended before changes nothing and gives False."""
+        """File a named delivery's rows under their days. A name appended before changes nothing and gives False.
+
+        Rows are stored with their delivery's name, so those of an attempt that stopped are taken out first.
+        """
         self.finish_stopped_rewrite()
-        if self._deliveries.child(commit_name(delivery)).exists():
+        name = commit_name(delivery)
+        if self._deliveries.existing([f"{name}+ended"]):
             return False
-        rows = conformed(site_ratings, "site_ratings").withColumn("day", utc_day(epoch_seconds("timestamp")))
+        if self._deliveries.existing([f"{name}+begun"]):
+            self._delete(literal_rows(self.spark, [(name,)], "_delivery string"))
+        else:
+            self._deliveries.mark(f"{name}+begun")
+        added = {"_delivery": F.lit(name), "day": utc_day(epoch_seconds("timestamp"))}
+        rows = conformed(site_ratings, "site_ratings").withColumns(added)
         self._in_files(rows).write.partitionBy("day").parquet(self._root.path, "append")
-        self._deliveries.mark(commit_name(delivery))
+        self._deliveries.mark(f"{name}+ended")
         return True
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The rows with their ``day``: all, or those of some days, whose folders are then the only ones listed."""
-        reader = self.spark.read.schema(SCHEMA).option("basePath", self._root.path)
-        if days is None:
-            return reader.parquet(self._root.path)
-        return reader.parquet(*self._root.existing(f"day={day or NO_DAY}" for day in days))
+        return self._stored(days).drop("_delivery")
 
     def files_by_day(self) -> DataFrame:
         """Each day's ``row_count`` and its number of ``files``. The calendar bounds the number of days."""
-        files = self.read().groupBy("day", "_metadata.file_name").count()
+        files = self._stored().groupBy("day", "_metadata.file_name").count()
         return files.groupBy("day").agg(F.sum("count").alias("row_count"), F.count("*").alias("files"))
 
     def describe(self) -> DataFrame:
         """``files_by_day`` with the distinct ``films`` and ``raters``, and the sum of the ratings on the scale."""
         stars = F.when(F.col("stars").between(*SITE_SCALE), F.col("stars"))
-        return self.read().select("*", "_metadata.file_name", site_rating("rating").alias("stars")).groupBy("day").agg(
+        rows = self._stored().select("*", "_metadata.file_name", site_rating("rating").alias("stars"))
+        return rows.groupBy("day").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("movieid").alias("films"),
             F.count_distinct("userid").alias("raters"),
@@ -76,16 +83,38 @@ class RatingArchive:
         self.finish_stopped_rewrite()
         before = self.files_by_day().collect()
         if days := [day for day, rows, files in before if files > math.ceil(rows / self.rows_per_file)]:
-            self._rewrite(days, self.read(days))
+            self._rewrite(days, self._stored(days))
         return literal_rows(self.spark, before, "day date, row_count bigint, files bigint")
 
     def delete_accounts(self, accounts: DataFrame) -> None:
         """Delete every row of the stored ``userid`` values, rewriting only the days that have one."""
         self.finish_stopped_rewrite()
-        accounts = broadcast_if_small(accounts)
-        affected = self.read().join(accounts, "userid", "left_semi").select("day").distinct()
+        self._delete(accounts.select("userid"))
+
+    def finish_stopped_rewrite(self) -> None:
+        """Replace the days that the journal names by their copy, unless that has been done."""
+        entries = self._journal.names()
+        if not entries or not entries[-1].endswith("begun"):
+            return
+        copy = self._root.child(entries[-1].split("+")[1]).path
+        rows = self.spark.read.schema(SCHEMA).parquet(f"{copy}/rows")
+        replace_partitions(self._in_files(rows), self._root.path, "day")
+        days = self.spark.read.schema("day date").parquet(f"{copy}/days")
+        for (emptied,) in days.subtract(rows.select("day").distinct()).collect():
+            replace_table(rows.drop("day").limit(0), f"{self._root.path}/day={emptied or NO_DAY}")
+        self._journal.mark(f"{len(entries):09d}+ended")
+
+    def _stored(self, days: Collection[date | None] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMA).option("basePath", self._root.path)
+        if days is None:
+            return reader.parquet(self._root.path)
+        return reader.parquet(*self._root.existing(f"day={day or NO_DAY}" for day in days))
+
+    def _delete(self, values: DataFrame) -> None:
+        values = broadcast_if_small(values)
+        affected = self._stored().join(values, values.columns, "left_semi").select("day").distinct()
         if days := [day for (day,) in affected.collect()]:
-            self._rewrite(days, self.read(days).join(accounts, "userid", "left_anti"))
+            self._rewrite(days, self._stored(days).join(values, values.columns, "left_anti"))
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each day is written as the fewest files, and a large one by as many tasks."""
@@ -103,16 +132,3 @@ class RatingArchive:
         self._journal.mark(f"{self._journal.count():09d}+{name}+begun")
         self.finish_stopped_rewrite()
         copy.discard()
-
-    def finish_stopped_rewrite(self) -> None:
-        """Replace the days that the journal names by their copy, unless that has been done."""
-        entries = self._journal.names()
-        if not entries or not entries[-1].endswith("begun"):
-            return
-        copy = self._root.child(entries[-1].split("+")[1]).path
-        rows = self.spark.read.schema(SCHEMA).parquet(f"{copy}/rows")
-        replace_partitions(self._in_files(rows), self._root.path, "day")
-        days = self.spark.read.schema("day date").parquet(f"{copy}/days")
-        for (emptied,) in days.subtract(rows.select("day").distinct()).collect():
-            replace_table(rows.drop("day").limit(0), f"{self._root.path}/day={emptied or NO_DAY}")
-        self._journal.mark(f"{len(entries):09d}+ended")

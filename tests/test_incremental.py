@@ -15,6 +15,7 @@ from filmlake.plans.rating_archive import RatingArchive
 from filmlake.plans.rating_ledger import RatingLedger
 from filmlake.plans.title_changes import TitleCatalogue, title_versions
 from filmlake.plans.validation import validate_ratings
+from filmlake.sources.files import Folder
 from filmlake.sources.tables import parquet_sources
 from tests.support import assert_same, file_contents, rows_of, run_sql, source_rows
 
@@ -86,6 +87,16 @@ def test_publishing_a_day_again_reads_its_week_and_changes_that_day_alone(spark,
     assert rows_of(dashboard.read()) == [*january, (date(1970, 2, 1), "Drama", 1, 1, 2.0, 3, 2.0)]
 
 
+def test_an_append_that_stopped_after_its_files_were_written_counts_once(spark, tmp_path, monkeypatch):
+    archive, mark = RatingArchive(spark, str(tmp_path)), Folder.mark
+    archive.append("monday", rated(spark, "4.0", [1]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "mark", lambda folder, name: (interrupt if "ended" in name else mark)(folder, name))
+        archive.append("tuesday", rated(spark, "4.0", [1, 2]))
+    assert archive.append("tuesday", rated(spark, "4.0", [1, 2]))
+    assert_same(archive.read().drop("day"), rated(spark, "4.0", [1, 1, 2]))
+
+
 def test_compaction_merges_scattered_days_only_and_survives_a_stop(spark, tmp_path, monkeypatch):
     archive = RatingArchive(spark, str(tmp_path))
     assert archive.append("monday", rated(spark, "4.0", [1, 2, 2, None]))
