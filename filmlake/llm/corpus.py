@@ -6,12 +6,23 @@ from pyspark.sql import functions as F
 from filmlake.operators.relational import broadcast_if_small, top_per_group
 from filmlake.workspace import staged
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table from ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 4 MB at a time from now on, unless the session has chosen a size itself.
+
+    Long texts fill Spark's default of 64 MB, and several copies of a batch lie outside an executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4m")
+
+
 def row_key() -> Column:
     """A short key made of id and text. It is never null, and tells apart different texts under one id."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")

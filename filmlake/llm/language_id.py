@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm import arrays
 from filmlake.llm.arrays import Ragged
-from filmlake.llm.corpus import labelled_sample, text_draw
+from filmlake.llm.corpus import labelled_sample, text_draw, use_small_batches
 from filmlake.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
@@ -93,6 +93,7 @@ def fit_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each row's ``lang_pred`` and ``score``, in place of columns of those names. Only the text decides."""
+    use_small_batches(docs.sparkSession)
     identified = model.identify()
     return docs.withColumns({"lang_pred": identified["language"], "score": identified["score"]})
 

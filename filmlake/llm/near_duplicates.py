@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm import arrays, superminhash
-from filmlake.llm.corpus import row_key, rows_with_keys, rows_without_keys
+from filmlake.llm.corpus import row_key, rows_with_keys, rows_without_keys, use_small_batches
 from filmlake.llm.grouping import in_block_pairs, tile_sides, with_labels, with_leaders
 from filmlake.operators.relational import broadcast_if_small, skew_join
 from filmlake.workspace import release, staged
@@ -79,6 +79,7 @@ def near_duplicates(
     share its result. An empty table stays empty, and other columns are ignored. ``block_shingles`` only
     divides the work.
     """
+    use_small_batches(docs.sparkSession)
     similarity = _Similarity(Fraction(str(threshold)).limit_denominator(10**6), shingle_words)
     sketches = staged(_sketches(docs, similarity), "sketches")
     nodes = staged(_distinct_sets(sketches), "sets")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm import arrays
 from filmlake.llm.arrays import Ragged
+from filmlake.llm.corpus import use_small_batches
 from filmlake.llm.window_network import EDGE, PARAMETERS, REACH, UNITS, Adam, WindowNetwork
 from filmlake.operators.relational import skew_join
 from filmlake.workspace import staged
@@ -76,6 +77,7 @@ def fit_masked_model(
     """
     if lexicon_size < OWN_UNITS:
         raise ValueError(f"The lexicon must hold the {OWN_UNITS} tokens that are units of their own.")
+    use_small_batches(docs.sparkSession)
     texts = docs.select("text")
     counts = texts.mapInArrow(_count_tokens, "token long, count long").groupBy("token")
     counts = staged(counts.agg(F.sum("count").alias("count")), "token-counts")
@@ -101,6 +103,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Each input row gets its own result, also under a null or repeated id. Null and blank texts have no tokens, a
     likelihood of 0 and a null perplexity. An empty table stays empty, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     parameters, lexicon = model.parameters, model.lexicon
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.calibration import Calibration, fit_calibration
-from filmlake.llm.corpus import labelled_sample, text_draw
+from filmlake.llm.corpus import labelled_sample, text_draw, use_small_batches
 from filmlake.workspace import staged
 
 LEVEL = 3
@@ -91,11 +91,13 @@ def fit_quality_model(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add each row's ``score``, in place of any column of that name. Only the text decides it."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", model.score())
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     """The documents, with all their columns, that score at least ``min_score``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score() >= min_score)
 
 

@@ -13,11 +13,12 @@ from tokenizers import Tokenizer
 
 from filmlake.llm import arrays
 from filmlake.llm.arrays import Ragged
+from filmlake.llm.corpus import use_small_batches
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 WORDS_PER_CALL = 4_096
-# A task forgets the ids of the words it has seen once they are this many.
-REMEMBERED_WORDS = 750_000
+# A task forgets the words that it has encoded once they take this much room.
+REMEMBERED_BYTES = 12 << 20
 # Marks that start a new word when they follow an ASCII letter or digit.
 CLOSING_MARKS = '.,;:!?")#$%&*'
 
@@ -40,6 +41,7 @@ def token_pieces(
     ``word_by_word`` encodes each distinct word of a task only once, which is several times faster. It is exact
     for tokenizers that drop white space and never join a letter or digit to a following punctuation mark.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text("utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def by_text(self, texts: pa.Array) -> Ragged:
         ids = [self._encode([text]).values for text in texts.to_pylist()]
@@ -70,19 +72,22 @@ class _Encoder:
         cuts = arrays.among(data[:-1], string.ascii_letters + string.digits) & arrays.among(data[1:], CLOSING_MARKS)
         starts, ends = arrays.word_spans(data, cuts)
         letters = np.frombuffer(data.tobytes().translate(None, string.whitespace.encode()), np.uint8)
-        words = arrays.binary_column(Ragged(letters, arrays.offsets_of(ends - starts))).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = arrays.binary_values(self._word_ids(distinct).take(words.indices))
+        words = arrays.binary_column(Ragged(letters, arrays.offsets_of(ends - starts)))
+        ids, word_offsets = arrays.binary_values(self._word_ids(words.cast(pa.large_binary())))
         return Ragged(ids.view("<u4"), word_offsets[np.searchsorted(starts, text_offsets)] // 4)
 
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids. Words are numbered by first occurrence, so the new ones come last."""
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words = self._ids = self._ids[:0]
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        known, self._words = len(self._words), numbered.dictionary
+        new, ids = self._words[known:].cast(pa.large_string()), [self._ids]
         for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            self._known.update(zip(some, arrays.binary_column(self._encode(some)).to_numpy(zero_copy_only=False)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+            some = new[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            ids.append(arrays.binary_column(self._encode(some)).cast(pa.large_binary()))
+        self._ids = pa.concat_arrays(ids)
+        return self._ids.take(numbered.indices[known:])
 
     def _encode(self, texts: list[str]) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
