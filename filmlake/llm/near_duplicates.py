@@ -26,7 +26,7 @@ from filmlake.operators.relational import broadcast_if_small, skew_join
 from filmlake.workspace import release, staged
 
 BATCH_BYTES = 1 << 20
-BANDS = 32
+BANDS, MAX_BAND_ROWS = 32, 8
 # The chance that a pair exactly at the threshold shares no band. More similar pairs are missed far less.
 MISS_RATE = 1e-5
 PARITY_BITS = 4_096
@@ -42,12 +42,17 @@ class _Similarity:
     threshold: Fraction
     shingle_words: int
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and self.band_rows()):
+            raise ValueError("The similarity threshold must lie between 0.31 and 1.")
+
     def band_rows(self) -> int:
         """The longest bands, and so the fewest chance candidates, that keep to the miss rate."""
-        enough = [rows for rows in range(1, 9) if (1 - float(self.threshold) ** rows) ** BANDS <= MISS_RATE]
-        if not enough or not 0 < self.threshold <= 1:
-            raise ValueError("The similarity threshold must lie between 0.31 and 1.")
-        return max(enough)
+        return sum((1 - float(self.threshold) ** rows) ** BANDS <= MISS_RATE for rows in range(1, MAX_BAND_ROWS + 1))
+
+    def bands(self, sets: arrays.Ragged) -> pa.Array:
+        signatures = superminhash.signatures(sets, BANDS * self.band_rows())
+        return arrays.list_column(arrays.matrix_rows(superminhash.band_keys(signatures, BANDS)))
 
     def allows(self, differing: np.ndarray, total_size: np.ndarray) -> np.ndarray:
         """Whether two sets of this total size are similar enough, if so many elements lie in only one."""
@@ -84,13 +89,14 @@ def near_duplicates(
     sketches = staged(_sketches(docs, similarity), "sketches")
     nodes = staged(_distinct_sets(sketches), "sets")
     members = staged(_shared_buckets(nodes), "buckets")
-    texts = staged(_candidate_texts(docs, nodes, members), "texts")
+    candidates = staged(_candidate_texts(docs, nodes, members, similarity), "texts")
+    texts = candidates.select("node", "text")
 
     central_links = staged(_verified(_central_pairs(members), texts, similarity), "links")
-    tiles = _undecided_tiles(members, nodes, central_links, block_shingles)
+    tiles = _undecided_tiles(members, candidates, central_links, block_shingles)
     links = central_links.union(_tile_links(tiles, texts, similarity))
     leaders = staged(with_leaders(nodes.select("node", "digest", "first"), links).select("digest", "leader"), "groups")
-    release(nodes, members, texts, central_links)
+    release(nodes, members, candidates, central_links)
 
     rows = skew_join(sketches.select("doc_id", "row_key", "n_shingles", "digest"), leaders, "digest", "left")
     alone = F.col("n_shingles") == 0
@@ -112,33 +118,28 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
 
 def _sketches(docs: DataFrame, similarity: _Similarity) -> DataFrame:
-    signature_size = BANDS * similarity.band_rows()
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded_batches(batches, BATCH_BYTES):
             sets = superminhash.shingle_sets(batch["text"], similarity.shingle_words)
-            bands = superminhash.band_keys(superminhash.signatures(sets, signature_size), BANDS)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "row_key": batch["row_key"],
                     "n_shingles": sets.sizes(),
                     "digest": arrays.binary_column(arrays.matrix_rows(superminhash.set_digests(sets))),
-                    "bands": arrays.list_column(arrays.matrix_rows(bands)),
-                    "parity": arrays.binary_column(arrays.matrix_rows(superminhash.parity_maps(sets, PARITY_BITS))),
+                    "bands": similarity.bands(sets),
                 }
             )
 
     texts = docs.select("doc_id", row_key(), "text")
-    fields = "row_key string, n_shingles long, digest binary, bands array<long>, parity binary"
+    fields = "row_key string, n_shingles long, digest binary, bands array<long>"
     return texts.mapInArrow(sketch, f"doc_id {texts.dtypes[0][1]}, {fields}")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` per non-empty set, with the ``first`` of the documents that have it."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
-    shared = [F.any_value(name).alias(name) for name in ("n_shingles", "bands", "parity")]
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, *shared)
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.any_value("bands").alias("bands"))
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -148,11 +149,20 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return skew_join(members, members.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
 
 
-def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """One ``text`` for each ``node`` that shares a bucket."""
+def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
+    """One ``text`` for each ``node`` that shares a bucket, with what tiles need to know of its set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded_batches(batches, BATCH_BYTES):
+            sets = superminhash.shingle_sets(batch["text"], similarity.shingle_words)
+            parity = arrays.binary_column(arrays.matrix_rows(superminhash.parity_maps(sets, PARITY_BITS)))
+            columns = [*batch.columns, sets.sizes(), similarity.bands(sets), parity]
+            yield pa.record_batch(columns, names=["node", "text", "n_shingles", "bands", "parity"])
+
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", "first.row_key")
     texts = docs.select(row_key(), "text").join(broadcast_if_small(staged(candidates, "candidates")), "row_key")
-    return texts.groupBy("node").agg(F.any_value("text").alias("text"))
+    texts = texts.groupBy("node").agg(F.any_value("text").alias("text"))
+    return texts.mapInArrow(describe, "node long, text string, n_shingles long, bands array<long>, parity binary")
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
