@@ -8,17 +8,16 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from filmlake.session import shuffle_partitions
 
-RANGES_PER_PARTITION = 8
 
-
-def ranked(rows: DataFrame, keys: Sequence[str], group: Column) -> DataFrame:
+def ranked(rows: DataFrame, keys: Sequence[str], group: Column, ranges_per_partition: int) -> DataFrame:
     """Each row as the struct ``row``, with its non-null ``group`` and its ``rank`` there, gapless from 0.
 
     Rows are ranked by the hash of their keys, then by their values, so ranks depend on neither the input's
     order nor any partitioning. The hash space is cut into ranges that are ranked side by side, each starting
-    where the counts of the earlier ones end. The rows are read twice, the first time only keys and group.
+    where the counts of the earlier ones end. More ranges spread a lone group more evenly; many groups need few.
+    The rows are read twice, the first time only keys and group.
     """
-    range_bits = (RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    range_bits = (ranges_per_partition * shuffle_partitions(rows.sparkSession)).bit_length()
     hashed = rows.select(F.struct("*").alias("row"), group.alias("group"), F.xxhash64(*keys).alias("hash"))
     hashed = hashed.withColumn("range", F.shiftrightunsigned("hash", 64 - range_bits))
 

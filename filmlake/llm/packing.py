@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id
 
     place = F.col("rank") - F.col("first_rank")
     in_slots = (F.col("group") == F.col("length")) & (place >= 0) & (place < F.col("pieces"))
-    placed = ranked(pieces, keys, length).join(F.broadcast(slots), in_slots)
+    placed = ranked(pieces, keys, length, ranges_per_partition=2).join(F.broadcast(slots), in_slots)
     sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     return unpacked(placed, {"sequence_id": sequence_id, "offset": offset})

@@ -74,7 +74,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, keys: Sequence[st
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    placed = ranked(rows, keys, F.lit(0)).withColumn("place", shuffled("rank"))
+    placed = ranked(rows, keys, F.lit(0), ranges_per_partition=8).withColumn("place", shuffled("rank"))
     shard, slot = (F.col("place") % shards).cast("int"), F.expr(f"place div {shards:d}")
     return unpacked(placed, {"row_number": F.col("rank"), "shard": shard, "slot": slot})
 
