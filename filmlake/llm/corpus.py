@@ -1,9 +1,11 @@
 """The corpus tables, and how a verdict on a document finds its way back to the document's row."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators.relational import broadcast_if_small, top_per_group
+from filmlake.operators.relational import broadcast_if_small, skew_join, top_per_group
 from filmlake.workspace import staged
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -49,7 +51,12 @@ def labelled_sample(docs: DataFrame, draws: DataFrame, per_label: int) -> DataFr
     ``draws`` holds the ``label`` and ``text_draw`` of the documents; rows with a null are left out. So the sample
     depends on neither ids nor partitioning, copies count once, and only the chosen texts are ever moved.
     """
-    draws = draws.select("label", "draw").dropna().distinct()
+    draws = staged(draws.select("label", "draw").dropna().distinct(), "draws")
+    # Hashes are even, so a label's count tells, six standard deviations safe, below which one its sample lies.
+    enough = per_label + 6 * math.sqrt(per_label) + 36
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= enough
+    counts = broadcast_if_small(staged(draws.groupBy("label").count(), "labels"))
+    draws = skew_join(draws, counts, "label").where(is_low).drop("count")
     drawn = staged(top_per_group(draws, ["label"], ["draw"], per_label), "sample")
     return docs.select(text_draw(), "text").join(broadcast_if_small(drawn), "draw").drop("draw").distinct()
 
