@@ -328,6 +328,20 @@ def trending_films() -> Case:
     ]
 
 
+@case
+def rating_bursts() -> Case:
+    # By film, its ratings on each day. Twenty are five times the daily mean of 112 in 28 days.
+    counts = {1: {1: 500, 2: 112, 30: 20}, 2: {2: 113, 30: 20}, 3: {30: 19}}
+    days = [(film, day, count) for film, by_day in counts.items() for day, count in by_day.items()]
+    ratings = [(film * (n > 0), film, "2.0", str(day * DAY)) for film, day, count in days for n in range(count)]
+    return rows(site_ratings=[*ratings, (1, 3, "n/a", str(30 * DAY))]), [
+        (1, date(1970, 1, 2), 500, 0, 2.0, 499),
+        (1, date(1970, 1, 3), 112, 500, 2.0, 111),
+        (1, date(1970, 1, 31), 20, 112, 2.0, 19),
+        (2, date(1970, 1, 3), 113, 0, 2.0, 112),
+    ]
+
+
 @case
 def person_influence() -> Case:
     # The two scores add up to 2, so a round takes b's from x to 0.15 + 0.85 * (1 / 2 + x / 4).
