@@ -60,7 +60,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield from _batched(uri, salvage(io.BufferedReader(_RangeReader(file), BUFFER_BYTES)), schema)
 
     paths = archives.select("path").dropna()
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, ENTRY_SCHEMA)
+    # Dealing or hashing the paths would leave a third of the tasks idle and give others several archives.
+    return paths.repartitionByRange(max(paths.count(), 1), "path").mapInArrow(read, ENTRY_SCHEMA)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from filmlake.llm import queries, warc_reader
 from filmlake.llm.warc_format import format_record
@@ -121,6 +122,13 @@ def test_gaps_are_logged_with_their_archive_and_bytes(spark, tmp_path):
     assert rows_of(entries.select("payload").dropna()) == [(b"next",), (b"whole",)]
 
 
+def test_every_archive_is_read_by_a_task_of_its_own(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number}.warc").write_bytes(record(b"page"))
+    entries = warc_reader.read_archives(warc_reader.list_archives(spark, str(tmp_path)))
+    assert rows_of(entries.select(F.spark_partition_id())) == [(task,) for task in range(20)]
+
+
 @pytest.mark.parametrize("count", [300, 0])
 def test_the_query_equals_its_definition(spark, tmp_path, count):
     rows = [(-page, f"http://a.test/{page}", [None, "", "hot", f"é {page % 97}"][page % 4]) for page in range(count)]
