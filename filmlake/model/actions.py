@@ -42,8 +42,11 @@ def timed_tags(site_tags: DataFrame) -> DataFrame:
 
 def latest_ratings(ratings: DataFrame, *measures: Column) -> DataFrame:
     """Each user's last valid rating of each film, the higher within one second, with any other measures."""
-    newest = F.max(F.struct("rated_at", "rating"))
-    return ratings.groupBy(VIEWING).agg(*[newest[name].alias(name) for name in ("rating", "rated_at")], *measures)
+    # Time and rating as one exact number, which unlike a struct can be aggregated without sorting the log.
+    # Every double from 0.5 to 5 is a whole multiple of 2 ** -53.
+    recency = F.col("rated_at").cast("decimal(19,0)") * 2**56 + (F.col("rating") * 2.0**53).cast("long")
+    newest = [F.max_by("rating", recency).alias("rating"), F.max("rated_at").alias("rated_at")]
+    return ratings.groupBy(VIEWING).agg(*newest, *measures)
 
 
 def latest_ratings_with_versions(ratings: DataFrame) -> DataFrame:

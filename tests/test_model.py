@@ -1,16 +1,20 @@
 """The model and its first reports, on a dataset worked out by hand."""
 
+import math
+
 import pytest
 from pyspark.sql.types import StructType
 
 from filmlake.analysis import rankings
+from filmlake.model.actions import latest_ratings
 from filmlake.model.movies import build_movie
 from filmlake.model.tables import build_model
+from filmlake.operators.relational import literal_rows
 from filmlake.sources.delimited import delimited_sources
 from filmlake.sources.model_store import MODEL_SCHEMAS
 from filmlake.sources.tables import Sources, parquet_sources
 from tests.datasets import GOLDEN, write_delivery
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, final_plan, rows_of
 
 
 @pytest.fixture(scope="module", params=["parquet", "delimited"])
@@ -96,3 +100,16 @@ def test_model_does_not_depend_on_how_the_input_is_partitioned(spark, awkward_di
     scattered = build_model(Sources(lambda name: sources[name].repartition(5)))
     for name, table in build_model(sources).items():
         assert_same(scattered[name], table)
+
+
+def test_the_latest_rating_is_exact_to_the_last_bit_and_needs_no_sort(spark):
+    last_second, just_above = 9_999_999_999, math.nextafter(0.5, 1)
+    rows = [
+        *((1, 1, rating, last_second) for rating in (0.5, just_above, 0.5)),
+        (1, 1, 5.0, last_second - 1),
+        (2, 1, 0.5, 1),
+        (2, 1, 5.0, 0),
+    ]
+    latest = latest_ratings(literal_rows(spark, rows, "userid bigint, movieid bigint, rating double, rated_at bigint"))
+    assert rows_of(latest) == [(1, 1, just_above, last_second), (2, 1, 0.5, 1)]
+    assert "Sort" not in final_plan(latest)
