@@ -103,7 +103,8 @@ def read_delimited(
     rows = _by_header(spark, [paths] if isinstance(paths, str) else paths, dialect, required)
     packed = [unquote(file) for file in rows.inputFiles() if file.endswith(".gz")]
     if 0 < len(packed) < shuffle_partitions(spark) and any(Folder(spark, file).size() > GZIP_SHARE for file in packed):
-        return rows.repartition(shuffle_partitions(spark))
+        # Without a key, Spark would first sort the whole file in that one task. Line numbers survive a retry.
+        return rows.repartition(shuffle_partitions(spark), F.monotonically_increasing_id())
     return rows
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.relational import literal_rows
 from filmlake.quality.profiling import as_cells
+from filmlake.sources import delimited
 from filmlake.sources.delimited import CATALOGUE_TSV, SITE_CSV, MissingColumns, peek, read_delimited, write_delimited
 from tests.datasets import NAMES, TAGS
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @pytest.mark.parametrize("dialect", [CATALOGUE_TSV, SITE_CSV], ids=["tsv", "csv"])
@@ -76,3 +77,12 @@ def test_backslash_quoting_reads_what_spark_writes_by_default(spark, tmp_path):
     rows = [('Say "when", then', "1")]
     literal_rows(spark, rows, "title string, id string").write.csv(str(tmp_path / "table"), header=True)
     assert rows_of(read_delimited(spark, str(tmp_path / "table"), SITE_CSV.with_backslash_quoting())) == rows
+
+
+def test_a_large_gzip_file_is_dealt_out_evenly_and_unsorted_even_if_its_rows_are_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "GZIP_SHARE", 0)
+    (tmp_path / "table.tsv.gz").write_bytes(gzip.compress(b"a\tb\n" + b"1\t2\n" * 8_000))
+    rows = read_delimited(spark, f"{tmp_path}/table.tsv.gz", CATALOGUE_TSV)
+    shares = [count for _, count in rows_of(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(shares) == 8_000 and max(shares) < 1_150
+    assert "RoundRobin" not in final_plan(rows)
