@@ -1,7 +1,7 @@
 """Recommending unseen films without scoring every film for every viewer."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.scales import LIKED
@@ -19,6 +19,7 @@ SCHEMA = "userid bigint, position int, movieid bigint, score double"
 EVEN_ODDS_RATING = LIKED - 0.25
 # The log-odds of a like per star of predicted rating; this suits a prediction error of about 0.6 stars.
 LOG_ODDS_PER_STAR = 3.0
+BANDS_PER_DOUBLING = 16
 
 
 def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segments: int = 32) -> DataFrame:
@@ -46,6 +47,18 @@ def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segmen
     return top_per_group(unseen, ["userid"], ["place"], places).select("userid", "position", "movieid", "score")
 
 
+def contenders(scored: DataFrame, depth: int) -> DataFrame:
+    """The rows whose ``score``, 0 or more, may be among the ``depth`` highest of their ``segment``, ties included.
+
+    A histogram of the scores tells in which band each segment's chart ends, so lower ones are never sorted.
+    """
+    banded = scored.withColumn("band", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("score") + 1e-9)))
+    ahead = F.sum("count").over(Window.partitionBy("segment").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("segment", "band").count().withColumn("ahead", ahead).where(F.col("ahead") < depth)
+    last_bands = bands.groupBy("segment").agg(F.min("band").alias("last_band"))
+    return banded.join(F.broadcast(last_bands), "segment").where("band >= last_band").select(scored.columns)
+
+
 def _segment_charts(model: TasteModel, centres: list[list[float]], depth: int) -> DataFrame:
     """Each segment's first ``depth`` films, with their ``place`` from 1 and their ``score``."""
     films = model.films.select("*", F.posexplode(F.lit(centres)).alias("segment", "taste"))
@@ -54,7 +67,8 @@ def _segment_charts(model: TasteModel, centres: list[list[float]], depth: int) -
     for number, factor in enumerate(model.factors, start=1):
         predicted += F.col(factor) * taste[number]
     score = F.round(F.col("ratings") / (1 + F.exp(LOG_ODDS_PER_STAR * (EVEN_ODDS_RATING - predicted))), 9)
-    scored = films.select("segment", "movieid", score.alias("score")).withColumn("descending", -F.col("score"))
+    scored = contenders(films.select("segment", "movieid", score.alias("score")), depth)
+    scored = staged(scored.withColumn("descending", -F.col("score")), "contenders")
     charts = Timelines(scored, ["segment"], "descending").with_position(scored, "place", then_by=[F.col("movieid")])
     return staged(charts.where(F.col("place") <= depth).drop("descending"), "charts")
 

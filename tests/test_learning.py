@@ -16,6 +16,7 @@ from filmlake.learning import queries
 from filmlake.learning.attributes import estimate_scores
 from filmlake.learning.prerelease import predict_ratings, rated_movies
 from filmlake.learning.profiles import cluster_films, film_profiles, similar_films, suggest_genres
+from filmlake.learning.recommend import contenders
 from filmlake.learning.tastes import fit_tastes
 from filmlake.learning.topics import film_themes
 from filmlake.operators.relational import literal_rows
@@ -259,3 +260,16 @@ def test_held_out_scores_do_not_leak(spark, awkward_dir):
     zeroed = sources["genome_scores"].withColumn("relevance", F.when(held_out, "0").otherwise(F.col("relevance")))
     before, after = (estimate_scores(each, held_out) for each in (sources, sources.replacing(genome_scores=zeroed)))
     assert_same(before.drop("actual"), after.drop("actual"))
+
+
+@pytest.mark.parametrize("depth", [1, 40, 5_000])
+def test_contenders_hold_each_whole_chart_and_little_else(spark, depth):
+    spread = np.random.default_rng(0).pareto(1.0, 3_000).tolist()
+    scores = {0: spread, 1: [7.0] * 100 + [0.0] * 100, 2: [0.0] * 50}
+    rows = [(segment, score) for segment, values in scores.items() for score in values]
+    kept = rows_of(contenders(literal_rows(spark, rows, "segment int, score double"), depth))
+    for segment, values in scores.items():
+        last = sorted(values, reverse=True)[:depth][-1]
+        own = sorted(score for number, score in kept if number == segment)
+        assert [score for score in own if score >= last] == sorted(score for score in values if score >= last)
+        assert min(own) >= 0.95 * last
