@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Passes and batches repeat their plans, and one refresh alone overflows the default of 100 compiled classes.
+    # Sessions that are isolated, as each stream's is, would compile their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of a column expression costs several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
