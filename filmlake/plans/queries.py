@@ -3,6 +3,8 @@
 Without an ``output`` folder, a job writes to working storage that lasts until the application ends.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from filmlake.plans.refresh import refresh_model
 from filmlake.plans.title_changes import TitleCatalogue, changed_movies, title_versions
 from filmlake.plans.validation import validate_ratings
 from filmlake.quality.checks import QualityError
+from filmlake.session import side_by_side
 from filmlake.sources.model_store import ModelStore, store_colocated, stored_copies
 from filmlake.sources.parquet import replace_table
 from filmlake.sources.tables import parquet_sources, read_source
@@ -112,9 +115,9 @@ def daily_dashboard(spark: SparkSession, data_dir: str, output: str | None = Non
     """Daily rating activity by genre: published in full, then again for the last day, which may be open."""
     sources, folder = parquet_sources(spark, data_dir), output or scratch_folder(spark, "dashboard")
     archive, dashboard = RatingArchive(spark, f"{folder}/archive"), Dashboard(spark, f"{folder}/dashboard")
-    archive.append(WHOLE_LOG, sources["site_ratings"])
     dashboard.use_genres(sources)
-    dashboard.publish_all(sources["site_ratings"])
+    writers = [partial(archive.append, WHOLE_LOG), dashboard.publish_all]
+    side_by_side(spark, lambda write: write(sources["site_ratings"]), writers)
     if last_day := dashboard.last_day():
         dashboard.publish_day(archive, last_day)
     return dashboard.read()
