@@ -4,6 +4,9 @@ A unit vector ``x`` is stored as int8 codes times a scale, which leaves a residu
 By the Cauchy-Schwarz inequality the product of two quantised vectors is within ``e(x) + e(y) + e(x) e(y)``
 of their cosine. Only the codes travel to all tiles. Full vectors are fetched for the few members of a tile
 that may have a link there, and only pairs that the bound leaves open are recomputed in double precision.
+
+A vector's codes are copied once for each block of its label. Blocks are therefore as large as they can be while
+every shuffle partition still gets some tiles and a block stays within ``BLOCK_BYTES``.
 """
 
 from collections.abc import Iterator
@@ -18,9 +21,14 @@ from filmlake.llm.arrays import Ragged
 from filmlake.llm.grouping import in_block_pairs, tile_sides, with_leaders
 from filmlake.operators.components import union_find
 from filmlake.operators.relational import broadcast_if_small, skew_join
+from filmlake.session import shuffle_partitions
 from filmlake.workspace import release, staged
 
+# Blocks are multiplied so many vectors a side at a time, and only those of very wide vectors are made smaller.
 BLOCK_VECTORS = 1_024
+# A block's codes take about this much at most, counting ROW_BYTES for what goes with each vector.
+BLOCK_BYTES, ROW_BYTES = 4 << 20, 64
+TILES_PER_PARTITION = 2
 # Covers the rounding of the single-precision arithmetic in which estimates and bounds are compared.
 ROUNDING_MARGIN = 1e-5
 PAIRS_PER_STEP = 4_096
@@ -73,6 +81,15 @@ def quantise(vectors: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
     return Ragged(codes.astype(np.int8), vectors.offsets), scales, errors
 
 
+def block_counts(nodes: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Into how many ``blocks`` the embeddings of each ``space`` are divided, so that all tiles cost alike."""
+    sizes = nodes.groupBy("space").agg(F.count("*").alias("vectors"), F.max(F.size("embedding")).alias("width"))
+    tiles = TILES_PER_PARTITION * shuffle_partitions(nodes.sparkSession)
+    even_side = sizes.agg(F.sqrt(F.sum(F.pow("vectors", 2) / 2) / tiles)).scalar()
+    side = F.least(F.greatest(even_side, F.lit(block_vectors)), BLOCK_BYTES / (F.col("width") + ROW_BYTES))
+    return sizes.select("space", F.ceil(F.col("vectors") / side).alias("blocks"))
+
+
 def _with_digests(vectors: DataFrame, within: str | None) -> DataFrame:
     """Add a 128-bit ``digest`` that exact copies share; null for rows that can link with nothing."""
     rows = vectors.select("vec_id", "embedding", (F.col(within) if within else F.lit(0)).alias("within"))
@@ -103,55 +120,74 @@ def _tile_links(nodes: DataFrame, threshold: float, block_vectors: int) -> DataF
             yield pa.record_batch(columns, names=["space", "node", "codes", "scale", "error"])
 
     def with_partners(tile: pa.Table) -> pa.Table:
-        left, right, possible, _ = _bounded_products(tile, threshold)
-        return tile.take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
+        needed = np.zeros(len(tile), bool)
+        for left, right, possible, _ in _bounded_products(tile, threshold, block_vectors):
+            needed[left[possible.any(axis=1)]] = needed[right[possible.any(axis=0)]] = True
+        return tile.filter(needed)
+
+    def link(tile: pa.Table) -> pa.Table:
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for ends in _linked_pairs(tile, threshold, block_vectors):
+            np.add.at(links, ends.reshape(-1), copies[ends[::-1].reshape(-1)])
+            if (apart := roots[ends[0]] != roots[ends[1]]).any():
+                roots = union_find(roots[ends[:, apart]], len(tile))[roots]
+        return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
     coded = nodes.select("space", "node", "embedding")
     coded = coded.mapInArrow(encode, "space string, node long, codes binary, scale double, error double")
-    spaces = nodes.groupBy("space").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    blocked = skew_join(coded, broadcast_if_small(staged(spaces, "spaces")), "space")
+    blocked = skew_join(coded, broadcast_if_small(staged(block_counts(nodes, block_vectors), "spaces")), "space")
     blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     tiles = in_block_pairs(blocked, F.col("blocks")).drop("blocks")
 
     needed = tiles.groupBy(TILE).applyInArrow(with_partners, tiles.schema)
     needed = needed.join(nodes.select("node", "copies", "embedding"), "node")
-    return needed.groupBy(TILE).applyInArrow(lambda tile: _link(tile, threshold), "node long, links long, root long")
+    return needed.groupBy(TILE).applyInArrow(link, "node long, links long, root long")
 
 
-def _bounded_products(tile: pa.Table, threshold: float) -> tuple[np.ndarray, ...]:
-    """The rows of a tile's two sides, which pairs of them are possibly linked, and which certainly."""
+def _bounded_products(tile: pa.Table, threshold: float, step: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For one square of a tile after another: its rows and columns, which pairs may be linked, and which must."""
     left, right, same_block = tile_sides(tile)
     codes = arrays.binary_values(tile["codes"].combine_chunks()).values.view(np.int8).reshape(len(tile), -1)
     # Floats hold these integer sums exactly, and unlike integers they are multiplied by fast routines.
     codes = codes.astype(np.float32 if codes.shape[1] * 127**2 < 2**24 else np.float64)
     scales, errors = (tile[name].to_numpy().astype(np.float32) for name in ("scale", "error"))
 
-    surplus = (codes[left] @ codes[right].T) * np.outer(scales[left], scales[right]) - threshold
-    bound = np.outer(1 + errors[left], 1 + errors[right]) - (1 - ROUNDING_MARGIN)
-    possible = surplus >= -bound
-    return left, right, np.triu(possible, 1) if same_block else possible, surplus >= bound
-
-
-def _link(tile: pa.Table, threshold: float) -> pa.Table:
-    left, right, possible, certain = _bounded_products(tile, threshold)
-    rows, columns = np.nonzero(possible)
-    ends, linked = np.stack([left[rows], right[columns]]), certain[rows, columns]
-
+    def bounds(left_errors: np.ndarray, right_errors: np.ndarray) -> np.ndarray:
+        return np.multiply.outer(1 + left_errors, 1 + right_errors) - (1 - ROUNDING_MARGIN)
+
+    for low in range(0, len(left), step):
+        for high in range(low if same_block else 0, len(right), step):
+            rows, columns = left[low : low + step], right[high : high + step]
+            products = codes[rows] @ codes[columns].T
+            products *= scales[columns]
+            if same_block and low == high:
+                products[np.tri(len(rows), dtype=bool)] = -np.inf
+            # Most rows are ruled out whole, by their best product and the widest bound that it can have.
+            hopeful = products.max(axis=1) * scales[rows] - threshold >= -bounds(errors[rows], errors[columns].max())
+            if (rows := rows[hopeful]).size:
+                surplus = products[hopeful] * scales[rows, None] - threshold
+                bound = bounds(errors[rows], errors[columns])
+                yield rows, columns, surplus >= -bound, surplus >= bound
+
+
+def _linked_pairs(tile: pa.Table, threshold: float, step: int) -> Iterator[np.ndarray]:
+    """The links of one square after another, as two rows of ends. Double precision decides the open pairs."""
     vectors = _doubles(tile["embedding"].combine_chunks()).values.reshape(len(tile), -1)
     # Scaling by powers of two changes no digit, and keeps the squares of extreme values finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    open_pairs = np.flatnonzero(~linked)
-    for start in range(0, len(open_pairs), PAIRS_PER_STEP):
-        some = open_pairs[start : start + PAIRS_PER_STEP]
-        one, other = ends[:, some]
-        products = np.einsum("ij,ij->i", vectors[one], vectors[other])
-        linked[some] = products / np.sqrt(squares[one] * squares[other]) >= threshold
-
-    ends = ends[:, linked]
-    nodes, links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, ends.reshape(-1), tile["copies"].to_numpy()[ends[::-1].reshape(-1)])
-    return pa.table({"node": nodes, "links": links, "root": nodes[union_find(ends, len(tile))]}).filter(links > 0)
+
+    for left, right, possible, certain in _bounded_products(tile, threshold, step):
+        rows, columns = np.nonzero(possible)
+        ends, linked = np.stack([left[rows], right[columns]]), certain[rows, columns]
+        open_pairs = np.flatnonzero(~linked)
+        for start in range(0, len(open_pairs), PAIRS_PER_STEP):
+            some = open_pairs[start : start + PAIRS_PER_STEP]
+            one, other = ends[:, some]
+            products = np.einsum("ij,ij->i", vectors[one], vectors[other])
+            linked[some] = products / np.sqrt(squares[one] * squares[other]) >= threshold
+        yield ends[:, linked]
 
 
 def _doubles(embeddings: pa.Array) -> Ragged:

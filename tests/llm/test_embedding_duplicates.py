@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from filmlake.llm import queries
 from filmlake.llm.arrays import matrix_rows
-from filmlake.llm.embedding_duplicates import embedding_duplicates, quantise
+from filmlake.llm.embedding_duplicates import BLOCK_BYTES, block_counts, embedding_duplicates, quantise
 from filmlake.operators.relational import literal_rows
 from tests.llm.corpora import components_of, defined_result, with_clashing_columns
 from tests.support import assert_same, rows_of
@@ -32,7 +33,7 @@ def test_the_error_bound_holds_even_where_one_component_dwarfs_the_rest():
     assert (np.abs(units @ units.T - restored @ restored.T) <= np.outer(1 + errors, 1 + errors) - 1).all()
 
 
-@pytest.mark.parametrize("block_vectors", [1_024, 30], ids=["whole", "tiled"])
+@pytest.mark.parametrize("block_vectors", [1_024, 30, 7], ids=["whole", "tiled", "many squares a tile"])
 def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
     vectors = near_the_threshold(0, 450)
     labels = np.arange(450) % 2
@@ -45,6 +46,17 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
     assert rows_of(found) == [(row, linked[row].sum(), group, row == group) for row, group in groups.items()]
 
 
+def test_vectors_are_copied_no_more_often_as_a_label_grows_until_its_blocks_are_full(spark):
+    def blocks(count: int, width: int) -> int:
+        columns = [F.lit("one").alias("space"), F.array_repeat(F.lit(1.0), width).alias("embedding")]
+        return block_counts(spark.range(count).select(columns)).first().blocks
+
+    assert blocks(1_000, 64) == 1
+    # Six blocks are the fewest that make two tiles for each of the session's eight partitions.
+    assert blocks(8_000, 64) == blocks(120_000, 64) == 6
+    assert 120_000 * 4_096 / blocks(120_000, 4_096) <= BLOCK_BYTES
+
+
 def test_null_and_repeated_ids_and_extreme_doubles_without_labels(spark):
     rows = [(None, [1e300, 0.0]), (4, [1e-300, 0.0]), (4, [1e-300, 0.0]), (None, [0.0, 1.0]), (5, [-1.0, 0.0])]
     found = embedding_duplicates(literal_rows(spark, rows, "vec_id bigint, embedding array<double>"), 1.0)
