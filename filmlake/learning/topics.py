@@ -2,6 +2,7 @@
 
 Tags are hashed into a fixed number of slots, so every tag counts, however rare, and the model's size does not
 depend on the vocabulary. It is fitted by variational passes over all films (Blei, Ng and Jordan, 2003).
+Between passes the fits stay on the executors, and each block of films is sent only the slots that it uses.
 """
 
 import itertools
@@ -17,7 +18,16 @@ from filmlake.analysis.tags import normal_form
 from filmlake.functions.parsing import evaluated_once
 from filmlake.model.actions import VIEWING
 from filmlake.operators.relational import literal_rows, skew_join, top_per_group
-from filmlake.operators.vectors import MatrixRows, SparseRows, sparse_vector, sum_by_number, summed_matrix
+from filmlake.operators.vectors import (
+    MATRIX_SCHEMA,
+    MatrixRows,
+    SparseRows,
+    matrix_rows,
+    matrix_total,
+    sparse_vector,
+    sum_by_number,
+    summed_shares,
+)
 from filmlake.session import fitted_partitions
 from filmlake.workspace import release, staged
 
@@ -31,18 +41,27 @@ MIX_STEPS = 20
 # Passes end when one raises the log-likelihood of a mention by less than this.
 MIN_GAIN = 0.003
 ENTRIES_AT_ONCE = 20_000
+# Blocks are large because each exchanges its slots in every pass. Their films are streamed, not held.
+ENTRIES_PER_BLOCK = 8 * TAG_SLOTS
+# The numbers of two rows that follow the slots in a pass's statistics.
+TOTALS_ROW, LIKELIHOOD_ROW = TAG_SLOTS, TAG_SLOTS + 1
 
 
 class _Themes(NamedTuple):
-    """For the ``slots`` in use, the ``mentions`` that each fit gives each topic."""
+    """For some ``slots``, the ``mentions`` that each fit gives each topic; and its smoothed ``totals`` over all."""
 
     slots: np.ndarray
     mentions: np.ndarray
+    totals: np.ndarray
+
+    @staticmethod
+    def whole(slots: np.ndarray, mentions: np.ndarray) -> "_Themes":
+        """The themes from the mentions of all slots in use."""
+        return _Themes(slots, mentions, mentions.sum(axis=0) + TAG_PRIOR * len(slots))
 
     def chances(self, slots: np.ndarray) -> np.ndarray:
         """The probability of each of some slots under each fit and topic."""
-        totals = self.mentions.sum(axis=0) + TAG_PRIOR * len(self.slots)
-        return (self.mentions[np.searchsorted(self.slots, slots)] + TAG_PRIOR) / totals
+        return (self.mentions[np.searchsorted(self.slots, slots)] + TAG_PRIOR) / self.totals
 
     def explain(self, vectors: pa.Array) -> Iterator[tuple[SparseRows, np.ndarray, np.ndarray]]:
         """Some films at a time: their entries, their mixes, and each entry's joint chance with each topic."""
@@ -75,7 +94,7 @@ def film_themes(site_tags: DataFrame, topics: int = 12) -> DataFrame:
     slotted = film_tags.groupBy("movieid", "slot").agg(F.sum("mentions").alias("mentions"))
     films = slotted.repartition(fitted_partitions(site_tags.sparkSession, entries / ENTRIES_AT_ONCE), "movieid")
     films = staged(films.groupBy("movieid").agg(sparse_vector("slot", "mentions")), "films")
-    themes = _best_fit(films, film_tags.select("slot").distinct().toArrow()["slot"].sort().to_numpy(), topics)
+    themes = _best_fit(films, fitted_partitions(site_tags.sparkSession, entries / ENTRIES_PER_BLOCK), topics)
 
     @F.arrow_udf("array<double>")
     def mix(vectors: pa.Array) -> pa.Array:
@@ -93,24 +112,69 @@ def _shared_out(mentions: np.ndarray, joint: np.ndarray) -> np.ndarray:
     return joint * (mentions[:, None] / np.einsum("est->es", joint))[:, :, None]
 
 
-def _best_fit(films: DataFrame, slots: np.ndarray, topics: int) -> _Themes:
-    themes, likelihoods = _Themes(slots, np.random.default_rng(0).gamma(4, 1, (len(slots), STARTS, topics))), -np.inf
+def _best_fit(films: DataFrame, blocks: int, topics: int) -> _Themes:
+    """Run passes until they gain little. Two rows of each are collected, and the winning fit at the end."""
+    films = films.select(F.pmod(F.hash("movieid"), F.lit(blocks)).alias("block"), "vector")
+    uses = films.select("block", F.explode("vector.slot").alias("number")).distinct()
+    routes = staged(uses.groupBy("number").agg(F.collect_list("block").alias("blocks")), "routes")
+    slots = routes.select("number").toArrow()["number"].sort().to_numpy()
+
+    shares, statistics, likelihoods = _first_pass(films, slots, topics), [], -np.inf
     while True:
-        _, totals = summed_matrix(films, lambda batch: _statistics(themes, batch["vector"]))
-        totals = totals.reshape(-1, STARTS, topics)
-        themes, earlier = _Themes(slots, totals[:-1]), likelihoods
-        likelihoods = totals[-1, :, 0] / themes.mentions[:, 0].sum()
+        statistics.append(staged(summed_shares(shares), "themes"))
+        release(*statistics[:-1])
+        _, summary = matrix_rows(statistics[-1].where(F.col("number") >= TAG_SLOTS).toArrow().sort_by("number"))
+        totals, log_chances = summary.reshape(2, STARTS, topics)
+        earlier, likelihoods = likelihoods, log_chances[:, 0] / totals[0].sum()
         if (likelihoods - earlier).max() < MIN_GAIN:
-            return _Themes(slots, themes.mentions[:, [likelihoods.round(9).argmax()]])
+            break
+        sent = statistics[-1].join(routes, "number").select(F.explode("blocks").alias("block"), "number", "values")
+        shares = _next_pass(films, sent, blocks, totals + TAG_PRIOR * len(slots))
+
+    winner = F.slice("values", int(likelihoods.round(9).argmax()) * topics + 1, topics)
+    best = statistics[-1].where(F.col("number") < TAG_SLOTS).withColumn("values", winner)
+    _, mentions = matrix_rows(best.toArrow().sort_by("number"))
+    release(routes, *statistics)
+    return _Themes.whole(slots, mentions[:, None])
+
+
+def _first_pass(films: DataFrame, slots: np.ndarray, topics: int) -> DataFrame:
+    """Each task's statistics under random themes, which all draw from the same seed."""
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        themes = _Themes.whole(slots, np.random.default_rng(0).gamma(4, 1, (len(slots), STARTS, topics)))
+        return matrix_total(_statistics(themes, batch["vector"]) for batch in batches)
+
+    return films.mapInArrow(explain, MATRIX_SCHEMA)
+
+
+def _next_pass(films: DataFrame, sent: DataFrame, blocks: int, totals: np.ndarray) -> DataFrame:
+    """Each block's statistics under the mentions ``sent`` to it, which its task reads ahead of its films."""
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[MatrixRows]:
+        received, themes = [], None
+        for batch in batches:
+            vectors = batch["vector"].drop_null()
+            if len(vectors) < len(batch):
+                received.append(batch[: len(batch) - len(vectors)])
+            if len(vectors):
+                if themes is None:
+                    slots, mentions = matrix_rows(pa.Table.from_batches(received))
+                    themes = _Themes(slots, mentions.reshape(-1, *totals.shape), totals)
+                yield _statistics(themes, vectors)
+
+    rows = sent.unionByName(films, allowMissingColumns=True).repartitionById(blocks, "block")
+    rows = rows.sortWithinPartitions(F.asc_nulls_last("number"))
+    return rows.mapInArrow(lambda batches: matrix_total(explain(batches)), MATRIX_SCHEMA)
 
 
 def _statistics(themes: _Themes, vectors: pa.Array) -> MatrixRows:
-    """The mentions per slot, fit and topic, and in a row after the last slot each fit's log-likelihood."""
+    """The mentions per slot, fit and topic; then their totals, and each fit's log-likelihood."""
     parts = []
     for films, _, joint in themes.explain(vectors):
         likelihoods = np.repeat(films.values @ np.log(joint.sum(axis=2)), joint.shape[2])
-        parts.append(sum_by_number(films.slots, _shared_out(films.values, joint).reshape(len(joint), -1)))
-        parts.append(([TAG_SLOTS], [likelihoods]))
+        slots, mentions = sum_by_number(films.slots, _shared_out(films.values, joint).reshape(len(joint), -1))
+        parts += [(slots, mentions), ([TOTALS_ROW, LIKELIHOOD_ROW], [mentions.sum(axis=0), likelihoods])]
     return sum_by_number(*map(np.concatenate, zip(*parts)))
 
 

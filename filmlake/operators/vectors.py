@@ -20,6 +20,7 @@ SUMMING_GROUPS = 64
 
 # Numbered rows of a matrix: their distinct numbers, and their values.
 MatrixRows = tuple[np.ndarray, np.ndarray]
+MATRIX_SCHEMA = "number long, values array<double>"
 
 
 class SparseRows(NamedTuple):
@@ -82,23 +83,31 @@ def summed_matrix(rows: DataFrame, share_of: Callable[[pa.RecordBatch], MatrixRo
 
     Tasks add up their own batches first, and then different parts of the matrix are added side by side.
     """
+    shares = rows.mapInArrow(lambda batches: matrix_total(map(share_of, batches)), MATRIX_SCHEMA)
+    return matrix_rows(summed_shares(shares).toArrow().sort_by("number"))
 
-    def total(shares: Iterable[MatrixRows]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for share in shares:
-            held = sum_by_number(*(share if held is None else map(np.concatenate, zip(held, share))))
-        if held is not None:
-            numbers, matrix = held
-            values = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
-            yield pa.record_batch({"number": numbers, "values": values})
 
-    def unpacked(part: pa.RecordBatch | pa.Table) -> MatrixRows:
-        return part["number"].to_numpy(), pc.list_flatten(part["values"]).to_numpy().reshape(len(part), -1)
+def summed_shares(shares: DataFrame) -> DataFrame:
+    """Add up the rows of ``MATRIX_SCHEMA`` that have the same number, and leave the sums on the executors."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return total(map(unpacked, batches))
+        return matrix_total(map(matrix_rows, batches))
 
-    schema = "number long, values array<double>"
-    shares = rows.mapInArrow(lambda batches: total(map(share_of, batches)), schema)
     groups = shares.withColumn("group", F.col("number") % SUMMING_GROUPS).groupBy("group")
-    return unpacked(groups.applyInArrow(combine, schema).toArrow().sort_by("number"))
+    return groups.applyInArrow(combine, MATRIX_SCHEMA)
+
+
+def matrix_total(shares: Iterable[MatrixRows]) -> Iterator[pa.RecordBatch]:
+    """The sum of a task's shares as one batch of ``MATRIX_SCHEMA``, or no batch if it has none."""
+    held = None
+    for share in shares:
+        held = sum_by_number(*(share if held is None else map(np.concatenate, zip(held, share))))
+    if held is not None:
+        numbers, matrix = held
+        values = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+        yield pa.record_batch({"number": numbers, "values": values})
+
+
+def matrix_rows(part: pa.RecordBatch | pa.Table) -> MatrixRows:
+    """One or more rows of ``MATRIX_SCHEMA`` as arrays."""
+    return part["number"].to_numpy(), pc.list_flatten(part["values"]).to_numpy().reshape(len(part), -1)
