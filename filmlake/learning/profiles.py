@@ -43,8 +43,7 @@ def film_profiles(genome_scores: DataFrame) -> Profiles:
 
 def similar_films(profiles: Profiles, places: int = 10) -> DataFrame:
     """For every film with a non-zero score, about the most similar others, with their true cosine."""
-    unit = F.transform("vector", lambda entry: entry.withField("value", entry["value"] / F.col("norm")))
-    vectors = profiles.vectors.where(F.col("norm") > 0).select(F.col("movieid").alias("id"), unit.alias("vector"))
+    vectors = profiles.vectors.where(F.col("norm") > 0).select(F.col("movieid").alias("id"), "vector")
     pairs = nearest_neighbours(vectors, places).withColumnsRenamed({"id": "movieid", "other": "other_movieid"})
     return pairs.select("movieid", "position", "other_movieid", "similarity")
 

@@ -4,6 +4,8 @@ A tree orders all vectors by the sides that they take of random hyperplanes thro
 Ganesan, 2005), and cuts that order into leaves of one size, however crowded a region is. A vector is compared
 only with its own leaf. Trees are added until most neighbours have turned up in more than one, which by Good and
 Turing's argument means that few are still unseen. So the work follows how hard the data is, not its size.
+
+A vector travels once per tree, so it is packed first. A leaf returns only pairs that match or beat those known.
 """
 
 import math
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.numbering import numbered
+from filmlake.operators.packed_vectors import pack, unpack
 from filmlake.operators.relational import literal_rows, top_per_group
 from filmlake.operators.vectors import SparseRows, summed_matrix
 from filmlake.session import shuffle_partitions
@@ -28,25 +31,36 @@ PAIRS_SCHEMA = "id bigint, other bigint, similarity double, finds bigint"
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, confirmed: float = 0.8, leaf: int = LEAF_VECTORS) -> DataFrame:
-    """For stored rows of a bigint ``id`` and a sparse unit ``vector``: ``id, other, similarity, position``.
+    """For stored rows of a bigint ``id`` and a sparse, non-zero ``vector``: ``id, other, similarity, position``.
 
     Every id gets ``count`` others, or all there are, with their true cosine. The search ends once the share
     ``confirmed`` of them has been found twice; a larger share than that is then among the true nearest.
     """
+    vectors = staged(vectors.select("id", F.arrow_udf(pack, "binary")("vector").alias("vector")), "vectors")
     rows, found = vectors.count(), literal_rows(vectors.sparkSession, [], f"{PAIRS_SCHEMA}, position int")
     leaves = max(min(math.ceil(rows / leaf), rows // (count + 1)), 1)
     trees = range(FIRST_TREES)
     while rows > 1:
-        offered = found.drop("position").union(_best_in_leaves(_in_leaves(vectors, rows, trees, leaves), count))
+        floors = found.where(F.col("position") == count).select("id", F.col("similarity").alias("floor"))
+        members = _in_leaves(vectors, rows, trees, leaves).join(vectors.join(floors, "id", "left"), "id")
+        offered = found.drop("position").union(_best_in_leaves(members, count)).repartition("id")
         pairs = offered.groupBy("id", "other").agg(F.max("similarity"), F.sum("finds")).toDF(*offered.columns)
         superseded, found = found, staged(top_per_group(pairs, ["id"], [F.desc("similarity"), "other"], count), "pairs")
         release(superseded)
         if found.agg(F.avg((F.col("finds") > 1).cast("int"))).first()[0] >= confirmed:
             break
         trees = range(trees.stop, trees.stop + max(trees.stop // 2, FIRST_TREES))
+    release(vectors)
     return found.drop("finds")
 
 
+def _units(vectors: pa.Array) -> SparseRows:
+    """Packed vectors, scaled to length 1."""
+    entries = unpack(vectors)
+    norms = np.sqrt(np.bincount(entries.rows, entries.values**2))
+    return entries._replace(values=entries.values / norms[entries.rows])
+
+
 def _projections(vectors: pa.Array, trees: range) -> np.ndarray:
     """Each vector's projection on each tree's directions, whose signs are the bits of the slots' hashes."""
 
@@ -54,11 +68,11 @@ def _projections(vectors: pa.Array, trees: range) -> np.ndarray:
         hashes = hash_array(np.add.outer(hash_array(slots), np.array(trees, np.uint64) + 1).ravel())
         return np.unpackbits(hashes.view(np.uint8)).reshape(len(slots), -1) - 0.5
 
-    return sum(matrix @ directions(slots) for slots, matrix in SparseRows.of(vectors).dense_parts())
+    return sum(matrix @ directions(slots) for slots, matrix in _units(vectors).dense_parts())
 
 
 def _in_leaves(vectors: DataFrame, rows: int, trees: range, leaves: int) -> DataFrame:
-    """Each vector once per tree, with its ``leaf`` there."""
+    """Each ``id`` once per tree, with its ``leaf`` there."""
     _, totals = summed_matrix(vectors, lambda batch: (np.zeros(len(batch), int), _projections(batch["vector"], trees)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,17 +84,18 @@ def _in_leaves(vectors: DataFrame, rows: int, trees: range, leaves: int) -> Data
     paths = vectors.mapInArrow(route, "id bigint, tree bigint, path bigint")
     ordered, _ = numbered(paths, "place", ["tree", "path", F.xxhash64("id", "tree")])
     leaf = F.expr(f"CAST(place AS DECIMAL(20)) * {leaves} DIV {rows}").alias("leaf")
-    return ordered.select("id", leaf).join(vectors, "id")
+    return ordered.select("id", leaf)
 
 
 def _best_in_leaves(members: DataFrame, count: int) -> DataFrame:
     def compare(leaf: pa.Table) -> pa.Table:
         leaf = leaf.sort_by("id")
         # Rounding makes equal cosines tie, whichever matrix product they came from.
-        similarity = SparseRows.of(leaf["vector"]).products(slice(None), slice(None)).round(12)
+        similarity = _units(leaf["vector"]).products(slice(None), slice(None)).round(12)
         np.fill_diagonal(similarity, -np.inf)
         one, other = best_per_row(similarity, count)
-        ids = leaf["id"].to_numpy()
+        contends = similarity[one, other] >= leaf["floor"].fill_null(-np.inf).to_numpy()[one]
+        one, other, ids = one[contends], other[contends], leaf["id"].to_numpy()
         columns = [ids[one], ids[other], similarity[one, other], np.ones(len(one), np.int64)]
         return pa.table(columns, names=["id", "other", "similarity", "finds"])
 
