@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.scales import LIKED
 from filmlake.learning.tastes import TasteModel, fit_tastes
 from filmlake.model.actions import VIEWING
-from filmlake.operators.relational import literal_rows, skew_join, top_per_group
+from filmlake.operators.relational import broadcast_if_small, literal_rows, skew_join, top_per_group
 from filmlake.operators.timelines import Timelines
 from filmlake.operators.vectors import kmeans
 from filmlake.session import shuffle_partitions
@@ -42,9 +42,13 @@ def recommend(ratings: DataFrame, places: int = 10, min_ratings: int = 5, segmen
     clusters = kmeans(segments, iterations=8, initMode="random", predictionCol="segment").fit(viewers)
     charts = _segment_charts(model, [centre.tolist() for centre in clusters.clusterCenters()], most_seen + places)
 
-    candidates = _chart_places(clusters.transform(viewers), places).join(charts, ["segment", "place"])
-    unseen = skew_join(candidates, ratings, VIEWING, "left_anti")
-    return top_per_group(unseen, ["userid"], ["place"], places).select("userid", "position", "movieid", "score")
+    # Only ratings of charted films can rule out a candidate, and scores are looked up once the lists are cut.
+    charts, spot = broadcast_if_small(charts), ["segment", "place"]
+    seen = skew_join(ratings, charts, "movieid", "left_semi")
+    candidates = _chart_places(clusters.transform(viewers), places).join(charts, spot)
+    unseen = skew_join(candidates, seen, VIEWING, "left_anti").select("userid", *spot)
+    lists = top_per_group(unseen, ["userid"], ["place"], places)
+    return lists.join(charts, spot).select("userid", "position", "movieid", "score")
 
 
 def contenders(scored: DataFrame, depth: int) -> DataFrame:

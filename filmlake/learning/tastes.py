@@ -7,16 +7,16 @@ plain sums, so those of a film with a third of all ratings are taken in many tas
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.aggregates import sums_of
 from filmlake.functions.scales import SITE_SCALE, clip
+from filmlake.learning.rating_blocks import RatingBlocks, Ridge, with_key
 from filmlake.model.actions import VIEWING, tally_mean
-from filmlake.operators.adjacency import Adjacency, both_directions
+from filmlake.operators.adjacency import both_directions
 from filmlake.operators.relational import skew_join
+from filmlake.session import cached
 from filmlake.workspace import checkpointed
 
 
@@ -48,16 +48,18 @@ def fit_tastes(ratings: DataFrame, rank: int = 6, iterations: int = 4, damping:
     """
     ratings = ratings.select(*VIEWING, "rating")
     mean = ratings.agg(F.avg("rating")).first()[0] or sum(SITE_SCALE) / 2
+    if not rank:
+        return _fit_offsets(ratings, mean, iterations, damping)
     factors = [f"factor_{number}" for number in range(rank)]
-    noise = {factor: F.hash("userid", F.lit(factor)) / 2**32 for factor in factors}
-    with both_directions(ratings, *VIEWING) as (by_user, by_film):
-        rated = by_film.edges.withColumns({"offset": F.lit(0.0), **noise})
-        for _ in range(iterations):
-            films = checkpointed(_refit(rated, by_film, mean, factors, damping))
-            rated = by_film.attach(films.select("movieid", "offset", *factors))
-            users = _refit(rated, by_user, mean, factors, damping)
-            rated = by_user.attach(users.select("userid", "offset", *factors))
-        return TasteModel(mean, factors, checkpointed(users), films)
+    blocks = RatingBlocks(ratings, Ridge(mean, ["offset", *factors], damping))
+    with cached(blocks.ratings, blocks.routes):
+        # Spark relies on the partitioning of a cached frame only once it is filled.
+        blocks.ratings.count()
+        films = checkpointed(blocks.first_films())
+        for _ in range(iterations - 1):
+            films = checkpointed(blocks.next_films(films))
+        users = checkpointed(blocks.users(films))
+    return TasteModel(mean, factors, with_key(users, "userid"), with_key(films, "movieid"))
 
 
 def adjusted_ratings(ratings: DataFrame, iterations: int = 5, damping: float = 5.0) -> DataFrame:
@@ -67,32 +69,18 @@ def adjusted_ratings(ratings: DataFrame, iterations: int = 5, damping: float = 5
     return model.films.select("movieid", F.col("ratings").alias("raters"), "mean_rating", adjusted)
 
 
-def _refit(rated: DataFrame, side: Adjacency, mean: float, factors: list[str], damping: float) -> DataFrame:
-    """Ridge-regress each node's ratings on the other side's offset and factors, which ``rated`` carries."""
-    rated = rated.withColumn("residual", F.col("rating") - mean - F.col("offset"))
-    features = ["1D", *factors]
-    moments = [f"{feature} * residual" for feature in features]
-    gram = [f"{features[row]} * {features[column]}" for row, column in zip(*np.triu_indices(len(features)))]
-    terms = {f"term_{number}": F.expr(product) for number, product in enumerate(moments + gram)}
-    counts = {"ratings": F.lit(1), "rating_sum": F.col("rating")}
-    if factors:
-        sums = side.sum_wide(rated, counts | terms)
-        weights = _solve(F.struct(*terms), ["offset", *factors], damping)
-    else:
-        sums = rated.groupBy(side.node).agg(*sums_of(counts | terms))
-        weights = F.struct((F.col("term_0") / (F.col("ratings") + damping)).alias("offset"))
-    return sums.withColumn("weights", weights).select(side.node, "ratings", tally_mean(), "weights.*")
-
-
-def _solve(sums: Column, names: list[str], damping: float) -> Column:
-    size = len(names)
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in names))
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        moments, upper = np.hsplit(batch.to_numpy(), [size])
-        rows, columns = np.triu_indices(size)
-        gram = np.empty((len(batch), size, size))
-        gram[:, rows, columns] = gram[:, columns, rows] = upper
-        return pd.DataFrame(np.linalg.solve(gram + damping * np.eye(size), moments[..., None])[..., 0], columns=names)
-
-    return solve(sums)
+def _fit_offsets(ratings: DataFrame, mean: float, iterations: int, damping: float) -> TasteModel:
+    with both_directions(ratings, *VIEWING) as (by_user, by_film):
+        rated = by_film.edges.withColumn("offset", F.lit(0.0))
+        for _ in range(iterations):
+            films = checkpointed(_offsets(rated, "movieid", mean, damping))
+            users = _offsets(by_film.attach(films.select("movieid", "offset")), "userid", mean, damping)
+            rated = by_user.attach(users.select("userid", "offset"))
+        return TasteModel(mean, [], checkpointed(users), films)
+
+
+def _offsets(rated: DataFrame, key: str, mean: float, damping: float) -> DataFrame:
+    """Each key's damped mean of what the other side's offset, which ``rated`` carries, leaves unexplained."""
+    terms = {"ratings": F.lit(1), "rating_sum": "rating", "residual": F.col("rating") - mean - F.col("offset")}
+    offset = (F.col("residual") / (F.col("ratings") + damping)).alias("offset")
+    return rated.groupBy(key).agg(*sums_of(terms)).select(key, "ratings", tally_mean(), offset)
