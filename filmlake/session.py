@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_TASK = 500_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,6 +65,14 @@ def fitted_partitions(spark: SparkSession, needed: float) -> int:
     return min(shuffle_partitions(spark), max(math.ceil(needed), spark.sparkContext.defaultParallelism))
 
 
+def bounded_partitions(spark: SparkSession, rows: int) -> int:
+    """Enough partitions that each gets about ``ROWS_PER_TASK`` rows at most, even beyond the session's number.
+
+    This is for tasks that hold all their rows in memory, where they take many times their size in a shuffle.
+    """
+    return max(math.ceil(rows / ROWS_PER_TASK), fitted_partitions(spark, 1))
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache the frames inside the block. Lineage is kept, so a lost executor costs only recomputation."""

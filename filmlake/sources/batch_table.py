@@ -144,6 +144,13 @@ class BatchTable:
             self._written.pop(commit).discard()
 
 
+class LogTable(BatchTable):
+    """A table that keeps all rows of all batches. Its keys only arrange them for lookups and merges."""
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return versions.select(self._columns)
+
+
 class GroupTable:
     """A table in which a batch replaces or deletes all rows of each value of one key that it names."""
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.functions.times import SECONDS_PER_DAY, utc_day, utc_week
+from filmlake.functions.times import utc_day, utc_week
 from filmlake.model.actions import VIEWING, add_tallies, latest_ratings, site_genres, tally, tally_mean, valid_ratings
 from filmlake.operators.relational import literal_rows
 from filmlake.plans.rating_ledger import RatingLedger
-from filmlake.session import cached
-from filmlake.sources.batch_table import BatchTable
+from filmlake.session import bounded_partitions, cached
+from filmlake.sources.batch_table import BatchTable, LogTable
 from filmlake.sources.tables import SCHEMAS, Sources
 from filmlake.streaming.job import StreamJob, each_batch
 
@@ -84,27 +84,57 @@ class CurrentRatings(StreamJob):
 class DailyFilmRatings(StreamJob):
     """Counts each film's distinct ratings per UTC day, crediting a late row to its own day.
 
-    Telling repeats from new rows means remembering every rating. Where a bound on lateness is known, give
-    it as ``max_lateness``, such as ``"60 days"``: older state is then freed, and later rows are dropped.
+    Telling repeats from new rows means remembering every rating. They are kept in a table by day, and a batch
+    is counted together with the stored ratings of its own days, which is far cheaper than a state lookup per row.
+    Where a bound on lateness is known, give it as ``max_lateness``, such as ``"60 days"``: Spark's state then
+    remembers only so much, and later rows are dropped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
         self.days = BatchTable(spark, f"{folder}/days", f"movieid bigint, day date, {TALLY_SCHEMA}", ["movieid", "day"])
+        self.seen = LogTable(
+            spark, f"{folder}/seen", "userid bigint, movieid bigint, rating double, rated_at bigint, day date", ["day"]
+        )
 
     def writer(self, site_ratings: DataFrame) -> DataStreamWriter:
-        ratings = valid_ratings(site_ratings).withColumn("rated_at", F.timestamp_seconds("rated_at"))
-        if self.max_lateness:
-            ratings = ratings.withWatermark("rated_at", self.max_lateness)
-        days = tally(ratings.dropDuplicates(), "movieid", F.window("rated_at", f"{SECONDS_PER_DAY} seconds"))
-        days = days.withColumn("day", utc_day(F.unix_seconds("window.start")))
-        return each_batch(days, self.upsert).outputMode("update")
-
-    def upsert(self, label: str, changed_days: DataFrame) -> None:
-        """Store a batch's changed rows. One stored before a stop is still run, so that the state advances."""
-        if not self.days.write(label, changed_days):
-            changed_days.write.format("noop").mode("append").save()
+        ratings = valid_ratings(site_ratings).withColumn("day", utc_day("rated_at"))
+        if not self.max_lateness:
+            return each_batch(ratings, self.merge)
+        timed = ratings.withColumn("rated_at", F.timestamp_seconds("rated_at"))
+        return each_batch(timed.withWatermark("rated_at", self.max_lateness).dropDuplicates(), self.add)
+
+    def merge(self, label: str, ratings: DataFrame) -> None:
+        """Apply a batch of valid ratings with their ``day``, which may repeat each other and earlier ones.
+
+        The ratings are committed last, so a batch that is run again finds the same ones to be new.
+        """
+        sizes = dict(ratings.groupBy("day").count().collect())
+        if not sizes or self.seen.has(label):
+            return
+        # Ten digits of seconds reach fewer than 116,000 days.
+        days = F.broadcast(literal_rows(self.spark, [(day,) for day in sizes], "day date"))
+        earlier = self.seen.lookup(days, F.col("day").between(min(sizes), max(sizes)))
+        both = earlier.withColumn("is_new", F.lit(False)).unionByName(ratings.withColumn("is_new", F.lit(True)))
+        partitions = bounded_partitions(self.spark, sum(sizes.values()) + earlier.count())
+        spread = both.repartition(partitions, *VIEWING, "rated_at")
+        distinct = spread.groupBy(*VIEWING, "rating", "rated_at").agg(F.min("is_new").alias("is_new"))
+        with cached(distinct):
+            dated = distinct.withColumn("day", utc_day("rated_at"))
+            counted = dated.groupBy(self.days.keys).agg(
+                F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"), F.max("is_new").alias("changed")
+            )
+            self.days.write(label, counted.where("changed"))
+            self.seen.write(label, dated.where("is_new"))
+
+    def add(self, label: str, ratings: DataFrame) -> None:
+        """Add a batch of ratings that are all new. One stored before a stop is still run, so the state advances."""
+        added = tally(ratings, *self.days.keys)
+        with cached(added):
+            added.count()
+            before = self.days.lookup(added.select(self.days.keys))
+            self.days.write(label, add_tallies(before.unionByName(added), *self.days.keys))
 
     def result(self) -> DataFrame:
         return self.days.read().select("movieid", "day", "ratings", tally_mean())
