@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.analysis import activity, attributes, genres, people, rankings, sketches, tags
 from filmlake.functions.scales import TOP_RATED
-from filmlake.model.actions import valid_ratings
+from filmlake.model.actions import ratings_by_viewing, valid_ratings
 from filmlake.model.movies import build_movie, build_typed_movie, rating_inputs
 from filmlake.model.tables import (
     build_castcrew,
@@ -146,7 +146,7 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_liked_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each film, the ten films most liked by the same viewers."""
-    return activity.co_liked(valid_ratings(read_source(spark, data_dir, "site_ratings")))
+    return activity.co_liked(ratings_by_viewing(read_source(spark, data_dir, "site_ratings")))
 
 
 def approx_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from filmlake.learning.profiles import cluster_films, film_profiles, similar_fil
 from filmlake.learning.recommend import recommend
 from filmlake.learning.tastes import adjusted_ratings, fit_tastes
 from filmlake.learning.topics import film_themes
-from filmlake.model.actions import latest_ratings, site_genres, valid_ratings
+from filmlake.model.actions import latest_ratings, ratings_by_viewing, site_genres
 from filmlake.sources.tables import parquet_sources, read_source
 from filmlake.workspace import staged
 
@@ -73,4 +73,4 @@ def tag_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFram
 
 
 def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged(latest_ratings(valid_ratings(read_source(spark, data_dir, "site_ratings"))), "ratings")
+    return staged(latest_ratings(ratings_by_viewing(read_source(spark, data_dir, "site_ratings"))), "ratings")

@@ -7,6 +7,7 @@ from filmlake.functions.parsing import evaluated_once, split_set
 from filmlake.functions.scales import SITE_SCALE, site_rating
 from filmlake.functions.times import epoch_seconds
 from filmlake.model.cleaning import SITE_LIST_DELIMITER
+from filmlake.session import bounded_partitions
 
 VIEWING = ["userid", "movieid"]
 
@@ -34,6 +35,16 @@ def valid_ratings(site_ratings: DataFrame) -> DataFrame:
     )
 
 
+def ratings_by_viewing(site_ratings: DataFrame) -> DataFrame:
+    """``valid_ratings`` of a stored log, divided by user and film into partitions of bounded size.
+
+    Few pairs have more than one row, so grouping before the shuffle would save nothing and hold a whole input
+    split in memory. After this one shuffle, any grouping that includes the pair needs no other.
+    """
+    partitions = bounded_partitions(site_ratings.sparkSession, site_ratings.count())
+    return valid_ratings(site_ratings).repartition(partitions, *VIEWING)
+
+
 def timed_tags(site_tags: DataFrame) -> DataFrame:
     """The tagging actions that have a tag and a time: ``userid, movieid, tag, tagged_at``."""
     typed = site_tags.select(*VIEWING, "tag", evaluated_once(tagged_at=epoch_seconds("timestamp")))

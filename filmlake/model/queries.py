@@ -60,7 +60,8 @@ def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest valid rating of each film, and how many versions it has had."""
-    return actions.latest_ratings_with_versions(actions.valid_ratings(read_source(spark, data_dir, "site_ratings")))
+    ratings = actions.ratings_by_viewing(read_source(spark, data_dir, "site_ratings"))
+    return actions.latest_ratings_with_versions(ratings)
 
 
 def movie_rating_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class CurrentRatings(StreamJob):
 
         The standing ratings are committed last, so a batch that is run again finds the same differences.
         """
-        offered = latest_ratings(ratings)
+        offered = latest_ratings(ratings.repartition(bounded_partitions(self.spark, ratings.count()), *VIEWING))
         with cached(offered):
             stamp = F.struct("rated_at", "rating")
             held = self.standing.lookup(offered.select(VIEWING)).select(*VIEWING, stamp.alias("held"))
