@@ -9,7 +9,7 @@ from filmlake.functions.times import utc_day
 from filmlake.model.actions import tally, tally_mean, valid_ratings
 from filmlake.model.tables import build_moviegenre
 from filmlake.plans.rating_archive import RatingArchive
-from filmlake.session import shuffle_partitions
+from filmlake.session import bounded_partitions, shuffle_partitions
 from filmlake.sources.files import Folder
 from filmlake.sources.parquet import replace_partitions, replace_table
 from filmlake.sources.tables import Sources, column_names
@@ -31,7 +31,11 @@ def film_genres(sources: Sources) -> DataFrame:
 def genre_activity(site_ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Per UTC day and genre: ratings, distinct raters and mean, and the count and mean of the last week."""
     ratings = valid_ratings(site_ratings).withColumn("day", utc_day("rated_at"))
-    per_rater = tally(ratings.join(genres, "movieid"), "day", "genre", "userid")
+    # A hash join streams the ratings past the much smaller genres, where a merge join would hold and sort them.
+    rated = ratings.join(genres.hint("shuffle_hash"), "movieid")
+    # Most raters have one row per day and genre, so they are grouped only after a shuffle into bounded parts.
+    partitions = bounded_partitions(site_ratings.sparkSession, site_ratings.count())
+    per_rater = tally(rated.repartition(partitions, "day", "userid"), "day", "genre", "userid")
     days = per_rater.groupBy("day", "genre").agg(
         F.sum("ratings").alias("ratings"), F.count("*").alias("raters"), F.sum("rating_sum").alias("rating_sum")
     )

@@ -12,7 +12,7 @@ from filmlake.functions.aggregates import total
 from filmlake.functions.scales import SITE_SCALE, site_rating
 from filmlake.functions.times import epoch_seconds, utc_day
 from filmlake.operators.relational import broadcast_if_small, literal_rows
-from filmlake.session import shuffle_partitions
+from filmlake.session import bounded_partitions, shuffle_partitions
 from filmlake.sources.batch_table import commit_name
 from filmlake.sources.files import Folder
 from filmlake.sources.parquet import replace_partitions, replace_table
@@ -118,11 +118,14 @@ class RatingArchive:
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each day is written as the fewest files, and a large one by as many tasks."""
-        sizes = rows.groupBy(F.col("day").alias("_day")).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_files"))
         # Ten digits of seconds reach fewer than 116,000 days.
+        counts = dict(rows.groupBy("day").count().collect())
+        files = [(day, math.ceil(count / self.rows_per_file)) for day, count in counts.items()]
+        sizes = literal_rows(self.spark, files, "_day date, _files bigint")
         sized = rows.join(F.broadcast(sizes), F.col("day").eqNullSafe(F.col("_day")))
         file = F.pmod(F.xxhash64(*rows.columns), "_files")
-        return sized.repartition(shuffle_partitions(self.spark), "day", file).select(rows.columns)
+        partitions = max(shuffle_partitions(self.spark), bounded_partitions(self.spark, sum(counts.values())))
+        return sized.repartition(partitions, "day", file).select(rows.columns)
 
     def _rewrite(self, days: list[date | None], rows: DataFrame) -> None:
         name = f"_rewrite-{uuid.uuid4().hex}"
