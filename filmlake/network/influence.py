@@ -16,14 +16,19 @@ def influence(title_principals: DataFrame, iterations: int = 10, damping: float
     Everyone starts at 1. In each iteration people divide their score among their titles, and titles
     divide what they get among all their people. A new score is ``1 - damping`` plus that much of the takings.
     """
-    edges, titles = credit_edges(title_principals), F.count("*").alias("titles")
-    scores = edges.groupBy("nconst").agg(titles, F.lit(1.0).alias("influence"))
-    share = F.avg(F.col("influence") / F.col("titles")).alias("share")
-    score = (1 - damping + damping * F.sum("share")).alias("influence")
+    given = (F.col("influence") / F.col("titles")).alias("share")
+    returned = (F.col("takings") / F.col("people")).alias("share")
+    score = (1 - damping + damping * F.col("takings")).alias("influence")
+    edges = credit_edges(title_principals)
+    scores = edges.groupBy("nconst").agg(F.count("*").alias("titles"), F.lit(1.0).alias("influence"))
     with both_directions(edges, "nconst", "tconst") as (by_person, by_title):
         for remaining in reversed(range(iterations)):
-            shares = by_person.attach(scores).groupBy("tconst").agg(share)
-            scores = by_title.attach(shares).groupBy("nconst").agg(titles, score)
+            # One number per credit travels, straight to the partition that holds the receiver's own credits.
+            to_titles = by_person.attach(scores.select("nconst", given))
+            titles = by_title.sum_wide(to_titles, {"people": F.lit(1), "takings": F.col("share")})
+            to_people = by_title.attach(titles.select("tconst", returned))
+            people = by_person.sum_wide(to_people, {"titles": F.lit(1), "takings": F.col("share")})
+            scores = people.select("nconst", "titles", score)
             if remaining % ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)
     return scores

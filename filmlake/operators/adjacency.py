@@ -38,6 +38,8 @@ class Adjacency:
         """The edges of the nodes in ``values``, each with its node's columns. Only ``values`` is shuffled."""
         if self.shards:
             values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        # Values that arrive in more partitions than the edges would make Spark shuffle the edges to match.
+        values = values.repartition(self._partitions, *self._keys)
         return self.edges.join(values.hint("merge"), self._keys).drop("_shard")
 
     def sum_wide(self, edges: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
@@ -68,4 +70,6 @@ def both_directions(
     spark, edge_count = edges.sparkSession, edges.count()
     sides = side_by_side(spark, lambda node: Adjacency(edges, node, edge_count, min_hub_edges), [first, second])
     with cached(sides[first].edges, sides[second].edges):
+        # Spark relies on the partitioning of a cached frame only once it is filled.
+        side_by_side(spark, lambda node: sides[node].edges.count(), [first, second])
         yield sides[first], sides[second]
