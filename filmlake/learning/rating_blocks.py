@@ -1,33 +1,44 @@
 """The steps of alternating least squares over ratings that stay in blocks of users.
 
 A block holds all ratings of its users, so it refits them from their films' weights without any shuffle. What
-moves is per film and block: the film's weights on the way in, and its normal equations on the way out.
+moves is per film and block: the film's weights on the way in, and its normal equations on the way out. Every
+further block adds to that, so blocks are few and large, and a task unpacks only a slice of one at a time.
 """
 
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from filmlake.model.actions import VIEWING
 from filmlake.operators.adjacency import MIN_HUB_EDGES
-from filmlake.operators.vectors import MATRIX_SCHEMA, matrix_rows, sum_by_number
-from filmlake.session import fitted_partitions
-
-RATINGS_PER_BLOCK = 6_000_000
+from filmlake.operators.parcels import PARCEL_SCHEMA, Delivery, deliveries, parcels, pooled
+from filmlake.operators.vectors import MatrixRows, sum_by_number
+from filmlake.session import bounded_partitions, fitted_partitions
+
+# A task keeps its block's ratings packed, but the weights of their users and films in full, so both limit a block.
+RATINGS_PER_BLOCK = 24_000_000
+FITS_PER_BLOCK = 2_000_000
+RATINGS_PER_SLICE = 250_000
+RATINGS_PACKED_AT_ONCE = 1_000_000
 RATINGS_AT_ONCE = 50_000
 SOLVING_GROUPS_PER_BLOCK = 32
 # The id that stands for null inside the blocks. It is fitted like any other, but informs no other fit.
 NO_ID = -(2**63)
 
+# The kinds of parcel, in the order in which they are read: two go to blocks, and three to solving groups.
+WEIGHTS, RATINGS, OBSERVATIONS, SUMS, ROUTES = range(5)
+
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -61,101 +72,198 @@ class Ridge:
         counted = {"id": ids, "ratings": sums[:, 0].astype(np.int64), "mean_rating": sums[:, 1] / sums[:, 0]}
         return pa.record_batch(counted | dict(zip(self.weights, weights.T)))
 
-    def shares(self, ids: np.ndarray, observations: np.ndarray) -> Iterator[pa.RecordBatch]:
+
+class Fits(NamedTuple):
+    """Some users or films, with a row of ``weights`` each."""
+
+    ids: pd.Index
+    weights: np.ndarray
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """The row of each id, or -1 if it informs no fit."""
+        return np.where(ids == NO_ID, -1, self.ids.get_indexer(ids))
+
+
+class Block(NamedTuple):
+    """A block inside a task: the films that its ratings name, and those ratings, which can be read once."""
+
+    number: int
+    films: Fits
+    slices: Iterator[Delivery]
+
+
+@dataclass(frozen=True)
+class Steps:
+    """What the tasks do. Shares of normal equations meet in one of the solving ``groups``, chosen by their id."""
+
+    ridge: Ridge
+    blocks: int
+    groups: int
+    hubs: list[int]
+
+    def first_shares(self, batches: Batches) -> Batches:
+        """The shares and routes of films, from rows of a film, a block and an observation."""
+        for films, blocks, *observed in pooled(batches, RATINGS_PACKED_AT_ONCE):
+            yield from self._shares(films, np.array(observed).T)
+            routes = pd.DataFrame({"film": films, "block": blocks}).drop_duplicates()
+            yield self._routes(*routes.to_numpy().T)
+
+    def weights_for_blocks(self, fitted: Batches) -> Batches:
+        for batch in fitted:
+            films, rows = self._fits([batch]), pc.list_parent_indices(batch["blocks"]).to_numpy()
+            yield parcels(WEIGHTS, batch["blocks"].flatten().to_numpy(), [films.ids[rows]], films.weights[rows])
+
+    def users(self, block: Block) -> Batches:
+        for ratings in block.slices:
+            yield from self._own_users(ratings, block.films)
+
+    def hub_shares(self, block: Block) -> Batches:
+        for _, _, (users, films), stars in block.slices:
+            places = np.where(np.isin(users, self.hubs), block.films.places(films), -1)
+            for some in _observations(users, stars, places, block.films.weights):
+                yield from self._shares(*some)
+
+    def film_shares(self, block: Block, hubs: list[pa.RecordBatch]) -> Batches:
+        """Fit the block's users slice by slice, then send each group its films' shares from all slices at once."""
+        ids = block.films.ids.to_numpy()
+        yield self._routes(ids, np.full(len(ids), block.number))
+        weights, by_group = [], []
+        for ratings in block.slices:
+            if fitted := [*hubs, *self._own_users(ratings, block.films)]:
+                fits, (users, films) = self._fits(fitted), ratings.ids
+                places = fits.places(users)
+                places[places >= 0] += sum(map(len, weights))
+                weights.append(fits.weights)
+                by_group.append(parcels(RATINGS, self._group(films), [films, places], ratings.values))
+        if weights:
+            weights, by_group = np.concatenate(weights), _by_address(by_group)
+            for _, _, (films, places), stars in deliveries(by_group):
+                for some in _observations(films, stars, places, weights):
+                    yield from self._shares(*some)
+
+    def solve(self, shares: Batches) -> Batches:
+        """Fit the ids of one group, each with the ``blocks`` that its routes name."""
+        sums, routes = [], np.empty((2, 0), np.int64)
+        for kind, _, ids, values in deliveries(pa.Table.from_batches(shares).sort_by("kind").to_batches()):
+            if kind == ROUTES:
+                routes = ids
+            else:
+                sums.append((ids[0], values) if kind == SUMS else self.ridge.sums(ids[0], values))
+        for fitted in self._fitted(sums):
+            places = pd.Index(fitted["id"].to_numpy()).get_indexer(routes[0])
+            pairs = np.sort(pd.unique((places * self.blocks + routes[1])[places >= 0]))
+            starts = np.searchsorted(pairs, np.arange(len(fitted) + 1) * self.blocks)
+            yield fitted.append_column("blocks", pa.ListArray.from_arrays(starts, np.int32(pairs % self.blocks)))
+
+    def _own_users(self, ratings: Delivery, fits: Fits) -> list[pa.RecordBatch]:
+        users, films = ratings.ids
+        places = np.where(np.isin(users, self.hubs), -1, fits.places(films))
+        observed = _observations(users, ratings.values, places, fits.weights)
+        return self._fitted([self.ridge.sums(*some) for some in observed])
+
+    def _fitted(self, sums: list[MatrixRows]) -> list[pa.RecordBatch]:
+        return [self.ridge.solve(*sum_by_number(*map(np.concatenate, zip(*sums))))] if sums else []
+
+    def _fits(self, fitted: list[pa.RecordBatch]) -> Fits:
+        table = pa.Table.from_batches(batch.select(["id", *self.ridge.weights]) for batch in fitted)
+        ids, *weights = (column.to_numpy() for column in table.columns)
+        return Fits(pd.Index(ids), np.column_stack(weights))
+
+    def _shares(self, ids: np.ndarray, observations: np.ndarray) -> Batches:
         """Each id's sums, or its observations where those take less room."""
-        distinct, sums = self.sums(ids, observations)
+        distinct, sums = self.ridge.sums(ids, observations)
         summed = sums[:, 0] * observations.shape[1] >= sums.shape[1]
         listed = ~summed[np.searchsorted(distinct, ids)]
-        for numbers, matrix in ((distinct[summed], sums[summed]), (ids[listed], observations[listed])):
-            values = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
-            yield pa.record_batch({"number": numbers, "values": values})
+        yield parcels(SUMS, self._group(distinct[summed]), [distinct[summed]], sums[summed])
+        yield parcels(OBSERVATIONS, self._group(ids[listed]), [ids[listed]], observations[listed])
 
-    def solve_shares(self, shares: pa.Table) -> pa.Table:
-        is_listed = pc.equal(pc.list_value_length(shares["values"]), 1 + len(self.weights))
-        listed, summed = shares.filter(is_listed), shares.filter(pc.invert(is_listed))
-        parts = [self.sums(*matrix_rows(listed))] if len(listed) else []
-        parts += [matrix_rows(summed)] if len(summed) else []
-        return pa.table(self.solve(*sum_by_number(*map(np.concatenate, zip(*parts)))))
+    def _routes(self, films: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+        """Ask for the next weights of each film to be sent to the block beside it."""
+        return parcels(ROUTES, self._group(films), [films, blocks])
+
+    def _group(self, ids: np.ndarray) -> np.ndarray:
+        return (pd.util.hash_array(ids) % self.groups).astype(np.min_scalar_type(self.groups))
 
 
 class RatingBlocks:
-    """Stored ratings in blocks of bounded size. Cache ``ratings`` and ``routes`` while it is in use.
+    """Stored ratings in blocks of bounded size. Cache ``ratings`` while it is in use.
 
-    A hub, a user with more than half a block's share of the ratings, is spread over all blocks and fitted from
-    their sums, as films are. There are at most two hubs per block, which bounds what is collected of them.
+    Fitted films carry the ``blocks`` that need their weights. A hub, a user with more than half a block's share of
+    the ratings, is spread over all blocks and fitted from their sums, as films are. There are at most two hubs per
+    block, which bounds what is collected of them.
     """
 
     def __init__(self, ratings: DataFrame, ridge: Ridge):
-        count = ratings.count()
-        self._ridge = ridge
-        self._blocks = max(count // RATINGS_PER_BLOCK + 1, fitted_partitions(ratings.sparkSession, 1))
-        ratings = ratings.withColumns({key: F.coalesce(F.col(key).cast("bigint"), F.lit(NO_ID)) for key in VIEWING})
-        hub_ratings = max(count // (2 * self._blocks), MIN_HUB_EDGES)
-        hubs = ratings.groupBy("userid").count().where(F.col("count") > hub_ratings)
-        self.hubs = [hub.userid for hub in hubs.collect()] if count > hub_ratings else []
-
-        owner = F.when(F.col("userid").isin(self.hubs), F.col("movieid")).otherwise(F.col("userid"))
-        placed = ratings.withColumn("block", F.pmod(F.hash(owner), F.lit(self._blocks)))
-        self.ratings = placed.repartitionById(self._blocks, "block").sortWithinPartitions("block")
-        uses = self.ratings.select(F.col("movieid").alias("id"), "block").where(F.col("id") != NO_ID).distinct()
-        self.routes = uses.groupBy("id").agg(F.collect_list("block").alias("blocks"))
+        spark = ratings.sparkSession
+        ids = [F.coalesce(F.col(key).cast("bigint"), F.lit(NO_ID)).alias(key) for key in VIEWING]
+        self._rows = ratings.select(*ids, F.col("rating").cast("double"))
+        count, *fits = self._rows.agg(F.count("*"), *map(F.approx_count_distinct, VIEWING)).first()
+        blocks = max(count // RATINGS_PER_BLOCK + 1, sum(fits) // FITS_PER_BLOCK + 1, fitted_partitions(spark, 1))
+        self.hubs = _hubs(self._rows, count, max(count // (2 * blocks), MIN_HUB_EDGES))
+        self._steps = Steps(ridge, blocks, SOLVING_GROUPS_PER_BLOCK * blocks, self.hubs)
+        self._labels = _partition_labels(spark, blocks)
+        self._partitions = bounded_partitions(spark, count)
+
+        def packed(batches: Batches) -> Batches:
+            for slices, users, films, stars in pooled(batches, RATINGS_PACKED_AT_ONCE):
+                yield parcels(RATINGS, slices, [users, films], stars)
+
+        slices = blocks * (count // (blocks * RATINGS_PER_SLICE) + 1)
+        self.ratings = self._in_blocks(self._rows.select(self._part(slices), "*").mapInArrow(packed, PARCEL_SCHEMA))
 
     def first_films(self) -> DataFrame:
         """The films, fitted to users without an offset whose factors are noise."""
-        ridge, user = self._ridge, F.nullif(F.col("userid"), F.lit(NO_ID))
-        noise = [F.hash(user, F.lit(factor)) / 2**32 for factor in ridge.weights[1:]]
-
-        def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from ridge.shares(*matrix_rows(batch))
-
+        steps, user = self._steps, F.nullif(F.col("userid"), F.lit(NO_ID))
+        noise = [(F.hash(user, F.lit(factor)) / 2**32).alias(factor) for factor in steps.ridge.weights[1:]]
         # The noise follows from the id, so it is added after the shuffle. Ranges split a popular film.
-        by_film = self.ratings.drop("block").repartitionByRange("movieid", "userid").sortWithinPartitions("movieid")
-        observations = by_film.select("movieid", F.array("rating", F.lit(0.0), *noise)).toDF("number", "values")
-        return self._solved(observations.mapInArrow(shares, MATRIX_SCHEMA))
+        by_film = self._rows.repartitionByRange(self._partitions, "movieid", "userid")
+        observations = by_film.select("movieid", self._part(steps.blocks), "rating", F.lit(0.0).alias("offset"), *noise)
+        return self._solved(observations.mapInArrow(steps.first_shares, PARCEL_SCHEMA))
 
     def next_films(self, films: DataFrame) -> DataFrame:
         """The films, fitted to the users that are fitted to the given films."""
-        ridge, hub_ids = self._ridge, self.hubs
         hubs = self._hub_users(films).toArrow().to_batches() if self.hubs else []
-
-        def shares(ratings: pd.DataFrame, films: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-            users = itertools.chain(hubs, _users(ridge, ratings, films, hub_ids))
-            if fits := [_weights(ridge, part) for part in users]:
-                yield from _shares(ridge, ratings, "movieid", pd.concat(fits).drop(NO_ID, errors="ignore"))
-
-        return self._solved(self._each_block(films, shares, MATRIX_SCHEMA))
+        return self._solved(self._each_block(films, partial(self._steps.film_shares, hubs=hubs), PARCEL_SCHEMA))
 
     def users(self, films: DataFrame) -> DataFrame:
         """The users, fitted to the given films."""
-        ridge, hub_ids = self._ridge, self.hubs
-        users = self._each_block(films, lambda *block: _users(ridge, *block, hub_ids), ridge.schema())
+        users = self._each_block(films, self._steps.users, self._steps.ridge.schema())
         return users.union(self._hub_users(films)) if self.hubs else users
 
-    def _hub_users(self, films: DataFrame) -> DataFrame:
-        ridge, hub_ids = self._ridge, self.hubs
+    def _part(self, parts: int) -> Column:
+        """The block or slice of a rating. A slice lies in the block of its number modulo the number of blocks."""
+        owner = F.when(F.col("userid").isin(self.hubs), F.col("movieid")).otherwise(F.col("userid"))
+        return F.pmod(F.hash(owner), F.lit(parts)).alias("part")
 
-        def shares(ratings: pd.DataFrame, films: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-            return _shares(ridge, ratings[ratings["userid"].isin(hub_ids)], "userid", films)
+    def _in_blocks(self, sent: DataFrame) -> DataFrame:
+        blocks = self._steps.blocks
+        return sent.withColumn("block", F.lit(self._labels)[F.col("address") % blocks]).repartition(blocks, "block")
 
-        return self._solved(self._each_block(films, shares, MATRIX_SCHEMA))
+    def _hub_users(self, films: DataFrame) -> DataFrame:
+        return self._solved(self._each_block(films, self._steps.hub_shares, PARCEL_SCHEMA)).drop("blocks")
 
-    def _each_block(self, films: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def _each_block(self, films: DataFrame, work: Callable[[Block], Batches], schema: str) -> DataFrame:
         """Run ``work`` on each block's ratings and the weights of the films that they name."""
-        ridge, fields = self._ridge, to_arrow_schema(StructType.fromDDL(schema))
 
-        def run(ratings: pa.Table, received: pa.Table) -> pa.Table:
-            batches = list(work(ratings.drop_columns("block").to_pandas(), _weights(ridge, received)))
-            return pa.Table.from_batches(batches) if batches else fields.empty_table()
+        def run(batches: Batches) -> Batches:
+            received = deliveries(batches)
+            kind, number, ids, weights = next(received)
+            if kind == WEIGHTS:
+                yield from work(Block(number, Fits(pd.Index(ids[0]), weights), received))
 
-        sent = films.join(self.routes, "id").select(F.explode("blocks").alias("target"), "id", *ridge.weights)
-        targets = sent.repartitionById(self._blocks, "target").groupBy("target")
-        return self.ratings.groupBy("block").cogroup(targets).applyInArrow(run, schema)
+        # Both sides are partitioned alike, so their union is too. Unlike a cogroup, it streams through the task.
+        sent = self._in_blocks(films.mapInArrow(self._steps.weights_for_blocks, PARCEL_SCHEMA))
+        in_order = self.ratings.union(sent).sortWithinPartitions("block", "kind", "address")
+        return in_order.groupBy("block").applyInArrow(run, schema)
 
     def _solved(self, shares: DataFrame) -> DataFrame:
-        ridge, group = self._ridge, F.pmod(F.xxhash64("number"), F.lit(SOLVING_GROUPS_PER_BLOCK * self._blocks))
-        groups = shares.withColumn("group", group).repartition(2 * self._blocks, "group").groupBy("group")
-        return groups.applyInArrow(lambda part: ridge.solve_shares(part), ridge.schema())
+        steps = self._steps
+
+        def solve(batches: Batches) -> Batches:
+            return steps.solve(batches)
+
+        groups = shares.repartitionById(min(self._partitions, steps.groups), "address").groupBy("address")
+        return groups.applyInArrow(solve, f"{steps.ridge.schema()}, blocks array<int>")
 
 
 def with_key(fitted: DataFrame, key: str) -> DataFrame:
@@ -163,28 +271,32 @@ def with_key(fitted: DataFrame, key: str) -> DataFrame:
     return fitted.withColumn("id", F.nullif(F.col("id"), F.lit(NO_ID))).withColumnRenamed("id", key)
 
 
-def _weights(ridge: Ridge, fitted: pa.Table | pa.RecordBatch) -> pd.DataFrame:
-    return fitted.select(["id", *ridge.weights]).to_pandas().set_index("id")
+def _hubs(ratings: DataFrame, count: int, limit: int) -> list[int]:
+    """The users with more than ``limit`` of the ``count`` ratings. Only those that a sketch suspects are counted."""
+    if count <= limit:
+        return []
+    suspects = ratings.freqItems(["userid"], max(limit / count, 1e-4)).first()[0]
+    counts = ratings.where(F.col("userid").isin(suspects)).groupBy("userid").count()
+    return [hub.userid for hub in counts.where(F.col("count") > limit).collect()]
 
 
-def _users(ridge: Ridge, ratings: pd.DataFrame, films: pd.DataFrame, hubs: list[int]) -> Iterator[pa.RecordBatch]:
-    own = ratings[~ratings["userid"].isin(hubs)] if hubs else ratings
-    return (ridge.solve(*ridge.sums(*some)) for some in _observations(own, "userid", films))
+def _partition_labels(spark: SparkSession, partitions: int) -> list[int]:
+    """For each partition, a number that hashing sends there. The numbers from 0 would share some and leave others."""
+    numbers = spark.range(100 * partitions, numPartitions=1)
+    labels = numbers.groupBy(F.pmod(F.hash(F.col("id").cast("int")), F.lit(partitions))).agg(F.min("id"))
+    return [label for _, label in sorted(labels.collect())]
 
 
-def _shares(ridge: Ridge, ratings: pd.DataFrame, key: str, others: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-    for some in _observations(ratings, key, others):
-        yield from ridge.shares(*some)
+def _by_address(batches: list[pa.RecordBatch]) -> Batches:
+    """The parcels one by one in the order of their addresses, without the copies that sorting a table makes."""
+    rows = [(address, row, batch) for batch in batches for row, address in enumerate(batch["address"].to_pylist())]
+    return (batch.slice(row, 1) for _, row, batch in sorted(rows, key=lambda found: found[0]))
 
 
-def _observations(ratings: pd.DataFrame, key: str, others: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and observations of some values of ``key`` at a time, from the ratings whose other end has weights."""
-    (other_key,) = set(VIEWING) - {key}
-    ids, stars, weights = ratings[key].to_numpy(), ratings["rating"].to_numpy(), np.ascontiguousarray(others)
-    places = others.index.get_indexer(ratings[other_key])
-    order = np.argsort(ids)
-    order = order[places[order] >= 0]
-    ids = ids[order]
-    for start, stop in itertools.pairwise([*np.unique(np.searchsorted(ids, ids[::RATINGS_AT_ONCE])), len(ids)]):
-        some = order[start:stop]
-        yield ids[start:stop], np.column_stack([stars[some], weights[places[some]]])
+def _observations(ids: np.ndarray, stars: np.ndarray, places: np.ndarray, others: np.ndarray) -> Iterator[MatrixRows]:
+    """Some ids and observations at a time, by id, from the ratings whose other end has a place in ``others``."""
+    order = np.flatnonzero(places >= 0)
+    order = order[np.argsort(ids[order])]
+    for start in range(0, len(order), RATINGS_AT_ONCE):
+        some = order[start : start + RATINGS_AT_ONCE]
+        yield ids[some], np.column_stack([stars[some], others.take(places[some], axis=0)])

@@ -52,14 +52,14 @@ def fit_tastes(ratings: DataFrame, rank: int = 6, iterations: int = 4, damping:
         return _fit_offsets(ratings, mean, iterations, damping)
     factors = [f"factor_{number}" for number in range(rank)]
     blocks = RatingBlocks(ratings, Ridge(mean, ["offset", *factors], damping))
-    with cached(blocks.ratings, blocks.routes):
+    with cached(blocks.ratings):
         # Spark relies on the partitioning of a cached frame only once it is filled.
         blocks.ratings.count()
         films = checkpointed(blocks.first_films())
         for _ in range(iterations - 1):
             films = checkpointed(blocks.next_films(films))
         users = checkpointed(blocks.users(films))
-    return TasteModel(mean, factors, with_key(users, "userid"), with_key(films, "movieid"))
+    return TasteModel(mean, factors, with_key(users, "userid"), with_key(films.drop("blocks"), "movieid"))
 
 
 def adjusted_ratings(ratings: DataFrame, iterations: int = 5, damping: float = 5.0) -> DataFrame:
